@@ -1,0 +1,109 @@
+"""Turning predictors into small bin numbers, once for all the fits of a job.
+
+Spark's trees reject nulls and infinities, and every fit would search all distinct values of every
+predictor for split points again. On bins, that search is short, null has a bin of its own, and an
+infinity is simply the outermost value. Bins are chosen without looking at the target.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creditloom.functions.names import Sql, quote
+from creditloom.sources.schemas import APPLICANT
+
+BINS = "_bins"
+FEATURES = "_features"
+
+# Bin edges come from about this many rows. Training and scoring always use all rows.
+EDGE_ROWS = 10_000
+MIN_CATEGORY_ROWS = 10
+MAX_CATEGORIES = 254
+
+
+@dataclass(frozen=True)
+class Binning:
+    """For each predictor, its ascending ``marks``: the bins' upper edges, or the codes that have a bin.
+
+    Bin 0 holds a numeric predictor's nulls, and a categorical one's rare and unseen codes.
+    """
+
+    predictors: list[str]
+    categorical: list[str]
+    marks: list[list[float]]
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, size: int, predictors: Sequence[str], categorical: Sequence[str], max_bins: int
+    ) -> "Binning":
+        """From ``size`` rows, choose up to ``max_bins`` even bins per number and one per common category."""
+        is_category = [name in categorical for name in predictors]
+
+        def marks(values: np.ndarray, category: bool) -> np.ndarray:
+            distinct, counts = np.unique(values[~np.isnan(values)], return_counts=True)
+            if category:
+                common = np.argsort(-counts, kind="stable")[:MAX_CATEGORIES]
+                return np.sort(distinct[common[counts[common] >= MIN_CATEGORY_ROWS]])
+            if len(distinct) < max_bins:
+                return distinct[:-1]
+            ranks = counts.sum() * np.arange(1, max_bins - 1) / (max_bins - 1)
+            chosen, times = np.unique(np.searchsorted(counts.cumsum(), ranks), return_counts=True)
+            # A value that would fill several bins gets an edge below it too, and so a bin to itself.
+            return distinct[np.union1d(chosen, chosen[(times > 1) & (chosen > 0)] - 1)]
+
+        def find_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = [batch.column(0).flatten().to_numpy(zero_copy_only=False) for batch in batches]
+            columns = np.concatenate([[], *cells]).reshape(-1, len(is_category)).T
+            found = pa.array(list(map(marks, columns, is_category)), pa.list_(pa.float64()))
+            yield pa.record_batch([found], ["marks"])
+
+        share = EDGE_ROWS / size
+        drawn = rows.where(f"xxhash64({APPLICANT}) / {2.0**64} + 0.5 <= {share}").selectExpr(_as_array(predictors))
+        found = drawn.repartition(1).mapInArrow(find_marks, "marks array<double>").collect()
+        return cls(list(predictors), [name for name in predictors if name in categorical], [row.marks for row in found])
+
+    @property
+    def widest(self) -> int:
+        """The greatest number of bins of any predictor."""
+        return max(map(len, self.marks)) + 2
+
+    def with_bins(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Give the ``keep`` columns and ``BINS``, the array of all predictors' bin numbers."""
+        rules = [(np.array(marks), name in self.categorical) for name, marks in zip(self.predictors, self.marks)]
+
+        @F.arrow_udf("array<smallint>")
+        def to_bins(values: pa.Array) -> pa.Array:
+            columns = values.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(rules)).T.copy()
+            bins = np.zeros(columns.shape, np.int16)
+            for index, (column, (marks, category)) in enumerate(zip(columns, rules)):
+                has_bin = np.isin(column, marks) if category else ~np.isnan(column)
+                bins[index] = (np.searchsorted(marks, column) + 1) * has_bin
+            return pa.ListArray.from_arrays(np.arange(0, bins.size + 1, len(rules), dtype=np.int32), bins.T.ravel())
+
+        return rows.select(*keep, to_bins(F.expr(_as_array(self.predictors))).alias(BINS))
+
+    def vector(self) -> Column:
+        """Turn ``BINS`` into Spark ML's feature vector, marking the categories as unordered."""
+        nominal = [
+            {"idx": index, "num_vals": len(marks) + 1}
+            for index, (name, marks) in enumerate(zip(self.predictors, self.marks))
+            if name in self.categorical and marks
+        ]
+        attributes = {"num_attrs": len(self.predictors), "attrs": {"nominal": nominal} if nominal else {}}
+        return array_to_vector(BINS).alias(FEATURES, metadata={"ml_attr": attributes})
+
+    def subset(self, predictors: Sequence[str]) -> tuple["Binning", Sql]:
+        """Give the binning of some predictors, and the expression that cuts ``BINS`` down to them."""
+        indexes = [self.predictors.index(name) for name in predictors]
+        categorical = [name for name in predictors if name in self.categorical]
+        narrowed = Binning(list(predictors), categorical, [self.marks[index] for index in indexes])
+        return narrowed, f"transform(array({', '.join(map(str, indexes))}), index -> {BINS}[index])"
+
+
+def _as_array(predictors: Sequence[str]) -> Sql:
+    return f"array({', '.join(f'double({quote(name)})' for name in predictors)})"
