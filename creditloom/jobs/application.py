@@ -5,23 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.names import Sql
+from creditloom.jobs.inputs import read_applicants
 from creditloom.operators.columns import find_columns, named, project
 from creditloom.plans import application
 from creditloom.sources.schemas import APPLICANT
-from creditloom.sources.tables import read_table, read_tables
 from creditloom.storage import store
 
 
-def read_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read and clean the labelled and the unlabelled applications."""
-    return application.applicants(*read_tables(spark, data_dir, "application_train", "application_test"))
-
-
-def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read and clean the labelled applications."""
-    return application.applicants(read_table(spark, data_dir, "application_train"))
-
-
 def application_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid applications, with placeholders as nulls and only the inputs that features use."""
     applicants = read_applicants(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs import headline_columns
-from creditloom.jobs.application import read_applicants
+from creditloom.jobs.inputs import read_applicants
 from creditloom.operators.columns import project
 from creditloom.plans import bureau
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN

@@ -11,9 +11,14 @@ _FOLDER = files(__package__) / "sql"
 
 
 def definition(name: str) -> str:
-    """Return the query in ``sql/<name>.sql``, with those it builds on written out in place."""
-    query = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
-    return query.substitute({part: f"(\n{definition(part)})" for part in query.get_identifiers()})
+    """Return the query in ``sql/<name>.sql``, ready to run."""
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(query: str) -> str:
+    """Write out the definitions that a query builds on."""
+    template = Template(query)
+    return template.substitute({part: f"(\n{definition(part)})" for part in template.get_identifiers()})
 
 
 def has_definition(name: str) -> bool:

@@ -2,19 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.jobs.inputs import DEBUG_ROWS, write_extracts
 from creditloom.operators import profile
 from creditloom.operators.aggregate import DAYS_PER_MONTH
 from creditloom.operators.columns import derive, project, union_by_name
-from creditloom.operators.ordered import ascending, first_rows
 from creditloom.plans import incremental
 from creditloom.session import local_table, run_concurrently
-from creditloom.sources.csv_files import write_csv
 from creditloom.sources.deliveries import LINE_COLUMNS, OK, infer_field_types
 from creditloom.sources.schemas import SCHEMAS
 from creditloom.sources.tables import read_inputs, read_table, read_tables
-from creditloom.storage import child_path, output_folder, scratch_folder, write_table
-
-DEBUG_ROWS = 30_000
+from creditloom.storage import child_path, output_folder, write_table
 
 Tables = dict[str, DataFrame]
 
@@ -30,19 +27,6 @@ def import_csv_inputs(
     return profile.column_counts(_write_all(spark, inputs, output_folder(spark, output_dir, "typed_inputs")))
 
 
-def load_csv_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the eight tables as CSV and import them again; the profile shows that the hand-over loses nothing."""
-    inputs, export = read_inputs(spark, data_dir), scratch_folder(spark, "csv_export")
-    run_concurrently(spark, lambda name: write_csv(inputs[name], export, name), inputs)
-    # Text may hold line breaks. The export comes in part files, so it is still read in parallel.
-    return import_csv_inputs(spark, export, output_dir, multiline=True)
-
-
-def write_extracts(spark: SparkSession, inputs: Tables, folder: str, rows: int = DEBUG_ROWS) -> Tables:
-    """Store each table's first rows, ordered by all its columns; tables are cut independently."""
-    return _write_all(spark, {name: first_rows(df, ascending(*df.columns), rows) for name, df in inputs.items()}, folder)
-
-
 def debug_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = DEBUG_ROWS) -> DataFrame:
     """Store a small, repeatable extract of every input for trial runs, and count the rows kept per id."""
     extracts = write_extracts(spark, read_inputs(spark, data_dir), output_folder(spark, output_dir, "debug_extract"), rows)

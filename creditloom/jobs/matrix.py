@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs import headline_columns
-from creditloom.jobs.application import read_applicants
+from creditloom.jobs.inputs import read_applicants
 from creditloom.operators.columns import project
 from creditloom.plans import matrix
 from creditloom.sources.tables import read_inputs, read_tables
@@ -17,9 +17,13 @@ def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_format: str = "parquet",
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Store the table of all features, one row per applicant, and return the headline ones."""
-    inputs = read_inputs(spark, data_dir, input_format)
+    inputs = read_inputs(spark, data_dir, input_format, extra_columns)
     stored = matrix.build_matrix(inputs, output_folder(spark, output_dir, "feature_matrix"))
     return project(stored.rows, headline_columns.MATRIX)

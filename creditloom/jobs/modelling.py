@@ -1,24 +1,27 @@
-"""Jobs that train and judge default models. Unless told otherwise they use the ``QUICK`` settings."""
+"""Jobs that train and judge default models. Unless told otherwise they use the ``QUICK`` settings.
+
+Jobs that are given the same ``output_dir`` share its feature matrix and fold models.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.application import read_labelled
+from creditloom.jobs.inputs import read_labelled
+from creditloom.jobs.workspace import Workspace
 from creditloom.model import result_files, selection
-from creditloom.model.cross_validation import PREDICTION, CrossValidation, auc_report, cross_validate
-from creditloom.model.folds import FOLD, HELD_OUT, assign_folds, hold_out
+from creditloom.model.cross_validation import PREDICTION, auc_report
+from creditloom.model.folds import FOLD, HELD_OUT, Folds
 from creditloom.model.result_files import SUFFIX
 from creditloom.model.saved_model import DefaultModel
 from creditloom.model.settings import FOLDS, QUICK, SEED, TreeSettings
 from creditloom.model.training_set import TrainingSet
-from creditloom.operators.columns import project, split_by_label
+from creditloom.operators.columns import project
 from creditloom.operators.encode import apply_label_codes
 from creditloom.plans import application
-from creditloom.plans.matrix import FeatureTable, build_matrix, load_matrix
+from creditloom.plans.matrix import load_matrix
 from creditloom.sources.schemas import APPLICANT, TARGET
-from creditloom.sources.tables import read_inputs
-from creditloom.storage import child_path, materialize, output_folder, scratch_folder, store, write_table
+from creditloom.storage import child_path, output_folder, scratch_folder, store, write_table
 
 # Searches fit many models, so they compare them on fewer folds.
 SEARCH_FOLDS = 3
@@ -27,43 +30,55 @@ SEARCH_GRID = {"max_depth": (2, 3), "learning_rate": (0.2, 0.5)}
 
 def kfold_assign(spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Shuffle the labelled applicants into repeatable folds of equal size."""
-    return assign_folds(read_labelled(spark, data_dir), folds, seed)
+    labelled = read_labelled(spark, data_dir).select(APPLICANT, TARGET)
+    return Folds.of(labelled, folds, seed).assign(labelled)
 
 
 def stratified_kfold_assign(spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Shuffle the labelled applicants into repeatable folds with equal numbers of defaults and of others."""
-    return assign_folds(read_labelled(spark, data_dir), folds, seed, stratify=True)
+    labelled = read_labelled(spark, data_dir).select(APPLICANT, TARGET)
+    return Folds.of(labelled, folds, seed, stratify=True).assign(labelled)
 
 
 def oof_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK, suffix: str = SUFFIX
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = QUICK,
+    suffix: str = SUFFIX,
 ) -> DataFrame:
     """Score every labelled applicant with the model that left them out, and write the out-of-fold file."""
-    folder = output_folder(spark, output_dir, "oof_predictions")
-    matrix = _matrix(spark, data_dir, folder)
-    predictions = write_table(_cross_validate(matrix, settings).out_of_fold(), folder, "oof_predictions")
-    result_files.write_out_of_fold(matrix.rows, predictions, folder, suffix)
+    workspace = _workspace(spark, data_dir, output_dir)
+    predictions = write_table(workspace.cross_validation(settings).out_of_fold(), workspace.folder, "oof_predictions")
+    result_files.write_out_of_fold(workspace.matrix.rows, predictions, workspace.folder, suffix)
     return predictions
 
 
 def submission_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK, suffix: str = SUFFIX
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = QUICK,
+    suffix: str = SUFFIX,
 ) -> DataFrame:
     """Score every unlabelled applicant with the mean of the fold models, and write the submission file."""
-    folder = output_folder(spark, output_dir, "submission_scores")
-    result = _cross_validate(_matrix(spark, data_dir, folder), settings)
-    scores = write_table(result.fold_average(), folder, "submission_scores")
-    result_files.write_submission(scores, folder, suffix)
+    workspace = _workspace(spark, data_dir, output_dir)
+    scores = write_table(workspace.cross_validation(settings).fold_average(), workspace.folder, "submission_scores")
+    result_files.write_submission(scores, workspace.folder, suffix)
     return scores.withColumnRenamed(PREDICTION, TARGET)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK, suffix: str = SUFFIX
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = QUICK,
+    suffix: str = SUFFIX,
 ) -> DataFrame:
     """Rank all predictors by their mean gain in the fold models, and write the importance file."""
-    folder = output_folder(spark, output_dir, "feature_importance")
-    importance = _cross_validate(_matrix(spark, data_dir, folder), settings).importance()
-    result_files.write_importance(importance, folder, suffix)
+    workspace = _workspace(spark, data_dir, output_dir)
+    importance = workspace.cross_validation(settings).importance()
+    result_files.write_importance(importance, workspace.folder, suffix)
     return importance
 
 
@@ -71,19 +86,19 @@ def cross_validation_auc(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Store the out-of-fold predictions and report their AUC per fold and, as fold 0, pooled."""
-    folder = output_folder(spark, output_dir, "cross_validation")
-    result = _cross_validate(_matrix(spark, data_dir, folder), settings)
-    return auc_report(write_table(result.out_of_fold(), folder, "oof_predictions"))
+    workspace = _workspace(spark, data_dir, output_dir)
+    result = workspace.cross_validation(settings)
+    return auc_report(write_table(result.out_of_fold(), workspace.folder, "oof_predictions"))
 
 
 def stratified_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Give out-of-fold predictions on folds that keep the class balance, and store and log their AUC."""
-    folder = output_folder(spark, output_dir, "stratified_cross_validation")
-    result = _cross_validate(_matrix(spark, data_dir, folder), settings, stratify=True)
-    predictions = write_table(result.out_of_fold(), folder, "oof_predictions")
-    result_files.write_auc_report(predictions, folder)
+    workspace = _workspace(spark, data_dir, output_dir)
+    result = workspace.cross_validation(settings, stratify=True)
+    predictions = write_table(result.out_of_fold(), workspace.folder, "stratified_oof_predictions")
+    result_files.write_auc_report(predictions, workspace.folder)
     return predictions
 
 
@@ -91,35 +106,31 @@ def learning_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Trace training and validation AUC tree by tree, without stopping early, to show where overfitting starts."""
-    matrix = _matrix(spark, data_dir, output_folder(spark, output_dir, "learning_curve"))
-    return _cross_validate(matrix, settings, stop_early=False).learning_curve()
+    return _workspace(spark, data_dir, output_dir).cross_validation(settings, stop_early=False).learning_curve()
 
 
 def early_stopping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Report each fold's validation AUC up to where it stopped improving, and the number of trees to predict with."""
-    matrix = _matrix(spark, data_dir, output_folder(spark, output_dir, "early_stopping"))
-    return _cross_validate(matrix, settings).stopping_report()
+    return _workspace(spark, data_dir, output_dir).cross_validation(settings).stopping_report()
 
 
 def train_default_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
-    """Train one model on nine tenths of the labelled applicants, save it as ``model``, and score everyone from there."""
-    folder = output_folder(spark, output_dir, "default_model")
-    matrix, model_folder = _matrix(spark, data_dir, folder), child_path(folder, "model")
-    split = hold_out(split_by_label(matrix.rows, TARGET)[0], seed=settings.seed)
-    data = TrainingSet.build(matrix.rows, matrix.categorical, split, settings.max_bins)
-    DefaultModel.train(data, matrix.codes, settings, model_folder)
+    """Train one model on nine tenths of the labelled applicants, save it as ``model``, and score everyone with it."""
+    workspace = _workspace(spark, data_dir, output_dir)
+    data, model_folder = workspace.training_set(settings), child_path(workspace.folder, "model")
+    DefaultModel.train(data, workspace.matrix.codes, settings, model_folder)
+    scores = data.folds.assign(DefaultModel.load(spark, model_folder).score(data.features, keep=[APPLICANT, TARGET]))
     role = f"CASE WHEN {TARGET} IS NULL THEN 'score' WHEN {FOLD} = {HELD_OUT} THEN 'valid' ELSE 'train' END AS role"
-    scores = DefaultModel.load(spark, model_folder).score(matrix.rows)
-    return write_table(data.rows.selectExpr(APPLICANT, TARGET, role).join(scores, APPLICANT), folder, "scores")
+    return write_table(scores.selectExpr(APPLICANT, TARGET, role, PREDICTION), workspace.folder, "model_scores")
 
 
-def score_applicants(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the feature matrix stored in ``data_dir`` with the model saved in ``model_dir``."""
-    matrix = load_matrix(spark, data_dir)
+def score_applicants(spark: SparkSession, matrix_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score a stored feature matrix with a saved model; neither the raw inputs nor the training rows are needed."""
+    matrix = load_matrix(spark, matrix_dir)
     return store(DefaultModel.load(spark, model_dir).score(matrix.rows, matrix.codes), output_dir, "scores")
 
 
@@ -127,23 +138,24 @@ def permutation_importance(spark: SparkSession, data_dir: str, settings: TreeSet
     """Show which application inputs the model can do without, by the held-out AUC lost when each is shuffled."""
     labelled = read_labelled(spark, data_dir)
     categorical = application.text_columns(labelled)
-    codes = materialize(application.category_codes(labelled), "codes")
-    split = hold_out(labelled, seed=settings.seed)
-    data = TrainingSet.build(apply_label_codes(labelled, codes, categorical), categorical, split, settings.max_bins)
-    model = DefaultModel.train(data, codes, settings, scratch_folder(spark, "model"), stop_early=False)
-    return selection.permutation_importance(data, model.booster, settings.seed)
+    coded = apply_label_codes(labelled, application.category_codes(labelled), categorical)
+    data = TrainingSet.of(coded, categorical, settings)
+    return selection.permutation_importance(data, settings, scratch_folder(spark, "model"))
 
 
 def feature_elimination(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK, folds: int = SEARCH_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = QUICK,
+    folds: int = SEARCH_FOLDS,
 ) -> DataFrame:
     """Drop the least useful predictors step by step while cross-validated AUC holds, and store the smaller matrix."""
-    folder = output_folder(spark, output_dir, "feature_elimination")
-    matrix = _matrix(spark, data_dir, folder)
-    data = _training_set(matrix, settings, folds, stratify=True)
-    steps = selection.eliminate_predictors(data, settings, scratch_folder(spark, "models"), folds)
+    workspace = _workspace(spark, data_dir, output_dir)
+    data = workspace.training_set(settings, folds, stratify=True)
+    steps = selection.eliminate_predictors(data, settings, scratch_folder(spark, "models"))
     kept = steps.where("selected").first().features
-    write_table(project(matrix.rows, [APPLICANT, TARGET, *kept]), folder, "reduced_matrix")
+    write_table(project(data.features, [APPLICANT, TARGET, *kept]), workspace.folder, "reduced_matrix")
     return steps
 
 
@@ -156,23 +168,11 @@ def parameter_search(
     folds: int = SEARCH_FOLDS,
 ) -> DataFrame:
     """Rank every combination of the grid's tree settings by cross-validated AUC, and store the ranking."""
-    folder = output_folder(spark, output_dir, "parameter_search")
-    data = _training_set(_matrix(spark, data_dir, folder), settings, folds, stratify=True)
-    ranking = selection.search_settings(data, settings, grid, scratch_folder(spark, "models"), folds)
-    return write_table(ranking.coalesce(1), folder, "parameter_search")
-
-
-def _matrix(spark: SparkSession, data_dir: str, folder: str) -> FeatureTable:
-    return build_matrix(read_inputs(spark, data_dir), folder)
-
-
-def _training_set(matrix: FeatureTable, settings: TreeSettings, folds: int, stratify: bool) -> TrainingSet:
-    assigned = assign_folds(split_by_label(matrix.rows, TARGET)[0], folds, settings.seed, stratify)
-    return TrainingSet.build(matrix.rows, matrix.categorical, assigned, settings.max_bins)
+    workspace = _workspace(spark, data_dir, output_dir)
+    data = workspace.training_set(settings, folds, stratify=True)
+    ranking = selection.search_settings(data, settings, grid, scratch_folder(spark, "models"))
+    return write_table(ranking.coalesce(1), workspace.folder, "parameter_search")
 
 
-def _cross_validate(
-    matrix: FeatureTable, settings: TreeSettings, stratify: bool = False, stop_early: bool = True
-) -> CrossValidation:
-    data = _training_set(matrix, settings, FOLDS, stratify)
-    return cross_validate(data, settings, scratch_folder(matrix.rows.sparkSession, "models"), stop_early=stop_early)
+def _workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
+    return Workspace(spark, data_dir, output_folder(spark, output_dir, "models"))

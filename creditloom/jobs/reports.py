@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.application import read_applicants, read_labelled
+from creditloom.jobs.inputs import read_applicants, read_labelled
 from creditloom.model.metrics import bounded_auc, roc_auc
 from creditloom.operators.columns import to_long
 from creditloom.plans import portfolio

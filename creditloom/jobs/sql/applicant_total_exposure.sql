@@ -18,4 +18,4 @@ LEFT JOIN (
         AND name_contract_type IS DISTINCT FROM 'Revolving loans'
     GROUP BY ALL
 ) USING (sk_id_curr)
-LEFT JOIN (SELECT sk_id_curr, sum(amt_balance) AS drawn FROM $stream_card_latest GROUP BY ALL) USING (sk_id_curr)
+LEFT JOIN (SELECT sk_id_curr, sum(amt_balance) AS drawn FROM $latest_statements GROUP BY ALL) USING (sk_id_curr)

@@ -3,5 +3,5 @@ SELECT
     sk_id_curr,
     avg(amt_balance) AS cc_last_amt_balance_mean,
     max(amt_balance) AS cc_last_amt_balance_max
-FROM $stream_card_latest
+FROM $latest_statements
 GROUP BY sk_id_curr

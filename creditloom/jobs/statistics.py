@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.application import read_applicants
+from creditloom.jobs.inputs import read_applicants
 from creditloom.operators.aggregate import Segment, Statistics, aggregate, aggregate_and_join
 from creditloom.operators.columns import summarize
 from creditloom.operators.quantiles import estimated_quantiles

@@ -1,81 +1,96 @@
-"""Jobs that replay a stored table through a streaming query and return what the query has stored.
+"""Jobs that follow an ``inbox``, a folder into which Parquet files are delivered, and return what they have stored.
 
-Run again with the same ``output_dir``, a job goes on from its checkpoint.
+A job takes in the files that it has not seen and ends; with an ``interval`` such as '1 minute' it
+keeps running. Started again with the same ``output_dir``, it goes on from its checkpoint.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.names import Sql
-from creditloom.jobs.application import read_labelled
+from creditloom.jobs.inputs import read_labelled
 from creditloom.model.saved_model import DefaultModel
 from creditloom.model.settings import QUICK, TreeSettings
 from creditloom.plans import cards
 from creditloom.plans.installments import INSTALMENT
 from creditloom.sources.keyed_table import KeyedTable
-from creditloom.sources.schemas import APPLICANT, SCHEMAS
+from creditloom.sources.schemas import APPLICANT
 from creditloom.sources.tables import read_tables
-from creditloom.storage import child_path, output_folder, table_path, write_table
+from creditloom.storage import child_path, write_table
 from creditloom.streaming import features, scoring
 from creditloom.streaming.sinks import append_to, upsert_into
-from creditloom.streaming.sources import replay
+from creditloom.streaming.sources import FILES_PER_BATCH, watch_inbox
 
 
-def stream_payment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def follow_payment_features(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+) -> DataFrame:
     """Keep each applicant's repayment features current as payments arrive."""
-    folder = _job_folder(spark, output_dir, "payment_features")
-    payments = _replay(spark, data_dir, "installments_payments", folder)
-    return _upserted(features.running_payment_features(payments), folder, [APPLICANT])
+    totals = features.running_payment_features(watch_inbox(spark, inbox, "installments_payments", files_per_batch))
+    return _upserted(totals, child_path(output_dir, "payment_features"), [APPLICANT], interval)
 
 
-def stream_instalment_shortfalls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def follow_instalment_shortfalls(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+) -> DataFrame:
     """Keep a list of the underpaid instalments, from which later payments remove them."""
-    folder = _job_folder(spark, output_dir, "instalment_shortfalls")
-    payments = _replay(spark, data_dir, "installments_payments", folder)
-    return _upserted(features.instalment_balances(payments), folder, INSTALMENT, delete_where=features.IS_SETTLED)
+    balances = features.instalment_balances(watch_inbox(spark, inbox, "installments_payments", files_per_batch))
+    return _upserted(balances, child_path(output_dir, "shortfalls"), INSTALMENT, interval, features.IS_SETTLED)
 
 
-def stream_card_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def follow_card_statements(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+) -> DataFrame:
     """Keep every card's latest statement, however late and out of order statements arrive."""
-    folder = _job_folder(spark, output_dir, "latest_statements")
-    statements = _replay(spark, data_dir, "credit_card_balance", folder)
-    return _upserted(cards.latest_statements(statements), folder, cards.CARD)
+    latest = cards.latest_statements(watch_inbox(spark, inbox, "credit_card_balance", files_per_batch))
+    return _upserted(latest, child_path(output_dir, "latest_statements"), cards.CARD, interval)
 
 
-def stream_application_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean applications as they arrive and compare each with the applicant's stored history."""
-    folder = _job_folder(spark, output_dir, "enriched_applications")
+def enrich_new_applications(
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+) -> DataFrame:
+    """Clean applications as they arrive and compare each with the applicant's history in ``data_dir``."""
+    folder = child_path(output_dir, "enriched_applications")
     histories = read_tables(spark, data_dir, "bureau", "previous_application")
     profile = write_table(features.history_profile(*histories), folder, "history_profile")
-    return _appended(features.enrich_applications(_replay(spark, data_dir, "application_test", folder), profile), folder)
-
-
-def stream_application_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    applications = watch_inbox(spark, inbox, "application_test", files_per_batch)
+    return _appended(features.enrich_applications(applications, profile), folder, interval)
+
+
+def score_new_applications(
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+    settings: TreeSettings = QUICK,
 ) -> DataFrame:
-    """Score applications as they arrive. The model is trained once, so a restart scores with the same one."""
-    folder = _job_folder(spark, output_dir, "application_scores")
+    """Score applications as they arrive. The first run trains the model on ``data_dir``; later ones reuse it."""
+    folder = child_path(output_dir, "application_scores")
     model_folder = child_path(folder, "model")
     if not DefaultModel.is_saved(spark, model_folder):
         scoring.train_application_model(read_labelled(spark, data_dir), settings, model_folder)
-    applications = _replay(spark, data_dir, "application_test", folder)
-    return _appended(scoring.score_applications(applications, DefaultModel.load(spark, model_folder)), folder)
-
-
-def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return child_path(output_folder(spark, output_dir, "stream"), name)
+    model = DefaultModel.load(spark, model_folder)
+    applications = watch_inbox(spark, inbox, "application_test", files_per_batch)
+    return _appended(scoring.score_applications(applications, model), folder, interval)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), SCHEMAS[table], folder)
-
-
-def _upserted(changes: DataFrame, folder: str, keys: tuple[str, ...] | list[str], delete_where: Sql = "false") -> DataFrame:
-    table = KeyedTable(changes.sparkSession, child_path(folder, "table"), keys)
-    upsert_into(changes, table, child_path(folder, "checkpoint"), delete_where).awaitTermination()
+def _upserted(
+    changes: DataFrame, folder: str, keys: Sequence[str], interval: str | None, delete_where: Sql = "false"
+) -> DataFrame:
+    table = KeyedTable(changes.sparkSession, child_path(folder, "table"), changes.schema, keys)
+    upsert_into(changes, table, child_path(folder, "checkpoint"), delete_where, interval).awaitTermination()
     return table.read()
 
 
-def _appended(rows: DataFrame, folder: str) -> DataFrame:
+def _appended(rows: DataFrame, folder: str, interval: str | None) -> DataFrame:
     path = child_path(folder, "table")
-    append_to(rows, path, child_path(folder, "checkpoint")).awaitTermination()
+    append_to(rows, path, child_path(folder, "checkpoint"), interval).awaitTermination()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,21 +1,20 @@
 """Spark ML's gradient-boosted trees, with scores after any number of trees and stopping on AUC."""
 
-import json
-from collections import Counter
+import math
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.model.binning import FEATURES
 from creditloom.model.metrics import roc_auc
+from creditloom.model.predictors import FEATURES
 from creditloom.model.settings import TreeSettings
-from creditloom.operators.columns import derive
 from creditloom.sources.schemas import TARGET
 from creditloom.storage import child_path, read_json, shared_folder, write_json
 
@@ -23,92 +22,75 @@ ROUND = "boost_round"
 
 _TREES = "trees"
 _MANIFEST = "boosting.json"
-_NODE_SCHEMA = (
-    "treeID int, nodeData struct<id: int, prediction: double, rawCount: bigint, gain: double, "
-    "leftChild: int, split: struct<featureIndex: int>>"
-)
+_LEAVES = "_leaves"
+_PROBABILITY = "_probability"
+# The fields of Spark's saved tree nodes that importance needs.
+_NODE_SCHEMA = "nodeData struct<rawCount: bigint, gain: double, leftChild: int, split: struct<featureIndex: int>>"
+# Validation AUC tends to peak before the learning rates of all trees add up to this.
+_TYPICAL_TOTAL_STEP = 15
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted ensemble, of which the first ``rounds`` trees are used.
-
-    ``nodes`` lists all nodes, tree by tree. ``valid_aucs`` is the curve that chose ``rounds``, if any.
-    """
+    """An ensemble that is saved in ``folder``, and the validation curve, if any, that chose its length."""
 
     trees: GBTClassificationModel
-    nodes: list[Row]
-    rounds: int
-    valid_aucs: tuple[float, ...] = ()
+    folder: str
+    valid_aucs: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, train: DataFrame, valid: DataFrame | None, settings: TreeSettings, folder: str) -> "Booster":
+        """Boost trees and save them as a Spark ML model. With ``valid`` rows, their AUC decides how many are kept."""
+        spark = train.sparkSession
+        if valid is None:
+            trees, curve = _boost(train, settings, settings.max_rounds), []
+        else:
+            trees, curve = _boost_while_improving(train, valid, settings)
+        write_json(spark, child_path(folder, _MANIFEST), None)
+        trees.write().overwrite().save(child_path(folder, _TREES))
+        write_json(spark, child_path(folder, _MANIFEST), {"valid_aucs": curve})
+        return cls(trees, folder, tuple(curve))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Booster | None":
+        """Load the ensemble saved in ``folder``, or give ``None`` if no fit has finished there."""
+        manifest = read_json(spark, child_path(folder, _MANIFEST))
+        if manifest is None:
+            return None
+        return cls(GBTClassificationModel.load(child_path(folder, _TREES)), folder, tuple(manifest["valid_aucs"]))
+
+    @property
+    def rounds(self) -> int:
+        """The number of trees."""
+        return self.trees.getNumTrees
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of default."""
-        margin = "aggregate(_steps, 0D, (total, step) -> total + step)"
-        return derive(self._with_steps(rows), {name: f"1 / (1 + exp(-2 * {margin}))"}).drop("_steps")
-
-    def margin_by_round(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Give every row's target and ``margin`` after each ``ROUND``, from a single pass through the trees."""
-
-        @F.arrow_udf("array<double>")
-        def running_sum(steps: pa.Array) -> pa.Array:
-            totals = steps.flatten().to_numpy().reshape(len(steps), -1).cumsum(axis=1)
-            return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, totals.shape[1], dtype=np.int32), totals.ravel())
-
-        margins = self._with_steps(rows).select(*keep, TARGET, running_sum("_steps").alias("_margins"))
-        staged = margins.selectExpr("*", f"explode(sequence(1, {self.rounds})) AS {ROUND}")
-        return staged.selectExpr(*keep, TARGET, ROUND, f"element_at(_margins, {ROUND}) AS margin")
-
-    def split_totals(self) -> tuple[Counter, Counter]:
-        """Give, by predictor position, the total loss reduction of its splits and their number."""
-        gains, splits = Counter(), Counter()
-        for node in self.nodes:
-            if node.tree < self.rounds and not node.is_leaf:
-                gains[node.predictor] += node.gain
-                splits[node.predictor] += 1
-        return gains, splits
-
-    def _with_steps(self, rows: DataFrame) -> DataFrame:
-        """Add ``_steps``: what each tree adds to the margin. Spark finds the leaves and numbers them in node order."""
-        weights = self.trees.treeWeights
-        values = [[] for _ in range(self.rounds)]
-        for node in self.nodes:
-            if node.tree < self.rounds and node.is_leaf:
-                values[node.tree].append(weights[node.tree] * node.prediction)
-        table = f"from_json('{json.dumps(values)}', 'array<array<double>>')"
-        steps = f"zip_with(slice(_leaves, 1, {self.rounds}), {table}, (leaf, tree) -> tree[int(leaf)])"
-        routed = self.trees.transform(rows).select(*rows.columns, vector_to_array("_leaves").alias("_leaves"))
-        return derive(routed, {"_steps": steps}).drop("_leaves")
-
-
-def fit(train: DataFrame, valid: DataFrame | None, settings: TreeSettings, max_bins: int, folder: str) -> Booster:
-    """Boost trees and save them in ``folder``. With ``valid`` rows, their AUC decides how many are kept."""
-    if valid is None:
-        booster = _boost(train, settings, settings.max_rounds, max_bins, folder)
-    else:
-        booster = _boost_while_improving(train, valid, settings, max_bins, folder)
-    manifest = {"rounds": booster.rounds, "valid_aucs": booster.valid_aucs}
-    write_json(train.sparkSession, child_path(folder, _MANIFEST), manifest)
-    return booster
+        return self.trees.transform(rows).select(*rows.columns, vector_to_array(_PROBABILITY)[1].alias(name))
 
+    def splits(self, spark: SparkSession) -> DataFrame:
+        """Give the ``position`` of the predictor and the loss reduction (``gain``) of every split."""
+        nodes = spark.read.schema(_NODE_SCHEMA).parquet(child_path(self.folder, _TREES, "data")).select("nodeData.*")
+        return nodes.where("leftChild >= 0").selectExpr("split.featureIndex AS position", "gain * rawCount AS gain")
 
-def _boost_while_improving(
-    train: DataFrame, valid: DataFrame, settings: TreeSettings, max_bins: int, folder: str
-) -> Booster:
-    """Boost until validation AUC has not improved for ``settings.patience`` trees, and keep the best ones.
 
-    Spark cannot add trees to a fitted model. So a short ensemble is tried first and its length is
-    doubled until the rule fires, which costs less than four times the trees that were needed.
-    If the validation rows lack a class, all ``settings.max_rounds`` trees are kept.
-    """
-    budget = min(settings.max_rounds, 4 * settings.patience)
-    while True:
-        booster = _boost(train, settings, budget, max_bins, folder)
-        aucs = roc_auc(booster.margin_by_round(valid), [ROUND], "margin").collect()
-        curve = [row.auc for row in sorted(aucs) if row.auc is not None]
-        best = best_round(curve, settings.patience) if curve else settings.max_rounds
-        if budget == settings.max_rounds or best + settings.patience <= budget:
-            return replace(booster, rounds=best, valid_aucs=tuple(curve[: best + settings.patience]))
-        budget = min(settings.max_rounds, 2 * budget) if curve else settings.max_rounds
+def with_margins(rows: DataFrame, trees: GBTClassificationModel, name: str) -> DataFrame:
+    """Add the array of a row's scores after 1, 2, ... trees, from a single pass through the trees."""
+    steps = _leaf_steps(trees)
+
+    @F.arrow_udf("array<double>")
+    def running_total(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, len(steps))
+        totals = steps[np.arange(len(steps)), reached].cumsum(axis=1)
+        return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(steps), dtype=np.int32), totals.ravel())
+
+    return trees.transform(rows).select(*rows.columns, running_total(vector_to_array(_LEAVES, "float32")).alias(name))
+
+
+def auc_by_round(rows: DataFrame, keys: Sequence[str], margins: str, rounds: int) -> DataFrame:
+    """Give the exact ``auc`` per key and ``ROUND`` from the arrays that :func:`with_margins` added."""
+    staged = rows.selectExpr(*keys, TARGET, margins, f"explode(sequence(1, {rounds})) AS {ROUND}")
+    return roc_auc(staged, [*keys, ROUND], f"try_element_at({margins}, {ROUND})")
 
 
 def best_round(curve: Sequence[float], patience: int) -> int:
@@ -122,48 +104,61 @@ def best_round(curve: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def load(spark: SparkSession, folder: str) -> Booster | None:
-    """Load the ensemble that a fit saved in ``folder``, or give ``None`` if no fit has finished there."""
-    manifest = read_json(spark, child_path(folder, _MANIFEST))
-    if manifest is None:
-        return None
-    trees = GBTClassificationModel.load(child_path(folder, _TREES))
-    return Booster(trees, _read_nodes(spark, folder), manifest["rounds"], tuple(manifest["valid_aucs"]))
+def _boost_while_improving(
+    train: DataFrame, valid: DataFrame, settings: TreeSettings
+) -> tuple[GBTClassificationModel, list[float]]:
+    """Boost until validation AUC has not improved for ``settings.patience`` trees, and keep the best ones.
+
+    Spark cannot add trees to a fitted model. So a length that usually suffices is tried first, and
+    doubled until the rule fires. If the validation rows lack a class, all trees are kept.
+    """
+    budget = math.ceil(_TYPICAL_TOTAL_STEP / settings.learning_rate) + settings.patience
+    while True:
+        budget = min(budget, settings.max_rounds)
+        trees = _boost(train, settings, budget)
+        aucs = auc_by_round(with_margins(valid, trees, "_margins"), [], "_margins", budget).collect()
+        curve = [row.auc for row in sorted(aucs) if row.auc is not None]
+        best = best_round(curve, settings.patience) if curve else settings.max_rounds
+        if budget == settings.max_rounds or best + settings.patience <= budget:
+            return _first_trees(train.sparkSession, trees, best), curve[: best + settings.patience]
+        budget = 2 * budget if curve else settings.max_rounds
 
 
-def _boost(train: DataFrame, settings: TreeSettings, rounds: int, max_bins: int, folder: str) -> Booster:
-    spark = train.sparkSession
+def _boost(train: DataFrame, settings: TreeSettings, rounds: int) -> GBTClassificationModel:
     # Long ensembles checkpoint their running predictions there.
-    shared_folder(spark)
-    trees = GBTClassifier(
+    shared_folder(train.sparkSession)
+    learner = GBTClassifier(
         featuresCol=FEATURES,
         labelCol=TARGET,
-        leafCol="_leaves",
         maxIter=rounds,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
-        maxBins=max_bins,
+        maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         minInfoGain=settings.min_split_gain,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         subsamplingRate=settings.row_fraction,
         checkpointInterval=25,
         seed=settings.seed,
-    ).fit(train)
-    write_json(spark, child_path(folder, _MANIFEST), None)
-    trees.write().overwrite().save(child_path(folder, _TREES))
-    return Booster(trees, _read_nodes(spark, folder), rounds)
-
-
-def _read_nodes(spark: SparkSession, folder: str) -> list[Row]:
-    """Read the saved trees, since PySpark's model object shows neither leaf values nor gains."""
-    stored = spark.read.schema(_NODE_SCHEMA).parquet(child_path(folder, _TREES, "data"))
-    nodes = stored.selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.leftChild < 0 AS is_leaf",
-        "nodeData.prediction",
-        "nodeData.split.featureIndex AS predictor",
-        "nodeData.gain * nodeData.rawCount AS gain",
     )
-    return sorted(nodes.collect())
+    return _with_own_columns(learner.fit(train))
+
+
+def _first_trees(spark: SparkSession, trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """Shorten an ensemble. Spark ML has a public constructor for this, which PySpark does not wrap."""
+    construct = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+    shortened = construct(trees.uid, trees._java_obj.trees()[:count], trees._java_obj.treeWeights()[:count])
+    return _with_own_columns(GBTClassificationModel(shortened))
+
+
+def _with_own_columns(trees: GBTClassificationModel) -> GBTClassificationModel:
+    named = trees.setFeaturesCol(FEATURES).setProbabilityCol(_PROBABILITY).setLeafCol(_LEAVES)
+    return named.setRawPredictionCol("").setPredictionCol("")
+
+
+def _leaf_steps(trees: GBTClassificationModel) -> np.ndarray:
+    """Tabulate what each leaf of each tree adds to the score; Spark lists and numbers leaves from left to right."""
+    listings = re.split(r"^ *Tree \d+ .*$", trees.toDebugString, flags=re.MULTILINE)[1:]
+    leaves = [[float(value) for value in re.findall(r"Predict: (\S+)", listing)] for listing in listings]
+    widest = max(map(len, leaves))
+    return np.array([values + [0.0] * (widest - len(values)) for values in leaves]) * np.c_[trees.treeWeights]

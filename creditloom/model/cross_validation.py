@@ -3,17 +3,17 @@
 The fold that a model leaves out also picks its number of trees, so its AUC is slightly optimistic.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.model import boosting
-from creditloom.model.boosting import ROUND, Booster
+from creditloom.model.boosting import ROUND, Booster, auc_by_round, with_margins
 from creditloom.model.folds import FOLD
 from creditloom.model.metrics import roc_auc
 from creditloom.model.settings import FOLDS, TreeSettings
 from creditloom.model.training_set import TrainingSet
-from creditloom.operators.columns import derive, split_by_label, summarize, union_by_name
+from creditloom.operators.columns import split_by_label, summarize, union_by_name
 from creditloom.session import local_table, run_concurrently
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.storage import child_path
@@ -21,6 +21,8 @@ from creditloom.storage import child_path
 PREDICTION = "prediction"
 POOLED = 0
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -31,30 +33,33 @@ class CrossValidation:
     models: dict[int, Booster]
 
     def out_of_fold(self) -> DataFrame:
-        """Score every labelled row with the one model that did not train on it."""
-        vectors = self.data.vectors()
-        return union_by_name(
-            model.with_probability(vectors.where(f"{FOLD} = {fold}"), PREDICTION) for fold, model in self.models.items()
-        ).select(APPLICANT, TARGET, FOLD, PREDICTION)
+        """Score every labelled row with the one model that did not train on it, in a single scan."""
+        scored = self._scored(split_by_label(self.data.vectors, TARGET)[0])
+        own_score = " ".join(f"WHEN {fold} THEN {name}" for fold, name in zip(self.models, self._columns))
+        return scored.selectExpr(APPLICANT, TARGET, FOLD, f"CASE {FOLD} {own_score} END AS {PREDICTION}")
 
     def fold_average(self) -> DataFrame:
         """Score every unlabelled row with all models: ``fold_predictions``, and their mean as the prediction."""
-        _, rows = split_by_label(self.data.vectors(), TARGET)
-        names = [f"_fold_{fold}" for fold in self.models]
-        for name, model in zip(names, self.models.values()):
-            rows = model.with_probability(rows, name)
-        mean = f"({' + '.join(names)}) / {len(names)}"
-        return rows.selectExpr(APPLICANT, f"{mean} AS {PREDICTION}", f"array({', '.join(names)}) AS fold_predictions")
+        return self._scored(split_by_label(self.data.vectors, TARGET)[1]).selectExpr(
+            APPLICANT,
+            f"({' + '.join(self._columns)}) / {len(self.models)} AS {PREDICTION}",
+            f"array({', '.join(self._columns)}) AS fold_predictions",
+        )
 
     def learning_curve(self) -> DataFrame:
-        """Give ``train_auc`` and ``valid_auc`` per fold after each tree."""
-        labelled, _ = split_by_label(self.data.vectors(), TARGET)
-        staged = union_by_name(
-            model.margin_by_round(derive(labelled, {"_valid": f"{FOLD} = {fold}", FOLD: str(fold)}), [FOLD, "_valid"])
-            for fold, model in self.models.items()
+        """Give ``train_auc`` and ``valid_auc`` per fold after each tree; null beyond a model's last tree."""
+        rows, _ = split_by_label(self.data.vectors, TARGET)
+        for name, model in zip(self._columns, self.models.values()):
+            rows = with_margins(rows, model.trees, name)
+        per_model = rows.selectExpr("*", f"explode(sequence(1, {len(self.models)})) AS _model").selectExpr(
+            TARGET,
+            f"_model = {FOLD} AS _valid",
+            f"_model AS {FOLD}",
+            f"element_at(array({', '.join(self._columns)}), _model) AS _margins",
         )
+        aucs = auc_by_round(per_model, [FOLD, "_valid"], "_margins", max(m.rounds for m in self.models.values()))
         sides = {"train_auc": "max(if(_valid, NULL, auc))", "valid_auc": "max(if(_valid, auc, NULL))"}
-        return summarize(roc_auc(staged, [FOLD, ROUND, "_valid"], "margin"), [FOLD, ROUND], sides)
+        return summarize(aucs, [FOLD, ROUND], sides)
 
     def stopping_report(self) -> DataFrame:
         """Give each fold's validation curve and the number of trees chosen from it."""
@@ -64,43 +69,55 @@ class CrossValidation:
             for fold, model in self.models.items()
         ]
         schema = "fold int, max_rounds int, patience int, best_round int, best_auc double, valid_aucs array<double>"
-        return local_table(self.data.rows.sparkSession, rows, schema)
+        return local_table(self._spark, rows, schema)
 
     def ranked_predictors(self) -> list[tuple[str, float, float]]:
         """List every predictor with its mean gain and mean number of splits per model, highest gain first."""
-        totals = [model.split_totals() for model in self.models.values()]
-        means = [
-            (name, *(sum(counter[index] for counter in counters) / len(totals) for counters in zip(*totals)))
-            for index, name in enumerate(self.data.binning.predictors)
-        ]
-        return sorted(means, key=lambda entry: (-entry[1], entry[0]))
+        splits = union_by_name(model.splits(self._spark) for model in self.models.values())
+        per_model = {"gain": f"sum(gain) / {len(self.models)}", "split": f"count(1) / {len(self.models)}"}
+        used = {position: means for position, *means in summarize(splits, ["position"], per_model).collect()}
+        entries = [(name, *used.get(position, (0.0, 0.0))) for position, name in enumerate(self.data.predictors.names)]
+        return sorted(entries, key=lambda entry: (-entry[1], entry[0]))
 
     def importance(self) -> DataFrame:
         """Give :meth:`ranked_predictors` as a table."""
         rows = [(*entry, rank) for rank, entry in enumerate(self.ranked_predictors(), 1)]
-        return local_table(self.data.rows.sparkSession, rows, "feature string, gain double, split double, gain_rank int")
+        return local_table(self._spark, rows, "feature string, gain double, split double, gain_rank int")
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.data.features.sparkSession
+
+    @property
+    def _columns(self) -> list[str]:
+        return [f"_fold_{fold}" for fold in self.models]
+
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        for name, model in zip(self._columns, self.models.values()):
+            rows = model.with_probability(rows, name)
+        return rows
 
 
-def cross_validate(
-    data: TrainingSet, settings: TreeSettings, folder: str, folds: int = FOLDS, stop_early: bool = True
-) -> CrossValidation:
+def cross_validate(data: TrainingSet, settings: TreeSettings, folder: str, stop_early: bool = True) -> CrossValidation:
     """Fit and save one model per fold. Models already finished in ``folder`` are loaded instead.
 
     The folder therefore belongs to one training set and one choice of settings.
     """
-    spark = data.rows.sparkSession
-    numbers = range(1, folds + 1)
+    spark = data.features.sparkSession
+    folds = range(1, data.folds.count + 1)
     with data.cached_labelled() as labelled:
 
         def fit(fold: int) -> Booster:
             fold_folder = child_path(folder, f"fold_{fold}")
-            if finished := boosting.load(spark, fold_folder):
+            if finished := Booster.load(spark, fold_folder):
                 return finished
             train, valid = labelled.where(f"{FOLD} != {fold}"), labelled.where(f"{FOLD} = {fold}")
-            return boosting.fit(train, valid if stop_early else None, settings, data.binning.widest, fold_folder)
+            model = Booster.fit(train, valid if stop_early else None, settings, fold_folder)
+            _log.info("fold %d: kept %d trees", fold, model.rounds)
+            return model
 
-        models = run_concurrently(spark, fit, numbers, data.concurrent_fits)
-    return CrossValidation(data, settings, dict(zip(numbers, models)))
+        models = run_concurrently(spark, fit, folds, data.concurrent_fits)
+    return CrossValidation(data, settings, dict(zip(folds, models)))
 
 
 def auc_report(predictions: DataFrame, folds: int = FOLDS) -> DataFrame:

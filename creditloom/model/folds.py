@@ -1,45 +1,70 @@
-"""Repeatable shuffles of labelled rows. They depend on the ids and the seed, never on the layout."""
+"""Repeatable shuffles of labelled rows. They depend on the ids and the seed, never on the layout.
+
+The shuffle is the order of a seeded 64-bit hash of the id, which is different for every id. A fold
+is a stretch of that order. Once the few hash values at which folds start are known, a row's fold
+follows from the row alone, so the wide feature table is never joined or shuffled to get it.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.names import Sql
 from creditloom.model.settings import FOLDS, SEED
 from creditloom.operators.running import BEFORE, TOTAL, running_total_across_slices
 from creditloom.operators.skew import SLICE
 from creditloom.sources.schemas import APPLICANT, TARGET
 
 FOLD = "fold"
+# The fold that a single model is validated on. Where rows do not divide evenly, it is rounded up.
 HELD_OUT = 1
 
-# The leading bits of the hash cut the shuffle into 4096 even stretches, which are ranked in parallel.
+# The leading bits of the hash cut the shuffle into 4096 even slices, which are ranked in parallel.
 _SLICE_BITS = 12
 
 
-def assign_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED, stratify: bool = False) -> DataFrame:
-    """Deal shuffled rows into folds numbered from 1, whose sizes differ by at most one.
+@dataclass(frozen=True)
+class Folds:
+    """A split into ``count`` folds. ``starts`` holds their first hash values: one list, or one per class."""
+
+    count: int
+    seed: int
+    starts: list[list[int]]
+
+    @classmethod
+    def of(cls, labelled: DataFrame, count: int = FOLDS, seed: int = SEED, stratify: bool = False) -> "Folds":
+        """Cut the rows into folds whose sizes differ by at most one; with ``stratify``, within each class too."""
+        if count < 2:
+            raise ValueError("at least two folds are needed")
+        ranked = _shuffled(labelled, seed, stratum=TARGET if stratify else "0")
+        # The rows left over by the division go to the first stretches, one each.
+        first_places = (f"{n} * ({TOTAL} DIV {count}) + least({n}, {TOTAL} % {count})" for n in range(1, count))
+        found = ranked.where(f"{BEFORE} IN ({', '.join(first_places)})").select("_stratum", "_draw").collect()
+        strata = (0, 1) if stratify else (0,)
+        return cls(count, seed, [sorted(draw for stratum, draw in found if stratum == own) for own in strata])
 
-    With ``stratify`` one class is dealt after the other, so that this holds within each class too.
-    """
-    if folds < 2:
-        raise ValueError("at least two folds are needed")
-    return _shuffled(labelled, seed, stratify).selectExpr(APPLICANT, TARGET, f"int({BEFORE} % {folds} + 1) AS {FOLD}")
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``FOLD``, counted from 1; it is null for rows without a target."""
+        draw = _draw(self.seed)
+        passed = [" + ".join(["0", *(f"int({draw} >= {start}L)" for start in starts)]) for starts in self.starts]
+        fold = f"1 + {passed[0]}"
+        if len(passed) > 1:
+            # Defaults fill the folds from the other end, so the two classes' leftovers even out.
+            fold = f"if({TARGET} = 0, {fold}, {self.count} - ({passed[1]}))"
+        return rows.withColumn(FOLD, F.expr(f"if({TARGET} IS NULL, NULL, {fold})"))
 
 
-def hold_out(labelled: DataFrame, one_in: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Put one in ``one_in`` shuffled rows, rounded up, into the fold ``HELD_OUT`` and the rest into the next."""
-    fold = f"if({BEFORE} * {one_in} < {TOTAL}, {HELD_OUT}, {HELD_OUT + 1})"
-    return _shuffled(labelled, seed, by_class=False).selectExpr(APPLICANT, TARGET, f"{fold} AS {FOLD}")
+def shuffled_positions(rows: DataFrame, seed: int) -> DataFrame:
+    """Give every applicant's ``position`` in the shuffle, from 0 without gaps."""
+    return _shuffled(rows, seed, stratum="0").selectExpr(APPLICANT, f"{BEFORE} AS position")
 
 
-def shuffled_positions(labelled: DataFrame, seed: int) -> DataFrame:
-    """Give every row its ``position`` in the shuffle, from 0 without gaps."""
-    return _shuffled(labelled, seed, by_class=False).selectExpr(APPLICANT, f"{BEFORE} AS position")
+def _draw(seed: int) -> Sql:
+    return f"xxhash64(bigint({seed}), bigint({APPLICANT}))"
 
 
-def _shuffled(labelled: DataFrame, seed: int, by_class: bool) -> DataFrame:
-    draw = f"xxhash64(bigint({seed}), bigint({APPLICANT}))"
-    stretch = f"shiftrightunsigned({draw}, {64 - _SLICE_BITS})"
-    if by_class:
-        stretch += f" + {TARGET} * {2**_SLICE_BITS}"
-    drawn = labelled.selectExpr(APPLICANT, TARGET, f"{draw} AS _draw", f"{stretch} AS {SLICE}", "1 AS _one")
-    return running_total_across_slices(drawn, [], [F.expr("_draw"), F.expr(APPLICANT)], "_one")
+def _shuffled(rows: DataFrame, seed: int, stratum: Sql) -> DataFrame:
+    drawn = rows.selectExpr(APPLICANT, f"{stratum} AS _stratum", f"{_draw(seed)} AS _draw", "1 AS _one")
+    sliced = drawn.withColumn(SLICE, F.shiftrightunsigned("_draw", 64 - _SLICE_BITS))
+    return running_total_across_slices(sliced, ["_stratum"], [F.col("_draw")], "_one")

@@ -1,20 +1,19 @@
 """A single default model, saved with everything that scoring needs."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from creditloom.functions.conditions import equals
-from creditloom.model import boosting
-from creditloom.model.binning import Binning
 from creditloom.model.boosting import Booster
 from creditloom.model.cross_validation import PREDICTION
 from creditloom.model.folds import FOLD, HELD_OUT
+from creditloom.model.predictors import Predictors
 from creditloom.model.settings import TreeSettings
 from creditloom.model.training_set import TrainingSet
 from creditloom.operators.columns import derive, find_columns, require_columns
-from creditloom.operators.encode import apply_label_codes
+from creditloom.operators.encode import CODES_SCHEMA, apply_label_codes
 from creditloom.sources.schemas import APPLICANT
 from creditloom.storage import child_path, read_json, table_path, write_json, write_table
 
@@ -24,29 +23,30 @@ _CODES_TABLE = "category_codes"
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """Trees, the predictors with their bins, and the dictionary that coded the categories."""
+    """Trees, their predictors, and the dictionary that coded the categories."""
 
     booster: Booster
-    binning: Binning
+    predictors: Predictors
     codes: DataFrame
 
     @classmethod
     def train(
-        cls, data: TrainingSet, codes: DataFrame, settings: TreeSettings, folder: str, stop_early: bool = True
+        cls, data: TrainingSet, codes: DataFrame, settings: TreeSettings, folder: str, validate: bool = True
     ) -> "DefaultModel":
-        """Fit on the rows outside the fold ``HELD_OUT`` and save the model in ``folder``, replacing an earlier one.
+        """Fit a model and save it in ``folder``, replacing an earlier one.
 
-        With ``stop_early`` the held-out rows choose the number of trees.
+        With ``validate``, the fold ``HELD_OUT`` is not trained on but chooses the number of trees.
         """
-        spark = data.rows.sparkSession
+        spark = data.features.sparkSession
         write_json(spark, child_path(folder, _PREDICTORS_FILE), None)
         with data.cached_labelled() as labelled:
-            held_out = equals(FOLD, HELD_OUT)
-            train, valid = labelled.where(f"NOT {held_out}"), labelled.where(held_out) if stop_early else None
-            booster = boosting.fit(train, valid, settings, data.binning.widest, folder)
+            train, valid = labelled, None
+            if validate:
+                train, valid = labelled.where(f"{FOLD} != {HELD_OUT}"), labelled.where(f"{FOLD} = {HELD_OUT}")
+            booster = Booster.fit(train, valid, settings, folder)
         stored_codes = write_table(codes, folder, _CODES_TABLE)
-        write_json(spark, child_path(folder, _PREDICTORS_FILE), asdict(data.binning))
-        return cls(booster, data.binning, stored_codes)
+        write_json(spark, child_path(folder, _PREDICTORS_FILE), asdict(data.predictors))
+        return cls(booster, data.predictors, stored_codes)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -56,23 +56,28 @@ class DefaultModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DefaultModel":
         """Load what :meth:`train` saved."""
-        binning, booster = read_json(spark, child_path(folder, _PREDICTORS_FILE)), boosting.load(spark, folder)
-        if binning is None or booster is None:
+        predictors, booster = read_json(spark, child_path(folder, _PREDICTORS_FILE)), Booster.load(spark, folder)
+        if predictors is None or booster is None:
             raise FileNotFoundError(f"no finished model in {folder}")
-        return cls(booster, Binning(**binning), spark.read.parquet(table_path(folder, _CODES_TABLE)))
+        codes = spark.read.schema(CODES_SCHEMA).parquet(table_path(folder, _CODES_TABLE))
+        return cls(booster, Predictors(**predictors), codes)
 
-    def score(self, features: DataFrame, coded_with: DataFrame | None = None) -> DataFrame:
-        """Give each applicant's probability of default; works on a stream.
+    def score(
+        self, features: DataFrame, coded_with: DataFrame | None = None, keep: Sequence[str] = (APPLICANT,)
+    ) -> DataFrame:
+        """Give the ``keep`` columns and each row's probability of default; works on a stream.
 
         Categories may be text or codes. Codes are taken to be the model's own, unless ``coded_with``
         is the other dictionary that they came from: every build of a matrix numbers them anew.
         """
-        require_columns(features, self.binning.predictors)
+        require_columns(features, self.predictors.names)
+        vectors = self._with_own_codes(features, coded_with).select(*keep, self.predictors.vector())
+        return self.booster.with_probability(vectors, PREDICTION).select(*keep, PREDICTION)
+
+    def _with_own_codes(self, features: DataFrame, coded_with: DataFrame | None) -> DataFrame:
         if coded_with is not None:
             theirs = coded_with.selectExpr("column_name", "category", "string(code) AS _theirs")
             translation = derive(self.codes.join(theirs, ["column_name", "category"]), {"category": "_theirs"})
-            features = apply_label_codes(features, translation, self.binning.categorical)
-        elif as_text := [name for name in find_columns(features, of_type=StringType) if name in self.binning.categorical]:
-            features = apply_label_codes(features, self.codes, as_text)
-        vectors = self.binning.with_bins(features, [APPLICANT]).select(APPLICANT, self.binning.vector())
-        return self.booster.with_probability(vectors, PREDICTION).select(APPLICANT, PREDICTION)
+            return apply_label_codes(features, translation, list(self.predictors.levels))
+        as_text = [name for name in find_columns(features, of_type=StringType) if name in self.predictors.levels]
+        return apply_label_codes(features, self.codes, as_text) if as_text else features

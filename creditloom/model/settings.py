@@ -13,7 +13,8 @@ class TreeSettings:
     Boosting ends once ``patience`` trees in a row have not raised validation AUC. Spark grows
     trees level by level, so ``max_leaves`` acts as a second limit on depth. ``feature_fraction`` is
     the share of predictors tried at each split and ``row_fraction`` the share of rows per tree.
-    ``min_split_gain`` is in Spark's units, the fall in variance per row.
+    ``min_split_gain`` is in Spark's units, the fall in variance per row. ``max_bins`` limits the
+    split points of a number and the levels of a category.
     """
 
     max_rounds: int = 10_000
@@ -31,8 +32,8 @@ class TreeSettings:
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience, self.max_depth, self.min_leaf_rows) < 1:
             raise ValueError("max_rounds, patience, max_depth and min_leaf_rows must be at least 1")
-        if self.max_leaves < 2 or not 3 <= self.max_bins < 2**15:
-            raise ValueError("max_leaves must be at least 2, and max_bins between 3 and 32767")
+        if min(self.max_leaves, self.max_bins) < 2:
+            raise ValueError("max_leaves and max_bins must be at least 2")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.feature_fraction, self.row_fraction)):
             raise ValueError("learning_rate, feature_fraction and row_fraction must be above 0 and at most 1")
 
@@ -45,3 +46,7 @@ class TreeSettings:
 FULL = TreeSettings()
 # A few large steps: finds the main signal in seconds, for trial runs and comparisons.
 QUICK = TreeSettings(max_rounds=10, learning_rate=0.4, max_depth=3, patience=4, max_bins=32)
+# Much the same total step as the full budget, in a tenth of the trees.
+STANDARD = TreeSettings(max_rounds=1_000, learning_rate=0.05, patience=30, max_bins=64)
+
+PRESETS = {"quick": QUICK, "standard": STANDARD, "full": FULL}

@@ -1,4 +1,4 @@
-"""The compact form of a feature table that all fits of a job read."""
+"""A feature table made ready for fitting."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -8,55 +8,56 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from creditloom.model.binning import BINS, Binning
-from creditloom.model.folds import FOLD
-from creditloom.operators.columns import derive, find_columns, split_by_label
-from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, LOAN, TARGET
-from creditloom.storage import shared_folder
+from creditloom.model.folds import FOLD, Folds
+from creditloom.model.predictors import Predictors
+from creditloom.model.settings import FOLDS, TreeSettings
+from creditloom.operators.columns import split_by_label
+from creditloom.session import run_side_by_side
+from creditloom.sources.schemas import APPLICANT, TARGET
 
 # Every tree level is a Spark job that ships one histogram per task, so tasks must not be tiny.
 _ROWS_PER_TASK = 25_000
 
 
-def predictors_of(features: DataFrame) -> list[str]:
-    """Name all columns but the ids and the target."""
-    return find_columns(features, exclude=[APPLICANT, BUREAU_LOAN, LOAN, TARGET])
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Applicant, target, ``FOLD`` and ``BINS`` of every row; rows to be scored have no target and no fold."""
+    """Numeric ``features`` with their predictors and folds; ``size`` rows have a target, the rest are to be scored."""
 
-    rows: DataFrame
-    binning: Binning
-    tasks: int
+    features: DataFrame
+    predictors: Predictors
+    folds: Folds
+    size: int
 
     @classmethod
-    def build(
-        cls, features: DataFrame, categorical: Sequence[str], folds: DataFrame | None, max_bins: int
+    def of(
+        cls,
+        features: DataFrame,
+        categorical: Sequence[str],
+        settings: TreeSettings,
+        folds: int = FOLDS,
+        stratify: bool = False,
     ) -> "TrainingSet":
-        """Bin a numeric feature table, attach the folds if there are any, and checkpoint the result."""
+        """Find the predictors and folds of a feature table, reading only its ids, target and categories."""
         labelled, _ = split_by_label(features, TARGET)
-        size = labelled.count()
-        if size == 0:
-            raise ValueError("there are no labelled rows to learn from")
-        binning = Binning.fit(labelled, size, predictors_of(features), categorical, max_bins)
-        binned = binning.with_bins(features, [APPLICANT, TARGET])
-        if folds is None:
-            binned = derive(binned, {FOLD: "int(NULL)"})
-        else:
-            binned = binned.join(folds.select(APPLICANT, FOLD), APPLICANT, "left")
-        shared_folder(features.sparkSession)
-        return cls(binned.checkpoint(), binning, math.ceil(size / _ROWS_PER_TASK))
+        predictors, split, size = run_side_by_side(
+            features.sparkSession,
+            lambda: Predictors.of(labelled, categorical, settings.max_bins),
+            lambda: Folds.of(labelled, folds, settings.seed, stratify),
+            labelled.count,
+        )
+        if size < 2:
+            raise ValueError("at least two labelled rows are needed to fit a model")
+        return cls(features, predictors, split, size)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The applicant, target, fold and feature vector of every row."""
+        return self.folds.assign(self.features.select(APPLICANT, TARGET, self.predictors.vector()))
 
     @property
     def concurrent_fits(self) -> int:
-        """How many fits keep the cluster busy. Each caches its own copy of the rows, so large data gets one."""
-        return max(1, 2 * self.rows.sparkSession.sparkContext.defaultParallelism // self.tasks)
-
-    def vectors(self) -> DataFrame:
-        """Give the rows with Spark ML's feature vector in place of the bins."""
-        return self.rows.select(APPLICANT, TARGET, FOLD, self.binning.vector())
+        """How many fits keep the cluster busy. Each caches its own copy of the rows, so large data gets only two."""
+        return max(2, 2 * self.features.sparkSession.sparkContext.defaultParallelism // self._tasks)
 
     @contextmanager
     def cached_labelled(self) -> Iterator[DataFrame]:
@@ -69,11 +70,14 @@ class TrainingSet:
         finally:
             self._labelled.unpersist()
 
-    def subset(self, predictors: Sequence[str]) -> "TrainingSet":
-        """Keep only some predictors."""
-        binning, bins = self.binning.subset(predictors)
-        return replace(self, rows=derive(self.rows, {BINS: bins}), binning=binning)
+    def subset(self, names: Sequence[str]) -> "TrainingSet":
+        """Keep only some predictors; the others are then not read at all."""
+        return replace(self, predictors=self.predictors.subset(names))
+
+    @property
+    def _tasks(self) -> int:
+        return math.ceil(self.size / _ROWS_PER_TASK)
 
     @cached_property
     def _labelled(self) -> DataFrame:
-        return split_by_label(self.vectors(), TARGET)[0].coalesce(self.tasks)
+        return split_by_label(self.vectors, TARGET)[0].coalesce(self._tasks)

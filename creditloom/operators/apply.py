@@ -1,7 +1,10 @@
 """Running a user's pandas routine over every group."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from functools import reduce
+from itertools import chain, groupby, islice
+from operator import itemgetter
+from typing import Any, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -14,11 +17,14 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.names import quote
 from creditloom.operators.columns import require_columns, require_distinct
-from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING, SLICE, by_group_size, max_group_rows, ordered_slices
+from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING, SLICE, by_group_size, ordered_slices
 
 Record = Mapping[str, Any]
 Routine = Callable[[pd.DataFrame], Record]
 Combine = Callable[[Record, Record], Record]
+Rows = TypeVar("Rows", pd.DataFrame, list[Record])
+
+_RECORDS_PER_BATCH = 10_000
 
 
 def apply_per_group(
@@ -38,69 +44,63 @@ def apply_per_group(
     record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     require_columns(df, keys)
     require_distinct([*keys, *record.names])
+    columns = df.columns
+
+    def as_frame(batch: pa.RecordBatch) -> pd.DataFrame:
+        return batch.select(columns).to_pandas()
+
+    def all_at_once(frames: Iterator[pd.DataFrame]) -> Record:
+        first, *rest = frames
+        return routine(pd.concat([first, *rest], ignore_index=True) if rest else first.reset_index(drop=True))
+
+    def batch_by_batch(frames: Iterator[pd.DataFrame]) -> Record:
+        return reduce(combine, (routine(frame.reset_index(drop=True)) for frame in frames))
+
+    def combined(records: Iterator[list[Record]]) -> Record:
+        return reduce(combine, chain.from_iterable(records))
 
     def whole(rows: DataFrame) -> DataFrame:
-        return _map_sorted_groups(rows.repartition(*map(quote, keys)), keys, order, routine, record, combine)
+        return _reduce_sorted_groups(rows.repartition(*map(quote, keys)), keys, order, record, as_frame, all_at_once)
 
     def in_stretches(rows: DataFrame) -> DataFrame:
         if combine is None:
             raise ValueError(f"a group is too large for one task: pass combine, or raise {MAX_GROUP_ROWS_SETTING}")
-        parts = _map_sorted_groups(ordered_slices(rows, keys, order), [*keys, SLICE], order, routine, record, combine)
-        return _map_sorted_groups(parts.repartition(*map(quote, keys)), keys, [F.col(SLICE)], None, record, combine)
+        sliced = ordered_slices(rows, keys, order)
+        parts = _reduce_sorted_groups(sliced, [*keys, SLICE], order, record, as_frame, batch_by_batch)
+        by_group = parts.repartition(*map(quote, keys))
+        return _reduce_sorted_groups(by_group, keys, [F.col(SLICE)], record, lambda batch: batch.to_pylist(), combined)
 
     return by_group_size(df, keys, whole, in_stretches)
 
 
-def _map_sorted_groups(
+def _reduce_sorted_groups(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    routine: Routine | None,
     record: StructType,
-    combine: Combine | None,
+    convert: Callable[[pa.RecordBatch], Rows],
+    reduce_group: Callable[[Iterator[Rows]], Record],
 ) -> DataFrame:
-    """Give one record per run of equal keys in each partition. Without a routine, the rows are records.
+    """Give one record per run of equal keys in each partition; ``reduce_group`` gets the run's rows batch by batch.
 
-    ``applyInPandas`` would send one Arrow batch per group, which costs more than most routines do;
-    here many groups share a batch. The helpers are nested so that Spark ships them with the task.
+    ``applyInPandas`` would send and convert one Arrow batch per group, which costs more than most
+    routines do; here many groups share a batch.
     """
     schema = StructType([*(df.schema[key] for key in keys), *record]).toNullable()
     arrow_schema = to_arrow_schema(schema)
-    visible = [name for name in df.columns if name != SLICE]
-    piece_rows = max_group_rows(df.sparkSession) if combine else float("inf")
-
-    def runs(batch: pa.RecordBatch) -> Iterator[tuple[Record, pa.RecordBatch]]:
-        codes = [pc.dictionary_encode(batch.column(key), null_encoding="encode").indices.to_numpy() for key in keys]
-        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-        ends = [*starts[1:], batch.num_rows]
-        for key, start, end in zip(batch.select(list(keys)).take(starts).to_pylist(), starts, ends):
-            yield key, batch.slice(start, end - start)
-
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Record, pa.Table]]:
-        current, held = None, []
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Record, Rows]]:
         for batch in batches:
-            for key, run in runs(batch):
-                if held and (key != current or sum(map(len, held)) >= piece_rows):
-                    yield current, pa.Table.from_batches(held)
-                    held = []
-                current = key
-                held.append(run)
-        if held:
-            yield current, pa.Table.from_batches(held)
+            codes = [pc.dictionary_encode(batch.column(key), null_encoding="encode").indices.to_numpy() for key in keys]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            rows, found = convert(batch), batch.select(list(keys)).take(starts).to_pylist()
+            for key, start, end in zip(found, starts, [*starts[1:], batch.num_rows]):
+                yield key, rows[start:end]
 
     def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finished, current, result = [], None, None
-        for key, rows in pieces(batches):
-            if result is not None and key != current:
-                finished.append({**result, **current})
-                result = None
-            current = key
-            for part in [routine(rows.select(visible).to_pandas())] if routine else rows.to_pylist():
-                result = part if result is None else combine(result, part)
-            if len(finished) >= 10_000:
-                yield pa.RecordBatch.from_pylist(finished, arrow_schema)
-                finished = []
-        if result is not None:
-            yield pa.RecordBatch.from_pylist([*finished, {**result, **current}], arrow_schema)
+        groups = groupby(runs(batches), itemgetter(0))
+        records = ({**reduce_group(rows for _, rows in pieces), **key} for key, pieces in groups)
+        while finished := list(islice(records, _RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(finished, arrow_schema)
 
     return df.sortWithinPartitions(*map(quote, keys), *order).mapInArrow(process, schema)

@@ -16,6 +16,7 @@ from creditloom.operators.running import with_position
 
 Vocabulary = Mapping[str, Sequence[str | None]]
 
+CODES_SCHEMA = "column_name string, code int, category string, rows bigint"
 MISSING_CODE = -1
 MAX_INDICATORS = 10_000
 MAX_INLINED_CODES = 1_000

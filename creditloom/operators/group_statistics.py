@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame
 from creditloom.functions.names import Sql, quote
 from creditloom.operators.aggregate import Segment, aggregate, segment_expressions
 from creditloom.operators.columns import derive, named
-from creditloom.operators.joins import left_enrich
+from creditloom.operators.joins import broadcast_if_small, left_enrich
 
 GroupStatistics = Mapping[str, tuple[str, str]]
 
 
 def with_group_statistics(df: DataFrame, keys: Sequence[str], wanted: GroupStatistics) -> DataFrame:
-    """Add a column for each ``name: (column, statistic)``, for groups of any size."""
+    """Add a column for each ``name: (column, statistic)``, for groups of any size.
+
+    The groups are summarised at once; unless they are very many, the rows are then not shuffled.
+    """
     summary = aggregate(df.where(_has_group(keys)), keys, [_segment(wanted)])
     results = {name: quote(f"{column}_{statistic}") for name, (column, statistic) in wanted.items()}
-    return left_enrich(df, summary.selectExpr(*map(quote, keys), *named(results)), keys)
+    return left_enrich(df, broadcast_if_small(summary.selectExpr(*map(quote, keys), *named(results))), keys)
 
 
 def with_small_group_statistics(df: DataFrame, keys: Sequence[str], wanted: GroupStatistics) -> DataFrame:
-    """Do the same with one shuffle instead of three, for groups that ``by_group_size`` found to fit in a task."""
+    """Do the same with a window and a single scan, for groups that ``by_group_size`` found to fit in a task."""
     over = f" OVER (PARTITION BY {', '.join(map(quote, keys))})"
     windowed = segment_expressions(df, _segment(wanted), over=over)
     return derive(

@@ -1,12 +1,31 @@
 """Many-to-one joins and membership filters."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from creditloom.functions.names import Sql, quote
-from creditloom.operators.columns import derive, project, require_distinct
+from creditloom.operators.columns import derive, find_columns, project, require_distinct
+from creditloom.storage import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store a lookup table, measure it, and mark it for broadcast if it is within ``max_bytes``.
+
+    Spark learns an aggregate's size only after it has begun to shuffle the other side of the join.
+    Measuring first spares that shuffle; a lookup that is too large is joined the usual way.
+    """
+    stored = materialize(lookup, "lookup")
+    varying = find_columns(stored, exclude=find_columns(stored, of_type=NumericType))
+    lengths = (f"coalesce(octet_length(string({quote(name)})), 0)" for name in varying)
+    row_bytes = " + ".join([f"{8 * (len(stored.columns) + 1)}L", *lengths])
+    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def left_enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,6 +53,24 @@ def recently_active_history(df: DataFrame, entity: Sequence[str], time: str, cut
     return semi_join(df, df, entity, f"{quote(time)} >= {cutoff}")
 
 
+def join_all(base: DataFrame, others: Iterable[DataFrame], key: str) -> DataFrame:
+    """Left-join tables that all have one row per key."""
+    return reduce(lambda joined, other: joined.join(other, key, "left"), others, base)
+
+
+def join_wide(base: DataFrame, others: Iterable[DataFrame], key: str) -> DataFrame:
+    """Do the same for tables with hundreds of columns.
+
+    Each table passes through the joins as one struct, which Spark copies as a block of bytes.
+    Unpacked, every column would be copied one by one, twice in every join.
+    """
+    first, *rest = packed = [
+        table.selectExpr(quote(key), f"struct(* EXCEPT ({quote(key)})) AS _table_{index}")
+        for index, table in enumerate([base, *others])
+    ]
+    return join_all(first, rest, key).selectExpr(quote(key), *(f"_table_{index}.*" for index in range(len(packed))))
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put two summaries of the same groups side by side; here a null key is a group like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -24,13 +24,19 @@ def descending(*names: str) -> list[Column]:
     return [F.desc_nulls_last(quote(name)) for name in names]
 
 
-def first_rows(df: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """Keep the first ``limit`` rows of the order, whatever the table's layout.
+def first_rows(df: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
+    """Keep the ``limit`` least rows by the ``order`` columns, whatever the table's layout.
 
-    Every task keeps a heap of ``limit`` rows and one task merges the heaps. With one task per core,
-    that merge depends on the size of the cluster and not on the size of the table.
+    A first pass over the leading column finds where the cut falls, so that the second can skip most
+    of the table. In both, each core keeps a heap of ``limit`` rows and one task merges the heaps.
     """
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism).orderBy(*order).limit(limit)
+
+    def least(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.coalesce(df.sparkSession.sparkContext.defaultParallelism).orderBy(*ascending(*columns)).limit(limit)
+
+    leading = F.col(quote(order[0]))
+    known, cut = least(df.select(leading), order[:1]).agg(F.count(leading), F.max(leading)).first()
+    return least(df.where(leading <= cut) if known == limit else df, order)
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:

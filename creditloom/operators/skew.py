@@ -35,13 +35,13 @@ def max_group_rows(spark: SparkSession) -> int:
 def by_group_size(df: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit in a task and ``hot`` to the rest, and stack the results.
 
-    Runs one job over the key columns. If there are too many hot keys to broadcast, all rows take
-    the ``hot`` plan, which must therefore be right for groups of any size.
+    Runs one job over the key columns. If the hot groups hold most rows, or are too many to
+    broadcast, all rows take the ``hot`` plan, which must therefore be right for groups of any size.
     """
-    hot_keys = _hot_keys(df, keys)
+    hot_keys, hot_share = _hot_groups(df, keys)
     if not hot_keys:
         return ordinary(df)
-    if not keys or len(hot_keys) > MAX_LISTED_HOT_KEYS:
+    if hot_share > 0.75 or len(hot_keys) > MAX_LISTED_HOT_KEYS:
         return hot(df)
     listed = F.broadcast(prefix_columns(local_table(df.sparkSession, hot_keys, project(df, keys).schema), "_hot_"))
     same_key = F.expr(" AND ".join(f"{quote(key)} <=> {quote('_hot_' + key)}" for key in keys))
@@ -61,10 +61,11 @@ def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     )
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str]) -> list[tuple]:
-    """Estimate which groups exceed the limit; lists at most one more than ``MAX_LISTED_HOT_KEYS``."""
+def _hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[list[tuple], float]:
+    """Estimate which groups exceed the limit, and their share of the rows. Stops just past ``MAX_LISTED_HOT_KEYS``."""
     limit = max_group_rows(df.sparkSession)
     rate = min(1.0, _EVIDENCE_ROWS / limit)
-    sizes = project(df, keys).sample(rate, seed=0).groupBy(*map(quote, keys)).agg(F.expr("count(1) AS _seen"))
-    rows = sizes.where(f"_seen > {limit * rate}").drop("_seen").take(MAX_LISTED_HOT_KEYS + 1)
-    return [tuple(row) for row in rows]
+    seen = project(df, keys).sample(rate, seed=0).selectExpr(f"struct({', '.join(map(quote, keys))}) AS _group")
+    sizes = dict(seen.rollup("_group").count().where(f"count > {limit * rate}").take(MAX_LISTED_HOT_KEYS + 2))
+    total = sizes.pop(None, None)
+    return [tuple(group) for group in sizes], sum(sizes.values()) / total if total else 0.0

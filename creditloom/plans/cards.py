@@ -14,6 +14,8 @@ from creditloom.operators.rollup import merge_parts, reduce_to_parts
 from creditloom.sources.schemas import APPLICANT, LOAN
 
 CARD = (APPLICANT, LOAN)
+# What a statement says about a card's state; in this order, the columns also rank its statements.
+STATEMENT_SUMMARY = ("months_balance", "amt_balance", "amt_credit_limit_actual", "sk_dpd")
 
 MONTH_METRICS: dict[str, Sql] = {
     "limit_use": ratio("amt_balance", "amt_credit_limit_actual"),
@@ -100,6 +102,5 @@ def features(statements: DataFrame) -> DataFrame:
 
 def latest_statements(statements: DataFrame) -> DataFrame:
     """Give each card's latest statement and its limit use; works on a stream."""
-    state = ("months_balance", "amt_balance", "amt_credit_limit_actual", "sk_dpd")
-    latest = latest_row(project(statements, [*CARD, *state]), CARD, state)
+    latest = latest_row(project(statements, [*CARD, *STATEMENT_SUMMARY]), CARD, STATEMENT_SUMMARY)
     return derive(latest, {"limit_use": MONTH_METRICS["limit_use"]})

@@ -1,15 +1,17 @@
 """Bringing stored tables up to date with new deliveries. Every step can be repeated without effect."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.aggregate import Segment
 from creditloom.operators.columns import derive, project
-from creditloom.operators.joins import semi_join
+from creditloom.operators.joins import broadcast_if_small, distinct_keys
 from creditloom.operators.ordered import latest_row
 from creditloom.operators.rollup import merge_parts, reduce_to_parts
 from creditloom.plans.installments import with_punctuality
+from creditloom.session import local_table
 from creditloom.sources.deliveries import OK, judge_lines
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, LOAN, SCHEMAS
@@ -39,9 +41,10 @@ def judge_bureau_lines(lines: DataFrame) -> DataFrame:
 
 def open_bureau_table(bureau: DataFrame, folder: str) -> KeyedTable:
     """Open the stored loan table, starting it as a copy of ``bureau`` if there is none yet."""
-    table = KeyedTable(bureau.sparkSession, folder, [BUREAU_LOAN])
+    unchanged = derive(bureau, {"line_id": "bigint(NULL)", "origin": "'kept'"})
+    table = KeyedTable(bureau.sparkSession, folder, unchanged.schema, [BUREAU_LOAN])
     if not table.exists():
-        table.replace(derive(bureau, {"line_id": "bigint(NULL)", "origin": "'kept'"}))
+        table.replace(unchanged)
     return table
 
 
@@ -76,25 +79,33 @@ class RepaymentFeatureStore:
     def apply(self, payments: DataFrame, delivery: int) -> None:
         """Fold in a delivery. Its rows count once, however often this number is applied."""
         parts_folder, name = child_path(self.folder, "loan_parts"), f"delivery_{delivery}"
-        path = table_path(parts_folder, name)
-        parts = reduce_to_parts(with_punctuality(payments), [APPLICANT, LOAN], REFRESHED_FEATURES)
-        parts = derive(parts, {"delivery": f"bigint({delivery})"})
-        if not is_committed(self.spark, path):
+        parts = _loan_parts(payments, delivery)
+        if not is_committed(self.spark, table_path(parts_folder, name)):
             write_table(parts, parts_folder, name)
 
-        reader = self.spark.read.schema(parts.schema)
+        reader, features = self.spark.read.schema(parts.schema), self._features
         stored = [child_path(parts_folder, entry) for entry in list_names(self.spark, parts_folder)]
-        all_parts = reader.parquet(*(entry for entry in stored if is_committed(self.spark, entry)))
-        if self._features.exists():
-            self._features.upsert(self._merge(semi_join(all_parts, reader.parquet(path), [APPLICANT])))
-        else:
-            self._features.replace(self._merge(all_parts))
-
-    @property
+        merged = _merged_features(reader.parquet(*(path for path in stored if is_committed(self.spark, path))))
+        if not features.exists():
+            features.replace(merged)
+            return
+        # Spark applies a broadcast list before the merge. A long one is applied after it, when even
+        # the applicant with the most loans is a single row.
+        affected = broadcast_if_small(distinct_keys(reader.parquet(table_path(parts_folder, name)), [APPLICANT]))
+        features.upsert(merged.join(affected, APPLICANT, "left_semi"))
+
+    @cached_property
     def _features(self) -> KeyedTable:
-        return KeyedTable(self.spark, child_path(self.folder, "features"), [APPLICANT])
+        no_payments = local_table(self.spark, [], SCHEMAS["installments_payments"])
+        schema = _merged_features(_loan_parts(no_payments, 0)).schema
+        return KeyedTable(self.spark, child_path(self.folder, "features"), schema, [APPLICANT])
+
+
+def _loan_parts(payments: DataFrame, delivery: int) -> DataFrame:
+    parts = reduce_to_parts(with_punctuality(payments), [APPLICANT, LOAN], REFRESHED_FEATURES)
+    return derive(parts, {"delivery": f"bigint({delivery})"})
+
 
-    @staticmethod
-    def _merge(parts: DataFrame) -> DataFrame:
-        deliveries = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
-        return merge_parts(parts, [APPLICANT], REFRESHED_FEATURES, deliveries)
+def _merged_features(parts: DataFrame) -> DataFrame:
+    deliveries = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
+    return merge_parts(parts, [APPLICANT], REFRESHED_FEATURES, deliveries)

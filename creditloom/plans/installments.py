@@ -17,6 +17,7 @@ from creditloom.operators.skew import by_group_size
 from creditloom.sources.schemas import APPLICANT, LOAN
 
 INSTALMENT = (LOAN, "num_instalment_number")
+IS_PAID_LATE = "days_entry_payment > days_instalment"
 TREND_SPANS = (12, 24, 60, 120)
 # A flagged payment is significant if it covers more than this share of its instalment.
 SIGNIFICANT_SHARE = 0.05

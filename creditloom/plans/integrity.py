@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from creditloom.functions.names import Sql, literal
 from creditloom.operators.columns import summarize, union_by_name
 from creditloom.session import local_table
-from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, LOAN
+from creditloom.sources.schemas import APPLICANT, APPLICATION_TABLES, BUREAU_LOAN, LOAN
 
-_APPLICATIONS = ("application_train", "application_test")
 _LOAN_TABLES = {BUREAU_LOAN: "bureau", LOAN: "previous_application"}
 # The tables of monthly or payment rows, with the id of the loan that each row belongs to.
 _LOAN_HISTORIES = {
@@ -27,10 +26,10 @@ def integrity_report(inputs: Mapping[str, DataFrame]) -> DataFrame:
     'unknown_applicant' and 'unknown_loan' count rows without a parent, 'repeated_row' the copies of
     a row, and 'restated_month' the further versions of a loan's month.
     """
-    histories = {name: df for name, df in inputs.items() if name not in _APPLICATIONS}
+    histories = {name: df for name, df in inputs.items() if name not in APPLICATION_TABLES}
     with_applicant = {name: df for name, df in histories.items() if APPLICANT in df.columns}
     checks = [(name, "unknown_applicant") for name in with_applicant]
-    applicants = union_by_name(inputs[name].select(APPLICANT) for name in _APPLICATIONS)
+    applicants = union_by_name(inputs[name].select(APPLICANT) for name in APPLICATION_TABLES)
     findings = [_orphans(with_applicant, applicants, APPLICANT, "unknown_applicant")]
 
     for loan_id, parent in _LOAN_TABLES.items():

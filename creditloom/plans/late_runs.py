@@ -13,29 +13,32 @@ _RECORD = "payments bigint, late_runs bigint, longest_late_run bigint, current_l
 
 def late_runs(payments: DataFrame) -> DataFrame:
     """Count each applicant's runs of late payments across loans, and measure the longest and the current one."""
-
-    # Both functions are nested so that executors receive them by value and need not import this package.
-    def measure(history: pd.DataFrame) -> Record:
-        late = history["days_entry_payment"].to_numpy() > history["days_instalment"].to_numpy()
-        on_time = np.concatenate(([-1], np.flatnonzero(~late), [len(late)]))
-        lengths = np.diff(on_time) - 1
-        return {
-            "payments": len(late),
-            "late_runs": np.count_nonzero(lengths),
-            "longest_late_run": lengths.max(),
-            "current_late_run": lengths[0],
-            "oldest_late_run": lengths[-1],
-        }
-
-    def join(newer: Record, older: Record) -> Record:
-        bridge = newer["oldest_late_run"] + older["current_late_run"]
-        is_one_run = newer["oldest_late_run"] > 0 and older["current_late_run"] > 0
-        return {
-            "payments": newer["payments"] + older["payments"],
-            "late_runs": newer["late_runs"] + older["late_runs"] - int(is_one_run),
-            "longest_late_run": max(newer["longest_late_run"], older["longest_late_run"], bridge),
-            "current_late_run": bridge if newer["current_late_run"] == newer["payments"] else newer["current_late_run"],
-            "oldest_late_run": bridge if older["oldest_late_run"] == older["payments"] else older["oldest_late_run"],
-        }
-
-    return apply_per_group(payments, [APPLICANT], measure, _RECORD, newest_first(), join).drop("oldest_late_run")
+    measured = apply_per_group(payments, [APPLICANT], measure_runs, _RECORD, newest_first(), combine=join_runs)
+    return measured.drop("oldest_late_run")
+
+
+def measure_runs(history: pd.DataFrame) -> Record:
+    """Measure the runs in a stretch of payments, newest first. A payment with an unknown day is not late."""
+    late = history["days_entry_payment"].to_numpy() > history["days_instalment"].to_numpy()
+    on_time = np.concatenate(([-1], np.flatnonzero(~late), [len(late)]))
+    lengths = np.diff(on_time) - 1
+    return {
+        "payments": len(late),
+        "late_runs": np.count_nonzero(lengths),
+        "longest_late_run": lengths.max(),
+        "current_late_run": lengths[0],
+        "oldest_late_run": lengths[-1],
+    }
+
+
+def join_runs(newer: Record, older: Record) -> Record:
+    """Give the measures of two neighbouring stretches together; a run may reach from one into the other."""
+    bridge = newer["oldest_late_run"] + older["current_late_run"]
+    is_one_run = newer["oldest_late_run"] > 0 and older["current_late_run"] > 0
+    return {
+        "payments": newer["payments"] + older["payments"],
+        "late_runs": newer["late_runs"] + older["late_runs"] - int(is_one_run),
+        "longest_late_run": max(newer["longest_late_run"], older["longest_late_run"], bridge),
+        "current_late_run": bridge if newer["current_late_run"] == newer["payments"] else newer["current_late_run"],
+        "oldest_late_run": bridge if older["oldest_late_run"] == older["payments"] else older["oldest_late_run"],
+    }

@@ -1,6 +1,6 @@
 """The feature matrix: one row per applicant, from the application and all five histories."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,16 @@ from creditloom.functions.arithmetic import ratio
 from creditloom.functions.names import Sql
 from creditloom.operators.aggregate import Segment, aggregate
 from creditloom.operators.columns import derive, named, require_distinct, summarize
+from creditloom.operators.encode import CODES_SCHEMA
+from creditloom.operators.joins import join_all, join_wide
 from creditloom.plans import application, bureau, cards, installments, pos, previous
-from creditloom.session import run_concurrently
+from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT
-from creditloom.storage import child_path, is_committed, materialize, read_json, table_path, write_json, write_table
+from creditloom.storage import child_path, materialize, read_json, table_path, write_json, write_table
 
 MATRIX_TABLE = "feature_matrix"
 CODES_TABLE = "category_codes"
-_CATEGORICAL_FILE = "categorical_columns.json"
+_MANIFEST = "feature_matrix.json"
 
 # History over the current application, also where the name reads the other way.
 CROSS_TABLE_RATIOS: dict[str, Sql] = {
@@ -56,13 +58,6 @@ class FeatureTable:
     codes: DataFrame
 
 
-def join_histories(applicants: DataFrame, histories: Iterable[DataFrame]) -> DataFrame:
-    """Attach tables of one row per applicant; an applicant without a history gets nulls."""
-    for history in histories:
-        applicants = applicants.join(history, APPLICANT, "left")
-    return applicants
-
-
 def cross_table_ratios(
     applicants: DataFrame, bureau_loans: DataFrame, earlier_applications: DataFrame, payments: DataFrame
 ) -> DataFrame:
@@ -74,52 +69,57 @@ def cross_table_ratios(
         previous.per_applicant(previous.loans(earlier_applications), previous.APPROVED),
         aggregate(payments, [APPLICANT], [Segment("ins_", {"amt_payment": ["min", "max", "mean"]})]),
     ]
-    joined = join_histories(derive(applicants, application.RATIO_FEATURES), histories)
+    joined = join_all(derive(applicants, application.RATIO_FEATURES), histories, APPLICANT)
     return joined.selectExpr(APPLICANT, *named(CROSS_TABLE_RATIOS))
 
 
-def build_matrix(inputs: Mapping[str, DataFrame], folder: str) -> FeatureTable:
-    """Build the matrix from the eight inputs and store it in ``folder``, replacing an earlier one.
+def build_matrix(inputs: Mapping[str, DataFrame], folder: str, version: str | None = None) -> FeatureTable:
+    """Build the matrix from the eight inputs and store it in ``folder`` as ``version``, replacing an earlier one.
 
-    The six blocks run side by side and each is stored before the join. That keeps every plan small
-    enough to optimise quickly, and a failure in the join repeats none of the aggregation.
+    Every history is reduced to one row per applicant first. That leaves it partitioned by
+    applicant, so the five joins shuffle nothing but the applications.
     """
     cleaned = application.applicants(inputs["application_train"], inputs["application_test"])
-    spark = cleaned.sparkSession
     model_inputs = application.without_unused(cleaned)
+    spark, manifest = cleaned.sparkSession, child_path(folder, _MANIFEST)
+
+    # Planning a block runs small jobs for its vocabulary, group statistics or hot keys.
+    _, codes, featured, *histories = run_side_by_side(
+        spark,
+        lambda: _require_one_row_per_applicant(cleaned),
+        lambda: materialize(application.category_codes(model_inputs), CODES_TABLE),
+        lambda: application.with_peer_features(application.with_own_features(cleaned)),
+        lambda: bureau.features(inputs["bureau"], inputs["bureau_balance"]),
+        lambda: previous.features(inputs["previous_application"], inputs["installments_payments"]),
+        lambda: pos.features(inputs["pos_cash_balance"]),
+        lambda: installments.features(inputs["installments_payments"]),
+        lambda: cards.features(inputs["credit_card_balance"]),
+    )
+    joined = join_wide(application.encode(featured, codes), histories, APPLICANT)
+    require_distinct([*joined.columns, *CROSS_TABLE_RATIOS])
 
-    def application_block() -> DataFrame:
-        return application.features(cleaned, write_table(application.category_codes(model_inputs), folder, CODES_TABLE))
-
-    plans: dict[str, Callable[[], DataFrame]] = {
-        "application": application_block,
-        "bureau": lambda: bureau.features(inputs["bureau"], inputs["bureau_balance"]),
-        "previous": lambda: previous.features(inputs["previous_application"], inputs["installments_payments"]),
-        "pos": lambda: pos.features(inputs["pos_cash_balance"]),
-        "installments": lambda: installments.features(inputs["installments_payments"]),
-        "cards": lambda: cards.features(inputs["credit_card_balance"]),
-    }
-    applicants, *histories = run_concurrently(spark, lambda block: materialize(plans[block](), block), plans)
-
-    _require_one_row_per_applicant(applicants)
-    matrix = join_histories(applicants, histories).selectExpr("*", *named(CROSS_TABLE_RATIOS))
-    require_distinct(matrix.columns)
-    write_json(spark, child_path(folder, _CATEGORICAL_FILE), application.text_columns(model_inputs))
-    write_table(matrix, folder, MATRIX_TABLE)
+    write_json(spark, manifest, None)
+    write_table(codes, folder, CODES_TABLE)
+    write_table(joined.selectExpr("*", *named(CROSS_TABLE_RATIOS)), folder, MATRIX_TABLE)
+    write_json(spark, manifest, {"version": version, "categorical": application.text_columns(model_inputs)})
     return load_matrix(spark, folder)
 
 
-def has_matrix(spark: SparkSession, folder: str) -> bool:
-    """Say whether :func:`build_matrix` ran to its end in this folder."""
-    return is_committed(spark, table_path(folder, MATRIX_TABLE))
+def stored_version(spark: SparkSession, folder: str) -> str | None:
+    """Give the version of the matrix in ``folder``, if :func:`build_matrix` ran to its end there."""
+    manifest = read_json(spark, child_path(folder, _MANIFEST))
+    return manifest and manifest["version"]
 
 
 def load_matrix(spark: SparkSession, folder: str) -> FeatureTable:
     """Open the matrix that :func:`build_matrix` stored."""
+    manifest = read_json(spark, child_path(folder, _MANIFEST))
+    if manifest is None:
+        raise FileNotFoundError(f"no finished feature matrix in {folder}")
     return FeatureTable(
         rows=spark.read.parquet(table_path(folder, MATRIX_TABLE)),
-        categorical=read_json(spark, child_path(folder, _CATEGORICAL_FILE)),
-        codes=spark.read.parquet(table_path(folder, CODES_TABLE)),
+        categorical=manifest["categorical"],
+        codes=spark.read.schema(CODES_SCHEMA).parquet(table_path(folder, CODES_TABLE)),
     )
 
 

@@ -8,8 +8,8 @@ from creditloom.functions.arithmetic import clip_at_zero, ratio
 from creditloom.functions.conditions import differs
 from creditloom.functions.names import quote
 from creditloom.operators.columns import derive, named, summarize, to_long, union_by_name
+from creditloom.operators.joins import join_all
 from creditloom.plans import application, bureau, cards, previous
-from creditloom.plans.matrix import join_histories
 from creditloom.sources.schemas import APPLICANT, TARGET
 
 MISSING_CATEGORY = "(missing)"
@@ -50,7 +50,7 @@ def total_exposure(
     owed = {name: f"coalesce({name}, 0)" for name in ("bureau_debt", "loan_debt", "card_debt")}
     total = " + ".join(owed.values())
     report = {**owed, "total_debt": total, "debt_to_income": ratio(total, "amt_income_total")}
-    return join_histories(applicants, debts).selectExpr(APPLICANT, *named(report))
+    return join_all(applicants, debts, APPLICANT).selectExpr(APPLICANT, *named(report))
 
 
 def estimated_monthly_counts(*balances: DataFrame) -> DataFrame:

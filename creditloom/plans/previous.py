@@ -10,6 +10,7 @@ from creditloom.functions.names import Sql
 from creditloom.operators.aggregate import Segment, aggregate, trailing_segments
 from creditloom.operators.columns import derive, summarize
 from creditloom.operators.encode import found_indicators, indicator_expressions, name_indicators
+from creditloom.plans.installments import IS_PAID_LATE
 from creditloom.sources.schemas import APPLICANT, LOAN, NO_DATE
 
 CATEGORY_COLUMNS = (
@@ -212,7 +213,7 @@ def with_repayments(previous: DataFrame, payments: DataFrame) -> DataFrame:
     totals = {
         "amt_instalment": "coalesce(sum(amt_instalment), 0)",
         "amt_payment": "coalesce(sum(amt_payment), 0)",
-        "was_paid_late": "bool_or(days_entry_payment > days_instalment)",
+        "was_paid_late": f"bool_or({IS_PAID_LATE})",
     }
     balances = {
         "instalment_payment_diff": "amt_instalment - amt_payment",

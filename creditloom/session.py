@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -38,4 +38,12 @@ def run_concurrently(
     """Submit independent Spark actions side by side, so that one fills the gaps of another."""
     with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def run_side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run a few different actions with :func:`run_concurrently`, and give their results in order."""
+    return run_concurrently(spark, lambda action: action(), actions, len(actions))

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from creditloom.functions.names import Sql
 from creditloom.operators.columns import derive, project, union_by_name
 from creditloom.operators.ordered import latest_row
+from creditloom.session import local_table
 from creditloom.storage import child_path, is_committed, list_names
 
 _SNAPSHOT = "snapshot"
@@ -27,62 +29,58 @@ class KeyedTable:
 
     spark: SparkSession
     folder: str
+    schema: StructType
     keys: Sequence[str]
     max_changes: int = 16
 
     def exists(self) -> bool:
         """Say whether anything has been committed."""
-        return bool(self._live_folders())
+        return any(self._live_folders())
 
     def read(self) -> DataFrame:
-        """Return the current rows."""
-        names = self._live_folders()
-        if not names:
-            raise FileNotFoundError(f"no table has been committed in {self.folder}")
-        snapshot = self._load(names.pop(0)) if names[0].endswith(_SNAPSHOT) else None
-        if not names:
-            return snapshot
-        schema = self._load(names[0]).schema
-        changes = union_by_name(
-            derive(self.spark.read.schema(schema).parquet(child_path(self.folder, name)), {"_version": str(version)})
-            for version, name in enumerate(names)
+        """Return the current rows; there are none before the first write."""
+        snapshot, changes = self._live_folders()
+        stored = self._load(snapshot, self.schema) if snapshot else local_table(self.spark, [], self.schema)
+        if not changes:
+            return stored
+        flagged = StructType([*self.schema, StructField(_DELETED, BooleanType())])
+        versions = union_by_name(
+            derive(self._load(name, flagged), {"_version": str(version)}) for version, name in enumerate(changes)
         )
-        latest = changes if len(names) == 1 else latest_row(changes, self.keys, ["_version"])
-        changed = latest.where(f"NOT {_DELETED}").drop("_version", _DELETED)
-        if snapshot is None:
-            return changed
-        untouched = snapshot.join(project(changes, self.keys), list(self.keys), "left_anti")
-        return project(untouched, snapshot.columns).unionByName(changed)
+        latest = versions if len(changes) == 1 else latest_row(versions, self.keys, ["_version"])
+        untouched = stored.join(project(versions, self.keys), list(self.keys), "left_anti")
+        return union_by_name(project(rows, self.schema.names) for rows in (untouched, latest.where(f"NOT {_DELETED}")))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOT)
+        self._write(project(rows, self.schema.names), _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, delete_where: Sql = "false") -> None:
         """Insert or replace ``rows``, one per key, but remove the keys of those that meet ``delete_where``.
 
         Repeating the latest upsert changes nothing, which is what a restarted job does.
         """
-        self._write(derive(rows, {_DELETED: f"({delete_where}) IS TRUE"}), _CHANGE)
-        if len(self._live_folders()) > self.max_changes:
+        self._write(derive(project(rows, self.schema.names), {_DELETED: f"({delete_where}) IS TRUE"}), _CHANGE)
+        _, changes = self._live_folders()
+        if len(changes) >= self.max_changes:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max((int(name.split("-")[0]) for name in self._all_folders()), default=0) + 1
         rows.write.parquet(child_path(self.folder, f"{number:010d}-{kind}"))
 
-    def _load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(child_path(self.folder, name))
+    def _load(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(child_path(self.folder, name))
 
     def _all_folders(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if name.endswith((_SNAPSHOT, _CHANGE))]
 
-    def _live_folders(self) -> list[str]:
-        """List the latest committed snapshot and the committed changes after it, oldest first."""
-        live = []
+    def _live_folders(self) -> tuple[str | None, list[str]]:
+        """Find the latest committed snapshot, if any, and the committed changes after it, oldest first."""
+        changes = []
         for name in reversed(self._all_folders()):
             if is_committed(self.spark, child_path(self.folder, name)):
-                live.insert(0, name)
                 if name.endswith(_SNAPSHOT):
-                    break
-        return live
+                    return name, changes
+                changes.insert(0, name)
+        return None, changes

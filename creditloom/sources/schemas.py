@@ -11,6 +11,8 @@ LOAN = "sk_id_prev"
 BUREAU_LOAN = "sk_id_bureau"
 TARGET = "target"
 
+APPLICATION_TABLES = ("application_train", "application_test")
+
 # What the lender's systems write in a day column for "no date".
 NO_DATE = 365243
 

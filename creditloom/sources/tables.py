@@ -1,10 +1,11 @@
 """Reading the lender's tables from a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from creditloom.session import run_concurrently
 from creditloom.sources.csv_files import find_csv, read_csv
-from creditloom.sources.schemas import INPUT_SCHEMAS, SCHEMAS
+from creditloom.sources.schemas import APPLICATION_TABLES, INPUT_SCHEMAS, SCHEMAS
 from creditloom.storage import table_path
 
 INPUT_FORMATS = ("parquet", "csv")
@@ -28,13 +29,25 @@ def input_path(spark: SparkSession, folder: str, name: str, input_format: str) -
 
 
 def read_inputs(
-    spark: SparkSession, folder: str, input_format: str = "parquet", **csv_options: bool
+    spark: SparkSession,
+    folder: str,
+    input_format: str = "parquet",
+    extra_columns: bool = False,
+    multiline: bool = False,
 ) -> dict[str, DataFrame]:
-    """Read all eight inputs under their declared schemas; ``csv_options`` go to ``read_csv``."""
+    """Read all eight inputs under their declared schemas.
+
+    With ``extra_columns``, the two application tables also keep the columns that are not declared.
+    ``multiline`` is for CSV with line breaks inside quotes.
+    """
 
     def read(name: str) -> DataFrame:
-        if input_format == "parquet":
-            return read_table(spark, folder, name)
-        return read_csv(spark, input_path(spark, folder, name, input_format), INPUT_SCHEMAS[name], **csv_options)
+        path, schema = input_path(spark, folder, name, input_format), INPUT_SCHEMAS[name]
+        keep_extra = extra_columns and name in APPLICATION_TABLES
+        if input_format == "csv":
+            return read_csv(spark, path, schema, multiline, keep_extra)
+        found = spark.read.parquet(path).schema if keep_extra else []
+        extra = [field for field in found if field.name.lower() not in schema.names]
+        return spark.read.schema(StructType([*schema, *extra])).parquet(path)
 
     return dict(zip(INPUT_SCHEMAS, run_concurrently(spark, read, INPUT_SCHEMAS)))

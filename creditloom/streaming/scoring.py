@@ -11,10 +11,11 @@ from creditloom.storage import materialize
 
 def train_application_model(labelled: DataFrame, settings: TreeSettings, folder: str) -> DefaultModel:
     """Fit and save a model on cleaned applications. It leaves out peer features, which need other rows."""
-    codes = materialize(application.category_codes(application.without_unused(labelled)), "codes")
+    model_inputs = application.without_unused(labelled)
+    codes = materialize(application.category_codes(model_inputs), "codes")
     features = application.encode(application.with_own_features(labelled), codes)
-    data = TrainingSet.build(features, application.text_columns(labelled), None, settings.max_bins)
-    return DefaultModel.train(data, codes, settings, folder, stop_early=False)
+    data = TrainingSet.of(features, application.text_columns(model_inputs), settings)
+    return DefaultModel.train(data, codes, settings, folder, validate=False)
 
 
 def score_applications(applications: DataFrame, model: DefaultModel) -> DataFrame:

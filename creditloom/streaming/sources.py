@@ -1,31 +1,12 @@
-"""Streams of Parquet files."""
+"""Streams of delivered files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from creditloom.storage import is_committed, list_names, table_path, write_table
+from creditloom.sources.schemas import SCHEMAS
 
-REPLAY_BATCHES = 3
+FILES_PER_BATCH = 1000
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that are in a folder or arrive there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def replay(spark: SparkSession, path: str, schema: StructType, work_folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches, to backfill what a live feed then keeps current.
-
-    A batch is a set of files. A table with too few is first spread over more in ``work_folder``;
-    a restarted query finds that copy and goes on where it stopped.
-    """
-    if _count_files(spark, path) < max(batches, 2):
-        original, path = path, table_path(work_folder, "replay")
-        if not is_committed(spark, path):
-            table = spark.read.schema(schema).parquet(original)
-            write_table(table.repartition(batches * max(table.rdd.getNumPartitions(), 1)), work_folder, "replay")
-    return watch_folder(spark, path, schema, max(_count_files(spark, path) // batches, 1))
-
-
-def _count_files(spark: SparkSession, path: str) -> int:
-    return sum(not name.startswith(("_", ".")) for name in list_names(spark, path))
+def watch_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files that are in a folder or arrive there later, under the declared schema of ``table``."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
