@@ -66,5 +66,5 @@ def _draw(seed: int) -> Sql:
 
 def _shuffled(rows: DataFrame, seed: int, stratum: Sql) -> DataFrame:
     drawn = rows.selectExpr(APPLICANT, f"{stratum} AS _stratum", f"{_draw(seed)} AS _draw", "1 AS _one")
-    sliced = drawn.withColumn(SLICE, F.shiftrightunsigned("_draw", 64 - _SLICE_BITS))
+    sliced = drawn.withColumn(SLICE, F.shiftright("_draw", 64 - _SLICE_BITS))
     return running_total_across_slices(sliced, ["_stratum"], [F.col("_draw")], "_one")

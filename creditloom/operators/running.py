@@ -55,7 +55,9 @@ def running_total_across_slices(
 def _running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: str, weigh: Plan) -> DataFrame:
     def in_slices(rows: DataFrame) -> DataFrame:
         sliced = materialize(ordered_slices(weigh(rows), keys, order), "slices")
-        return running_total_across_slices(sliced, keys, order, weight)
+        # Hashing would send several slices to one task and none to others.
+        one_per_task = sliced.repartitionById(len(sliced.inputFiles()), SLICE)
+        return running_total_across_slices(one_per_task, keys, order, weight)
 
     return by_group_size(df, keys, lambda rows: _window_totals(weigh(rows), keys, order, weight), in_slices)
 

@@ -2,24 +2,48 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
-from typing import Any
+from typing import Any, NoReturn
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from creditloom.operators.columns import project
 from creditloom.sources.schemas import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*arguments: Any, **options: Any) -> NoReturn:
+    """Take the place of a step at which a job is to be stopped, or that it must not reach."""
+    raise Stopped
+
+
 def sample_data(name: str) -> str:
     """Locate one set of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings that are otherwise unset, for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
@@ -63,6 +87,11 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
         assert not wrong, f"row {left[:2]} has (found, expected) {wrong}"
 
 
+def assert_values(df: DataFrame, **expected: Any) -> None:
+    """Compare some columns of a table that has a single row."""
+    assert_rows(project(df, expected), [expected.values()])
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Compare column names, types and rows."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
@@ -73,9 +102,9 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def pair_auc(labelled_scores: Iterable[tuple[int, float | None]]) -> float | None:
     """Compute AUC the slow way, pair by pair."""
     known = [(label, score) for label, score in labelled_scores if score is not None]
-    defaults, others = ([score for label, score in known if label == wanted] for wanted in (1, 0))
-    won = sum((high > low) + (high == low) / 2 for high in defaults for low in others)
-    return won / (len(defaults) * len(others)) if defaults and others else None
+    defaults, others = (np.array([score for label, score in known if label == wanted]) for wanted in (1, 0))
+    won = np.greater.outer(defaults, others) + np.equal.outer(defaults, others) / 2
+    return float(won.mean()) if won.size else None
 
 
 def final_plan(df: DataFrame) -> str:
