@@ -90,4 +90,5 @@ def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repaid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return previous.with_repayments(_loans(spark, data_dir), read_table(spark, data_dir, "installments_payments"))
+    inputs = read_tables(spark, data_dir, "previous_application", "installments_payments")
+    return previous.loans(previous.with_repayments(*inputs))

@@ -79,7 +79,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def to_long(df: DataFrame, keep: Iterable[str], values: Mapping[str, Sql], name: str, value: str) -> DataFrame:
+def to_long(df: DataFrame, keep: Iterable[str], values: Mapping[str | int, Sql], name: str, value: str) -> DataFrame:
     """Turn each row into one row per entry of ``values``, holding its ``name`` and its ``value``."""
     pairs = ", ".join(f"{literal(label)}, {sql}" for label, sql in values.items())
     return df.selectExpr(*map(quote, keep), f"stack({len(values)}, {pairs}) AS ({quote(name)}, {quote(value)})")

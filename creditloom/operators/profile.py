@@ -1,5 +1,6 @@
 """Measuring a table's columns, and narrowing their types to what they hold."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -7,13 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
-from creditloom.functions.names import literal, quote
-from creditloom.operators.columns import derive, summarize, union_by_name
+from creditloom.functions.names import quote
+from creditloom.operators.columns import derive, summarize, to_long, union_by_name
 from creditloom.session import local_table
 
 _INTEGER_TYPES = {"tinyint": np.iinfo(np.int8), "smallint": np.iinfo(np.int16), "int": np.iinfo(np.int32)}
 _FLOAT_MAX = float(np.finfo(np.float32).max)
-_VALUE_SLOTS = ("bigint", "double", "string")
 
 
 class ColumnRange(NamedTuple):
@@ -44,41 +44,30 @@ def narrow_types(df: DataFrame) -> tuple[DataFrame, list[ColumnRange]]:
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Give the type and the exact numbers of rows, nulls and distinct values for every column of every table."""
-    cells = union_by_name(_cells(name, df) for name, df in tables.items())
-    slots = [f"_{slot}" for slot in _VALUE_SLOTS]
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
-    counts = summarize(
-        summarize(cells, ["table_name", "_column", *slots], {"_rows": "count(1)"}),
-        ["table_name", "_column"],
-        {"_all": "sum(_rows)", "_nulls": f"sum(if({is_null}, _rows, 0))", "_distinct": f"count_if(NOT ({is_null}))"},
-    )
-    columns = [
-        (name, index, field.name, field.dataType.simpleString())
-        for name, df in tables.items()
-        for index, field in enumerate(df.schema)
-    ]
-    listed = local_table(cells.sparkSession, columns, "table_name string, _column int, column_name string, data_type string")
-    return listed.join(counts, ["table_name", "_column"], "left").selectExpr(
-        "table_name",
-        "column_name",
-        "data_type",
-        "coalesce(_all, 0) AS row_count",
-        "coalesce(_nulls, 0) AS null_count",
-        "coalesce(_distinct, 0) AS distinct_count",
+    """Give the type and the exact numbers of rows, nulls and distinct values for every column of every table.
+
+    Columns of one type are stacked and counted together, so that each is read once and numbers stay numbers.
+    """
+    listed, by_type = [], defaultdict(lambda: defaultdict(dict))
+    for table, df in tables.items():
+        for name, data_type in df.dtypes:
+            by_type[data_type][table][len(listed)] = quote(name)
+            listed.append((len(listed), table, name, data_type))
+    counts = union_by_name(
+        _value_counts(union_by_name(to_long(tables[table], [], values, "_id", "_value") for table, values in group.items()))
+        for group in by_type.values()
     )
+    columns = local_table(counts.sparkSession, listed, "_id int, table_name string, column_name string, data_type string")
+    return columns.join(counts, "_id", "left").drop("_id").fillna(0)
 
 
-def _cells(table: str, df: DataFrame) -> DataFrame:
-    """Give one row per cell. Its value goes into the slot for its kind, so numbers need not become text."""
-    cells = []
-    for index, field in enumerate(df.schema):
-        kind = "bigint" if isinstance(field.dataType, IntegralType) else field.dataType.simpleString()
-        own = kind if kind in _VALUE_SLOTS else "string"
-        slots = (f"cast({quote(field.name) if slot == own else 'NULL'} AS {slot})" for slot in _VALUE_SLOTS)
-        cells.append(f"{index}, {', '.join(slots)}")
-    names = ", ".join(f"_{slot}" for slot in _VALUE_SLOTS)
-    return df.selectExpr(f"{literal(table)} AS table_name", f"stack({len(cells)}, {', '.join(cells)}) AS (_column, {names})")
+def _value_counts(cells: DataFrame) -> DataFrame:
+    counts = {
+        "row_count": "sum(_rows)",
+        "null_count": "sum(if(_value IS NULL, _rows, 0))",
+        "distinct_count": "count(_value)",
+    }
+    return summarize(summarize(cells, ["_id", "_value"], {"_rows": "count(1)"}), ["_id"], counts)
 
 
 def _narrowest(low: float, high: float) -> str:

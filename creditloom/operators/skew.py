@@ -43,9 +43,24 @@ def by_group_size(df: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan)
         return ordinary(df)
     if hot_share > 0.75 or len(hot_keys) > MAX_LISTED_HOT_KEYS:
         return hot(df)
-    listed = F.broadcast(prefix_columns(local_table(df.sparkSession, hot_keys, project(df, keys).schema), "_hot_"))
-    same_key = F.expr(" AND ".join(f"{quote(key)} <=> {quote('_hot_' + key)}" for key in keys))
-    return ordinary(df.join(listed, same_key, "left_anti")).unionByName(hot(df.join(listed, same_key, "left_semi")))
+    cold_rows, hot_rows = (_join_listed(df, keys, hot_keys, how) for how in ("left_anti", "left_semi"))
+    return ordinary(cold_rows).unionByName(hot(hot_rows))
+
+
+def gather_groups(df: DataFrame, keys: Sequence[str], salt: str, source: DataFrame) -> DataFrame:
+    """Bring each group's rows into one task, but spread the hot groups by the column ``salt``.
+
+    This is for aggregates with hundreds of results over scattered rows. There, combining before the
+    shuffle finds little to combine and turns each narrow row into kilobytes. Group sizes are taken
+    from ``source``, the table that ``df`` was derived from, as that is cheaper to read.
+    """
+    hot_keys, _ = _hot_groups(source, keys)
+    if not hot_keys:
+        return df.repartition(*map(quote, keys))
+    if len(hot_keys) > MAX_LISTED_HOT_KEYS:
+        return df
+    marked = _join_listed(df, keys, hot_keys, "left")
+    return project(marked.repartition(*map(quote, keys), F.expr(f"if(_is_hot, {quote(salt)}, NULL)")), df.columns)
 
 
 def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -69,3 +84,9 @@ def _hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[list[tuple], float]
     sizes = dict(seen.rollup("_group").count().where(f"count > {limit * rate}").take(MAX_LISTED_HOT_KEYS + 2))
     total = sizes.pop(None, None)
     return [tuple(group) for group in sizes], sum(sizes.values()) / total if total else 0.0
+
+
+def _join_listed(df: DataFrame, keys: Sequence[str], hot_keys: Sequence[tuple], how: str) -> DataFrame:
+    listed = prefix_columns(local_table(df.sparkSession, hot_keys, project(df, keys).schema), "_hot_")
+    same_key = F.expr(" AND ".join(f"{quote(key)} <=> {quote('_hot_' + key)}" for key in keys))
+    return df.join(F.broadcast(listed.withColumn("_is_hot", F.lit(True))), same_key, how)

@@ -12,6 +12,7 @@ from creditloom.operators.aggregate import Segment, aggregate, trailing_segments
 from creditloom.operators.columns import derive, named
 from creditloom.operators.encode import indicator_expressions, name_indicators
 from creditloom.operators.group_statistics import with_group_statistics
+from creditloom.operators.skew import gather_groups
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
 
 # Monthly statuses: 0 is up to date, 1 to 5 are ever longer overdue, C is closed and X is unknown.
@@ -170,11 +171,10 @@ def balance_rollup(balance: DataFrame) -> DataFrame:
 
 def loans(bureau: DataFrame, balance: DataFrame | None = None) -> DataFrame:
     """Give each bureau loan its derived measures and, with ``balance``, those of its monthly reports."""
-    measured = derive(bureau, LOAN_METRICS | _INDICATORS)
-    if balance is None:
-        return measured
-    overdue_share = " + ".join(f"status_{status}" for status in OVERDUE_STATUSES)
-    return measured.join(derive(balance_rollup(balance), {"status_12345": overdue_share}), BUREAU_LOAN, "left")
+    if balance is not None:
+        overdue_share = " + ".join(f"status_{status}" for status in OVERDUE_STATUSES)
+        bureau = bureau.join(derive(balance_rollup(balance), {"status_12345": overdue_share}), BUREAU_LOAN, "left")
+    return derive(bureau, LOAN_METRICS | _INDICATORS)
 
 
 def with_loan_length_means(measured: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def per_applicant(measured: DataFrame, segments: Sequence[Segment], extra: Mappi
 
 def features(bureau: DataFrame, balance: DataFrame) -> DataFrame:
     """Give all 155 bureau features, one row per applicant with a bureau loan."""
-    measured = with_loan_length_means(loans(bureau, balance))
+    measured = gather_groups(with_loan_length_means(loans(bureau, balance)), [APPLICANT], BUREAU_LOAN, bureau)
     summary = per_applicant(measured, [*OVERALL, *BY_STATUS, *BY_LOAN_TYPE, *RECENT], LAST_OVERDUE)
     return derive(summary, _DEBT_OVER_CREDIT)
 

@@ -10,6 +10,7 @@ from creditloom.functions.names import Sql
 from creditloom.operators.aggregate import Segment, aggregate, trailing_segments
 from creditloom.operators.columns import derive, summarize
 from creditloom.operators.encode import found_indicators, indicator_expressions, name_indicators
+from creditloom.operators.skew import gather_groups
 from creditloom.plans.installments import IS_PAID_LATE
 from creditloom.sources.schemas import APPLICANT, LOAN, NO_DATE
 
@@ -237,6 +238,7 @@ def features(
     """
     indicators = indicator_expressions(found_indicators(previous, CATEGORY_COLUMNS, EXPECTED_CATEGORIES))
     shares = Segment("prev_", {name: ["mean"] for name in indicators})
-    measured = derive(with_repayments(loans(previous, clean_approved_days), payments), indicators)
+    gathered = gather_groups(with_repayments(previous, payments), [APPLICANT], LOAN, previous)
+    measured = derive(loans(gathered, clean_approved_days), indicators)
     segments = [*OVERALL, shares, *RUNNING, *APPROVED, *REFUSED, *BY_LOAN_TYPE, *RECENT]
     return derive(per_applicant(measured, segments + PAID_LATE if include_late else segments), TOTAL_REPAYMENT)

@@ -1,7 +1,7 @@
 """Headed UTF-8 CSV: quotes are doubled, nothing is trimmed, and an empty field is null."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from creditloom.functions.arithmetic import nan_to_null
 from creditloom.functions.names import Sql, literal, quote
@@ -14,6 +14,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark reads "Infinity" and "NaN" anyway; these are the spellings of Python's exports.
+_SPECIAL_NUMBERS = {"positiveInf": "inf", "negativeInf": "-inf", "nanValue": "nan"}
+# Tools without nullable integers export whole numbers as "12.0", which Spark's parser rejects.
+# They are therefore parsed as a type that holds them exactly, and checked afterwards.
+_PARSED_AS = {IntegerType(): DoubleType(), LongType(): StringType()}
 
 
 def find_csv(spark: SparkSession, folder: str, table: str) -> str:
@@ -34,7 +39,7 @@ def read_csv(
     types when there is no schema, are inferred in an extra pass. ``multiline`` allows line breaks
     inside quotes, at the price of reading each file in a single task.
     """
-    options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST"}
+    options = {**_DIALECT, **_SPECIAL_NUMBERS, "multiLine": multiline, "mode": "FAILFAST"}
     infer = schema is None or keep_extra
     header = spark.read.options(**options, inferSchema=infer).csv(path).schema
     found = {field.name.lower(): field.dataType for field in header}
@@ -48,8 +53,9 @@ def read_csv(
         declared = {field.name.lower() for field in fields}
         fields += [StructField(name, data_type) for name, data_type in found.items() if name not in declared]
 
-    as_text = StructType([StructField(name, StringType()) for name in found])
-    rows = spark.read.options(**options, enforceSchema=False).schema(as_text).csv(path)
+    parsed_as = {field.name.lower(): _PARSED_AS.get(field.dataType, field.dataType) for field in fields}
+    in_file_order = StructType([StructField(name, parsed_as.get(name, StringType())) for name in found])
+    rows = spark.read.options(**options, enforceSchema=False).schema(in_file_order).csv(path)
     return rows.selectExpr(*named({field.name.lower(): _converted(field) for field in fields}))
 
 
@@ -61,13 +67,14 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
 
 
 def _converted(field: StructField) -> Sql:
-    text, data_type = quote(field.name.lower()), field.dataType.simpleString()
-    if isinstance(field.dataType, StringType):
-        return f"nullif({text}, '')"
-    attempts = [f"try_cast({text} AS {data_type})"]
-    if isinstance(field.dataType, IntegralType):
-        # Tools without nullable integers export whole numbers as "12.0".
-        attempts.append(rf"try_cast(regexp_replace({text}, r'\.0*\z', '') AS {data_type})")
-    complaint = f"raise_error(concat({literal(f'{field.name} is not a valid {data_type}: ')}, {text}))"
-    value = f"if({text} != '', coalesce({', '.join(attempts)}, {complaint}), NULL)"
-    return nan_to_null(value) if isinstance(field.dataType, DoubleType | FloatType) else value
+    value, data_type = quote(field.name.lower()), field.dataType.simpleString()
+    if isinstance(field.dataType, DoubleType | FloatType):
+        return nan_to_null(value)
+    if isinstance(field.dataType, IntegerType):
+        whole = f"if({value} = rint({value}), try_cast({value} AS int), NULL)"
+    elif isinstance(field.dataType, LongType):
+        whole = rf"coalesce(try_cast({value} AS bigint), try_cast(regexp_replace({value}, r'\.0*\z', '') AS bigint))"
+    else:
+        return value
+    complaint = f"raise_error(concat({literal(f'{field.name} is not a valid {data_type}: ')}, {value}))"
+    return f"if({value} IS NULL, NULL, coalesce({whole}, {complaint}))"

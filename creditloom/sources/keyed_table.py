@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from creditloom.functions.names import Sql
-from creditloom.operators.columns import derive, project, union_by_name
-from creditloom.operators.ordered import latest_row
+from creditloom.functions.names import Sql, quote
+from creditloom.operators.columns import derive, prefix_columns, project, union_by_name
 from creditloom.session import local_table
 from creditloom.storage import child_path, is_committed, list_names
 
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
 _DELETED = "_deleted"
+_VERSION = "_version"
 
 
 @dataclass(frozen=True)
@@ -35,52 +36,52 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Say whether anything has been committed."""
-        return any(self._live_folders())
+        return bool(self._live_folders())
 
     def read(self) -> DataFrame:
         """Return the current rows; there are none before the first write."""
-        snapshot, changes = self._live_folders()
-        stored = self._load(snapshot, self.schema) if snapshot else local_table(self.spark, [], self.schema)
-        if not changes:
-            return stored
-        flagged = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        versions = union_by_name(
-            derive(self._load(name, flagged), {"_version": str(version)}) for version, name in enumerate(changes)
-        )
-        latest = versions if len(changes) == 1 else latest_row(versions, self.keys, ["_version"])
-        untouched = stored.join(project(versions, self.keys), list(self.keys), "left_anti")
-        return union_by_name(project(rows, self.schema.names) for rows in (untouched, latest.where(f"NOT {_DELETED}")))
+        folders = self._live_folders()
+        if not folders:
+            return local_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(_DELETED, BooleanType())]))
+        versions = [
+            derive(reader.parquet(child_path(self.folder, name)), {_VERSION: str(number)})
+            for number, name in enumerate(folders)
+        ]
+        rows = union_by_name(versions).where(f"NOT {_DELETED}")
+        if len(versions) > 1:
+            later = prefix_columns(project(union_by_name(versions[1:]), [*self.keys, _VERSION]), "_later")
+            same_key = " AND ".join(f"{quote(key)} = {quote('_later' + key)}" for key in self.keys)
+            rows = rows.join(later, F.expr(f"{same_key} AND {_VERSION} < _later{_VERSION}"), "left_anti")
+        return project(rows, self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(project(rows, self.schema.names), _SNAPSHOT)
+        self._write(rows, "false", _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, delete_where: Sql = "false") -> None:
         """Insert or replace ``rows``, one per key, but remove the keys of those that meet ``delete_where``.
 
         Repeating the latest upsert changes nothing, which is what a restarted job does.
         """
-        self._write(derive(project(rows, self.schema.names), {_DELETED: f"({delete_where}) IS TRUE"}), _CHANGE)
-        _, changes = self._live_folders()
-        if len(changes) >= self.max_changes:
+        self._write(rows, delete_where, _CHANGE)
+        if len(self._live_folders()) > self.max_changes:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, delete_where: Sql, kind: str) -> None:
         number = max((int(name.split("-")[0]) for name in self._all_folders()), default=0) + 1
-        rows.write.parquet(child_path(self.folder, f"{number:010d}-{kind}"))
-
-    def _load(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(child_path(self.folder, name))
+        flagged = derive(project(rows, self.schema.names), {_DELETED: f"({delete_where}) IS TRUE"})
+        flagged.write.parquet(child_path(self.folder, f"{number:010d}-{kind}"))
 
     def _all_folders(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if name.endswith((_SNAPSHOT, _CHANGE))]
 
-    def _live_folders(self) -> tuple[str | None, list[str]]:
-        """Find the latest committed snapshot, if any, and the committed changes after it, oldest first."""
-        changes = []
+    def _live_folders(self) -> list[str]:
+        """List the latest committed snapshot and the committed changes after it, oldest first."""
+        live = []
         for name in reversed(self._all_folders()):
             if is_committed(self.spark, child_path(self.folder, name)):
+                live.insert(0, name)
                 if name.endswith(_SNAPSHOT):
-                    return name, changes
-                changes.insert(0, name)
-        return None, changes
+                    break
+        return live

@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A Parquet writer keeps a dictionary and a page per column, and a row group, outside the memory that
+# Spark manages. With the default sizes, several hundred columns take half a gigabyte per task.
+_WIDE_TABLE_COLUMNS = 100
+_WIDE_TABLE_OPTIONS = {
+    "parquet.dictionary.page.size": 16 * 2**10,
+    "parquet.page.size": 32 * 2**10,
+    "parquet.block.size": 32 * 2**20,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate results, which must outlive any one executor.
@@ -50,7 +59,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``df`` as ``<folder>/<name>.parquet``, replacing an earlier one, and read it back."""
     path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    options = _WIDE_TABLE_OPTIONS if len(df.columns) > _WIDE_TABLE_COLUMNS else {}
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
