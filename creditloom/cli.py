@@ -23,6 +23,7 @@ from creditloom.jobs import (
     pos,
     previous,
     reports,
+    review,
     statistics,
     streams,
 )
@@ -35,6 +36,7 @@ _MODULES = (
     full_run,
     matrix,
     modelling,
+    review,
     application,
     bureau,
     previous,
@@ -99,14 +101,16 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, Mapping):
-        command.add_argument(flag, type=json.loads, default=default, metavar="JSON", help=f"default: {json.dumps(default)}")
+        as_json = json.dumps(default)
+        command.add_argument(flag, type=json.loads, default=as_json, metavar="JSON", help="default: %(default)s")
     else:
         command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
 def _pop_settings(options: dict[str, Any]) -> TreeSettings:
     given = {field.name: options.pop(field.name) for field in fields(TreeSettings)}
-    return replace(PRESETS[options.pop("preset")], **{name: value for name, value in given.items() if value is not None})
+    preset = PRESETS[options.pop("preset")]
+    return replace(preset, **{name: value for name, value in given.items() if value is not None})
 
 
 def _flag(name: str) -> str:

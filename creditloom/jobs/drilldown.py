@@ -7,7 +7,14 @@ from creditloom.operators.aggregate import Segment
 from creditloom.operators.columns import project, summarize
 from creditloom.operators.group_statistics import with_group_statistics
 from creditloom.operators.joins import distinct_keys, left_enrich, recently_active_history, semi_join
-from creditloom.operators.ordered import ascending, first_known, last_known, latest_entity_rows, latest_row, trend_slopes
+from creditloom.operators.ordered import (
+    ascending,
+    first_known,
+    last_known,
+    latest_entity_rows,
+    latest_row,
+    trend_slopes,
+)
 from creditloom.operators.rollup import two_level_rollup
 from creditloom.operators.running import with_position
 from creditloom.plans import cards
@@ -75,13 +82,14 @@ def pos_arrears_by_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each applicant's days past due loan by loan, so that a long loan weighs no more than a short one."""
     per_loan = {"sk_dpd": ["max", "mean", "size"]}
     per_applicant = Segment("loan_", {"sk_dpd_max": ["mean"], "sk_dpd_mean": ["mean", "max"], "sk_dpd_size": ["mean"]})
-    return two_level_rollup(read_table(spark, data_dir, "pos_cash_balance"), [APPLICANT], [LOAN], per_loan, per_applicant)
+    months = read_table(spark, data_dir, "pos_cash_balance")
+    return two_level_rollup(months, [APPLICANT], [LOAN], per_loan, per_applicant)
 
 
 def product_credit_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each earlier application's credit beside the mean, median, spread and total of its product and channel."""
     loans = project(read_table(spark, data_dir, "previous_application"), [LOAN, *_PRODUCT, "amt_credit"])
-    wanted = {f"product_credit_{statistic}": ("amt_credit", statistic) for statistic in ("mean", "median", "std", "sum")}
+    wanted = {f"product_credit_{name}": ("amt_credit", name) for name in ("mean", "median", "std", "sum")}
     return with_group_statistics(loans, _PRODUCT, wanted)
 
 

@@ -7,30 +7,41 @@ from creditloom.operators import profile
 from creditloom.operators.aggregate import DAYS_PER_MONTH
 from creditloom.operators.columns import derive, project, union_by_name
 from creditloom.plans import incremental
-from creditloom.session import local_table, run_concurrently
+from creditloom.session import run_concurrently
+from creditloom.sources.csv_files import find_csv, read_csv
 from creditloom.sources.deliveries import LINE_COLUMNS, OK, infer_field_types
-from creditloom.sources.schemas import SCHEMAS
-from creditloom.sources.tables import read_inputs, read_table, read_tables
+from creditloom.sources.schemas import INPUT_SCHEMAS, SCHEMAS
+from creditloom.sources.tables import Tables, read_inputs, read_table, read_tables
 from creditloom.storage import child_path, output_folder, write_table
 
-Tables = dict[str, DataFrame]
-
 
 def import_csv_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Store the eight CSV files in ``data_dir`` as typed tables, and profile every stored column.
 
-    A missing file or column, or a value that does not fit its type, stops the job.
+    A missing file or column, or a value that does not fit its type, stops the job. ``multiline``
+    allows line breaks inside quotes.
     """
-    inputs = read_inputs(spark, data_dir, "csv", multiline=multiline)
-    return profile.column_counts(_write_all(spark, inputs, output_folder(spark, output_dir, "typed_inputs")))
+    folder = output_folder(spark, output_dir, "typed_inputs")
+
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, find_csv(spark, data_dir, name), INPUT_SCHEMAS[name], multiline)
+
+    # All files and headers are checked before the first stored table is replaced.
+    inputs = dict(zip(INPUT_SCHEMAS, run_concurrently(spark, read, INPUT_SCHEMAS)))
+    return profile.column_counts(_write_all(spark, inputs, folder))
 
 
-def debug_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = DEBUG_ROWS) -> DataFrame:
+def debug_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = DEBUG_ROWS
+) -> DataFrame:
     """Store a small, repeatable extract of every input for trial runs, and count the rows kept per id."""
-    extracts = write_extracts(spark, read_inputs(spark, data_dir), output_folder(spark, output_dir, "debug_extract"), rows)
-    ids = union_by_name(df.selectExpr(f"'{name}' AS table_name", f"{df.columns[0]} AS id") for name, df in extracts.items())
+    folder = output_folder(spark, output_dir, "debug_extract")
+    ids = union_by_name(
+        extract.selectExpr(f"'{name}' AS table_name", f"{extract.columns[0]} AS id")
+        for name, extract in write_extracts(spark, read_inputs(spark, data_dir), folder, rows).items()
+    )
     return ids.groupBy("table_name", "id").count().withColumnRenamed("count", "row_count")
 
 
@@ -38,13 +49,12 @@ def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store every input with the narrowest numeric types that hold it, and report each column's range and type."""
     inputs, folder = read_inputs(spark, data_dir), output_folder(spark, output_dir, "narrow_types")
 
-    def narrow(name: str) -> list[tuple]:
+    def narrow(name: str) -> DataFrame:
         narrowed, ranges = profile.narrow_types(inputs[name])
         write_table(narrowed, folder, name)
-        return [(name, column, _as_double(low), _as_double(high), narrow_type) for column, low, high, narrow_type in ranges]
+        return ranges.selectExpr(f"'{name}' AS table_name", "*")
 
-    report = [row for rows in run_concurrently(spark, narrow, inputs) for row in rows]
-    return local_table(spark, report, "table_name string, column_name string, min_value double, max_value double, narrow_type string")
+    return union_by_name(run_concurrently(spark, narrow, inputs))
 
 
 def bureau_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +78,8 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered reports into a stored copy of the bureau table, so that the newest report of a loan wins."""
     loans, lines = read_tables(spark, data_dir, "bureau", "bureau_csv_lines")
-    table = incremental.open_bureau_table(loans, child_path(output_folder(spark, output_dir, "bureau_upsert"), "bureau_current"))
+    folder = output_folder(spark, output_dir, "bureau_upsert")
+    table = incremental.open_bureau_table(loans, child_path(folder, "bureau_current"))
     incremental.merge_bureau_reports(table, lines)
     return table.read().drop("line_id")
 
@@ -89,9 +100,15 @@ def installment_features_refresh(
     return derive(features.read(), {"origin": origin}).drop("first_delivery", "last_delivery")
 
 
-def _write_all(spark: SparkSession, tables: Tables, folder: str) -> Tables:
-    return dict(zip(tables, run_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)))
+def add_payment_delivery(spark: SparkSession, data_dir: str, output_dir: str, delivery: int) -> DataFrame:
+    """Fold the payments in ``data_dir`` into the repayment features in ``output_dir``, and return the changed rows.
+
+    Give each delivery a higher number than the one before. A number that was applied before adds nothing.
+    """
+    features = incremental.RepaymentFeatureStore(spark, output_dir)
+    features.apply(read_table(spark, data_dir, "installments_payments"), delivery)
+    return features.read().where(f"last_delivery = {delivery}")
 
 
-def _as_double(value: float | None) -> float | None:
-    return None if value is None else float(value)
+def _write_all(spark: SparkSession, tables: Tables, folder: str) -> Tables:
+    return dict(zip(tables, run_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)))

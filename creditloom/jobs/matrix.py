@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs import headline_columns
 from creditloom.jobs.inputs import read_applicants
+from creditloom.jobs.workspace import Workspace
 from creditloom.operators.columns import project
+from creditloom.operators.profile import narrow_types
 from creditloom.plans import matrix
 from creditloom.sources.tables import read_inputs, read_tables
-from creditloom.storage import output_folder
+from creditloom.storage import output_folder, write_table
 
 
 def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,13 +19,17 @@ def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    input_format: str = "parquet",
-    extra_columns: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_columns: bool = False
 ) -> DataFrame:
     """Store the table of all features, one row per applicant, and return the headline ones."""
-    inputs = read_inputs(spark, data_dir, input_format, extra_columns)
+    inputs = read_inputs(spark, data_dir, extra_columns)
     stored = matrix.build_matrix(inputs, output_folder(spark, output_dir, "feature_matrix"))
     return project(stored.rows, headline_columns.MATRIX)
+
+
+def narrow_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a copy of the matrix with the narrowest types that hold it, and report each column's range and type."""
+    workspace = Workspace.open(spark, data_dir, output_dir)
+    narrowed, ranges = narrow_types(workspace.matrix.rows)
+    write_table(narrowed, workspace.folder, "narrow_feature_matrix")
+    return ranges

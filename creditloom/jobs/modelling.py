@@ -21,7 +21,7 @@ from creditloom.operators.encode import apply_label_codes
 from creditloom.plans import application
 from creditloom.plans.matrix import load_matrix
 from creditloom.sources.schemas import APPLICANT, TARGET
-from creditloom.storage import child_path, output_folder, scratch_folder, store, write_table
+from creditloom.storage import child_path, scratch_folder, store, write_table
 
 # Searches fit many models, so they compare them on fewer folds.
 SEARCH_FOLDS = 3
@@ -48,7 +48,7 @@ def oof_predictions(
     suffix: str = SUFFIX,
 ) -> DataFrame:
     """Score every labelled applicant with the model that left them out, and write the out-of-fold file."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     predictions = write_table(workspace.cross_validation(settings).out_of_fold(), workspace.folder, "oof_predictions")
     result_files.write_out_of_fold(workspace.matrix.rows, predictions, workspace.folder, suffix)
     return predictions
@@ -62,7 +62,7 @@ def submission_scores(
     suffix: str = SUFFIX,
 ) -> DataFrame:
     """Score every unlabelled applicant with the mean of the fold models, and write the submission file."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     scores = write_table(workspace.cross_validation(settings).fold_average(), workspace.folder, "submission_scores")
     result_files.write_submission(scores, workspace.folder, suffix)
     return scores.withColumnRenamed(PREDICTION, TARGET)
@@ -76,7 +76,7 @@ def feature_importance(
     suffix: str = SUFFIX,
 ) -> DataFrame:
     """Rank all predictors by their mean gain in the fold models, and write the importance file."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     importance = workspace.cross_validation(settings).importance()
     result_files.write_importance(importance, workspace.folder, suffix)
     return importance
@@ -86,7 +86,7 @@ def cross_validation_auc(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Store the out-of-fold predictions and report their AUC per fold and, as fold 0, pooled."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     result = workspace.cross_validation(settings)
     return auc_report(write_table(result.out_of_fold(), workspace.folder, "oof_predictions"))
 
@@ -95,7 +95,7 @@ def stratified_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Give out-of-fold predictions on folds that keep the class balance, and store and log their AUC."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     result = workspace.cross_validation(settings, stratify=True)
     predictions = write_table(result.out_of_fold(), workspace.folder, "stratified_oof_predictions")
     result_files.write_auc_report(predictions, workspace.folder)
@@ -106,23 +106,24 @@ def learning_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Trace training and validation AUC tree by tree, without stopping early, to show where overfitting starts."""
-    return _workspace(spark, data_dir, output_dir).cross_validation(settings, stop_early=False).learning_curve()
+    workspace = Workspace.open(spark, data_dir, output_dir)
+    return workspace.cross_validation(settings, stop_early=False).learning_curve()
 
 
 def early_stopping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Report each fold's validation AUC up to where it stopped improving, and the number of trees to predict with."""
-    return _workspace(spark, data_dir, output_dir).cross_validation(settings).stopping_report()
+    return Workspace.open(spark, data_dir, output_dir).cross_validation(settings).stopping_report()
 
 
 def train_default_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Train one model on nine tenths of the labelled applicants, save it as ``model``, and score everyone with it."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     data, model_folder = workspace.training_set(settings), child_path(workspace.folder, "model")
-    DefaultModel.train(data, workspace.matrix.codes, settings, model_folder)
+    DefaultModel.train(data, workspace.matrix.encoding, settings, model_folder)
     scores = data.folds.assign(DefaultModel.load(spark, model_folder).score(data.features, keep=[APPLICANT, TARGET]))
     role = f"CASE WHEN {TARGET} IS NULL THEN 'score' WHEN {FOLD} = {HELD_OUT} THEN 'valid' ELSE 'train' END AS role"
     return write_table(scores.selectExpr(APPLICANT, TARGET, role, PREDICTION), workspace.folder, "model_scores")
@@ -131,7 +132,7 @@ def train_default_model(
 def score_applicants(spark: SparkSession, matrix_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score a stored feature matrix with a saved model; neither the raw inputs nor the training rows are needed."""
     matrix = load_matrix(spark, matrix_dir)
-    return store(DefaultModel.load(spark, model_dir).score(matrix.rows, matrix.codes), output_dir, "scores")
+    return store(DefaultModel.load(spark, model_dir).score(matrix.rows, matrix.encoding), output_dir, "scores")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
@@ -151,7 +152,7 @@ def feature_elimination(
     folds: int = SEARCH_FOLDS,
 ) -> DataFrame:
     """Drop the least useful predictors step by step while cross-validated AUC holds, and store the smaller matrix."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     data = workspace.training_set(settings, folds, stratify=True)
     steps = selection.eliminate_predictors(data, settings, scratch_folder(spark, "models"))
     kept = steps.where("selected").first().features
@@ -168,11 +169,7 @@ def parameter_search(
     folds: int = SEARCH_FOLDS,
 ) -> DataFrame:
     """Rank every combination of the grid's tree settings by cross-validated AUC, and store the ranking."""
-    workspace = _workspace(spark, data_dir, output_dir)
+    workspace = Workspace.open(spark, data_dir, output_dir)
     data = workspace.training_set(settings, folds, stratify=True)
     ranking = selection.search_settings(data, settings, grid, scratch_folder(spark, "models"))
     return write_table(ranking.coalesce(1), workspace.folder, "parameter_search")
-
-
-def _workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
-    return Workspace(spark, data_dir, output_folder(spark, output_dir, "models"))

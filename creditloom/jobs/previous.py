@@ -25,7 +25,8 @@ def previous_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, per applicant and category value, how many earlier applications had it and their share."""
-    rates = encode.category_rates(read_table(spark, data_dir, "previous_application"), [APPLICANT], previous.CATEGORY_COLUMNS)
+    applications = read_table(spark, data_dir, "previous_application")
+    rates = encode.category_rates(applications, [APPLICANT], previous.CATEGORY_COLUMNS)
     return rates.withColumnRenamed("rows", "applications")
 
 
@@ -78,11 +79,15 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns each application's indicators as one array, in the order of the key's ``position``.
     """
     folder = output_folder(spark, output_dir, "one_hot_encode")
-    encoded, indicators = encode.one_hot_encode(read_table(spark, data_dir, "previous_application"), previous.CATEGORY_COLUMNS)
-    key = [(position, *indicator) for position, indicator in enumerate(indicators)]
-    write_table(local_table(spark, key, "position int, name string, source_column string, value string").coalesce(1), folder, "indicators")
+    applications = read_table(spark, data_dir, "previous_application")
+    encoded, indicators = encode.one_hot_encode(applications, previous.CATEGORY_COLUMNS)
+    stored = write_table(encoded, folder, "previous_application_encoded")
+
+    entries = [(position, *indicator) for position, indicator in enumerate(indicators)]
+    key = local_table(spark, entries, "position int, name string, source_column string, value string")
+    write_table(key.coalesce(1), folder, "indicators")
     values = ", ".join(quote(indicator.name) for indicator in indicators)
-    return write_table(encoded, folder, "previous_application_encoded").selectExpr(LOAN, f"array({values}) AS indicators")
+    return stored.selectExpr(LOAN, f"array({values}) AS indicators")
 
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:

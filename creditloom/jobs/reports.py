@@ -35,8 +35,8 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_total_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all that each applicant owes, here and elsewhere, against income."""
-    debts = read_tables(spark, data_dir, "bureau", "previous_application", "installments_payments", "credit_card_balance")
-    return portfolio.total_exposure(read_applicants(spark, data_dir), *debts)
+    debts = ("bureau", "previous_application", "installments_payments", "credit_card_balance")
+    return portfolio.total_exposure(read_applicants(spark, data_dir), *read_tables(spark, data_dir, *debts))
 
 
 def approx_loan_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,11 @@ PAYMENT_STATISTICS = {
 
 
 def loan_payment_summary(
-    spark: SparkSession, data_dir: str, key: str = LOAN, prefix: str = "pay_", statistics: Statistics = PAYMENT_STATISTICS
+    spark: SparkSession,
+    data_dir: str,
+    key: str = LOAN,
+    prefix: str = "pay_",
+    statistics: Statistics = PAYMENT_STATISTICS,
 ) -> DataFrame:
     """Attach the chosen statistics of the payments with the same ``key`` to every earlier application."""
     loans, payments = read_tables(spark, data_dir, "previous_application", "installments_payments")

@@ -24,7 +24,11 @@ from creditloom.streaming.sources import FILES_PER_BATCH, watch_inbox
 
 
 def follow_payment_features(
-    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each applicant's repayment features current as payments arrive."""
     totals = features.running_payment_features(watch_inbox(spark, inbox, "installments_payments", files_per_batch))
@@ -32,7 +36,11 @@ def follow_payment_features(
 
 
 def follow_instalment_shortfalls(
-    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep a list of the underpaid instalments, from which later payments remove them."""
     balances = features.instalment_balances(watch_inbox(spark, inbox, "installments_payments", files_per_batch))
@@ -40,7 +48,11 @@ def follow_instalment_shortfalls(
 
 
 def follow_card_statements(
-    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep every card's latest statement, however late and out of order statements arrive."""
     latest = cards.latest_statements(watch_inbox(spark, inbox, "credit_card_balance", files_per_batch))
@@ -83,7 +95,7 @@ def score_new_applications(
 
 
 def _upserted(
-    changes: DataFrame, folder: str, keys: Sequence[str], interval: str | None, delete_where: Sql = "false"
+    changes: DataFrame, folder: str, keys: Sequence[str], interval: str | None, delete_where: Sql | None = None
 ) -> DataFrame:
     table = KeyedTable(changes.sparkSession, child_path(folder, "table"), changes.schema, keys)
     upsert_into(changes, table, child_path(folder, "checkpoint"), delete_where, interval).awaitTermination()

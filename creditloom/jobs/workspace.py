@@ -15,8 +15,8 @@ from creditloom.model.settings import FOLDS, TreeSettings
 from creditloom.model.training_set import TrainingSet
 from creditloom.plans.matrix import FeatureTable, build_matrix, load_matrix, stored_version
 from creditloom.sources.schemas import INPUT_SCHEMAS
-from creditloom.sources.tables import input_path, read_inputs
-from creditloom.storage import child_path, fingerprint
+from creditloom.sources.tables import locate_table, read_inputs
+from creditloom.storage import child_path, fingerprint, output_folder
 
 _log = logging.getLogger(__name__)
 
@@ -34,24 +34,28 @@ class Workspace:
     spark: SparkSession
     data_dir: str
     folder: str
-    input_format: str = "parquet"
     debug: bool = False
     extra_columns: bool = False
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None, **options: bool) -> "Workspace":
+        """Work in ``output_dir`` or, without one, in a new folder."""
+        return cls(spark, data_dir, output_folder(spark, output_dir, "run"), **options)
+
     @cached_property
     def matrix(self) -> FeatureTable:
         """The stored matrix; it is built first unless this version of it is finished."""
         if stored_version(self.spark, self.folder) == self._matrix_version:
             _log.info("reusing the feature matrix in %s", self.folder)
             return load_matrix(self.spark, self.folder)
-        inputs = read_inputs(self.spark, self.data_dir, self.input_format, self.extra_columns)
+        inputs = read_inputs(self.spark, self.data_dir, self.extra_columns)
         if self.debug:
             inputs = write_extracts(self.spark, inputs, child_path(self.folder, "debug_extract"))
         return build_matrix(inputs, self.folder, self._matrix_version)
 
     def training_set(self, settings: TreeSettings, folds: int = FOLDS, stratify: bool = False) -> TrainingSet:
         """Split the matrix into folds, which come out the same on every run."""
-        return TrainingSet.of(self.matrix.rows, self.matrix.categorical, settings, folds, stratify)
+        return TrainingSet.of(self.matrix.rows, self.matrix.encoding.categorical, settings, folds, stratify)
 
     def cross_validation(
         self, settings: TreeSettings, folds: int = FOLDS, stratify: bool = False, stop_early: bool = True
@@ -63,7 +67,7 @@ class Workspace:
 
     @cached_property
     def _matrix_version(self) -> str:
-        paths = [input_path(self.spark, self.data_dir, name, self.input_format) for name in INPUT_SCHEMAS]
+        paths = [locate_table(self.spark, self.data_dir, name) for name in INPUT_SCHEMAS]
         return _version({path: fingerprint(self.spark, path) for path in paths}, self.debug, self.extra_columns)
 
 

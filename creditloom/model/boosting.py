@@ -5,13 +5,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from creditloom.functions.arrays import number_array, running_totals
 from creditloom.model.metrics import roc_auc
 from creditloom.model.predictors import FEATURES
 from creditloom.model.settings import TreeSettings
@@ -77,14 +75,11 @@ class Booster:
 def with_margins(rows: DataFrame, trees: GBTClassificationModel, name: str) -> DataFrame:
     """Add the array of a row's scores after 1, 2, ... trees, from a single pass through the trees."""
     steps = _leaf_steps(trees)
-
-    @F.arrow_udf("array<double>")
-    def running_total(leaves: pa.Array) -> pa.Array:
-        reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, len(steps))
-        totals = steps[np.arange(len(steps)), reached].cumsum(axis=1)
-        return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(steps), dtype=np.int32), totals.ravel())
-
-    return trees.transform(rows).select(*rows.columns, running_total(vector_to_array(_LEAVES, "float32")).alias(name))
+    widest = max(map(len, steps))
+    table = number_array(step for leaves in steps for step in leaves + [0.0] * (widest - len(leaves)))
+    added = f"transform({_LEAVES}, (leaf, tree) -> {table}[tree * {widest} + int(leaf)])"
+    reached = trees.transform(rows).withColumn(_LEAVES, vector_to_array(_LEAVES))
+    return reached.selectExpr(*rows.columns, f"{running_totals(added, len(steps))} AS {name}")
 
 
 def auc_by_round(rows: DataFrame, keys: Sequence[str], margins: str, rounds: int) -> DataFrame:
@@ -156,9 +151,10 @@ def _with_own_columns(trees: GBTClassificationModel) -> GBTClassificationModel:
     return named.setRawPredictionCol("").setPredictionCol("")
 
 
-def _leaf_steps(trees: GBTClassificationModel) -> np.ndarray:
-    """Tabulate what each leaf of each tree adds to the score; Spark lists and numbers leaves from left to right."""
+def _leaf_steps(trees: GBTClassificationModel) -> list[list[float]]:
+    """List what each leaf of each tree adds to the score; Spark prints and numbers leaves from left to right."""
     listings = re.split(r"^ *Tree \d+ .*$", trees.toDebugString, flags=re.MULTILINE)[1:]
-    leaves = [[float(value) for value in re.findall(r"Predict: (\S+)", listing)] for listing in listings]
-    widest = max(map(len, leaves))
-    return np.array([values + [0.0] * (widest - len(values)) for values in leaves]) * np.c_[trees.treeWeights]
+    return [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)]
+        for weight, listing in zip(trees.treeWeights, listings, strict=True)
+    ]

@@ -1,6 +1,7 @@
-"""Area under the ROC curve: the share of (default, non-default) pairs in which the default scores higher.
+"""How well a score separates defaults. Rows without a score are skipped.
 
-Ties count half. Rows without a score are skipped, and the AUC is null if a class is absent.
+AUC, the area under the ROC curve, is the share of (default, non-default) pairs in which the default
+scores higher. Ties count half, and it is null if a class is absent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.names import Sql, quote
 from creditloom.operators.columns import named, summarize, to_long, union_by_name
 from creditloom.operators.quantiles import estimated_quantiles
-from creditloom.operators.running import BEFORE, cumulative_counts
+from creditloom.operators.running import BEFORE, TOTAL, cumulative_counts
 from creditloom.session import local_table
 from creditloom.sources.schemas import TARGET
 
@@ -64,6 +65,30 @@ def bounded_auc(df: DataFrame, scores: Mapping[str, Sql]) -> DataFrame:
     return summarize(union_by_name([every_score, ranked]), ["score_name"], _CLASS_TOTALS | estimates)
 
 
+def risk_bands(df: DataFrame, score: Sql, bands: int) -> DataFrame:
+    """Cut labelled rows into bands of equal size, band 1 scoring highest, and show how each band turned out.
+
+    Equal scores stay in the band of the first of them, so a band may be larger or missing.
+    ``defaults_caught`` and ``others_refused`` are the shares of all defaults and of all others that
+    refusing this band and the riskier ones would turn away.
+    """
+    scored = df.selectExpr(TARGET, f"-({score}) AS _score").dropna()
+    counts = cumulative_counts(scored, [], "_score", {**_CLASS_COUNTS, "_rows": "count(1)"}, "_rows")
+    outcome = {
+        "applicants": "sum(_rows)",
+        "defaults": "sum(_defaults)",
+        "min_score": "-max(_score)",
+        "mean_score": "-sum(_score * _rows) / sum(_rows)",
+        "default_rate": "sum(_defaults) / sum(_rows)",
+    }
+    banded = summarize(counts.selectExpr("*", f"int({BEFORE} * {bands} DIV {TOTAL}) + 1 AS band"), ["band"], outcome)
+    turned_away = {
+        name: f"try_divide(sum({count}) OVER (ORDER BY band), sum({count}) OVER ())"
+        for name, count in {"defaults_caught": "defaults", "others_refused": "applicants - defaults"}.items()
+    }
+    return banded.selectExpr("*", *named(turned_away))
+
+
 def _share_of_pairs(credit_for_level: Sql) -> Sql:
     won = f"sum(_defaults * ({BEFORE} + double({credit_for_level}) * _others))"
     return f"try_divide({won}, double(sum(_defaults)) * sum(_others))"

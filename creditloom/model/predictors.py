@@ -34,9 +34,9 @@ class Predictors:
 
     @classmethod
     def of(cls, labelled: DataFrame, categorical: Sequence[str], max_levels: int) -> "Predictors":
-        """Take all columns but the ids and the target, and find each categorical one's most common codes."""
-        names = find_columns(labelled, exclude=[APPLICANT, BUREAU_LOAN, LOAN, TARGET])
-        return cls(names, _common_codes(labelled, categorical, max_levels - 1) if categorical else {})
+        """Take all predictors of a table, and find each categorical one's most common codes."""
+        levels = _common_codes(labelled, categorical, max_levels - 1) if categorical else {}
+        return cls(predictor_names(labelled), levels)
 
     def subset(self, names: Sequence[str]) -> "Predictors":
         """Keep only some predictors."""
@@ -63,6 +63,11 @@ class Predictors:
         return f"map({pairs})[int({quote(name)})]" if pairs else "NULL"
 
 
+def predictor_names(features: DataFrame) -> list[str]:
+    """Name all columns but the ids and the target."""
+    return find_columns(features, exclude=[APPLICANT, BUREAU_LOAN, LOAN, TARGET])
+
+
 def _common_codes(labelled: DataFrame, categorical: Sequence[str], at_most: int) -> dict[str, list[int]]:
     codes = to_long(labelled, [], {name: f"int({quote(name)})" for name in categorical}, "name", "code")
     counts = summarize(codes, ["name", "code"], {"rows": "count(code)"}).where(f"rows >= {MIN_CATEGORY_ROWS}")

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from creditloom.model.boosting import Booster
 from creditloom.model.cross_validation import PREDICTION
@@ -12,26 +11,25 @@ from creditloom.model.folds import FOLD, HELD_OUT
 from creditloom.model.predictors import Predictors
 from creditloom.model.settings import TreeSettings
 from creditloom.model.training_set import TrainingSet
-from creditloom.operators.columns import derive, find_columns, require_columns
-from creditloom.operators.encode import CODES_SCHEMA, apply_label_codes
+from creditloom.operators.columns import require_columns
+from creditloom.plans.encoding import Encoding
 from creditloom.sources.schemas import APPLICANT
-from creditloom.storage import child_path, read_json, table_path, write_json, write_table
+from creditloom.storage import child_path, read_json, write_json
 
 _PREDICTORS_FILE = "predictors.json"
-_CODES_TABLE = "category_codes"
 
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """Trees, their predictors, and the dictionary that coded the categories."""
+    """Trees, their predictors, and the encoding of the table that they were trained on."""
 
     booster: Booster
     predictors: Predictors
-    codes: DataFrame
+    encoding: Encoding
 
     @classmethod
     def train(
-        cls, data: TrainingSet, codes: DataFrame, settings: TreeSettings, folder: str, validate: bool = True
+        cls, data: TrainingSet, encoding: Encoding, settings: TreeSettings, folder: str, validate: bool = True
     ) -> "DefaultModel":
         """Fit a model and save it in ``folder``, replacing an earlier one.
 
@@ -44,9 +42,9 @@ class DefaultModel:
             if validate:
                 train, valid = labelled.where(f"{FOLD} != {HELD_OUT}"), labelled.where(f"{FOLD} = {HELD_OUT}")
             booster = Booster.fit(train, valid, settings, folder)
-        stored_codes = write_table(codes, folder, _CODES_TABLE)
+        encoding.save(folder)
         write_json(spark, child_path(folder, _PREDICTORS_FILE), asdict(data.predictors))
-        return cls(booster, data.predictors, stored_codes)
+        return cls(booster, data.predictors, encoding)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -59,25 +57,16 @@ class DefaultModel:
         predictors, booster = read_json(spark, child_path(folder, _PREDICTORS_FILE)), Booster.load(spark, folder)
         if predictors is None or booster is None:
             raise FileNotFoundError(f"no finished model in {folder}")
-        codes = spark.read.schema(CODES_SCHEMA).parquet(table_path(folder, _CODES_TABLE))
-        return cls(booster, Predictors(**predictors), codes)
+        return cls(booster, Predictors(**predictors), Encoding.load(spark, folder))
 
     def score(
-        self, features: DataFrame, coded_with: DataFrame | None = None, keep: Sequence[str] = (APPLICANT,)
+        self, features: DataFrame, encoded_by: Encoding | None = None, keep: Sequence[str] = (APPLICANT,)
     ) -> DataFrame:
         """Give the ``keep`` columns and each row's probability of default; works on a stream.
 
-        Categories may be text or codes. Codes are taken to be the model's own, unless ``coded_with``
-        is the other dictionary that they came from: every build of a matrix numbers them anew.
+        Categories may be text or the model's own codes. For another build of the matrix, pass its encoding.
         """
-        require_columns(features, self.predictors.names)
-        vectors = self._with_own_codes(features, coded_with).select(*keep, self.predictors.vector())
+        rows = self.encoding.apply(features) if encoded_by is None else self.encoding.translate(features, encoded_by)
+        require_columns(rows, self.predictors.names)
+        vectors = rows.select(*keep, self.predictors.vector())
         return self.booster.with_probability(vectors, PREDICTION).select(*keep, PREDICTION)
-
-    def _with_own_codes(self, features: DataFrame, coded_with: DataFrame | None) -> DataFrame:
-        if coded_with is not None:
-            theirs = coded_with.selectExpr("column_name", "category", "string(code) AS _theirs")
-            translation = derive(self.codes.join(theirs, ["column_name", "category"]), {"category": "_theirs"})
-            return apply_label_codes(features, translation, list(self.predictors.levels))
-        as_text = [name for name in find_columns(features, of_type=StringType) if name in self.predictors.levels]
-        return apply_label_codes(features, self.codes, as_text) if as_text else features

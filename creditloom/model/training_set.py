@@ -80,4 +80,6 @@ class TrainingSet:
 
     @cached_property
     def _labelled(self) -> DataFrame:
-        return split_by_label(self.vectors, TARGET)[0].coalesce(self._tasks)
+        # The learner samples rows by position, so a fixed layout makes a fit repeatable.
+        labelled, _ = split_by_label(self.vectors, TARGET)
+        return labelled.repartition(self._tasks, APPLICANT).sortWithinPartitions(APPLICANT)

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from creditloom.functions.arithmetic import nan_to_null
 from creditloom.functions.names import Sql, quote
 from creditloom.operators.columns import derive, require_columns, require_distinct, summarize
+from creditloom.operators.distinct import count_distinct
 from creditloom.operators.joins import join_groups, left_enrich
 from creditloom.operators.quantiles import exact_quantiles
 
@@ -33,7 +34,6 @@ _ONE_PASS = {
     "size": "{rows}{over}",
 }
 _GROUPED_ONLY = {
-    "nunique": "count(DISTINCT {x})",
     "skew": "if(count({x}) = {rows} AND min({x}) < max({x}), nanvl(skewness({x}), NULL), NULL)",
     "kurt": "if(count({x}) = {rows} AND min({x}) < max({x}), nanvl(kurtosis({x}), NULL), NULL)",
     "sample_skew": (
@@ -41,12 +41,13 @@ _GROUPED_ONLY = {
         "ELSE nanvl(skewness({x}), NULL) * sqrt(count({x}) * (count({x}) - 1D)) / (count({x}) - 2) END"
     ),
 }
-# For these the aggregate only decides whether the statistic is defined; the value comes from quartiles.
-_QUARTILE_DEFINED = {"median": "count({x}) > 0", "iqr": "count({x}) = {rows}"}
+# These need every distinct value, and get a narrow pass of their own so that the other statistics are
+# not shuffled once per value. The main pass only finds out whether they are defined.
+_OWN_PASS = {"nunique": "count({x})", "median": "count({x}) > 0", "iqr": "count({x}) = {rows}"}
 _QUARTILE_VALUE = {"median": "_q2", "iqr": "nanvl(_q3 - _q1, NULL)"}
 _QUARTILES = {"_q1": 0.25, "_q2": 0.5, "_q3": 0.75}
 
-_TEMPLATES = {**_ONE_PASS, **_GROUPED_ONLY, **_QUARTILE_DEFINED}
+_TEMPLATES = {**_ONE_PASS, **_GROUPED_ONLY, **_OWN_PASS}
 
 STATISTICS = frozenset(_TEMPLATES)
 ONE_PASS_STATISTICS = frozenset(_ONE_PASS)
@@ -108,14 +109,15 @@ def aggregate(
     """Compute all segments side by side, one row per key.
 
     ``extra`` adds aggregate expressions to the same pass. ``unique`` names columns that hold no
-    value twice in a group, which spares their ``nunique`` a second shuffle.
+    value twice in a group, so that their ``nunique`` is a plain count.
     """
     require_distinct([*keys, *output_names(segments), *(extra or {})])
     expressions = {}
     for segment in segments:
-        expressions |= segment_expressions(df, segment, unique)
+        expressions |= segment_expressions(df, segment)
     result = summarize(df, keys, expressions | dict(extra or {}))
     for segment in segments:
+        result = _fill_distinct_counts(result, df, keys, segment, unique)
         result = _fill_quartile_statistics(result, df, keys, segment)
     return result
 
@@ -127,9 +129,7 @@ def aggregate_and_join(
     return left_enrich(parent, aggregate(child, keys, [Segment(prefix, statistics)]), keys)
 
 
-def segment_expressions(
-    df: DataFrame, segment: Segment, unique: Collection[str] = (), over: Sql = ""
-) -> dict[str, Sql]:
+def segment_expressions(df: DataFrame, segment: Segment, over: Sql = "") -> dict[str, Sql]:
     """Spell out one segment's aggregates, or with ``over`` its window expressions."""
     require_statistics(segment, ONE_PASS_STATISTICS if over else STATISTICS)
     require_columns(df, (column for _, column, _ in segment.outputs()))
@@ -137,8 +137,7 @@ def segment_expressions(
     rows = f"count({segment.only_inside('1')})"
     expressions = {}
     for name, column, statistic in segment.outputs():
-        template = _TEMPLATES["count" if statistic == "nunique" and column in unique else statistic]
-        sql = template.format(x=segment.only_inside(quote(column)), rows=rows, over=over)
+        sql = _TEMPLATES[statistic].format(x=segment.only_inside(quote(column)), rows=rows, over=over)
         if statistic == "sum" and column in floating:
             sql = nan_to_null(sql)
         expressions[name] = segment.null_if_empty(sql) if statistic in ZERO_WITHOUT_VALUES else sql
@@ -157,6 +156,17 @@ def floating_columns(df: DataFrame) -> set[str]:
     return {column.name for column in df.schema if isinstance(column.dataType, DoubleType | FloatType)}
 
 
+def _fill_distinct_counts(
+    result: DataFrame, df: DataFrame, keys: Sequence[str], segment: Segment, unique: Collection[str]
+) -> DataFrame:
+    for name, column, statistic in segment.outputs():
+        if statistic == "nunique" and column not in unique:
+            counts = count_distinct(df, keys, segment.only_inside(quote(column)), "_distinct")
+            filled = {name: f"if({quote(name)} IS NULL, NULL, _distinct)"}
+            result = derive(join_groups(result, counts, keys), filled).drop("_distinct")
+    return result
+
+
 def _fill_quartile_statistics(result: DataFrame, df: DataFrame, keys: Sequence[str], segment: Segment) -> DataFrame:
     by_column: dict[str, dict[str, Sql]] = {}
     for name, column, statistic in segment.outputs():

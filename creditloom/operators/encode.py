@@ -99,7 +99,8 @@ def label_codes(df: DataFrame, columns: Sequence[str], order: Sql) -> DataFrame:
     first_seen = {"_first": "if(category IS NULL, NULL, min(_order))", "rows": "count(1)"}
     values = summarize(categories, ["column_name", "category"], first_seen)
     ranked = with_position(values, ["column_name"], ascending("_first", "category"), "_place")
-    return ranked.selectExpr("column_name", f"if(category IS NULL, {MISSING_CODE}, int(_place)) AS code", "category", "rows")
+    code = f"if(category IS NULL, {MISSING_CODE}, int(_place)) AS code"
+    return ranked.selectExpr("column_name", code, "category", "rows")
 
 
 def apply_label_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,10 +123,8 @@ def _inlined_codes(entries: Iterable[tuple[str, str, int]], columns: Sequence[st
     pairs = defaultdict(list)
     for column, category, code in sorted(entries, key=lambda entry: entry[2]):
         pairs[column].append(f"{literal(category)}, {code}")
-    return {
-        column: f"coalesce(cast(map({', '.join(pairs[column])}) AS map<string, int>)[string({quote(column)})], {MISSING_CODE})"
-        for column in columns
-    }
+    maps = {column: f"cast(map({', '.join(pairs[column])}) AS map<string, int>)" for column in columns}
+    return {column: f"coalesce({maps[column]}[string({quote(column)})], {MISSING_CODE})" for column in columns}
 
 
 def _categories(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

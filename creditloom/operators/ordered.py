@@ -95,11 +95,11 @@ def trend_slopes(
 
 
 def _slope(value: Sql, span: int | None) -> Sql:
-    place = "_place" if span is None else f"if(_place <= {span}, _place, NULL)"
-    return (
-        f"CASE WHEN count({value}, {place}) < count({place}) THEN NULL WHEN count({place}) = 1 THEN 0 "
-        f"ELSE {nan_to_null(f'regr_slope({value}, {place})')} END"
-    )
+    # The places are 1 to n, so their mean and spread are known and two sums of the values suffice.
+    inside = "true" if span is None else f"_place <= {span}"
+    y, n = f"if({inside}, double({value}), NULL)", f"double(count_if({inside}))"
+    slope = f"(sum(_place * {y}) - ({n} + 1) / 2 * sum({y})) / ({n} * ({n} * {n} - 1) / 12)"
+    return f"CASE WHEN count({y}) < {n} THEN NULL WHEN {n} > 1 THEN {nan_to_null(slope)} ELSE 0 END"
 
 
 def _struct(names: Sequence[str]) -> Sql:

@@ -37,10 +37,16 @@ def column_ranges(df: DataFrame) -> list[ColumnRange]:
     ]
 
 
-def narrow_types(df: DataFrame) -> tuple[DataFrame, list[ColumnRange]]:
-    """Cast each numeric column to its narrowest type. Doubles lose digits when they become floats."""
+def narrow_types(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cast each numeric column to its narrowest type; also give a table of the ranges and types.
+
+    Doubles lose digits when they become floats.
+    """
     ranges = column_ranges(df)
-    return derive(df, {found.column: f"cast({quote(found.column)} AS {found.narrow_type})" for found in ranges}), ranges
+    casts = {found.column: f"cast({quote(found.column)} AS {found.narrow_type})" for found in ranges}
+    report = [(column, _as_double(low), _as_double(high), narrow_type) for column, low, high, narrow_type in ranges]
+    schema = "column_name string, min_value double, max_value double, narrow_type string"
+    return derive(df, casts), local_table(df.sparkSession, report, schema)
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,12 +59,13 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, data_type in df.dtypes:
             by_type[data_type][table][len(listed)] = quote(name)
             listed.append((len(listed), table, name, data_type))
-    counts = union_by_name(
-        _value_counts(union_by_name(to_long(tables[table], [], values, "_id", "_value") for table, values in group.items()))
+    stacks = (
+        union_by_name(to_long(tables[table], [], values, "_id", "_value") for table, values in group.items())
         for group in by_type.values()
     )
-    columns = local_table(counts.sparkSession, listed, "_id int, table_name string, column_name string, data_type string")
-    return columns.join(counts, "_id", "left").drop("_id").fillna(0)
+    counts = union_by_name(map(_value_counts, stacks))
+    schema = "_id int, table_name string, column_name string, data_type string"
+    return local_table(counts.sparkSession, listed, schema).join(counts, "_id", "left").drop("_id").fillna(0)
 
 
 def _value_counts(cells: DataFrame) -> DataFrame:
@@ -70,6 +77,10 @@ def _value_counts(cells: DataFrame) -> DataFrame:
     return summarize(summarize(cells, ["_id", "_value"], {"_rows": "count(1)"}), ["_id"], counts)
 
 
+def _as_double(value: float | None) -> float | None:
+    return None if value is None else float(value)
+
+
 def _narrowest(low: float, high: float) -> str:
     if isinstance(low, float):
         return "float" if -_FLOAT_MAX < low and high < _FLOAT_MAX else "double"

@@ -64,7 +64,8 @@ def reduce_to_parts(
         for _, column, statistic in segment.outputs():
             if statistic == "nunique" and column not in keys:
                 raise ValueError(f"nunique can be merged only for a key column, not for {column}")
-            parts |= {part_name(column, part): _PARTS[part].format(x=quote(column)) for part in _NEEDED_PARTS[statistic]}
+            for part in _NEEDED_PARTS[statistic]:
+                parts[part_name(column, part)] = _PARTS[part].format(x=quote(column))
     return summarize(df, keys, parts | dict(extra or {}))
 
 

@@ -29,7 +29,8 @@ def cumulative_counts(
     For the count named ``weight``, ``BEFORE`` is its sum over the group's smaller values and
     ``TOTAL`` its sum over all of them.
     """
-    return _running_total(df, keys, [F.expr(quote(value))], weight, lambda rows: summarize(rows, [*keys, value], counts))
+    order = [F.expr(quote(value))]
+    return _running_total(df, keys, order, weight, lambda rows: summarize(rows, [*keys, value], counts))
 
 
 def running_total_across_slices(

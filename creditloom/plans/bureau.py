@@ -163,7 +163,7 @@ _DEBT_OVER_CREDIT = {
 
 def balance_rollup(balance: DataFrame) -> DataFrame:
     """Reduce monthly reports to one row per loan. Unknown statuses count only in the shares' denominator."""
-    shares = {f"status_{status.lower()}": f"count_if({equals('status', status)}) / count(1)" for status in MONTH_STATUSES}
+    shares = {f"status_{code.lower()}": f"count_if({equals('status', code)}) / count(1)" for code in MONTH_STATUSES}
     months = Segment("", {"months_balance": ["min", "max", "mean", "size"]})
     rollup = aggregate(balance, [BUREAU_LOAN], [months], shares)
     return rollup.selectExpr(BUREAU_LOAN, *shares, *months.names)
@@ -182,7 +182,9 @@ def with_loan_length_means(measured: DataFrame) -> DataFrame:
     return with_group_statistics(measured, ["months_balance_size"], LOAN_LENGTH_MEANS)
 
 
-def per_applicant(measured: DataFrame, segments: Sequence[Segment], extra: Mapping[str, Sql] | None = None) -> DataFrame:
+def per_applicant(
+    measured: DataFrame, segments: Sequence[Segment], extra: Mapping[str, Sql] | None = None
+) -> DataFrame:
     """Summarise loans per applicant; all segments share one pass."""
     return aggregate(measured, [APPLICANT], segments, extra, unique=[BUREAU_LOAN])
 

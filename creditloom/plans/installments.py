@@ -135,7 +135,8 @@ def trends(payments: DataFrame, spans: Sequence[int] = TREND_SPANS) -> DataFrame
 def last_loan(payments: DataFrame, late_from: str = DAYS_BEFORE_DUE) -> DataFrame:
     """Summarise punctuality and overpayment on the loan with each applicant's latest instalment."""
     measured = with_punctuality(payments, late_from)
-    return summarize(summarize(measured, [APPLICANT, LOAN], _last_loan_candidate(measured)), [APPLICANT], _OF_LATEST_LOAN)
+    loans = summarize(measured, [APPLICANT, LOAN], _last_loan_candidate(measured))
+    return summarize(loans, [APPLICANT], _OF_LATEST_LOAN)
 
 
 def true_lateness(payments: DataFrame) -> DataFrame:

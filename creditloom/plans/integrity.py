@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from creditloom.functions.names import Sql, literal
-from creditloom.operators.columns import summarize, union_by_name
+from creditloom.operators.columns import derive, summarize, union_by_name
+from creditloom.operators.distinct import count_distinct
 from creditloom.session import local_table
 from creditloom.sources.schemas import APPLICANT, APPLICATION_TABLES, BUREAU_LOAN, LOAN
 
@@ -38,23 +39,28 @@ def integrity_report(inputs: Mapping[str, DataFrame]) -> DataFrame:
         findings.append(_orphans(children, inputs[parent], loan_id, "unknown_loan"))
 
     for name, loan_id in _LOAN_HISTORIES.items():
+        # Both checks are differences between counts, which the final sum works out.
         versions = summarize(inputs[name], inputs[name].columns, {"_rows": "count(1)"})
+        excess = {"repeated_row": "_rows - 1"}
         if _MONTH in versions.columns:
-            groups = summarize(versions, [loan_id, _MONTH], {"_versions": "count(1)", "_rows": "sum(_rows)"})
-            excess = {"repeated_row": "_rows - _versions", "restated_month": "_versions - 1"}
-        else:
-            groups, excess = versions, {"repeated_row": "_rows - 1"}
+            excess["restated_month"] = "1"
+            months = derive(count_distinct(inputs[name], [loan_id], _MONTH, "_months"), {"_rows": "0"})
+            findings.append(_totals(_of_table(months, name), {"restated_month": "-_months"}))
         checks += [(name, check) for check in excess]
-        findings.append(_totals(groups.selectExpr("*", f"{literal(name)} AS table_name"), excess))
+        findings.append(_totals(_of_table(versions, name), excess))
 
     expected = local_table(applicants.sparkSession, checks, "table_name string, check_name string")
     totals = {"row_count": "coalesce(sum(row_count), 0)", "violations": "coalesce(sum(violations), 0)"}
     return summarize(union_by_name([expected, *findings]), ["table_name", "check_name"], totals)
 
 
+def _of_table(df: DataFrame, name: str) -> DataFrame:
+    return derive(df, {"table_name": literal(name)})
+
+
 def _orphans(children: Mapping[str, DataFrame], parents: DataFrame, key: str, check: str) -> DataFrame:
     """Count rows per id first, so that the join sees each id once however many rows it has."""
-    ids = union_by_name(df.selectExpr(f"{literal(name)} AS table_name", key) for name, df in children.items())
+    ids = union_by_name(_of_table(df.select(key), name) for name, df in children.items())
     counts = summarize(ids, ["table_name", key], {"_rows": "count(1)"})
     known = parents.selectExpr(key, "true AS _known").distinct()
     return _totals(counts.join(known, key, "left"), {check: "if(_known, 0, _rows)"})

@@ -9,15 +9,14 @@ from creditloom.functions.arithmetic import ratio
 from creditloom.functions.names import Sql
 from creditloom.operators.aggregate import Segment, aggregate
 from creditloom.operators.columns import derive, named, require_distinct, summarize
-from creditloom.operators.encode import CODES_SCHEMA
 from creditloom.operators.joins import join_all, join_wide
 from creditloom.plans import application, bureau, cards, installments, pos, previous
+from creditloom.plans.encoding import Encoding
 from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT
 from creditloom.storage import child_path, materialize, read_json, table_path, write_json, write_table
 
 MATRIX_TABLE = "feature_matrix"
-CODES_TABLE = "category_codes"
 _MANIFEST = "feature_matrix.json"
 
 # History over the current application, also where the name reads the other way.
@@ -51,11 +50,10 @@ CROSS_TABLE_RATIOS: dict[str, Sql] = {
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Numeric features per applicant, with the names and the dictionary of its coded columns."""
+    """Numeric features per applicant, and what their codes and share columns stand for."""
 
     rows: DataFrame
-    categorical: list[str]
-    codes: DataFrame
+    encoding: Encoding
 
 
 def cross_table_ratios(
@@ -80,28 +78,35 @@ def build_matrix(inputs: Mapping[str, DataFrame], folder: str, version: str | No
     applicant, so the five joins shuffle nothing but the applications.
     """
     cleaned = application.applicants(inputs["application_train"], inputs["application_test"])
-    model_inputs = application.without_unused(cleaned)
-    spark, manifest = cleaned.sparkSession, child_path(folder, _MANIFEST)
+    spark, payments = cleaned.sparkSession, inputs["installments_payments"]
 
     # Planning a block runs small jobs for its vocabulary, group statistics or hot keys.
-    _, codes, featured, *histories = run_side_by_side(
+    _, encoding, own_block, bureau_block, payment_block, card_block = run_side_by_side(
         spark,
         lambda: _require_one_row_per_applicant(cleaned),
-        lambda: materialize(application.category_codes(model_inputs), CODES_TABLE),
+        lambda: _find_encoding(cleaned, inputs),
         lambda: application.with_peer_features(application.with_own_features(cleaned)),
         lambda: bureau.features(inputs["bureau"], inputs["bureau_balance"]),
-        lambda: previous.features(inputs["previous_application"], inputs["installments_payments"]),
-        lambda: pos.features(inputs["pos_cash_balance"]),
-        lambda: installments.features(inputs["installments_payments"]),
+        lambda: installments.features(payments),
         lambda: cards.features(inputs["credit_card_balance"]),
     )
-    joined = join_wide(application.encode(featured, codes), histories, APPLICANT)
+    coded, previous_block, pos_block = run_side_by_side(
+        spark,
+        lambda: application.encode(own_block, encoding.codes),
+        lambda: previous.features(inputs["previous_application"], payments, shares=encoding.shares[previous.PREFIX]),
+        lambda: pos.features(inputs["pos_cash_balance"], encoding.shares[pos.PREFIX]),
+    )
+    joined = join_wide(coded, [bureau_block, previous_block, pos_block, payment_block, card_block], APPLICANT)
     require_distinct([*joined.columns, *CROSS_TABLE_RATIOS])
 
+    manifest = child_path(folder, _MANIFEST)
     write_json(spark, manifest, None)
-    write_table(codes, folder, CODES_TABLE)
-    write_table(joined.selectExpr("*", *named(CROSS_TABLE_RATIOS)), folder, MATRIX_TABLE)
-    write_json(spark, manifest, {"version": version, "categorical": application.text_columns(model_inputs)})
+    run_side_by_side(
+        spark,
+        lambda: write_table(joined.selectExpr("*", *named(CROSS_TABLE_RATIOS)), folder, MATRIX_TABLE),
+        lambda: encoding.save(folder),
+    )
+    write_json(spark, manifest, {"version": version})
     return load_matrix(spark, folder)
 
 
@@ -113,14 +118,21 @@ def stored_version(spark: SparkSession, folder: str) -> str | None:
 
 def load_matrix(spark: SparkSession, folder: str) -> FeatureTable:
     """Open the matrix that :func:`build_matrix` stored."""
-    manifest = read_json(spark, child_path(folder, _MANIFEST))
-    if manifest is None:
+    if read_json(spark, child_path(folder, _MANIFEST)) is None:
         raise FileNotFoundError(f"no finished feature matrix in {folder}")
-    return FeatureTable(
-        rows=spark.read.parquet(table_path(folder, MATRIX_TABLE)),
-        categorical=manifest["categorical"],
-        codes=spark.read.schema(CODES_SCHEMA).parquet(table_path(folder, CODES_TABLE)),
+    return FeatureTable(spark.read.parquet(table_path(folder, MATRIX_TABLE)), Encoding.load(spark, folder))
+
+
+def _find_encoding(cleaned: DataFrame, inputs: Mapping[str, DataFrame]) -> Encoding:
+    model_inputs = application.without_unused(cleaned)
+    codes, previous_shares, pos_shares = run_side_by_side(
+        cleaned.sparkSession,
+        lambda: materialize(application.category_codes(model_inputs), "codes"),
+        lambda: previous.find_shares(inputs["previous_application"]),
+        lambda: pos.find_shares(inputs["pos_cash_balance"]),
     )
+    shares = {previous.PREFIX: previous_shares, pos.PREFIX: pos_shares}
+    return Encoding(application.text_columns(model_inputs), codes, shares)
 
 
 def _require_one_row_per_applicant(applicants: DataFrame) -> None:

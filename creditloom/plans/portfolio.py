@@ -19,7 +19,8 @@ def default_rate_by_segment(applicants: DataFrame) -> DataFrame:
     """Count applicants and defaults for every value of every text column, and for every age band."""
     segments = {name: f"coalesce({quote(name)}, '{MISSING_CATEGORY}')" for name in application.text_columns(applicants)}
     segments["age_range"] = f"string({application.DOCUMENT_AND_AGE_FEATURES['age_range']})"
-    return _default_rates(to_long(applicants, [TARGET], segments, "column_name", "category"), ["column_name", "category"])
+    keys = ["column_name", "category"]
+    return _default_rates(to_long(applicants, [TARGET], segments, *keys), keys)
 
 
 def history_coverage(applicants: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,7 +41,7 @@ def total_exposure(
 ) -> DataFrame:
     """Add up each applicant's debt on active bureau loans, running loans and cards, and set it against income."""
     # A revolving loan's debt is its card balance, so it must not count as a running loan too.
-    running = earlier_applications.where(f"{previous.IS_RUNNING} AND {differs('name_contract_type', 'Revolving loans')}")
+    running = earlier_applications.where(previous.IS_RUNNING).where(differs("name_contract_type", "Revolving loans"))
     unpaid = clip_at_zero("amt_credit - coalesce(amt_payment, 0)")
     debts = [
         summarize(bureau_loans.where(bureau.IS_ACTIVE), [APPLICANT], {"bureau_debt": "sum(amt_credit_sum_debt)"}),

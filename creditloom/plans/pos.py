@@ -1,6 +1,6 @@
 """Features of the monthly balances of point-of-sale and cash loans."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +12,10 @@ from creditloom.operators.aggregate import Segment
 from creditloom.operators.columns import derive, summarize
 from creditloom.operators.encode import Indicator, found_indicators, indicator_expressions, name_indicators
 from creditloom.operators.ordered import descending, top_per_group
-from creditloom.operators.rollup import merge_parts, reduce_to_parts
+from creditloom.operators.rollup import ROWS, merge_parts, reduce_to_parts
 from creditloom.sources.schemas import APPLICANT, LOAN
 
+PREFIX = "pos_"
 STATUS = "name_contract_status"
 MAIN_STATUSES = ("Active", "Completed")
 # Statuses too rare to help the model.
@@ -66,16 +67,22 @@ def recent_late(months: DataFrame, loans: int = RECENT_LOANS) -> DataFrame:
     return summarize(newest, [APPLICANT], {"late_payment_sum": "avg(late_months)"})
 
 
-def features(months: DataFrame) -> DataFrame:
-    """Give 19 features, and a share for each further status but the rare ones, per applicant with such a loan."""
+def find_shares(months: DataFrame) -> list[Indicator]:
+    """List the statuses that get a share column: the main ones, and all others found but the rare ones."""
     found = found_indicators(months, [STATUS], {STATUS: [*MAIN_STATUSES, *RARE_STATUSES]})
-    kept = [indicator for indicator in found if indicator.value not in RARE_STATUSES]
-    return _summary(months, kept).join(recent_late(months), APPLICANT, "left")
+    return [indicator for indicator in found if indicator.value not in RARE_STATUSES]
+
+
+def features(months: DataFrame, shares: Sequence[Indicator] | None = None) -> DataFrame:
+    """Give 17 features and the ``shares``, by default those found, per applicant with such a loan."""
+    return _summary(months, shares or find_shares(months)).join(recent_late(months), APPLICANT, "left")
 
 
 def _summary(months: DataFrame, statuses: Iterable[Indicator]) -> DataFrame:
     indicators = indicator_expressions(statuses)
-    segments = [Segment("pos_", _ARREARS | {name: ["mean"] for name in indicators})]
-    flagged = derive(months, {"late_payment": flag(_IS_LATE), **indicators})
-    loans = reduce_to_parts(flagged, [APPLICANT, LOAN], segments, _LOAN_PROGRESS)
-    return merge_parts(loans, [APPLICANT], segments, _COMPLETION, unique=[LOAN])
+    status_months = {name: f"sum({indicator})" for name, indicator in indicators.items()}
+    shares = {f"{PREFIX}{name}_mean": f"sum({name}) / sum({ROWS})" for name in indicators}
+    segments = [Segment(PREFIX, _ARREARS)]
+    flagged = derive(months, {"late_payment": flag(_IS_LATE)})
+    loans = reduce_to_parts(flagged, [APPLICANT, LOAN], segments, status_months | _LOAN_PROGRESS)
+    return merge_parts(loans, [APPLICANT], segments, shares | _COMPLETION, unique=[LOAN])

@@ -9,11 +9,12 @@ from creditloom.functions.conditions import equals, sentinel_to_null
 from creditloom.functions.names import Sql
 from creditloom.operators.aggregate import Segment, aggregate, trailing_segments
 from creditloom.operators.columns import derive, summarize
-from creditloom.operators.encode import found_indicators, indicator_expressions, name_indicators
+from creditloom.operators.encode import Indicator, found_indicators, indicator_expressions, name_indicators
 from creditloom.operators.skew import gather_groups
 from creditloom.plans.installments import IS_PAID_LATE
 from creditloom.sources.schemas import APPLICANT, LOAN, NO_DATE
 
+PREFIX = "prev_"
 CATEGORY_COLUMNS = (
     "name_contract_status",
     "name_contract_type",
@@ -42,7 +43,13 @@ PRICING_METRICS: dict[str, Sql] = {
     "simple_interests": ratio(f"{ratio('amt_annuity * cnt_payment', 'amt_credit')} - 1", "cnt_payment"),
 }
 
-_SCHEDULE_DAYS = ("days_first_drawing", "days_first_due", "days_last_due_1st_version", "days_last_due", "days_termination")
+_SCHEDULE_DAYS = (
+    "days_first_drawing",
+    "days_first_due",
+    "days_last_due_1st_version",
+    "days_last_due",
+    "days_termination",
+)
 _KNOWN_DAYS = {name: sentinel_to_null(name, NO_DATE) for name in _SCHEDULE_DAYS}
 SCHEDULE_METRICS: dict[str, Sql] = {
     **_KNOWN_DAYS,
@@ -61,7 +68,7 @@ _FROM_RECORDED = {name: _RECORDED + name for name in _RECORDED_SCHEDULE}
 # The feature lists: for each set of earlier applications, the statistics taken of each column.
 OVERALL = [
     Segment(
-        "prev_",
+        PREFIX,
         {
             "amt_annuity": ["min", "max", "mean"],
             "amt_down_payment": ["max", "mean"],
@@ -229,16 +236,25 @@ def per_applicant(measured: DataFrame, segments: Sequence[Segment]) -> DataFrame
     return aggregate(measured, [APPLICANT], segments, unique=[LOAN])
 
 
+def find_shares(previous: DataFrame) -> list[Indicator]:
+    """List the category values that get a share column: the expected ones, and all others found."""
+    return found_indicators(previous, CATEGORY_COLUMNS, EXPECTED_CATEGORIES)
+
+
 def features(
-    previous: DataFrame, payments: DataFrame, include_late: bool = False, clean_approved_days: bool = False
+    previous: DataFrame,
+    payments: DataFrame,
+    include_late: bool = False,
+    clean_approved_days: bool = False,
+    shares: Sequence[Indicator] | None = None,
 ) -> DataFrame:
-    """Give 177 features, and a share for each further category value, per applicant with an earlier application.
+    """Give 172 features and the ``shares``, by default those found, per applicant with an earlier application.
 
     ``include_late`` adds the ten statistics of the loans that were ever paid late.
     """
-    indicators = indicator_expressions(found_indicators(previous, CATEGORY_COLUMNS, EXPECTED_CATEGORIES))
-    shares = Segment("prev_", {name: ["mean"] for name in indicators})
+    indicators = indicator_expressions(shares or find_shares(previous))
+    categories = Segment(PREFIX, {name: ["mean"] for name in indicators})
     gathered = gather_groups(with_repayments(previous, payments), [APPLICANT], LOAN, previous)
     measured = derive(loans(gathered, clean_approved_days), indicators)
-    segments = [*OVERALL, shares, *RUNNING, *APPROVED, *REFUSED, *BY_LOAN_TYPE, *RECENT]
+    segments = [*OVERALL, categories, *RUNNING, *APPROVED, *REFUSED, *BY_LOAN_TYPE, *RECENT]
     return derive(per_applicant(measured, segments + PAID_LATE if include_late else segments), TOTAL_REPAYMENT)

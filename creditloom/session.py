@@ -1,6 +1,6 @@
 """Starting a Spark session, and small helpers that need one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -13,15 +13,18 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The jobs give the same results in any session, but are meant to run with these.
+SESSION_DEFAULTS = {
+    # The feature matrix compiles some 300 classes. With room for only 100, they are compiled over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never optimises a longer method, and wide aggregates can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
-def build_session(app_name: str = "creditloom") -> SparkSession:
-    """Start or join a session with adaptive execution, which the skew handling relies on."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+
+def build_session(app_name: str = "creditloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session with ``SESSION_DEFAULTS``, overridden by ``settings``."""
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

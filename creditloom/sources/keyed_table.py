@@ -57,21 +57,25 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "false", _SNAPSHOT)
+        self._write(derive(rows, {_DELETED: "false"}), _SNAPSHOT)
 
-    def upsert(self, rows: DataFrame, delete_where: Sql = "false") -> None:
+    def upsert(self, rows: DataFrame, delete_where: Sql | None = None) -> None:
         """Insert or replace ``rows``, one per key, but remove the keys of those that meet ``delete_where``.
 
         Repeating the latest upsert changes nothing, which is what a restarted job does.
         """
-        self._write(rows, delete_where, _CHANGE)
+        changes = derive(rows, {_DELETED: f"({delete_where or 'false'}) IS TRUE"})
+        if delete_where is not None:
+            # A removal is recorded only for a key that is stored, so a short list stays short on disk.
+            stored = derive(project(self.read(), self.keys), {"_stored": "true"})
+            changes = changes.join(stored, list(self.keys), "left").where(f"NOT {_DELETED} OR _stored")
+        self._write(changes, _CHANGE)
         if len(self._live_folders()) > self.max_changes:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, delete_where: Sql, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> None:
         number = max((int(name.split("-")[0]) for name in self._all_folders()), default=0) + 1
-        flagged = derive(project(rows, self.schema.names), {_DELETED: f"({delete_where}) IS TRUE"})
-        flagged.write.parquet(child_path(self.folder, f"{number:010d}-{kind}"))
+        project(rows, [*self.schema.names, _DELETED]).write.parquet(child_path(self.folder, f"{number:010d}-{kind}"))
 
     def _all_folders(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if name.endswith((_SNAPSHOT, _CHANGE))]

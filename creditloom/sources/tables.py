@@ -1,4 +1,4 @@
-"""Reading the lender's tables from a folder."""
+"""Reading the lender's tables from a folder, as Parquet or as headed CSV, under their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,14 +6,29 @@ from pyspark.sql.types import StructType
 from creditloom.session import run_concurrently
 from creditloom.sources.csv_files import find_csv, read_csv
 from creditloom.sources.schemas import APPLICATION_TABLES, INPUT_SCHEMAS, SCHEMAS
-from creditloom.storage import table_path
+from creditloom.storage import exists, table_path
 
-INPUT_FORMATS = ("parquet", "csv")
+Tables = dict[str, DataFrame]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def locate_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Find ``<folder>/<name>.parquet`` or, failing that, ``<folder>/<name>.csv``."""
+    if exists(spark, table_path(folder, name)):
+        return table_path(folder, name)
+    try:
+        return find_csv(spark, folder, name)
+    except FileNotFoundError:
+        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv") from None
+
+
+def read_table(spark: SparkSession, folder: str, name: str, keep_extra: bool = False) -> DataFrame:
+    """Read a table. Columns that are not declared are dropped, unless ``keep_extra`` is set."""
+    path, schema = locate_table(spark, folder, name), SCHEMAS[name]
+    if path != table_path(folder, name):
+        return read_csv(spark, path, schema, keep_extra=keep_extra)
+    found = spark.read.parquet(path).schema if keep_extra else []
+    extra = [field for field in found if field.name.lower() not in schema.names]
+    return spark.read.schema(StructType([*schema, *extra])).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -21,33 +36,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def input_path(spark: SparkSession, folder: str, name: str, input_format: str) -> str:
-    """Locate an input in either format."""
-    if input_format not in INPUT_FORMATS:
-        raise ValueError(f"input_format must be one of {INPUT_FORMATS}, not {input_format!r}")
-    return table_path(folder, name) if input_format == "parquet" else find_csv(spark, folder, name)
-
-
-def read_inputs(
-    spark: SparkSession,
-    folder: str,
-    input_format: str = "parquet",
-    extra_columns: bool = False,
-    multiline: bool = False,
-) -> dict[str, DataFrame]:
-    """Read all eight inputs under their declared schemas.
-
-    With ``extra_columns``, the two application tables also keep the columns that are not declared.
-    ``multiline`` is for CSV with line breaks inside quotes.
-    """
+def read_inputs(spark: SparkSession, folder: str, extra_columns: bool = False) -> Tables:
+    """Read all eight inputs. With ``extra_columns``, the applications also keep their undeclared columns."""
 
     def read(name: str) -> DataFrame:
-        path, schema = input_path(spark, folder, name, input_format), INPUT_SCHEMAS[name]
-        keep_extra = extra_columns and name in APPLICATION_TABLES
-        if input_format == "csv":
-            return read_csv(spark, path, schema, multiline, keep_extra)
-        found = spark.read.parquet(path).schema if keep_extra else []
-        extra = [field for field in found if field.name.lower() not in schema.names]
-        return spark.read.schema(StructType([*schema, *extra])).parquet(path)
+        return read_table(spark, folder, name, keep_extra=extra_columns and name in APPLICATION_TABLES)
 
     return dict(zip(INPUT_SCHEMAS, run_concurrently(spark, read, INPUT_SCHEMAS)))

@@ -25,7 +25,11 @@ _RUNNING_FEATURES = Segment(
     },
 )
 
-_HISTORY_RATIOS = ("bureau_income_credit_ratio", "current_to_approved_credit_mean_ratio", "days_credit_mean_to_employed")
+_HISTORY_RATIOS = (
+    "bureau_income_credit_ratio",
+    "current_to_approved_credit_mean_ratio",
+    "days_credit_mean_to_employed",
+)
 
 
 def running_payment_features(payments: DataFrame) -> DataFrame:

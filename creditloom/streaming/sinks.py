@@ -24,7 +24,7 @@ _STATE_SETTINGS = {
 
 
 def upsert_into(
-    changes: DataFrame, table: KeyedTable, checkpoint: str, delete_where: Sql = "false", interval: str | None = None
+    changes: DataFrame, table: KeyedTable, checkpoint: str, delete_where: Sql | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes.
 

@@ -17,7 +17,8 @@ _USUAL_TEXT = {
     "name_contract_status": ["Approved", "Approved", "approved", "Refused", "Active", "Completed", "Canceled"],
     "name_contract_type": ["Cash loans", "Consumer loans", "Revolving loans", "cash loans"],
 }
-_DAYS = [NO_DATE, NO_DATE, 0, 5, -1, -30, -31, -37, -45, -180, -181, -360, -361, -720, -1080, -1081, -1800, -1801, -2500]
+_HORIZON_EDGES = [-180, -181, -360, -361, -720, -1080, -1081, -1800, -1801]
+_DAYS = [NO_DATE, NO_DATE, 0, 5, -1, -30, -31, -37, -45, *_HORIZON_EDGES, -2500]
 _USUAL_NUMBERS = {
     TARGET: [0, 0, 1],
     "months_balance": [0, -1, -12, -13, -24, -25, -48, -49, -60, -70, -80, -90],

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from creditloom.operators.aggregate import Segment, aggregate, aggregate_and_join, trailing_segments
+from creditloom.operators.distinct import count_distinct
 from creditloom.operators.group_statistics import with_group_statistics, with_small_group_statistics
 from creditloom.operators.quantiles import exact_quantiles
 from creditloom.operators.rollup import merge_parts, reduce_to_parts, two_level_rollup
@@ -17,11 +18,8 @@ from creditloom.session import local_table
 from tests.support import assert_rows, assert_same_table, assert_values
 
 SCHEMA = "key int, part int, x double"
-ROWS = st.lists(
-    st.tuples(st.sampled_from([1, 1, 2, None]), st.integers(0, 3), st.none() | st.integers(-40, 40).map(lambda n: n / 4)),
-    min_size=1,
-    max_size=40,
-)
+VALUES = st.none() | st.integers(-40, 40).map(lambda n: n / 4)
+ROWS = st.lists(st.tuples(st.sampled_from([1, 1, 2, None]), st.integers(0, 3), VALUES), min_size=1, max_size=40)
 
 # Each takes a group's non-null values and its number of rows.
 BY_HAND = {
@@ -71,6 +69,14 @@ def test_merging_parts_equals_aggregating_rows(spark, rows):
     assert_same_table(merge_parts(parts, ["key"], segments), aggregate(table, ["key"], segments))
 
 
+@pytest.mark.parametrize(("data_type", "bits"), [("tinyint", 8), ("int", 32), ("bigint", 64)])
+def test_distinct_integers_are_counted_across_word_boundaries(spark, data_type, bits):
+    values = [-(2 ** (bits - 1)), *range(-70, 70), 2 ** (bits - 1) - 1]
+    rows = [(1, value) for value in values * 2] + [(1, None), (2, None), (None, 63), (None, -1)]
+    counts = count_distinct(local_table(spark, rows, f"key int, x {data_type}"), ["key"], "x", "found")
+    assert_rows(counts, [(1, len(values)), (2, 0), (None, 2)])
+
+
 def test_merged_variance_keeps_its_digits_on_large_amounts(spark):
     values = [1e7 + cents / 4 for cents in (1, 2, 3, 5, 8, 13, 21)]
     table = local_table(spark, [(1, index // 3, value) for index, value in enumerate(values)], SCHEMA)
@@ -110,7 +116,11 @@ def test_a_parent_without_children_gets_null_even_for_counts(spark):
 
 @pytest.mark.parametrize(
     ("wanted", "complaint"),
-    [({"y": ["sum"]}, "unknown columns: y"), ({"x": ["mode"]}, "unknown statistics: mode"), ({"x": ["sum"] * 2}, "repeated")],
+    [
+        ({"y": ["sum"]}, "unknown columns: y"),
+        ({"x": ["mode"]}, "unknown statistics: mode"),
+        ({"x": ["sum"] * 2}, "repeated"),
+    ],
 )
 def test_mistakes_in_the_list_are_rejected(spark, wanted, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -4,14 +4,22 @@ import pytest
 from pyspark.sql.types import NumericType
 
 from creditloom.operators.columns import find_columns, prefix_columns, sentinels_to_null, split_by_label, union_by_name
-from creditloom.operators.joins import distinct_keys, join_all, join_wide, left_enrich, recently_active_history, semi_join
+from creditloom.operators.joins import (
+    distinct_keys,
+    join_all,
+    join_wide,
+    left_enrich,
+    recently_active_history,
+    semi_join,
+)
 from creditloom.session import local_table
 from tests.support import assert_rows, assert_same_table
 
 
 @pytest.fixture
 def payments(spark):
-    return local_table(spark, [(1, -2000), (1, -100), (1, -100), (2, -2000), (None, -1), (3, None)], "loan int, day int")
+    rows = [(1, -2000), (1, -100), (1, -100), (2, -2000), (None, -1), (3, None)]
+    return local_table(spark, rows, "loan int, day int")
 
 
 def test_columns_are_found_by_name_and_type(spark):
@@ -49,6 +57,9 @@ def test_a_recent_row_keeps_the_whole_history(payments):
 
 def test_packing_tables_does_not_change_their_join(spark):
     base = local_table(spark, [(1, "a"), (2, None), (3, "c")], "id int, name string")
-    others = [local_table(spark, [(1, 0.5), (9, 9)], "id int, `12.x` double"), local_table(spark, [(2, 7)], "id int, n int")]
+    others = [
+        local_table(spark, [(1, 0.5), (9, 9)], "id int, `12.x` double"),
+        local_table(spark, [(2, 7)], "id int, n int"),
+    ]
     assert_same_table(join_wide(base, others, "id"), join_all(base, others, "id"))
     assert_rows(join_wide(base, others, "id"), [(1, "a", 0.5, None), (2, None, None, 7), (3, "c", None, None)])

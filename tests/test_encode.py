@@ -26,7 +26,8 @@ def test_the_null_indicator_is_optional(spark):
 
 def test_an_expected_value_keeps_its_name_even_if_it_never_occurs(spark):
     indicators = found_indicators(kinds(spark, "APPROVED"), ["kind"], {"kind": ["Approved"]})
-    assert {found.value: found.name for found in indicators} == {"Approved": "kind_approved", "APPROVED": "kind_approved_2"}
+    names = {found.value: found.name for found in indicators}
+    assert names == {"Approved": "kind_approved", "APPROVED": "kind_approved_2"}
 
 
 def test_too_many_values_for_columns_is_an_error_and_not_a_cut(spark, monkeypatch):

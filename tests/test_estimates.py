@@ -29,7 +29,8 @@ def assert_near_quantile(estimate, values, fraction):
 
 
 def test_payment_quartiles(spark, data_dir):
-    amounts = dict(rows_of(run_sql("SELECT sk_id_curr, list(amt_payment) FROM installments_payments GROUP BY 1", data_dir)))
+    listed = "SELECT sk_id_curr, list(amt_payment) FROM installments_payments GROUP BY 1"
+    amounts = dict(rows_of(run_sql(listed, data_dir)))
     for row in approx_payment_quartiles(spark, data_dir).collect():
         values = amounts.pop(row.sk_id_curr)
         assert row.amounts == sum(value is not None for value in values)
@@ -59,7 +60,8 @@ def test_monthly_counts(spark, data_dir):
             count(DISTINCT sk_id_curr) FILTER (sk_dpd > 0)
         FROM (FROM pos_cash_balance UNION ALL BY NAME FROM credit_card_balance) GROUP BY 1
     """
-    for found, true in zip(rows_of(approx_loan_counts(spark, data_dir)), rows_of(run_sql(exact, data_dir)), strict=True):
+    estimates = rows_of(approx_loan_counts(spark, data_dir))
+    for found, true in zip(estimates, rows_of(run_sql(exact, data_dir)), strict=True):
         assert found[:2] == true[:2]
         assert found[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
         assert [count == 0 for count in found] == [count == 0 for count in true]

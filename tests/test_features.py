@@ -67,7 +67,8 @@ def test_an_instalment_paid_in_parts_is_billed_once_per_part(spark):
 
 
 def test_late_loan_features_are_added_only_on_request(spark):
-    inputs = earlier_application(spark, days_decision=-7), payments(spark, {"days_instalment": -2, "days_entry_payment": -1})
+    late_payment = payments(spark, {"days_instalment": -2, "days_entry_payment": -1})
+    inputs = earlier_application(spark, days_decision=-7), late_payment
     assert len(previous.features(*inputs).columns) == 1 + 177
     assert_values(previous.features(*inputs, include_late=True), prev_late_days_decision_min=-7)
 
@@ -86,12 +87,13 @@ def test_an_unpaid_instalment_is_short_in_full(spark):
 
 def test_a_null_beyond_the_span_does_not_spoil_a_trend(spark):
     rows = [{"days_instalment": -age, "days_entry_payment": age} for age in range(120)] + [{"days_instalment": -999}]
-    assert_values(installments.trends(payments(spark, *rows), [120, 121]), **{"120_trend_dpd": 2, "121_trend_dpd": None})
+    trends = installments.trends(payments(spark, *rows), [120, 121])
+    assert_values(trends, **{"120_trend_dpd": 2, "121_trend_dpd": None})
 
 
 def test_recent_late_months_come_from_the_three_highest_loans(spark):
     days_past_due = {1: [1] * 9, 2: [0, None], 3: [5], 4: [5, 5]}
-    rows = [{"sk_id_curr": 1, "sk_id_prev": loan, "sk_dpd": dpd} for loan, months in days_past_due.items() for dpd in months]
+    rows = [{**LOAN, "sk_id_prev": loan, "sk_dpd": dpd} for loan, months in days_past_due.items() for dpd in months]
     assert_values(pos.recent_late(input_frame(spark, "pos_cash_balance", rows)), late_payment_sum=1)
 
 

@@ -1,5 +1,6 @@
 """Scalar expressions on hand-worked values."""
 
+from itertools import accumulate
 from math import inf
 
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from creditloom.functions.arithmetic import clip_at_zero, days_between, product, ratio, weighted_sum
+from creditloom.functions.arrays import number_array, running_totals
 from creditloom.functions.conditions import bucketize, differs, equals, flag, sentinel_to_null
 from creditloom.functions.names import distinct_names, literal, plain_name, quote
 from creditloom.functions.ordering import AFTER_ANY_INT, BEFORE_ANY_INT, int_pair, rank_then_id, second_of_pair
@@ -86,6 +88,13 @@ def test_row_kurtosis(spark):
     assert evaluate(spark, row_kurtosis(names), rows, schema) == pytest.approx([0, 20, 190 / 27, None])
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 8, 9, 1000])
+def test_running_totals_of_an_array(spark, length):
+    values = [(-1) ** place * 1e-5 * (place + 1) for place in range(length)]
+    (totals,) = spark.range(1).selectExpr(running_totals(number_array(values), length)).first()
+    assert totals == pytest.approx(list(accumulate(values)), abs=1e-15)
+
+
 def test_folded_pairs_sort_like_the_pairs(spark):
     pairs = [(first, second) for first in INT_EDGES for second in INT_EDGES]
     folded = evaluate(spark, int_pair("a", "b"), pairs, "a int, b int")

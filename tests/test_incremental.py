@@ -3,11 +3,11 @@
 import pytest
 
 from creditloom.jobs.definitions import definition
-from creditloom.jobs.loading import installment_features_refresh
+from creditloom.jobs.loading import add_payment_delivery, installment_features_refresh
 from creditloom.plans.incremental import RepaymentFeatureStore, merge_bureau_reports, open_bureau_table
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.tables import read_tables
-from tests.support import Stopped, assert_rows, assert_same_table, input_frame, run_sql, sample_data, stop
+from tests.support import Stopped, assert_rows, assert_same_table, run_sql, sample_data, stop, write_inputs
 
 
 def test_bureau_deliveries_may_come_in_any_order_and_twice(spark, tmp_path):
@@ -29,13 +29,14 @@ def test_a_refresh_that_is_stopped_and_repeated_counts_no_payment_twice(spark, o
 
 
 def test_a_refresh_writes_only_the_affected_applicants(spark, tmp_path):
-    def paid(*pairs):
+    def deliver(number, *pairs):
         rows = [{"sk_id_curr": applicant, "sk_id_prev": loan, "amt_payment": 10} for applicant, loan in pairs]
-        return input_frame(spark, "installments_payments", rows)
-
-    store = RepaymentFeatureStore(spark, str(tmp_path))
-    store.apply(paid((1, 10), (2, 20)), delivery=0)
-    store.apply(paid((2, 20), (2, 21), (3, 30)), delivery=1)
-    totals = store.read().select("sk_id_curr", "ins_sk_id_prev_nunique", "ins_amt_payment_sum")
-    assert_rows(totals, [(1, 1, 10), (2, 2, 30), (3, 1, 10)])
+        data_dir = write_inputs(tmp_path / f"month_{number}", installments_payments=rows)
+        changed = add_payment_delivery(spark, data_dir, str(tmp_path), number)
+        return changed.select("sk_id_curr", "ins_sk_id_prev_nunique", "ins_amt_payment_sum")
+
+    assert_rows(deliver(0, (1, 10), (2, 20)), [(1, 1, 10), (2, 1, 10)])
+    assert_rows(deliver(1, (2, 20), (2, 21), (3, 30)), [(2, 2, 30), (3, 1, 10)])
+    totals = RepaymentFeatureStore(spark, str(tmp_path)).read().select("sk_id_curr", "ins_amt_payment_sum")
+    assert_rows(totals, [(1, 10), (2, 30), (3, 10)])
     assert_rows(spark.read.parquet(f"{tmp_path}/features/*-change").select("sk_id_curr"), [(2,), (3,)])

@@ -6,29 +6,30 @@ import pytest
 
 from creditloom.jobs.definitions import definition
 from creditloom.jobs.matrix import feature_matrix
-from creditloom.operators.encode import found_indicators
 from creditloom.plans import previous
 from creditloom.plans.matrix import load_matrix
-from creditloom.sources.tables import read_table
 from tests.support import assert_rows, assert_same_table, run_sql, sample_data, write_inputs
 
 
-def applicant(key, **values):
-    return {"sk_id_curr": key, "amt_income_total": 100.0, **values}
+def two_applicants(folder, labelled=1, unlabelled=2, **histories):
+    train = [{"sk_id_curr": labelled, "amt_income_total": 100.0, "target": 1}]
+    test = [{"sk_id_curr": unlabelled, "amt_income_total": 100.0}]
+    return write_inputs(folder, application_train=train, application_test=test, **histories)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_every_stored_column_matches_its_definition(spark, odd_data, tmp_path, data):
     data_dir = odd_data if data == "odd" else sample_data("sf0.001")
     feature_matrix(spark, data_dir, str(tmp_path))
-    stored, expected = load_matrix(spark, str(tmp_path)).rows.toArrow(), run_sql(definition("all_features"), data_dir)
+    matrix = load_matrix(spark, str(tmp_path))
+    stored, expected = matrix.rows.toArrow(), run_sql(definition("all_features"), data_dir)
     assert expected.num_columns == 584
     assert_same_table(stored.select(expected.column_names), expected)
 
     rates = run_sql(definition("previous_category_rates"), data_dir).to_pylist()
     shares = {(rate["sk_id_curr"], rate["column_name"], rate["category"]): rate["share"] for rate in rates}
-    earlier = read_table(spark, data_dir, "previous_application")
-    indicators = found_indicators(earlier, previous.CATEGORY_COLUMNS, previous.EXPECTED_CATEGORIES)
+    indicators = matrix.encoding.shares[previous.PREFIX]
+    assert {key[1:] for key in shares} <= {indicator[1:] for indicator in indicators}
     for row in stored.to_pylist():
         absent = None if row["prev_sk_id_prev_nunique"] is None else 0
         for name, column, value in indicators:
@@ -37,20 +38,33 @@ def test_every_stored_column_matches_its_definition(spark, odd_data, tmp_path, d
 
 
 def test_undeclared_application_columns_can_be_kept_and_histories_may_be_empty(spark, tmp_path):
-    data_dir = write_inputs(tmp_path / "in", application_train=[applicant(1, target=1)], application_test=[applicant(2)])
+    data_dir = two_applicants(tmp_path / "in")
     for name, branch in {"application_train": "north", "application_test": "south"}.items():
         path = f"{data_dir}/{name}.parquet"
         pq.write_table(pq.read_table(path).append_column("branch", pa.array([branch])), path)
 
     feature_matrix(spark, data_dir, str(tmp_path / "out"), extra_columns=True)
     matrix = load_matrix(spark, str(tmp_path / "out"))
-    assert "branch" in matrix.categorical
+    assert "branch" in matrix.encoding.categorical
     assert_rows(matrix.rows.select("target", "branch", "ins_sk_id_prev_size"), [(1, 0, None), (None, 1, None)])
 
 
 def test_an_applicant_with_two_applications_stops_the_build(spark, tmp_path):
-    data_dir = write_inputs(tmp_path / "in", application_train=[applicant(1, target=0)], application_test=[applicant(1)])
+    data_dir = two_applicants(tmp_path / "in", labelled=1, unlabelled=1)
     with pytest.raises(ValueError, match="applicant 1 has 2 applications"):
         feature_matrix(spark, data_dir, str(tmp_path / "out"))
     with pytest.raises(FileNotFoundError, match="no finished feature matrix"):
         load_matrix(spark, str(tmp_path / "out"))
+
+
+def test_share_columns_are_translated_by_value_and_not_by_name(spark, tmp_path):
+    def build(name, channels):
+        earlier = [{"sk_id_curr": 1, "sk_id_prev": key, "channel_type": value} for key, value in enumerate(channels)]
+        folder = two_applicants(tmp_path / name, previous_application=earlier)
+        feature_matrix(spark, folder, folder)
+        return load_matrix(spark, folder)
+
+    old, new = build("old", ["Shop", "shop", "Web"]), build("new", ["shop", "shop", "shop", "Phone"])
+    shares = [f"prev_channel_type_{name}_mean" for name in ("shop", "shop_2", "web")]
+    assert_rows(new.rows.select(shares[0]), [(0.75,), (None,)])
+    assert_rows(old.encoding.translate(new.rows, new.encoding).select(shares), [(0, 0.75, 0), (None, None, None)])

@@ -45,4 +45,5 @@ def test_bounds_are_narrow_and_hold_however_the_scores_are_spread(spark, score):
 
 @pytest.mark.parametrize("rows", [[], [(1, 0.5), (0, None)], [(0, 0.5)]])
 def test_bounds_are_null_if_a_class_is_absent(spark, rows):
-    assert_values(bounded_auc(local_table(spark, rows, SCHEMA), {"risk": "score"}), auc=None, auc_low=None, auc_high=None)
+    bounds = bounded_auc(local_table(spark, rows, SCHEMA), {"risk": "score"})
+    assert_values(bounds, auc=None, auc_low=None, auc_high=None)

@@ -15,6 +15,7 @@ from creditloom.model.saved_model import DefaultModel
 from creditloom.model.settings import FULL, TreeSettings
 from creditloom.model.training_set import TrainingSet
 from creditloom.operators.encode import apply_label_codes, label_codes
+from creditloom.plans.encoding import Encoding
 from creditloom.session import local_table
 from creditloom.storage import materialize
 from tests.support import assert_same_table, pair_auc
@@ -91,6 +92,11 @@ def test_each_labelled_row_is_scored_by_the_model_that_left_it_out(data, result)
         assert nodes.selectExpr("max(nodeData.rawCount)").first()[0] == data.size - own.count()
 
 
+def test_the_models_do_not_depend_on_the_layout_of_the_table(data, result, tmp_path):
+    scattered = replace(data, features=data.features.repartition(7).sortWithinPartitions("noise"))
+    assert_same_table(cross_validate(scattered, SETTINGS, str(tmp_path)).out_of_fold(), result.out_of_fold())
+
+
 def test_unlabelled_rows_get_the_mean_of_all_models(result):
     rows = result.fold_average().collect()
     assert sorted(row.sk_id_curr for row in rows) == list(range(1000, 1200))
@@ -139,11 +145,13 @@ def test_importance_finds_the_signal_and_counts_every_split(result):
 def test_a_saved_model_scores_alike_from_text_own_codes_and_foreign_codes(spark, applicants, codes, data, tmp_path):
     with pytest.raises(FileNotFoundError):
         DefaultModel.load(spark, str(tmp_path))
-    expected = DefaultModel.train(data, codes, SETTINGS, str(tmp_path)).score(data.features).toArrow()
-    loaded, foreign = DefaultModel.load(spark, str(tmp_path)), label_codes(applicants, ["kind"], "(sk_id_curr + 1) % 5")
+    trained = DefaultModel.train(data, Encoding(["kind"], codes), SETTINGS, str(tmp_path))
+    expected = trained.score(data.features).toArrow()
+    loaded = DefaultModel.load(spark, str(tmp_path))
+    foreign = Encoding(["kind"], label_codes(applicants, ["kind"], "(sk_id_curr + 1) % 5"))
     assert_same_table(loaded.score(data.features), expected)
     assert_same_table(loaded.score(applicants), expected)
-    assert_same_table(loaded.score(apply_label_codes(applicants, foreign, ["kind"]), coded_with=foreign), expected)
+    assert_same_table(loaded.score(foreign.apply(applicants), encoded_by=foreign), expected)
     stranger = local_table(spark, [(1, None, None, -inf, "unseen", inf, None)], SCHEMA)
     assert 0 < loaded.score(stranger).first().prediction < 1
 

@@ -7,9 +7,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from creditloom.jobs import modelling, workspace
+from creditloom.jobs import modelling, review, workspace
 from creditloom.jobs.definitions import definition
 from creditloom.jobs.full_run import default_risk_run
+from creditloom.jobs.matrix import feature_matrix, narrow_feature_matrix
 from creditloom.model.boosting import Booster
 from creditloom.model.settings import QUICK
 from creditloom.plans.matrix import load_matrix
@@ -32,6 +33,11 @@ def folder(spark, data_dir, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("odd_run"))
+
+
 @pytest.fixture(scope="module")
 def predictions(spark, folder):
     return spark.read.parquet(f"{folder}/predictions.parquet")
@@ -49,7 +55,8 @@ def nothing_is_rebuilt(folder, monkeypatch):
 
 
 def outside_score_auc(people):
-    return pair_auc((person["target"], -person["ext_source_2"]) for person in people if person["ext_source_2"] is not None)
+    known = [person for person in people if person["ext_source_2"] is not None]
+    return pair_auc((person["target"], -person["ext_source_2"]) for person in known)
 
 
 def csv_lines(folder, name):
@@ -59,7 +66,8 @@ def csv_lines(folder, name):
 
 def test_the_run_scores_everyone_once_and_beats_the_best_known_outside_score(predictions, people):
     rows = predictions.collect()
-    assert sorted((row.sk_id_curr, row.target) for row in rows) == sorted((key, people[key]["target"]) for key in people)
+    expected = sorted((key, person["target"]) for key, person in people.items())
+    assert sorted((row.sk_id_curr, row.target) for row in rows) == expected
     assert all(0 <= row.prediction <= 1 and (row.fold is None) == (row.target is None) for row in rows)
     assert pair_auc((row.target, row.prediction) for row in rows) > outside_score_auc(people.values())
     default_rate = np.mean([row.target for row in rows if row.target is not None])
@@ -83,7 +91,8 @@ def test_the_submission_file_holds_the_returned_scores(spark, data_dir, folder,
     scores = modelling.submission_scores(spark, data_dir, folder, suffix="_again")
     assert scores.where("size(fold_predictions) != 10").isEmpty()
     for suffix in ("_finalmodel", "_again"):
-        assert_same_table(read_csv(spark, f"{folder}/submission{suffix}.csv", scores.schema[:2]), scores.drop("fold_predictions"))
+        written = read_csv(spark, f"{folder}/submission{suffix}.csv", scores.schema[:2])
+        assert_same_table(written, scores.drop("fold_predictions"))
 
 
 def test_the_importance_file_ranks_every_predictor(spark, data_dir, folder, nothing_is_rebuilt):
@@ -104,7 +113,41 @@ def test_a_single_model_is_validated_on_a_tenth_and_scores_from_its_saved_copy(s
     valid = scores.where("role = 'valid'").collect()
     baseline = outside_score_auc(people[row.sk_id_curr] for row in valid)
     assert pair_auc((row.target, row.prediction) for row in valid) > baseline - 0.05
-    assert_same_table(modelling.score_applicants(spark, folder, f"{folder}/model"), scores.select("sk_id_curr", "prediction"))
+    again = modelling.score_applicants(spark, folder, f"{folder}/model")
+    assert_same_table(again, scores.select("sk_id_curr", "prediction"))
+
+
+def test_a_saved_model_scores_a_matrix_with_other_categories(spark, odd_data, odd_folder, tmp_path):
+    modelling.train_default_model(spark, odd_data, odd_folder, CHEAP)
+    applicants = feature_matrix(spark, sample_data("sf0.001"), str(tmp_path)).select("sk_id_curr")
+    scores = modelling.score_applicants(spark, str(tmp_path), f"{odd_folder}/model")
+    assert_same_table(scores.where("prediction BETWEEN 0 AND 1").select("sk_id_curr"), applicants)
+
+
+def test_the_riskiest_band_defaults_most(spark, data_dir, folder, predictions, nothing_is_rebuilt):
+    bands = review.score_bands(spark, data_dir, folder).orderBy("band").collect()
+    assert sum(band.applicants for band in bands) == predictions.where("target IS NOT NULL").count()
+    assert bands[0].default_rate == max(band.default_rate for band in bands) > 3 * bands[-1].default_rate
+    assert (bands[-1].defaults_caught, bands[-1].others_refused) == (1, 1)
+
+
+def test_screening_covers_every_predictor_and_finds_the_outside_scores(spark, data_dir, folder, nothing_is_rebuilt):
+    report = review.feature_screening(spark, data_dir, folder).orderBy("information_value", ascending=False).collect()
+    matrix = load_matrix(spark, folder).rows.drop("sk_id_curr", "target").toArrow()
+    null_shares = {name: matrix[name].null_count / matrix.num_rows for name in matrix.column_names}
+    assert {row.feature: row.null_share for row in report} == pytest.approx(null_shares)
+    assert report[0].feature.startswith("ext_source")
+
+
+def test_the_narrow_matrix_loses_only_digits_of_fractions(spark, odd_data, odd_folder):
+    report = narrow_feature_matrix(spark, odd_data, odd_folder).collect()
+    narrow = spark.read.parquet(f"{odd_folder}/narrow_feature_matrix.parquet")
+    assert dict(narrow.dtypes) == {row.column_name: row.narrow_type for row in report}
+    assert {"tinyint", "float"} <= {row.narrow_type for row in report}
+    found, full = (table.toArrow().sort_by("sk_id_curr") for table in (narrow, load_matrix(spark, odd_folder).rows))
+    for name, data_type in narrow.dtypes:
+        expected = full[name].cast("float32") if data_type == "float" else full[name]
+        assert found[name].to_pylist() == expected.to_pylist()
 
 
 def test_a_stopped_run_goes_on_from_its_matrix_and_finished_folds(spark, odd_data, tmp_path, monkeypatch):
@@ -120,7 +163,7 @@ def test_a_stopped_run_goes_on_from_its_matrix_and_finished_folds(spark, odd_dat
         return fit(train, valid, settings, path)
 
     def run(settings=CHEAP):
-        return default_risk_run(spark, inputs, folder, settings, "csv", folds=3, debug=True, stratify=True, write_files=False)
+        return default_risk_run(spark, inputs, folder, settings, folds=3, debug=True, stratify=True, write_files=False)
 
     monkeypatch.setattr(Booster, "fit", fit_unless_broken)
     with pytest.raises(Stopped):
@@ -138,13 +181,9 @@ def test_a_stopped_run_goes_on_from_its_matrix_and_finished_folds(spark, odd_dat
         run()
 
 
-@pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("odd_run"))
-
-
 def test_the_out_of_fold_file_reads_back_as_matrix_plus_predictions(spark, odd_data, odd_folder):
-    scores = modelling.oof_predictions(spark, odd_data, odd_folder, CHEAP).selectExpr("sk_id_curr", "prediction AS predictions")
+    returned = modelling.oof_predictions(spark, odd_data, odd_folder, CHEAP)
+    scores = returned.selectExpr("sk_id_curr", "prediction AS predictions")
     expected = load_matrix(spark, odd_folder).rows.where("target IS NOT NULL").join(scores, "sk_id_curr", "left")
     assert_same_table(read_csv(spark, f"{odd_folder}/oof_finalmodel.csv", expected.schema), expected)
 
@@ -164,7 +203,8 @@ def test_training_auc_rises_along_the_learning_curve(spark, odd_data, odd_folder
 
 def test_elimination_stores_the_selected_predictors(spark, odd_data, odd_folder):
     (selected,) = modelling.feature_elimination(spark, odd_data, odd_folder, CHEAP, folds=2).where("selected").collect()
-    assert spark.read.parquet(f"{odd_folder}/reduced_matrix.parquet").columns == ["sk_id_curr", "target", *selected.features]
+    reduced = spark.read.parquet(f"{odd_folder}/reduced_matrix.parquet")
+    assert reduced.columns == ["sk_id_curr", "target", *selected.features]
 
 
 def test_the_search_tries_every_combination(spark, odd_data, odd_folder):

@@ -57,7 +57,8 @@ def shuffles(df):
 
 def largest_task_share(df):
     """Measure the share of the rows that the fullest task of the last stage handles."""
-    per_task = df.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(F.lit(1)), F.max(F.hash(*df.columns)))
+    by_task = df.withColumn("task", F.spark_partition_id()).groupBy("task")
+    per_task = by_task.agg(F.count(F.lit(1)), F.max(F.hash(*df.columns)))
     return max(rows for _, rows, _ in per_task.collect()) / ROWS
 
 

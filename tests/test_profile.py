@@ -36,5 +36,9 @@ def test_counts_are_exact_for_large_ids_and_cover_empty_tables(spark):
         "full": local_table(spark, [(2**60, "a"), (2**60 + 1, "a "), (2**60, None)], "id bigint, name string"),
         "empty": local_table(spark, [], "x double"),
     }
-    expected = [("full", "id", "bigint", 3, 0, 2), ("full", "name", "string", 3, 1, 2), ("empty", "x", "double", 0, 0, 0)]
+    expected = [
+        ("full", "id", "bigint", 3, 0, 2),
+        ("full", "name", "string", 3, 1, 2),
+        ("empty", "x", "double", 0, 0, 0),
+    ]
     assert_rows(column_counts(tables), expected)

@@ -14,7 +14,7 @@ from creditloom.session import local_table
 from creditloom.sources.csv_files import find_csv, read_csv, write_csv
 from creditloom.sources.deliveries import infer_field_types, judge_lines
 from creditloom.sources.keyed_table import KeyedTable
-from creditloom.sources.tables import read_inputs
+from creditloom.sources.tables import read_inputs, read_table
 from tests.support import assert_rows, assert_same_table, input_frame
 
 SCHEMA = StructType().add("id", "long").add("name", "string").add("amount", "double")
@@ -27,7 +27,8 @@ def csv_file(folder, text):
 
 
 def delivered(spark, *texts):
-    lines = [{"line_id": n, "file_name": "f", "line_no": n, "line_text": t} for n, t in enumerate(["HEADER", *texts], 1)]
+    numbered = enumerate(["HEADER", *texts], 1)
+    lines = [{"line_id": number, "file_name": "f", "line_no": number, "line_text": text} for number, text in numbered]
     return input_frame(spark, "bureau_csv_lines", lines)
 
 
@@ -58,6 +59,15 @@ def test_a_missing_file_or_column_or_a_bad_value_is_an_error(spark, tmp_path):
         read_csv(spark, csv_file(tmp_path, "id,name,amount\n1.5,a,1\n"), SCHEMA).collect()
 
 
+def test_a_table_is_read_from_csv_where_there_is_no_parquet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="neither bureau_balance.parquet nor bureau_balance.csv"):
+        read_table(spark, str(tmp_path), "bureau_balance")
+    (tmp_path / "BUREAU_balance.csv").write_text("STATUS,SK_ID_BUREAU,MONTHS_BALANCE\n0,7,-1\n")
+    assert_rows(read_table(spark, str(tmp_path), "bureau_balance"), [(7, -1, "0")])
+    storage.write_table(input_frame(spark, "bureau_balance", [{"sk_id_bureau": 8}]), str(tmp_path), "bureau_balance")
+    assert_rows(read_table(spark, str(tmp_path), "bureau_balance"), [(8, None, None)])
+
+
 def test_imported_inputs_equal_the_exported_ones_also_after_a_second_run(spark, odd_data, tmp_path):
     export, typed = str(tmp_path / "export"), str(tmp_path / "typed")
     inputs = read_inputs(spark, odd_data)
@@ -91,7 +101,12 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, line, expected):
 
 def test_one_value_can_widen_a_field(spark):
     lines = delivered(spark, "1,1,1,", "2,1234567890123456789,x,", "bad shape")
-    expected = [(1, "bigint", 0, 2, 0, 0), (2, "double", 0, 1, 1, 0), (3, "string", 0, 1, 0, 1), (4, "double", 2, 0, 0, 0)]
+    expected = [
+        (1, "bigint", 0, 2, 0, 0),
+        (2, "double", 0, 1, 1, 0),
+        (3, "string", 0, 1, 0, 1),
+        (4, "double", 2, 0, 0, 0),
+    ]
     assert_rows(infer_field_types(lines, 4), expected)
 
 
@@ -124,11 +139,19 @@ def test_a_keyed_table_follows_inserts_updates_and_deletes_through_snapshots(spa
         assert_rows(table.read(), [(key, "a", amount) for key, amount in expected.items() if amount != 0])
 
 
+def test_a_keyed_table_records_no_removal_of_a_key_that_it_lacks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.replace(local_table(spark, [(1, "a", 5)], SCHEMA))
+    table.upsert(local_table(spark, [(1, "a", 0), (2, "b", 0), (3, "c", 5)], SCHEMA), "amount = 0")
+    assert_rows(spark.read.parquet(f"{tmp_path}/*-change").select("id"), [(1,), (3,)])
+
+
 def test_a_keyed_table_ignores_a_write_that_was_cut_off(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.replace(local_table(spark, [(1, "kept", 1)], SCHEMA))
     unfinished = local_table(spark, [(1, "lost", 1)], SCHEMA).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/0000000002-snapshot")
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(f"{tmp_path}/0000000002-snapshot")
     table.upsert(local_table(spark, [(2, "new", 2)], SCHEMA))
     assert_rows(table.read(), [(1, "kept", 1), (2, "new", 2)])
 

@@ -42,23 +42,27 @@ def run_with_a_restart(job, data_dir, table, tmp_path):
 
 
 def test_payment_features(spark, odd_data, tmp_path):
-    stored = run_with_a_restart(partial(streams.follow_payment_features, spark), odd_data, "installments_payments", tmp_path)
+    job = partial(streams.follow_payment_features, spark)
+    stored = run_with_a_restart(job, odd_data, "installments_payments", tmp_path)
     assert_same_table(stored, run_sql(definition("installment_overall"), odd_data).select(stored.columns))
 
 
 def test_shortfalls(spark, odd_data, tmp_path):
     job = partial(streams.follow_instalment_shortfalls, spark)
     balances = features.instalment_balances(read_table(spark, odd_data, "installments_payments"))
-    assert_same_table(run_with_a_restart(job, odd_data, "installments_payments", tmp_path), balances.where("shortfall > 0.005"))
+    stored = run_with_a_restart(job, odd_data, "installments_payments", tmp_path)
+    assert_same_table(stored, balances.where("shortfall > 0.005"))
 
 
 def test_latest_statements(spark, odd_data, tmp_path):
-    stored = run_with_a_restart(partial(streams.follow_card_statements, spark), odd_data, "credit_card_balance", tmp_path)
+    job = partial(streams.follow_card_statements, spark)
+    stored = run_with_a_restart(job, odd_data, "credit_card_balance", tmp_path)
     assert_same_table(stored, run_sql(definition("latest_statements"), odd_data))
 
 
 def test_enriched_applications(spark, odd_data, tmp_path):
-    stored = run_with_a_restart(partial(streams.enrich_new_applications, spark, odd_data), odd_data, "application_test", tmp_path)
+    job = partial(streams.enrich_new_applications, spark, odd_data)
+    stored = run_with_a_restart(job, odd_data, "application_test", tmp_path)
     ratios = """
         SELECT * FROM $application_ratios JOIN $cross_table_ratios USING (sk_id_curr)
         WHERE sk_id_curr IN (SELECT sk_id_curr FROM application_test)
@@ -69,7 +73,8 @@ def test_enriched_applications(spark, odd_data, tmp_path):
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, odd_data, tmp_path, data):
     data_dir = odd_data if data == "odd" else sample_data("sf0.1")
-    stored = run_with_a_restart(partial(streams.score_new_applications, spark, data_dir), data_dir, "application_test", tmp_path)
+    job = partial(streams.score_new_applications, spark, data_dir)
+    stored = run_with_a_restart(job, data_dir, "application_test", tmp_path)
     applications = read_table(spark, data_dir, "application_test")
     model = DefaultModel.load(spark, f"{tmp_path}/out/application_scores/model")
     assert_same_table(stored, score_applications(applications, model))
@@ -83,7 +88,8 @@ def test_a_settled_instalment_leaves_the_list_and_a_reversal_brings_it_back(spar
     inbox.mkdir()
 
     def shortfalls():
-        return streams.follow_instalment_shortfalls(spark, str(inbox), str(tmp_path / "out")).select("payments", "shortfall")
+        listed = streams.follow_instalment_shortfalls(spark, str(inbox), str(tmp_path / "out"))
+        return listed.select("payments", "shortfall")
 
     assert_rows(shortfalls(), [])
     instalment = {"sk_id_curr": 1, "sk_id_prev": 10, "num_instalment_number": 1, "amt_instalment": 100}
