@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = _flag(parameter.name), parameter.default
-    kind = int if parameter.annotation is int else str
+    kind = parameter.annotation if parameter.annotation in (int, float) else str
     if default is parameter.empty:
         command.add_argument(parameter.name, type=kind)
     elif isinstance(default, TreeSettings):

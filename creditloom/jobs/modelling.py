@@ -1,6 +1,7 @@
 """Jobs that train and judge default models. Unless told otherwise they use the ``QUICK`` settings.
 
-Jobs that are given the same ``output_dir`` share its feature matrix and fold models.
+Jobs that are given the same ``output_dir`` share its feature matrix and fold models, and one that
+was stopped goes on from the models that it had finished.
 """
 
 from collections.abc import Mapping, Sequence
@@ -150,11 +151,17 @@ def feature_elimination(
     output_dir: str | None = None,
     settings: TreeSettings = QUICK,
     folds: int = SEARCH_FOLDS,
+    keep_share: float = selection.KEEP_SHARE,
+    tolerance: float = selection.AUC_TOLERANCE,
 ) -> DataFrame:
-    """Drop the least useful predictors step by step while cross-validated AUC holds, and store the smaller matrix."""
+    """Drop the least useful predictors step by step while cross-validated AUC holds, and store the smaller matrix.
+
+    Each step keeps ``keep_share`` of the predictors, and AUC holds while it is within ``tolerance`` of the best.
+    """
     workspace = Workspace.open(spark, data_dir, output_dir)
     data = workspace.training_set(settings, folds, stratify=True)
-    steps = selection.eliminate_predictors(data, settings, scratch_folder(spark, "models"))
+    folder = workspace.models_folder(settings, folds=folds, keep_share=keep_share)
+    steps = selection.eliminate_predictors(data, settings, folder, keep_share, tolerance)
     kept = steps.where("selected").first().features
     write_table(project(data.features, [APPLICANT, TARGET, *kept]), workspace.folder, "reduced_matrix")
     return steps
@@ -171,5 +178,6 @@ def parameter_search(
     """Rank every combination of the grid's tree settings by cross-validated AUC, and store the ranking."""
     workspace = Workspace.open(spark, data_dir, output_dir)
     data = workspace.training_set(settings, folds, stratify=True)
-    ranking = selection.search_settings(data, settings, grid, scratch_folder(spark, "models"))
+    folder = workspace.models_folder(settings, folds=folds, grid=list(grid.items()))
+    ranking = selection.search_settings(data, settings, grid, folder)
     return write_table(ranking.coalesce(1), workspace.folder, "parameter_search")

@@ -5,21 +5,25 @@ keeps running. Started again with the same ``output_dir``, it goes on from its c
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from creditloom.functions.names import Sql
 from creditloom.jobs.inputs import read_labelled
 from creditloom.model.saved_model import DefaultModel
 from creditloom.model.settings import QUICK, TreeSettings
+from creditloom.operators.columns import project
 from creditloom.plans import cards
 from creditloom.plans.installments import INSTALMENT
+from creditloom.session import local_table
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT
 from creditloom.sources.tables import read_tables
-from creditloom.storage import child_path, write_table
+from creditloom.storage import child_path, exists, write_table
 from creditloom.streaming import features, scoring
-from creditloom.streaming.sinks import append_to, upsert_into
+from creditloom.streaming.sinks import append_batches_to, append_to, upsert_into
 from creditloom.streaming.sources import FILES_PER_BATCH, watch_inbox
 
 
@@ -72,7 +76,10 @@ def enrich_new_applications(
     histories = read_tables(spark, data_dir, "bureau", "previous_application")
     profile = write_table(features.history_profile(*histories), folder, "history_profile")
     applications = watch_inbox(spark, inbox, "application_test", files_per_batch)
-    return _appended(features.enrich_applications(applications, profile), folder, interval)
+    enrich = partial(features.enrich_applications, profile=profile)
+    table, checkpoint = _paths(folder)
+    append_batches_to(applications, enrich, table, checkpoint, interval).awaitTermination()
+    return _appended(spark, table, enrich(applications).schema)
 
 
 def score_new_applications(
@@ -90,19 +97,26 @@ def score_new_applications(
     if not DefaultModel.is_saved(spark, model_folder):
         scoring.train_application_model(read_labelled(spark, data_dir), settings, model_folder)
     model = DefaultModel.load(spark, model_folder)
-    applications = watch_inbox(spark, inbox, "application_test", files_per_batch)
-    return _appended(scoring.score_applications(applications, model), folder, interval)
+    scores = scoring.score_applications(watch_inbox(spark, inbox, "application_test", files_per_batch), model)
+    table, checkpoint = _paths(folder)
+    append_to(scores, table, checkpoint, interval).awaitTermination()
+    return _appended(spark, table, scores.schema)
+
+
+def _paths(folder: str) -> tuple[str, str]:
+    return child_path(folder, "table"), child_path(folder, "checkpoint")
 
 
 def _upserted(
     changes: DataFrame, folder: str, keys: Sequence[str], interval: str | None, delete_where: Sql | None = None
 ) -> DataFrame:
-    table = KeyedTable(changes.sparkSession, child_path(folder, "table"), changes.schema, keys)
-    upsert_into(changes, table, child_path(folder, "checkpoint"), delete_where, interval).awaitTermination()
+    path, checkpoint = _paths(folder)
+    table = KeyedTable(changes.sparkSession, path, changes.schema, keys)
+    upsert_into(changes, table, checkpoint, delete_where, interval).awaitTermination()
     return table.read()
 
 
-def _appended(rows: DataFrame, folder: str, interval: str | None) -> DataFrame:
-    path = child_path(folder, "table")
-    append_to(rows, path, child_path(folder, "checkpoint"), interval).awaitTermination()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not exists(spark, path):
+        return local_table(spark, [], schema)
+    return project(spark.read.schema(schema).parquet(path), schema.names)

@@ -1,7 +1,5 @@
 """The folder in which model jobs keep their finished stages, so that none is computed twice."""
 
-import hashlib
-import json
 import logging
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -16,7 +14,7 @@ from creditloom.model.training_set import TrainingSet
 from creditloom.plans.matrix import FeatureTable, build_matrix, load_matrix, stored_version
 from creditloom.sources.schemas import INPUT_SCHEMAS
 from creditloom.sources.tables import locate_table, read_inputs
-from creditloom.storage import child_path, fingerprint, output_folder
+from creditloom.storage import child_path, content_key, fingerprint, output_folder
 
 _log = logging.getLogger(__name__)
 
@@ -61,15 +59,14 @@ class Workspace:
         self, settings: TreeSettings, folds: int = FOLDS, stratify: bool = False, stop_early: bool = True
     ) -> CrossValidation:
         """Fit the fold models that are not finished yet, and load the others."""
-        version = _version(self._matrix_version, asdict(settings), folds, stratify, stop_early)
-        data = self.training_set(settings, folds, stratify)
-        return cross_validate(data, settings, child_path(self.folder, "fold_models", version), stop_early)
+        folder = self.models_folder(settings, folds=folds, stratify=stratify, stop_early=stop_early)
+        return cross_validate(self.training_set(settings, folds, stratify), settings, folder, stop_early)
+
+    def models_folder(self, settings: TreeSettings, **choices: Any) -> str:
+        """Name the folder for the models that are fitted on this matrix with these settings and further choices."""
+        return child_path(self.folder, "fold_models", content_key(self._matrix_version, asdict(settings), choices))
 
     @cached_property
     def _matrix_version(self) -> str:
         paths = [locate_table(self.spark, self.data_dir, name) for name in INPUT_SCHEMAS]
-        return _version({path: fingerprint(self.spark, path) for path in paths}, self.debug, self.extra_columns)
-
-
-def _version(*ingredients: Any) -> str:
-    return hashlib.sha256(json.dumps(ingredients, sort_keys=True).encode()).hexdigest()[:16]
+        return content_key({path: fingerprint(self.spark, path) for path in paths}, self.debug, self.extra_columns)

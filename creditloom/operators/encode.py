@@ -13,6 +13,7 @@ from creditloom.operators.columns import derive, find_columns, named, summarize,
 from creditloom.operators.joins import left_enrich
 from creditloom.operators.ordered import ascending
 from creditloom.operators.running import with_position
+from creditloom.storage import materialize
 
 Vocabulary = Mapping[str, Sequence[str | None]]
 
@@ -97,7 +98,7 @@ def label_codes(df: DataFrame, columns: Sequence[str], order: Sql) -> DataFrame:
     """
     categories = _categories(derive(df, {"_order": order}), ["_order"], columns)
     first_seen = {"_first": "if(category IS NULL, NULL, min(_order))", "rows": "count(1)"}
-    values = summarize(categories, ["column_name", "category"], first_seen)
+    values = materialize(summarize(categories, ["column_name", "category"], first_seen), "categories")
     ranked = with_position(values, ["column_name"], ascending("_first", "category"), "_place")
     code = f"if(category IS NULL, {MISSING_CODE}, int(_place)) AS code"
     return ranked.selectExpr("column_name", code, "category", "rows")

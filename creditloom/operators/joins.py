@@ -38,6 +38,15 @@ def left_enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return _splittable_join(rows, lookup, keys, "left")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Do the same for a batch of rows and a far larger ``table``; ``rows`` is read twice.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle the whole table for every
+    batch. It can broadcast a batch's keys, if it finds them few, to filter the table as it is read.
+    """
+    return left_enrich(rows, table.join(distinct_keys(rows, keys), list(keys), "left_semi"), keys)
+
+
 def distinct_keys(df: DataFrame, keys: Sequence[str], where: Sql = "true") -> DataFrame:
     """List the keys that have at least one row meeting the condition."""
     return project(df.where(where), keys).distinct()
@@ -74,7 +83,7 @@ def join_wide(base: DataFrame, others: Iterable[DataFrame], key: str) -> DataFra
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put two summaries of the same groups side by side; here a null key is a group like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_group = " AND ".join(f"{quote(key)} <=> {quote(alias)}" for key, alias in renamed.items())
+    same_group = " AND ".join(f"{quote(key)} <=> {quote(alias)}" for key, alias in renamed.items()) or "true"
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_group), "left").drop(*renamed.values())
 
 

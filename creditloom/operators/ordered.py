@@ -12,6 +12,7 @@ from creditloom.operators.joins import semi_join
 from creditloom.operators.running import with_position
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_MAX_HEAPS = 1024
 
 
 def ascending(*names: str) -> list[Column]:
@@ -28,11 +29,11 @@ def first_rows(df: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """Keep the ``limit`` least rows by the ``order`` columns, whatever the table's layout.
 
     A first pass over the leading column finds where the cut falls, so that the second can skip most
-    of the table. In both, each core keeps a heap of ``limit`` rows and one task merges the heaps.
+    of the table. In both, up to ``_MAX_HEAPS`` tasks keep a heap of ``limit`` rows, and one merges them.
     """
 
     def least(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.coalesce(df.sparkSession.sparkContext.defaultParallelism).orderBy(*ascending(*columns)).limit(limit)
+        return rows.coalesce(_MAX_HEAPS).orderBy(*ascending(*columns)).limit(limit)
 
     leading = F.col(quote(order[0]))
     known, cut = least(df.select(leading), order[:1]).agg(F.count(leading), F.max(leading)).first()

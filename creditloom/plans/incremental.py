@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.aggregate import Segment
 from creditloom.operators.columns import derive, project
-from creditloom.operators.joins import broadcast_if_small, distinct_keys
+from creditloom.operators.joins import broadcast_if_small, distinct_keys, look_up
 from creditloom.operators.ordered import latest_row
 from creditloom.operators.rollup import merge_parts, reduce_to_parts
 from creditloom.plans.installments import with_punctuality
@@ -15,7 +15,7 @@ from creditloom.session import local_table
 from creditloom.sources.deliveries import OK, judge_lines
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, LOAN, SCHEMAS
-from creditloom.storage import child_path, is_committed, list_names, table_path, write_table
+from creditloom.storage import child_path, is_committed, list_names, materialize, table_path, write_table
 
 _BUREAU_COLUMNS = SCHEMAS["bureau"].names
 # A stored row that no line has replaced has no line id, so a line with the same report day beats it.
@@ -56,7 +56,8 @@ def merge_bureau_reports(table: KeyedTable, lines: DataFrame) -> None:
     reports = project(judge_bureau_lines(lines).where(f"verdict = '{OK}'"), [*_BUREAU_COLUMNS, "line_id"])
     age = f"struct({', '.join(_REPORT_AGE)})"
     stored = table.read().selectExpr(BUREAU_LOAN, f"{age} AS _stored_age", "origin")
-    candidates = latest_row(reports, [BUREAU_LOAN], _REPORT_AGE).join(stored, BUREAU_LOAN, "left")
+    newest = materialize(latest_row(reports, [BUREAU_LOAN], _REPORT_AGE), "reports")
+    candidates = look_up(newest, stored, [BUREAU_LOAN])
     winners = candidates.where(f"origin IS NULL OR {age} > _stored_age").drop("_stored_age")
     table.upsert(derive(winners, {"origin": "if(origin IN ('kept', 'updated'), 'updated', 'inserted')"}))
 

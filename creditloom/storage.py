@@ -1,5 +1,6 @@
 """Folders and Parquet tables on the storage that all executors share."""
 
+import hashlib
 import json
 import tempfile
 import uuid
@@ -129,6 +130,11 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getLength(), content.getFileCount(), file_system.getFileStatus(resolved).getModificationTime()]
 
 
+def content_key(*ingredients: Any) -> str:
+    """Give a short name that changes whenever one of these JSON values does, to file results under."""
+    return hashlib.sha256(json.dumps(ingredients, sort_keys=True).encode()).hexdigest()[:16]
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

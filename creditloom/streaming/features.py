@@ -1,9 +1,10 @@
-"""What the streams compute. Each function gives the same rows on a stream as on a table."""
+"""What the streams compute. No result depends on how the rows are cut into batches."""
 
 from pyspark.sql import DataFrame
 
 from creditloom.operators.aggregate import Segment, aggregate
 from creditloom.operators.columns import derive, named, summarize
+from creditloom.operators.joins import look_up
 from creditloom.plans import application, previous
 from creditloom.plans.installments import INSTALMENT, with_punctuality
 from creditloom.plans.matrix import CROSS_TABLE_RATIOS
@@ -59,7 +60,7 @@ def history_profile(bureau: DataFrame, earlier_applications: DataFrame) -> DataF
 
 
 def enrich_applications(applications: DataFrame, profile: DataFrame) -> DataFrame:
-    """Clean new applications and compare each with the applicant's history; needs no state."""
+    """Clean a batch of new applications and compare each with the applicant's history."""
     own = {"credit_to_annuity_ratio": application.RATIO_FEATURES["credit_to_annuity_ratio"]}
-    joined = derive(application.applicants(applications), own).join(profile, APPLICANT, "left")
+    joined = look_up(derive(application.applicants(applications), own), profile, [APPLICANT])
     return joined.selectExpr(APPLICANT, *own, *named({name: CROSS_TABLE_RATIOS[name] for name in _HISTORY_RATIOS}))

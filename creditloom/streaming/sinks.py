@@ -3,7 +3,7 @@
 By default a query takes in what has arrived and ends; with an ``interval`` it keeps running.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creditloom.functions.names import Sql
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.storage import child_path, is_committed
 
 # No row is ever too late, so state has no watermark and grows with the keys: it belongs on disk.
 _STATE_SETTINGS = {
@@ -40,6 +41,22 @@ def append_to(rows: DataFrame, path: str, checkpoint: str, interval: str | None
     return _scheduled(rows.writeStream.format("parquet"), checkpoint, interval).start(path)
 
 
+def append_batches_to(
+    rows: DataFrame, plan: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append what ``plan`` makes of each batch, for plans that Spark cannot run on a stream.
+
+    Each batch fills its own partition of the table, so one that is replayed after a stop adds nothing.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        partition = child_path(path, f"batch={number}")
+        if not is_committed(batch.sparkSession, partition):
+            plan(batch).write.mode("overwrite").parquet(partition)
+
+    return _scheduled(rows.writeStream.foreachBatch(write), checkpoint, interval).start()
+
+
 def _scheduled(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -100,6 +100,11 @@ def test_shape_statistics(spark):
     assert_values(one_group(spark, [1, 2], names), x_sample_skew=None)
 
 
+def test_without_keys_the_whole_table_is_one_group(spark):
+    table = local_table(spark, [(1, 0, 1), (2, 0, 1), (3, 0, 7)], SCHEMA)
+    assert_rows(aggregate(table, [], [Segment("", {"x": ["sum", "nunique", "median"]})]), [(9, 2, 1)])
+
+
 def test_trailing_segments_include_their_first_day_and_the_future(spark):
     table = local_table(spark, [(1, day, 1) for day in (-181, -180, 9, None)], SCHEMA)
     summary = aggregate(table, ["key"], trailing_segments("last{months}_", {"x": ["sum"]}, "part", [6, 12]))

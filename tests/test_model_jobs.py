@@ -207,8 +207,13 @@ def test_elimination_stores_the_selected_predictors(spark, odd_data, odd_folder)
     assert reduced.columns == ["sk_id_curr", "target", *selected.features]
 
 
-def test_the_search_tries_every_combination(spark, odd_data, odd_folder):
-    ranking = modelling.parameter_search(spark, odd_data, odd_folder, CHEAP, folds=2).orderBy("auc_rank").collect()
+def test_the_search_tries_every_combination_and_none_twice(spark, odd_data, odd_folder, monkeypatch):
+    def search():
+        return modelling.parameter_search(spark, odd_data, odd_folder, CHEAP, folds=2).orderBy("auc_rank").collect()
+
+    ranking = search()
+    monkeypatch.setattr(Booster, "fit", stop)
+    assert search() == ranking
     assert {(row.max_depth, row.learning_rate) for row in ranking} == {(2, 0.2), (2, 0.5), (3, 0.2), (3, 0.5)}
     assert [row.auc for row in ranking] == sorted((row.auc for row in ranking), reverse=True)
 

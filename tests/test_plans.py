@@ -10,13 +10,13 @@ from creditloom.jobs import installments as installment_jobs
 from creditloom.model.folds import Folds
 from creditloom.operators import skew
 from creditloom.operators.columns import summarize
-from creditloom.operators.joins import broadcast_if_small, left_enrich
+from creditloom.operators.joins import broadcast_if_small, left_enrich, look_up
 from creditloom.operators.ordered import ascending
 from creditloom.operators.running import with_position
 from creditloom.plans import application, bureau, cards, installments, pos, previous
 from creditloom.sources.tables import read_inputs
 from creditloom.storage import materialize
-from tests.support import configured, final_plan, sample_data
+from tests.support import assert_rows, configured, final_plan, sample_data
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -116,6 +116,14 @@ def test_a_lookup_is_broadcast_only_within_its_bound(skewed, max_bytes, join):
     assert join in final_plan(left_enrich(skewed, totals, ["sk_id_prev"]).selectExpr("sum(total)"))
 
 
+def test_a_large_table_is_filtered_by_a_small_batch_before_any_shuffle(spark, skewed):
+    table = materialize(skewed.dropDuplicates(["sk_id_prev"]), "loans")
+    found = look_up(spark.range(-1, 3).toDF("sk_id_prev"), table, ["sk_id_prev"])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n(?:(?!.*Exchange).*\n)*.*FileScan", final_plan(found))
+    assert_rows(found.select("sk_id_prev", "amt_instalment"), [(-1, None), (0, 100), (1, 100), (2, 100)])
+
+
 def test_spark_can_split_a_skewed_join_with_a_freshly_grouped_lookup(spark, skewed):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

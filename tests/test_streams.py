@@ -96,3 +96,8 @@ def test_a_settled_instalment_leaves_the_list_and_a_reversal_brings_it_back(spar
     for amount, expected in [(60, [(1, 40)]), (40, []), (-25, [(3, 25)])]:
         deliver(inbox, input_table("installments_payments", [{**instalment, "amt_payment": amount}]))
         assert_rows(shortfalls(), expected)
+
+
+def test_an_empty_inbox_gives_no_enriched_applications(spark, odd_data, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    assert_rows(streams.enrich_new_applications(spark, odd_data, str(tmp_path / "inbox"), str(tmp_path / "out")), [])
