@@ -8,8 +8,8 @@ from creditloom.jobs.workspace import Workspace
 from creditloom.operators.columns import project
 from creditloom.operators.profile import narrow_types
 from creditloom.plans import matrix
-from creditloom.sources.tables import read_inputs, read_tables
-from creditloom.storage import output_folder, write_table
+from creditloom.sources.tables import read_tables
+from creditloom.storage import write_table
 
 
 def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,7 @@ def feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_columns: bool = False
 ) -> DataFrame:
     """Store the table of all features, one row per applicant, and return the headline ones."""
-    inputs = read_inputs(spark, data_dir, extra_columns)
-    stored = matrix.build_matrix(inputs, output_folder(spark, output_dir, "feature_matrix"))
+    stored = Workspace.open(spark, data_dir, output_dir, extra_columns=extra_columns).rebuild_matrix()
     return project(stored.rows, headline_columns.MATRIX)
 
 

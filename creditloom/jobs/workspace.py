@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from creditloom import __version__
 from creditloom.jobs.inputs import write_extracts
 from creditloom.model.cross_validation import CrossValidation, cross_validate
 from creditloom.model.settings import FOLDS, TreeSettings
@@ -46,6 +47,10 @@ class Workspace:
         if stored_version(self.spark, self.folder) == self._matrix_version:
             _log.info("reusing the feature matrix in %s", self.folder)
             return load_matrix(self.spark, self.folder)
+        return self.rebuild_matrix()
+
+    def rebuild_matrix(self) -> FeatureTable:
+        """Build and store the matrix, replacing an earlier one."""
         inputs = read_inputs(self.spark, self.data_dir, self.extra_columns)
         if self.debug:
             inputs = write_extracts(self.spark, inputs, child_path(self.folder, "debug_extract"))
@@ -69,4 +74,5 @@ class Workspace:
     @cached_property
     def _matrix_version(self) -> str:
         paths = [locate_table(self.spark, self.data_dir, name) for name in INPUT_SCHEMAS]
-        return content_key({path: fingerprint(self.spark, path) for path in paths}, self.debug, self.extra_columns)
+        inputs = {path: fingerprint(self.spark, path) for path in paths}
+        return content_key(__version__, inputs, self.debug, self.extra_columns)

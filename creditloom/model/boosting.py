@@ -1,6 +1,5 @@
 """Spark ML's gradient-boosted trees, with scores after any number of trees and stopping on AUC."""
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,8 +23,6 @@ _LEAVES = "_leaves"
 _PROBABILITY = "_probability"
 # The fields of Spark's saved tree nodes that importance needs.
 _NODE_SCHEMA = "nodeData struct<rawCount: bigint, gain: double, leftChild: int, split: struct<featureIndex: int>>"
-# Validation AUC tends to peak before the learning rates of all trees add up to this.
-_TYPICAL_TOTAL_STEP = 15
 
 
 @dataclass(frozen=True)
@@ -37,13 +34,18 @@ class Booster:
     valid_aucs: tuple[float, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, valid: DataFrame | None, settings: TreeSettings, folder: str) -> "Booster":
-        """Boost trees and save them as a Spark ML model. With ``valid`` rows, their AUC decides how many are kept."""
+    def fit(
+        cls, train: DataFrame, valid: DataFrame | None, settings: TreeSettings, folder: str, expected_rounds: int = 0
+    ) -> "Booster":
+        """Boost trees and save them as a Spark ML model. With ``valid`` rows, their AUC decides how many are kept.
+
+        A good guess at that number in ``expected_rounds`` saves time, and never changes the result.
+        """
         spark = train.sparkSession
         if valid is None:
             trees, curve = _boost(train, settings, settings.max_rounds), []
         else:
-            trees, curve = _boost_while_improving(train, valid, settings)
+            trees, curve = _boost_while_improving(train, valid, settings, first_attempt(settings, expected_rounds))
         write_json(spark, child_path(folder, _MANIFEST), None)
         trees.write().overwrite().save(child_path(folder, _TREES))
         write_json(spark, child_path(folder, _MANIFEST), {"valid_aucs": curve})
@@ -99,15 +101,19 @@ def best_round(curve: Sequence[float], patience: int) -> int:
     return best + 1
 
 
+def first_attempt(settings: TreeSettings, expected_rounds: int = 0) -> int:
+    """Choose how many trees to fit before the first look at validation AUC, with room for a later peak."""
+    return min(settings.max_rounds, expected_rounds * 5 // 4 + 3 * settings.patience)
+
+
 def _boost_while_improving(
-    train: DataFrame, valid: DataFrame, settings: TreeSettings
+    train: DataFrame, valid: DataFrame, settings: TreeSettings, budget: int
 ) -> tuple[GBTClassificationModel, list[float]]:
     """Boost until validation AUC has not improved for ``settings.patience`` trees, and keep the best ones.
 
-    Spark cannot add trees to a fitted model. So a length that usually suffices is tried first, and
-    doubled until the rule fires. If the validation rows lack a class, all trees are kept.
+    Spark cannot add trees to a fitted model. So ``budget`` trees are fitted, and then twice as many,
+    until the rule fires. If the validation rows lack a class, all trees are kept.
     """
-    budget = math.ceil(_TYPICAL_TOTAL_STEP / settings.learning_rate) + settings.patience
     while True:
         budget = min(budget, settings.max_rounds)
         trees = _boost(train, settings, budget)

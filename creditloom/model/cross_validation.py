@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.model.boosting import ROUND, Booster, auc_by_round, with_margins
+from creditloom.model.boosting import ROUND, Booster, auc_by_round, first_attempt, with_margins
 from creditloom.model.folds import FOLD
 from creditloom.model.metrics import roc_auc
 from creditloom.model.settings import FOLDS, TreeSettings
@@ -107,16 +107,22 @@ def cross_validate(data: TrainingSet, settings: TreeSettings, folder: str, stop_
     folds = range(1, data.folds.count + 1)
     with data.cached_labelled() as labelled:
 
-        def fit(fold: int) -> Booster:
+        def fit(fold: int, expected_rounds: int = 0) -> Booster:
             fold_folder = child_path(folder, f"fold_{fold}")
             if finished := Booster.load(spark, fold_folder):
                 return finished
             train, valid = labelled.where(f"{FOLD} != {fold}"), labelled.where(f"{FOLD} = {fold}")
-            model = Booster.fit(train, valid if stop_early else None, settings, fold_folder)
+            model = Booster.fit(train, valid if stop_early else None, settings, fold_folder, expected_rounds)
             _log.info("fold %d: kept %d trees", fold, model.rounds)
             return model
 
-        models = run_concurrently(spark, fit, folds, data.concurrent_fits)
+        if stop_early and first_attempt(settings) < settings.max_rounds:
+            # Finding the right length may take several fits. One fold does that for the others.
+            pilot = fit(folds[0])
+            others = run_concurrently(spark, lambda fold: fit(fold, pilot.rounds), folds[1:], data.concurrent_fits)
+            models = [pilot, *others]
+        else:
+            models = run_concurrently(spark, fit, folds, data.concurrent_fits)
     return CrossValidation(data, settings, dict(zip(folds, models)))
 
 

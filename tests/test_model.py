@@ -120,14 +120,30 @@ def test_the_curve_after_two_trees_is_that_of_a_two_tree_model(data, tmp_path):
     assert points[2, 2] == pytest.approx([auc_of(short, train), auc_of(short, valid)])
 
 
-def test_boosting_stops_long_before_its_budget_and_saves_only_the_best_trees(data, tmp_path, monkeypatch):
-    monkeypatch.setattr(boosting, "_TYPICAL_TOTAL_STEP", 0.1)
+def test_boosting_stops_long_before_its_budget_and_saves_only_the_best_trees(data, tmp_path):
     train, valid = data.vectors.where("fold != 1"), data.vectors.where("fold = 1")
     model = Booster.fit(train, valid, replace(SETTINGS, max_rounds=10_000, learning_rate=0.8), str(tmp_path))
     assert 1 < model.rounds == len(model.valid_aucs) - SETTINGS.patience
     assert GBTClassificationModel.load(f"{tmp_path}/trees").getNumTrees == model.rounds
 
 
+def test_later_folds_start_from_the_length_that_the_first_one_found(data, tmp_path, monkeypatch):
+    attempts, boost, long_run = [], boosting._boost, replace(SETTINGS, max_rounds=10_000)
+
+    def recording(train, settings, rounds):
+        attempts.append(rounds)
+        return boost(train, settings, rounds)
+
+    monkeypatch.setattr(boosting, "_boost", recording)
+    models = cross_validate(data, long_run, str(tmp_path / "all")).models
+    assert attempts[:2] == [6, 12] and attempts.count(6) == 1
+    longest = replace(SETTINGS, max_rounds=max(attempts))
+    unstopped = cross_validate(data, longest, str(tmp_path / "whole"), stop_early=False)
+    curves = unstopped.learning_curve().orderBy("boost_round").collect()
+    for fold, model in models.items():
+        assert model.rounds == best_round([row.valid_auc for row in curves if row.fold == fold], long_run.patience)
+
+
 def test_validation_rows_of_one_class_keep_all_trees(data, tmp_path):
     model = Booster.fit(data.vectors.where("fold != 1"), data.vectors.where("target = 0"), SETTINGS, str(tmp_path))
     assert (model.rounds, model.valid_aucs) == (SETTINGS.max_rounds, ())

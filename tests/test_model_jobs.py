@@ -156,11 +156,11 @@ def test_a_stopped_run_goes_on_from_its_matrix_and_finished_folds(spark, odd_dat
         write_csv(table.replace("a\nb", "ab"), inputs, name)
     fitted, broken, fit = [], {"fold_3"}, Booster.fit
 
-    def fit_unless_broken(train, valid, settings, path):
+    def fit_unless_broken(train, valid, settings, path, expected_rounds):
         if Path(path).name in broken:
             raise Stopped
         fitted.append(Path(path).name)
-        return fit(train, valid, settings, path)
+        return fit(train, valid, settings, path, expected_rounds)
 
     def run(settings=CHEAP):
         return default_risk_run(spark, inputs, folder, settings, folds=3, debug=True, stratify=True, write_files=False)
