@@ -14,7 +14,7 @@ from creditloom.plans import application, bureau, cards, installments, pos, prev
 from creditloom.plans.encoding import Encoding
 from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT
-from creditloom.storage import child_path, materialize, read_json, table_path, write_json, write_table
+from creditloom.storage import child_path, read_json, table_path, write_json, write_table
 
 MATRIX_TABLE = "feature_matrix"
 _MANIFEST = "feature_matrix.json"
@@ -127,7 +127,7 @@ def _find_encoding(cleaned: DataFrame, inputs: Mapping[str, DataFrame]) -> Encod
     model_inputs = application.without_unused(cleaned)
     codes, previous_shares, pos_shares = run_side_by_side(
         cleaned.sparkSession,
-        lambda: materialize(application.category_codes(model_inputs), "codes"),
+        lambda: application.category_codes(model_inputs),
         lambda: previous.find_shares(inputs["previous_application"]),
         lambda: pos.find_shares(inputs["pos_cash_balance"]),
     )

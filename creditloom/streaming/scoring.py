@@ -7,13 +7,12 @@ from creditloom.model.settings import TreeSettings
 from creditloom.model.training_set import TrainingSet
 from creditloom.plans import application
 from creditloom.plans.encoding import Encoding
-from creditloom.storage import materialize
 
 
 def train_application_model(labelled: DataFrame, settings: TreeSettings, folder: str) -> DefaultModel:
     """Fit and save a model on cleaned applications. It leaves out peer features, which need other rows."""
     inputs = application.without_unused(labelled)
-    encoding = Encoding(application.text_columns(inputs), materialize(application.category_codes(inputs), "codes"))
+    encoding = Encoding(application.text_columns(inputs), application.category_codes(inputs))
     features = application.encode(application.with_own_features(labelled), encoding.codes)
     data = TrainingSet.of(features, encoding.categorical, settings)
     return DefaultModel.train(data, encoding, settings, folder, validate=False)
