@@ -21,6 +21,11 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return counted.drop("_one", TOTAL).withColumnRenamed(BEFORE, name)
 
 
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: str) -> DataFrame:
+    """Add ``BEFORE``, the sum of ``weight`` over the group's earlier rows, and ``TOTAL``, its sum over all."""
+    return _running_total(df, keys, order, weight, lambda rows: rows)
+
+
 def cumulative_counts(
     df: DataFrame, keys: Sequence[str], value: str, counts: Mapping[str, Sql], weight: str
 ) -> DataFrame:
