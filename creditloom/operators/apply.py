@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.names import quote
 from creditloom.operators.columns import require_columns, require_distinct
-from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING, SLICE, by_group_size, ordered_slices
+from creditloom.operators.skew import SLICE, by_group_size, ordered_slices
 
 Record = Mapping[str, Any]
 Routine = Callable[[pd.DataFrame], Record]
@@ -28,49 +28,60 @@ _RECORDS_PER_BATCH = 10_000
 
 
 def apply_per_group(
+    df: DataFrame, keys: Sequence[str], routine: Routine, schema: StructType | str, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Call ``routine`` once on all of each group's rows, sorted by ``order``; give the keys and the record it returns.
+
+    A group of any size reaches the routine whole, so it must fit in a worker's memory. If one may
+    not, and the routine's results can be merged, use :func:`apply_in_stretches`.
+    """
+
+    def all_at_once(frames: Iterator[pd.DataFrame]) -> Record:
+        first, *rest = frames
+        return routine(pd.concat([first, *rest], ignore_index=True) if rest else first.reset_index(drop=True))
+
+    record, gathered = _record_type(df, keys, schema), df.repartition(*map(quote, keys))
+    return _reduce_sorted_groups(gathered, keys, order, record, lambda batch: batch.to_pandas(), all_at_once)
+
+
+def apply_in_stretches(
     df: DataFrame,
     keys: Sequence[str],
     routine: Routine,
+    combine: Combine,
     schema: StructType | str,
     order: Sequence[Column] = (),
-    combine: Combine | None = None,
 ) -> DataFrame:
-    """Call ``routine`` on each group's rows, sorted by ``order``; give the keys and the record it returns.
+    """Give what :func:`apply_per_group` gives, in bounded memory and with large groups spread over many tasks.
 
-    A group too large for one task reaches the routine as consecutive stretches, in many tasks.
-    ``combine(earlier, later)`` must then turn the records of two neighbouring stretches into the
-    record of both. Without ``combine``, such a group is an error rather than a risk to an executor.
+    ``routine`` may be called on any consecutive stretch of a group. ``combine(earlier, later)`` must turn
+    the records of two neighbouring stretches into the record of both, so that the cuts do not matter.
     """
-    record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    require_columns(df, keys)
-    require_distinct([*keys, *record.names])
-    columns = df.columns
+    record, columns = _record_type(df, keys, schema), df.columns
 
     def as_frame(batch: pa.RecordBatch) -> pd.DataFrame:
         return batch.select(columns).to_pandas()
 
-    def all_at_once(frames: Iterator[pd.DataFrame]) -> Record:
-        first, *rest = frames
-        return routine(pd.concat([first, *rest], ignore_index=True) if rest else first.reset_index(drop=True))
-
     def batch_by_batch(frames: Iterator[pd.DataFrame]) -> Record:
         return reduce(combine, (routine(frame.reset_index(drop=True)) for frame in frames))
 
     def combined(records: Iterator[list[Record]]) -> Record:
         return reduce(combine, chain.from_iterable(records))
 
-    def whole(rows: DataFrame) -> DataFrame:
-        return _reduce_sorted_groups(rows.repartition(*map(quote, keys)), keys, order, record, as_frame, all_at_once)
-
-    def in_stretches(rows: DataFrame) -> DataFrame:
-        if combine is None:
-            raise ValueError(f"a group is too large for one task: pass combine, or raise {MAX_GROUP_ROWS_SETTING}")
+    def spread(rows: DataFrame) -> DataFrame:
         sliced = ordered_slices(rows, keys, order)
         parts = _reduce_sorted_groups(sliced, [*keys, SLICE], order, record, as_frame, batch_by_batch)
         by_group = parts.repartition(*map(quote, keys))
         return _reduce_sorted_groups(by_group, keys, [F.col(SLICE)], record, lambda batch: batch.to_pylist(), combined)
 
-    return by_group_size(df, keys, whole, in_stretches)
+    return by_group_size(df, keys, lambda rows: apply_per_group(rows, keys, routine, record, order), spread)
+
+
+def _record_type(df: DataFrame, keys: Sequence[str], schema: StructType | str) -> StructType:
+    record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    require_columns(df, keys)
+    require_distinct([*keys, *record.names])
+    return record
 
 
 def _reduce_sorted_groups(

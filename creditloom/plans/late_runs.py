@@ -1,10 +1,10 @@
-"""Runs of consecutive late payments, written as a pandas routine for ``apply_per_group``."""
+"""Runs of consecutive late payments, written as a pandas routine whose results can be merged."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from creditloom.operators.apply import Record, apply_per_group
+from creditloom.operators.apply import Record, apply_in_stretches
 from creditloom.plans.installments import newest_first
 from creditloom.sources.schemas import APPLICANT
 
@@ -13,7 +13,7 @@ _RECORD = "payments bigint, late_runs bigint, longest_late_run bigint, current_l
 
 def late_runs(payments: DataFrame) -> DataFrame:
     """Count each applicant's runs of late payments across loans, and measure the longest and the current one."""
-    measured = apply_per_group(payments, [APPLICANT], measure_runs, _RECORD, newest_first(), combine=join_runs)
+    measured = apply_in_stretches(payments, [APPLICANT], measure_runs, join_runs, _RECORD, newest_first())
     return measured.drop("oldest_late_run")
 
 

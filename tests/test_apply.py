@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pandas import DataFrame
+from pyspark import TaskContext
 
-from creditloom.operators.apply import apply_per_group
+from creditloom.operators.apply import apply_in_stretches, apply_per_group
 from creditloom.operators.ordered import ascending
 from creditloom.plans.late_runs import join_runs, measure_runs
 from creditloom.session import local_table
@@ -24,25 +25,45 @@ def letters(spark):
     return local_table(spark, rows[::-1], "key bigint, place int, letter string").repartition(4)
 
 
-def spell(letters, **options):
-    return apply_per_group(
-        letters, ["key"], lambda rows: {"word": "".join(rows["letter"])}, "word string", ascending("place"), **options
-    )
+def spelling():
+    return lambda rows: {"word": "".join(rows["letter"])}
 
 
-def test_the_routine_sees_a_whole_group_in_order_across_batches(spark, letters):
+def spell(letters):
+    return apply_per_group(letters, ["key"], spelling(), "word string", ascending("place"))
+
+
+def test_the_routine_sees_a_whole_group_in_order_across_batches(spark, letters, either_plan):
     with configured(spark, SMALL_BATCHES):
         assert_rows(spell(letters), WORDS.items())
 
 
 def test_stretches_of_a_large_group_are_combined_in_order(spark, letters, tiny_tasks):
+    def joined(left, right):
+        return {"word": left["word"] + right["word"]}
+
     with configured(spark, SMALL_BATCHES):
-        assert_rows(spell(letters, combine=lambda left, right: {"word": left["word"] + right["word"]}), WORDS.items())
+        words = apply_in_stretches(letters, ["key"], spelling(), joined, "word string", ascending("place"))
+        assert_rows(words, WORDS.items())
+
+
+def test_a_median_is_exact_on_a_very_large_group(spark):
+    squares = spark.range(150_001).selectExpr("0 AS key", "id * id AS value")
+    medians = apply_per_group(squares, ["key"], lambda rows: {"median": rows["value"].median()}, "median double")
+    assert_rows(medians, [(0, 75_000**2)])
+
+
+def test_the_mergeable_form_spreads_a_very_large_group_over_tasks(spark):
+    def visit(rows):
+        return {"tasks": [TaskContext.get().partitionId()]}
 
+    def united(left, right):
+        return {"tasks": list({*left["tasks"], *right["tasks"]})}
 
-def test_a_large_group_without_combine_is_refused(letters, tiny_tasks):
-    with pytest.raises(ValueError, match="pass combine"):
-        spell(letters)
+    rows = spark.range(300_000).selectExpr("0 AS key", "id")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        visited = apply_in_stretches(rows, ["key"], visit, united, "tasks array<int>", ascending("id"))
+        assert len(visited.first().tasks) == 8
 
 
 def test_no_rows_give_no_groups(letters):
