@@ -15,18 +15,15 @@ from creditloom.sources.tables import Tables, read_inputs, read_table, read_tabl
 from creditloom.storage import child_path, output_folder, write_table
 
 
-def import_csv_inputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
-) -> DataFrame:
+def import_csv_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the eight CSV files in ``data_dir`` as typed tables, and profile every stored column.
 
-    A missing file or column, or a value that does not fit its type, stops the job. ``multiline``
-    allows line breaks inside quotes.
+    A missing file or column, or a value that does not fit its type, stops the job.
     """
     folder = output_folder(spark, output_dir, "typed_inputs")
 
     def read(name: str) -> DataFrame:
-        return read_csv(spark, find_csv(spark, data_dir, name), INPUT_SCHEMAS[name], multiline)
+        return read_csv(spark, find_csv(spark, data_dir, name), INPUT_SCHEMAS[name])
 
     # All files and headers are checked before the first stored table is replaced.
     inputs = dict(zip(INPUT_SCHEMAS, run_concurrently(spark, read, INPUT_SCHEMAS)))

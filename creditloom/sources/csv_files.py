@@ -1,13 +1,15 @@
 """Headed UTF-8 CSV: quotes are doubled, nothing is trimmed, and an empty field is null."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructField, StructType
 
 from creditloom.functions.arithmetic import nan_to_null
 from creditloom.functions.names import Sql, literal, quote
 from creditloom.operators.columns import named, require_distinct
 from creditloom.storage import child_path, list_names
 
+_Floating = DoubleType | FloatType
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -16,9 +18,11 @@ _DIALECT = {
 }
 # Spark reads "Infinity" and "NaN" anyway; these are the spellings of Python's exports.
 _SPECIAL_NUMBERS = {"positiveInf": "inf", "negativeInf": "-inf", "nanValue": "nan"}
-# Tools without nullable integers export whole numbers as "12.0", which Spark's parser rejects.
-# They are therefore parsed as a type that holds them exactly, and checked afterwards.
-_PARSED_AS = {IntegerType(): DoubleType(), LongType(): StringType()}
+# Java's parser takes "12f" and "0x1p3" for numbers, so numbers are read as text and checked first.
+# Tools without nullable integers export whole numbers as "12.0".
+_WHOLE = r"\A *([-+]?[0-9]+)(?:\.0*)? *\z"
+_FINITE = r"\A *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *\z"
+_NOT_FINITE = r"(?i)\A *(?:[-+]?inf(?:inity)?|nan) *\z"
 
 
 def find_csv(spark: SparkSession, folder: str, table: str) -> str:
@@ -30,33 +34,36 @@ def find_csv(spark: SparkSession, folder: str, table: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False, keep_extra: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool | None = None,
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Read CSV, matching the header to ``schema`` by name in any case and order. Names come out in lower case.
 
     A missing column raises at once, and a value that does not fit its type fails the job that reads
     it. Columns outside the schema are dropped unless ``keep_extra`` is set; their types, like all
-    types when there is no schema, are inferred in an extra pass. ``multiline`` allows line breaks
-    inside quotes, at the price of reading each file in a single task.
+    types when there is no schema, are inferred in an extra pass. Line breaks inside quotes force each
+    file into a single task, so unless ``multiline`` says whether there are any, a quick scan finds out.
     """
+    multiline = _has_quoted_line_breaks(spark, path) if multiline is None else multiline
     options = {**_DIALECT, **_SPECIAL_NUMBERS, "multiLine": multiline, "mode": "FAILFAST"}
-    infer = schema is None or keep_extra
-    header = spark.read.options(**options, inferSchema=infer).csv(path).schema
-    found = {field.name.lower(): field.dataType for field in header}
-    require_distinct(header.names)
-
-    fields = list(schema or [])
-    missing = [field.name for field in fields if field.name.lower() not in found]
-    if missing:
+    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
+    require_distinct(header)
+
+    types = {field.name.lower(): field.dataType for field in schema or []}
+    if missing := [name for name in types if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    if infer:
-        declared = {field.name.lower() for field in fields}
-        fields += [StructField(name, data_type) for name, data_type in found.items() if name not in declared]
+    if (schema is None or keep_extra) and len(header) > len(types):
+        for field in spark.read.options(**options, inferSchema=True).csv(path).schema:
+            types.setdefault(field.name.lower(), field.dataType)
 
-    parsed_as = {field.name.lower(): _PARSED_AS.get(field.dataType, field.dataType) for field in fields}
-    in_file_order = StructType([StructField(name, parsed_as.get(name, StringType())) for name in found])
+    unchecked = {name: kind for name, kind in types.items() if not isinstance(kind, IntegralType | _Floating)}
+    in_file_order = StructType([StructField(name, unchecked.get(name, StringType())) for name in header])
     rows = spark.read.options(**options, enforceSchema=False).schema(in_file_order).csv(path)
-    return rows.selectExpr(*named({field.name.lower(): _converted(field) for field in fields}))
+    values = {name: quote(name) if name in unchecked else _checked_number(name, kind) for name, kind in types.items()}
+    return rows.selectExpr(*named(values))
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
@@ -66,15 +73,17 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def _converted(field: StructField) -> Sql:
-    value, data_type = quote(field.name.lower()), field.dataType.simpleString()
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return nan_to_null(value)
-    if isinstance(field.dataType, IntegerType):
-        whole = f"if({value} = rint({value}), try_cast({value} AS int), NULL)"
-    elif isinstance(field.dataType, LongType):
-        whole = rf"coalesce(try_cast({value} AS bigint), try_cast(regexp_replace({value}, r'\.0*\z', '') AS bigint))"
-    else:
-        return value
-    complaint = f"raise_error(concat({literal(f'{field.name} is not a valid {data_type}: ')}, {value}))"
-    return f"if({value} IS NULL, NULL, coalesce({whole}, {complaint}))"
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    unbalanced = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    return not spark.read.text(path).where(unbalanced).isEmpty()
+
+
+def _checked_number(name: str, kind: DataType) -> Sql:
+    text, type_name = quote(name), kind.simpleString()
+    complaint = f"raise_error(concat({literal(f'{name} is not a valid {type_name}: ')}, {text}))"
+    if isinstance(kind, IntegralType):
+        number = f"try_cast(regexp_extract({text}, {literal(_WHOLE)}) AS {type_name})"
+        return f"if({text} IS NULL, NULL, coalesce({number}, {complaint}))"
+    number = f"try_cast({text} AS {type_name})"
+    valid = f"{text} RLIKE {literal(_FINITE)} AND abs({number}) < double('inf') OR {text} RLIKE {literal(_NOT_FINITE)}"
+    return f"if({text} IS NULL OR {valid}, {nan_to_null(number)}, {complaint})"

@@ -35,7 +35,7 @@ def delivered(spark, *texts):
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
     rows = [(2**63 - 1, ' a, "b" ', 0.1 + 0.2), (2, "café\\", inf), (3, "two\nlines", -inf), (4, None, None)]
     path = write_csv(local_table(spark, rows, SCHEMA), str(tmp_path), "loans")
-    assert sorted(map(tuple, read_csv(spark, path, SCHEMA, multiline=True).collect())) == sorted(rows)
+    assert sorted(map(tuple, read_csv(spark, path, SCHEMA).collect())) == sorted(rows)
 
 
 def test_csv_columns_are_matched_by_name_in_any_case(spark, tmp_path):
@@ -59,6 +59,24 @@ def test_a_missing_file_or_column_or_a_bad_value_is_an_error(spark, tmp_path):
         read_csv(spark, csv_file(tmp_path, "id,name,amount\n1.5,a,1\n"), SCHEMA).collect()
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        *(("int", value) for value in ("12f", "7d", "0x1p3", "2147483648", "nan")),
+        *(("double", value) for value in ("100d", "5F", "0x1p3", "1e999", " ")),
+    ],
+)
+def test_what_only_looks_like_a_number_is_an_error(spark, tmp_path, kind, value):
+    with pytest.raises(SparkRuntimeException, match=f"x is not a valid {kind}: {value}"):
+        read_csv(spark, csv_file(tmp_path, f"x,y\n{value},1\n"), StructType.fromDDL(f"x {kind}")).collect()
+
+
+def test_all_usual_spellings_of_numbers_are_read(spark, tmp_path):
+    path = csv_file(tmp_path, "n,x\n12.0,1E-3\n-7.,.5\n+3,inf\n,-Infinity\n0,nan\n")
+    expected = [(12, 0.001), (-7, 0.5), (3, inf), (None, -inf), (0, None)]
+    assert_rows(read_csv(spark, path, StructType.fromDDL("n int, x double")), expected)
+
+
 def test_a_table_is_read_from_csv_where_there_is_no_parquet(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="neither bureau_balance.parquet nor bureau_balance.csv"):
         read_table(spark, str(tmp_path), "bureau_balance")
@@ -73,8 +91,8 @@ def test_imported_inputs_equal_the_exported_ones_also_after_a_second_run(spark,
     inputs = read_inputs(spark, odd_data)
     for name, table in inputs.items():
         write_csv(table, export, name)
-    first = import_csv_inputs(spark, export, typed, multiline=True).toArrow()
-    assert_same_table(import_csv_inputs(spark, export, typed, multiline=True), first)
+    first = import_csv_inputs(spark, export, typed).toArrow()
+    assert_same_table(import_csv_inputs(spark, export, typed), first)
     for name, stored in read_inputs(spark, typed).items():
         assert_same_table(stored, inputs[name].replace("", None))
 
