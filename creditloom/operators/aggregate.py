@@ -6,7 +6,7 @@ rows in a segment has null in all of that segment's columns, sums and counts inc
 """
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
@@ -80,6 +80,12 @@ class Segment:
         """The names of the result columns."""
         return [name for name, _, _ in self.outputs()]
 
+    def split(self, columns: Collection[str]) -> tuple["Segment", "Segment"]:
+        """Part the statistics of these columns from those of all others."""
+        chosen = {name: wanted for name, wanted in self.statistics.items() if name in columns}
+        others = {name: wanted for name, wanted in self.statistics.items() if name not in columns}
+        return replace(self, statistics=chosen), replace(self, statistics=others)
+
     def only_inside(self, value: Sql) -> Sql:
         """Make a value null on the rows outside this segment."""
         return value if self.where is None else f"if({self.where}, {value}, NULL)"
@@ -116,8 +122,8 @@ def aggregate(
     for segment in segments:
         expressions |= segment_expressions(df, segment)
     result = summarize(df, keys, expressions | dict(extra or {}))
+    result = _fill_distinct_counts(result, df, keys, segments, unique)
     for segment in segments:
-        result = _fill_distinct_counts(result, df, keys, segment, unique)
         result = _fill_quartile_statistics(result, df, keys, segment)
     return result
 
@@ -157,14 +163,17 @@ def floating_columns(df: DataFrame) -> set[str]:
 
 
 def _fill_distinct_counts(
-    result: DataFrame, df: DataFrame, keys: Sequence[str], segment: Segment, unique: Collection[str]
+    result: DataFrame, df: DataFrame, keys: Sequence[str], segments: Sequence[Segment], unique: Collection[str]
 ) -> DataFrame:
-    for name, column, statistic in segment.outputs():
-        if statistic == "nunique" and column not in unique:
-            counts = count_distinct(df, keys, segment.only_inside(quote(column)), "_distinct")
-            filled = {name: f"if({quote(name)} IS NULL, NULL, _distinct)"}
-            result = derive(join_groups(result, counts, keys), filled).drop("_distinct")
-    return result
+    values, filled = {}, {}
+    for segment in segments:
+        for name, column, statistic in segment.outputs():
+            if statistic == "nunique" and column not in unique:
+                filled[name] = f"if({quote(name)} IS NULL, NULL, _distinct_{len(values)})"
+                values[f"_distinct_{len(values)}"] = segment.only_inside(quote(column))
+    if not values:
+        return result
+    return derive(join_groups(result, count_distinct(df, keys, values), keys), filled).drop(*values)
 
 
 def _fill_quartile_statistics(result: DataFrame, df: DataFrame, keys: Sequence[str], segment: Segment) -> DataFrame:

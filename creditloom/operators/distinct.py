@@ -1,22 +1,28 @@
 """Exact numbers of distinct values per group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from creditloom.functions.names import Sql, quote
-from creditloom.operators.columns import summarize
+from creditloom.operators.columns import derive, summarize, to_long
 
 
-def count_distinct(df: DataFrame, keys: Sequence[str], value: Sql, name: str) -> DataFrame:
-    """Count each group's distinct non-null values as ``name``; a large group is spread over tasks by value.
+def count_distinct(df: DataFrame, keys: Sequence[str], values: Mapping[str, Sql]) -> DataFrame:
+    """Count each group's distinct non-null ``values`` in one pass; a large group is spread over tasks by value.
 
     Neighbouring integers, such as the months of a loan, cross the shuffle as bits of one 64-bit word.
     """
-    values = df.selectExpr(*map(quote, keys), f"{value} AS _value")
-    if not isinstance(values.schema["_value"].dataType, IntegralType):
-        return summarize(values.distinct(), keys, {name: "count(_value)"})
-    placed = values.selectExpr("*", "shiftright(bigint(_value), 6) AS _word")
-    words = summarize(placed, [*keys, "_word"], {"_bits": "bit_or(shiftleft(1L, int(_value & 63)))"})
-    return summarize(words, keys, {name: "coalesce(sum(bit_count(_bits)), 0)"})
+    rows = df.selectExpr(*map(quote, keys), *(f"{sql} AS _value_{n}" for n, sql in enumerate(values.values())))
+    words, bits = {}, []
+    for number, field in enumerate(rows.schema[len(keys) :]):
+        word, bit = field.name, f"bigint({field.name} IS NOT NULL)"
+        if isinstance(field.dataType, IntegralType):
+            word, bit = f"shiftright(bigint({field.name}), 6)", f"shiftleft(1L, int({field.name} & 63))"
+        words[f"_word_{number}"] = f"if(_which = {number}, {word}, NULL)"
+        bits.append(bit)
+    placed = derive(to_long(rows, rows.columns, dict(enumerate(bits)), "_which", "_bit"), words)
+    seen = summarize(placed, [*keys, "_which", *words], {"_bits": "bit_or(_bit)"})
+    counts = {name: f"coalesce(sum(if(_which = {n}, bit_count(_bits), 0)), 0)" for n, name in enumerate(values)}
+    return summarize(seen, keys, counts)

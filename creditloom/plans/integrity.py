@@ -44,7 +44,7 @@ def integrity_report(inputs: Mapping[str, DataFrame]) -> DataFrame:
         excess = {"repeated_row": "_rows - 1"}
         if _MONTH in versions.columns:
             excess["restated_month"] = "1"
-            months = derive(count_distinct(inputs[name], [loan_id], _MONTH, "_months"), {"_rows": "0"})
+            months = derive(count_distinct(inputs[name], [loan_id], {"_months": _MONTH}), {"_rows": "0"})
             findings.append(_totals(_of_table(months, name), {"restated_month": "-_months"}))
         checks += [(name, check) for check in excess]
         findings.append(_totals(_of_table(versions, name), excess))

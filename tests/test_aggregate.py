@@ -73,7 +73,7 @@ def test_merging_parts_equals_aggregating_rows(spark, rows):
 def test_distinct_integers_are_counted_across_word_boundaries(spark, data_type, bits):
     values = [-(2 ** (bits - 1)), *range(-70, 70), 2 ** (bits - 1) - 1]
     rows = [(1, value) for value in values * 2] + [(1, None), (2, None), (None, 63), (None, -1)]
-    counts = count_distinct(local_table(spark, rows, f"key int, x {data_type}"), ["key"], "x", "found")
+    counts = count_distinct(local_table(spark, rows, f"key int, x {data_type}"), ["key"], {"found": "x"})
     assert_rows(counts, [(1, len(values)), (2, 0), (None, 2)])
 
 
