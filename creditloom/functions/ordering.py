@@ -4,6 +4,8 @@
 choice is made in a hash aggregate.
 """
 
+import sys
+
 from creditloom.functions.names import Sql
 
 _INT_SPAN = 2**32
@@ -27,3 +29,13 @@ def second_of_pair(pair: Sql) -> Sql:
 def rank_then_id(rank: Sql, identifier: Sql) -> Sql:
     """Fold an integer of up to ten digits and a 64-bit id into a decimal that sorts like the pair."""
     return f"(cast({rank} AS decimal(10, 0)) * {_BIGINT_SPAN} + ({identifier}))"
+
+
+def double_ordinal(value: Sql) -> Sql:
+    """Turn a double into a bigint that sorts the same way, null lowest: its exponent, then its 52 bits of fraction."""
+    size = f"least(abs({value}), {sys.float_info.max}D)"
+    # The logarithm is inexact next to a power of two, so it is only used to find the nearest one.
+    nearest = f"rint(log2(greatest({size}, {sys.float_info.min}D)))"
+    exponent = f"greatest({nearest} - int(power(2, {nearest}) > {size}), -1022)"
+    bits = f"shiftleft(bigint({exponent}) + 1022, 52) + bigint({size} / power(2, {exponent}) * {2**52})"
+    return f"coalesce(bigint(signum({value})) * ({bits}), {1 - 2**63}L)"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.arithmetic import ratio
 from creditloom.functions.conditions import flag
 from creditloom.functions.names import Sql
+from creditloom.functions.ordering import double_ordinal, rank_then_id
 from creditloom.operators.aggregate import Segment, aggregate, output_names
 from creditloom.operators.columns import derive, project
 from creditloom.operators.ordered import latest_row
@@ -74,7 +75,7 @@ LAST_BALANCE: dict[str, Sql] = {
 # A restated month is settled by the higher balance.
 _CARD_STATE: dict[str, Sql] = {
     "last_month": "max(months_balance)",
-    "last_balance": "max(struct(months_balance, amt_balance)).amt_balance",
+    "last_balance": f"max_by(amt_balance, {rank_then_id('months_balance', double_ordinal('amt_balance'))})",
 }
 
 

@@ -3,6 +3,7 @@
 from itertools import accumulate
 from math import inf
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,7 +12,14 @@ from creditloom.functions.arithmetic import clip_at_zero, days_between, product,
 from creditloom.functions.arrays import number_array, running_totals
 from creditloom.functions.conditions import bucketize, differs, equals, flag, sentinel_to_null
 from creditloom.functions.names import distinct_names, literal, plain_name, quote
-from creditloom.functions.ordering import AFTER_ANY_INT, BEFORE_ANY_INT, int_pair, rank_then_id, second_of_pair
+from creditloom.functions.ordering import (
+    AFTER_ANY_INT,
+    BEFORE_ANY_INT,
+    double_ordinal,
+    int_pair,
+    rank_then_id,
+    second_of_pair,
+)
 from creditloom.functions.rowwise import row_kurtosis, row_max, row_mean, row_median, row_min, row_sum, row_variance
 from creditloom.session import local_table
 
@@ -119,3 +127,11 @@ def test_any_name_can_be_quoted(spark):
 def test_colliding_names_are_made_distinct():
     assert plain_name("Café / 2") == "caf____2"
     assert distinct_names(["a b", "A_b", "a_b_2", "id"], taken=["ID"]) == ["a_b", "a_b_3", "a_b_2", "id_2"]
+
+
+def test_ordinals_keep_neighbouring_doubles_apart(spark):
+    powers = 2.0 ** np.arange(-1074, 1024)
+    sizes = np.unique([*powers, *np.nextafter(powers, 0), *np.nextafter(powers, inf), *(1.4 * powers), inf]).tolist()
+    values = [None, *(-size for size in sizes[:0:-1]), *sizes]
+    rows = local_table(spark, [(value,) for value in values], "x double").selectExpr(double_ordinal("x")).collect()
+    assert rows == sorted(set(rows))
