@@ -69,6 +69,18 @@ def reduce_to_parts(
     return summarize(df, keys, parts | dict(extra or {}))
 
 
+def combine_parts(parts: DataFrame, keys: Sequence[str], extra: Mapping[str, Sql] | None = None) -> DataFrame:
+    """Reduce several parts per key to one, as if :func:`reduce_to_parts` had seen all their rows at once."""
+    combined = {ROWS: f"sum({ROWS})"}
+    for name in parts.columns:
+        column, _, part = name.rpartition("__")
+        if column and part == "squares":
+            combined[name] = _merged_squares(*(quote(part_name(column, needed)) for needed in _NEEDED_PARTS["var"]))
+        elif column and part in _PARTS:
+            combined[name] = f"{'sum' if part == 'count' else part}({quote(name)})"
+    return summarize(parts, keys, combined | dict(extra or {}))
+
+
 def merge_parts(
     parts: DataFrame,
     keys: Sequence[str],
@@ -113,10 +125,15 @@ def _merged(segment: Segment, column: str, statistic: str, is_unique: bool) -> S
 
 
 def _merged_variance(total: Sql, count: Sql, squares: Sql) -> Sql:
+    variance = f"try_divide({_merged_squares(total, count, squares)}, sum({count}) - 1)"
+    return nan_to_null(f"if(sum({count}) > 1, {variance}, NULL)")
+
+
+def _merged_squares(total: Sql, count: Sql, squares: Sql) -> Sql:
     # The spread between parts is the sum of count * (part mean - overall mean)^2. Written with
     # covariances, which Spark accumulates about the mean, it avoids the loss of digits that the
     # usual difference of two large sums of squares suffers on large, nearly equal amounts.
     part_mean = f"try_divide({total}, {count})"
     mean = f"try_divide(sum({total}), sum({count}))"
     between = f"count({part_mean}) * (covar_pop({total}, {part_mean}) - {mean} * covar_pop({count}, {part_mean}))"
-    return nan_to_null(f"if(sum({count}) > 1, try_divide(abs(sum({squares}) + {between}), sum({count}) - 1), NULL)")
+    return f"abs(sum({squares}) + {between})"

@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.aggregate import Segment
 from creditloom.operators.columns import derive, project
-from creditloom.operators.joins import broadcast_if_small, distinct_keys, look_up
+from creditloom.operators.joins import look_up, semi_join
 from creditloom.operators.ordered import latest_row
-from creditloom.operators.rollup import merge_parts, reduce_to_parts
+from creditloom.operators.rollup import combine_parts, merge_parts, reduce_to_parts
 from creditloom.plans.installments import with_punctuality
 from creditloom.session import local_table
 from creditloom.sources.deliveries import OK, judge_lines
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, LOAN, SCHEMAS
-from creditloom.storage import child_path, is_committed, list_names, materialize, table_path, write_table
+from creditloom.storage import child_path, list_names, materialize, read_json, table_path, write_json, write_table
 
 _BUREAU_COLUMNS = SCHEMAS["bureau"].names
 # A stored row that no line has replaced has no line id, so a line with the same report day beats it.
 _REPORT_AGE = ("days_credit_update", "line_id")
+_DELIVERIES = {"first_delivery": "min(first_delivery)", "last_delivery": "max(last_delivery)"}
 
 REFRESHED_FEATURES = [
     Segment(
@@ -39,6 +40,16 @@ def judge_bureau_lines(lines: DataFrame) -> DataFrame:
     return judge_lines(lines, SCHEMAS["bureau"], required=[BUREAU_LOAN, APPLICANT])
 
 
+def valid_reports(lines: DataFrame) -> DataFrame:
+    """Give the lines that are sound bureau reports, as loans with their ``line_id``."""
+    return project(judge_bureau_lines(lines).where(f"verdict = '{OK}'"), [*_BUREAU_COLUMNS, "line_id"])
+
+
+def newest_reports(reports: DataFrame) -> DataFrame:
+    """Keep each loan's latest report, and of those from one day the later line."""
+    return latest_row(reports, [BUREAU_LOAN], _REPORT_AGE)
+
+
 def open_bureau_table(bureau: DataFrame, folder: str) -> KeyedTable:
     """Open the stored loan table, starting it as a copy of ``bureau`` if there is none yet."""
     unchanged = derive(bureau, {"line_id": "bigint(NULL)", "origin": "'kept'"})
@@ -53,10 +64,9 @@ def merge_bureau_reports(table: KeyedTable, lines: DataFrame) -> None:
 
     A stored row remembers the line it came from, so deliveries give the same table in any order.
     """
-    reports = project(judge_bureau_lines(lines).where(f"verdict = '{OK}'"), [*_BUREAU_COLUMNS, "line_id"])
     age = f"struct({', '.join(_REPORT_AGE)})"
     stored = table.read().selectExpr(BUREAU_LOAN, f"{age} AS _stored_age", "origin")
-    newest = materialize(latest_row(reports, [BUREAU_LOAN], _REPORT_AGE), "reports")
+    newest = materialize(newest_reports(valid_reports(lines)), "reports")
     candidates = look_up(newest, stored, [BUREAU_LOAN])
     winners = candidates.where(f"origin IS NULL OR {age} > _stored_age").drop("_stored_age")
     table.upsert(derive(winners, {"origin": "if(origin IN ('kept', 'updated'), 'updated', 'inserted')"}))
@@ -66,12 +76,15 @@ def merge_bureau_reports(table: KeyedTable, lines: DataFrame) -> None:
 class RepaymentFeatureStore:
     """Repayment features per applicant that follow numbered deliveries of payments.
 
-    Each delivery is reduced once to mergeable parts per loan, and those are kept. A refresh merges
-    the parts of the applicants in the new delivery; it never reads earlier payments again.
+    Each delivery is reduced once to mergeable parts per loan, and those are kept. A refresh picks out
+    the parts of the applicants in the new delivery and merges only them; it never reads earlier payments
+    again. Beyond ``max_part_tables``, the parts are compacted to one per loan. Tables that a compaction
+    covers are no longer read and are left to the owner's retention rules.
     """
 
     spark: SparkSession
     folder: str
+    max_part_tables: int = 16
 
     def read(self) -> DataFrame:
         """Return the features, with each applicant's ``first_delivery`` and ``last_delivery``."""
@@ -79,21 +92,27 @@ class RepaymentFeatureStore:
 
     def apply(self, payments: DataFrame, delivery: int) -> None:
         """Fold in a delivery. Its rows count once, however often this number is applied."""
-        parts_folder, name = child_path(self.folder, "loan_parts"), f"delivery_{delivery}"
-        parts = _loan_parts(payments, delivery)
-        if not is_committed(self.spark, table_path(parts_folder, name)):
-            write_table(parts, parts_folder, name)
-
-        reader, features = self.spark.read.schema(parts.schema), self._features
-        stored = [child_path(parts_folder, entry) for entry in list_names(self.spark, parts_folder)]
-        merged = _merged_features(reader.parquet(*(path for path in stored if is_committed(self.spark, path))))
-        if not features.exists():
-            features.replace(merged)
+        applied, tables = self._state()
+        if delivery in applied:
             return
-        # Spark applies a broadcast list before the merge. A long one is applied after it, when even
-        # the applicant with the most loans is a single row.
-        affected = broadcast_if_small(distinct_keys(reader.parquet(table_path(parts_folder, name)), [APPLICANT]))
-        features.upsert(merged.join(affected, APPLICANT, "left_semi"))
+        folder, tables = child_path(self.folder, "loan_parts"), [*tables, f"delivery_{delivery}"]
+        new = write_table(_loan_parts(payments, delivery), folder, tables[-1])
+        parts = self.spark.read.schema(new.schema).parquet(*(table_path(folder, name) for name in tables))
+        if applied:
+            self._features.upsert(_merged_features(semi_join(parts, new, [APPLICANT])))
+        else:
+            self._features.replace(_merged_features(parts))
+        if len(tables) > self.max_part_tables:
+            tables = [f"compacted_{delivery}"]
+            write_table(combine_parts(parts, [APPLICANT, LOAN], _DELIVERIES), folder, tables[0])
+        entry = child_path(self.folder, "log", f"{len(applied):010d}.json")
+        write_json(self.spark, entry, [[*applied, delivery], tables])
+
+    def _state(self) -> tuple[list[int], list[str]]:
+        """Give the applied deliveries and the tables that hold their parts, from the log's last whole entry."""
+        log = child_path(self.folder, "log")
+        entries = (read_json(self.spark, child_path(log, name)) for name in reversed(list_names(self.spark, log)))
+        return next(filter(None, entries), ([], []))
 
     @cached_property
     def _features(self) -> KeyedTable:
@@ -104,9 +123,8 @@ class RepaymentFeatureStore:
 
 def _loan_parts(payments: DataFrame, delivery: int) -> DataFrame:
     parts = reduce_to_parts(with_punctuality(payments), [APPLICANT, LOAN], REFRESHED_FEATURES)
-    return derive(parts, {"delivery": f"bigint({delivery})"})
+    return derive(parts, dict.fromkeys(_DELIVERIES, f"bigint({delivery})"))
 
 
 def _merged_features(parts: DataFrame) -> DataFrame:
-    deliveries = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
-    return merge_parts(parts, [APPLICANT], REFRESHED_FEATURES, deliveries)
+    return merge_parts(parts, [APPLICANT], REFRESHED_FEATURES, _DELIVERIES)

@@ -9,8 +9,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from creditloom.functions.names import Sql, quote
 from creditloom.operators.columns import derive, prefix_columns, project, union_by_name
+from creditloom.operators.joins import look_up
 from creditloom.session import local_table
-from creditloom.storage import child_path, is_committed, list_names
+from creditloom.storage import child_path, is_committed, list_names, materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
@@ -68,7 +69,7 @@ class KeyedTable:
         if delete_where is not None:
             # A removal is recorded only for a key that is stored, so a short list stays short on disk.
             stored = derive(project(self.read(), self.keys), {"_stored": "true"})
-            changes = changes.join(stored, list(self.keys), "left").where(f"NOT {_DELETED} OR _stored")
+            changes = look_up(materialize(changes, "changes"), stored, self.keys).where(f"NOT {_DELETED} OR _stored")
         self._write(changes, _CHANGE)
         if len(self._live_folders()) > self.max_changes:
             self.replace(self.read())

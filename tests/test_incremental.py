@@ -1,5 +1,7 @@
 """Stored tables come out the same however deliveries are ordered, repeated or interrupted."""
 
+import re
+
 import pytest
 
 from creditloom.jobs.definitions import definition
@@ -7,7 +9,20 @@ from creditloom.jobs.loading import add_payment_delivery, installment_features_r
 from creditloom.plans.incremental import RepaymentFeatureStore, merge_bureau_reports, open_bureau_table
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.tables import read_tables
-from tests.support import Stopped, assert_rows, assert_same_table, run_sql, sample_data, stop, write_inputs
+from tests.support import (
+    Stopped,
+    assert_rows,
+    assert_same_table,
+    configured,
+    final_plan,
+    run_sql,
+    sample_data,
+    stop,
+    write_inputs,
+)
+
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+FILTERED_AT_THE_SCAN = r"BroadcastHashJoin .* LeftSemi.*\n(?:(?!.*Exchange).*\n)*.*FileScan"
 
 
 def test_bureau_deliveries_may_come_in_any_order_and_twice(spark, tmp_path):
@@ -40,3 +55,32 @@ def test_a_refresh_writes_only_the_affected_applicants(spark, tmp_path):
     totals = RepaymentFeatureStore(spark, str(tmp_path)).read().select("sk_id_curr", "ins_amt_payment_sum")
     assert_rows(totals, [(1, 10), (2, 30), (3, 10)])
     assert_rows(spark.read.parquet(f"{tmp_path}/features/*-change").select("sk_id_curr"), [(2,), (3,)])
+
+
+def test_compacted_parts_give_the_same_features(spark, odd_data, tmp_path):
+    (payments,) = read_tables(spark, odd_data, "installments_payments")
+    at_once, monthly = (RepaymentFeatureStore(spark, str(tmp_path / name), max_part_tables=2) for name in "ab")
+    at_once.apply(payments, 0)
+    for month in (0, 1, 2, 1, 3):
+        monthly.apply(payments.where(f"pmod(hash(*), 4) = {month}"), month)
+    assert (tmp_path / "b/loan_parts/compacted_2.parquet").exists()
+    assert_same_table(*(store.read().drop("first_delivery", "last_delivery") for store in (monthly, at_once)))
+
+
+def test_a_small_delivery_picks_out_its_applicants_before_anything_is_shuffled(spark, tmp_path, monkeypatch):
+    (payments,), plans = read_tables(spark, sample_data("sf0.01"), "installments_payments"), []
+    store = RepaymentFeatureStore(spark, str(tmp_path))
+    store.apply(payments, 0)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows: plans.append(final_plan(rows)))
+    with configured(spark, SMALL_BROADCASTS):
+        store.apply(payments.limit(3), 1)
+    assert re.search(FILTERED_AT_THE_SCAN, plans[0])
+
+
+def test_a_small_batch_of_removals_does_not_shuffle_the_stored_table(spark, tmp_path, monkeypatch):
+    table, plans = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"]), []
+    table.replace(spark.range(100_000))
+    monkeypatch.setattr(KeyedTable, "_write", lambda table, rows, kind: plans.append(final_plan(rows)))
+    with configured(spark, SMALL_BROADCASTS):
+        table.upsert(spark.range(-2, 2, numPartitions=1), delete_where="id % 2 = 0")
+    assert re.search(FILTERED_AT_THE_SCAN, plans[0])
