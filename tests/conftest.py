@@ -1,5 +1,6 @@
 """The Spark session and the data sets that tests share."""
 
+import os
 from collections.abc import Iterator
 
 import pytest
@@ -16,6 +17,11 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_configure() -> None:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
