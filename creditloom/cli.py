@@ -95,7 +95,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name, type=kind)
     elif isinstance(default, TreeSettings):
         group = command.add_argument_group("tree settings", "a preset, and values that replace the preset's")
-        group.add_argument("--preset", choices=PRESETS, default="quick", help="default: %(default)s")
+        group.add_argument("--preset", choices=PRESETS, default="full", help="default: %(default)s")
         for field in fields(TreeSettings):
             group.add_argument(_flag(field.name), type=field.type)
     elif isinstance(default, bool):

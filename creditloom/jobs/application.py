@@ -20,7 +20,8 @@ def application_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_documents_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each applicant's number of documents, the kurtosis of the document flags, and an age band."""
-    return _per_applicant(spark, data_dir, application.DOCUMENT_AND_AGE_FEATURES)
+    applicants = read_applicants(spark, data_dir)
+    return applicants.selectExpr(APPLICANT, *named(application.document_and_age_features(applicants)))
 
 
 def application_external_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from creditloom.operators.columns import project
 from creditloom.plans import bureau
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
 from creditloom.sources.tables import read_table, read_tables
-from creditloom.storage import store
+from creditloom.storage import materialize, store
 
 
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,13 @@ def bureau_loan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bureau_loan_length_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each bureau loan a benchmark: the means of all loans with an equally long monthly history."""
-    compared = bureau.with_loan_length_means(_loans(spark, data_dir))
+    compared = _compared_loans(spark, data_dir)
     return project(compared, [BUREAU_LOAN, APPLICANT, "months_balance_size", *bureau.LOAN_LENGTH_MEANS])
 
 
 def bureau_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all of each applicant's bureau loans."""
-    return bureau.per_applicant(bureau.with_loan_length_means(_loans(spark, data_dir)), bureau.OVERALL)
+    return bureau.per_applicant(_compared_loans(spark, data_dir), bureau.OVERALL)
 
 
 def bureau_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,7 @@ def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return bureau.loans(*read_tables(spark, data_dir, "bureau", "bureau_balance"))
+
+
+def _compared_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bureau.with_loan_length_means(materialize(_loans(spark, data_dir), "bureau_loans"))

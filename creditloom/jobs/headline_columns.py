@@ -78,3 +78,10 @@ MATRIX = """
     bureau_active_credit_to_income_ratio current_to_approved_credit_mean_ratio payment_mean_to_annuity_ratio
     cta_credit_to_annuity_mean_ratio days_decision_mean_to_birth days_credit_mean_to_employed
 """.split()
+
+# One or two features from every block of the matrix.
+EACH_BLOCK = """
+    organization_type days_employed group_ext_sources_median bureau_amt_credit_sum_mean bureau_ll_status_12345_mean
+    prev_name_contract_status_refused_mean prev_active_remaining_debt_sum pos_months_balance_size
+    pos_name_contract_status_active_mean ins_dpd_mean cc_limit_use_mean payment_mean_to_annuity_ratio
+""".split()

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.functions.names import quote
 from creditloom.jobs import headline_columns
 from creditloom.jobs.inputs import read_applicants
 from creditloom.jobs.workspace import Workspace
-from creditloom.operators.columns import project
+from creditloom.operators.columns import derive, find_columns, project
 from creditloom.operators.profile import narrow_types
-from creditloom.plans import matrix
-from creditloom.sources.tables import read_tables
-from creditloom.storage import write_table
+from creditloom.plans import matrix, pos
+from creditloom.plans.matrix_store import MatrixStore
+from creditloom.sources.schemas import APPLICANT, TARGET
+from creditloom.sources.tables import LATER, Export, read_table, read_tables
+from creditloom.storage import output_folder, write_table
 
 
 def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,14 +21,56 @@ def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.cross_table_ratios(read_applicants(spark, data_dir), *histories)
 
 
-def feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_columns: bool = False
-) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table of all features, one row per applicant, and return the headline ones."""
-    stored = Workspace.open(spark, data_dir, output_dir, extra_columns=extra_columns).rebuild_matrix()
+    return project(Workspace.open(spark, data_dir, output_dir).rebuild_matrix().rows, headline_columns.MATRIX)
+
+
+def open_schema_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = LATER
+) -> DataFrame:
+    """Store the matrix of the export whose tables begin with ``prefix``, and show what its undeclared columns became.
+
+    Numbers are kept and texts are coded. ``extra_pos_shares`` lists the shares of further point-of-sale texts.
+    """
+    workspace = Workspace.open(spark, data_dir, output_dir, prefix)
+    stored = workspace.rebuild_matrix()
+    shares = stored.encoding.share_list(pos.PREFIX, workspace.export.undeclared("pos_cash_balance"))
+    leading = [APPLICANT, TARGET, *workspace.export.undeclared("application_train"), "document_count", "new_doc_kurt"]
+    return stored.rows.selectExpr(*map(quote, leading), f"{shares} AS extra_pos_shares", *headline_columns.EACH_BLOCK)
+
+
+def add_export(spark: SparkSession, data_dir: str, output_dir: str, delivery: str, prefix: str = "") -> DataFrame:
+    """Add the new applicants of an export to the growing matrix in ``output_dir``, and return its headline features.
+
+    Give each delivery its own name. A name that was applied before adds nothing.
+    """
+    stored = MatrixStore(spark, output_dir).add_export(delivery, Export(spark, data_dir, prefix, extra_columns=False))
     return project(stored.rows, headline_columns.MATRIX)
 
 
+def add_bureau_reports(spark: SparkSession, data_dir: str, output_dir: str, delivery: str) -> DataFrame:
+    """Merge delivered bureau lines into the growing matrix in ``output_dir``, and return its headline features."""
+    lines = read_table(spark, data_dir, "bureau_csv_lines")
+    return project(MatrixStore(spark, output_dir).add_bureau_reports(delivery, lines).rows, headline_columns.MATRIX)
+
+
+def feature_matrix_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = LATER
+) -> DataFrame:
+    """Store the matrix, then bring it up to date with the export under ``prefix`` and with the bureau's reports.
+
+    ``origin`` tells whether an applicant came with the first export or the later one.
+    """
+    folder = output_folder(spark, output_dir, "matrix_store")
+    add_export(spark, data_dir, folder, "first")
+    add_export(spark, data_dir, folder, "later", prefix)
+    rows = add_bureau_reports(spark, data_dir, folder, "bureau")
+    later = derive(MatrixStore(spark, folder).applicants_of("later"), {"origin": "'later'"})
+    features = map(quote, find_columns(rows, exclude=[APPLICANT]))
+    return rows.join(later, APPLICANT, "left").selectExpr(APPLICANT, "coalesce(origin, 'first') AS origin", *features)
+
+
 def narrow_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the matrix with the narrowest types that hold it, and report each column's range and type."""
     workspace = Workspace.open(spark, data_dir, output_dir)

@@ -1,4 +1,4 @@
-"""Jobs that train and judge default models. Unless told otherwise they use the ``QUICK`` settings.
+"""Jobs that train and judge default models. Unless told otherwise they use the ``FULL`` settings.
 
 Jobs that are given the same ``output_dir`` share its feature matrix and fold models, and one that
 was stopped goes on from the models that it had finished.
@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.functions.names import quote
 from creditloom.jobs.inputs import read_labelled
 from creditloom.jobs.workspace import Workspace
 from creditloom.model import result_files, selection
@@ -15,18 +16,25 @@ from creditloom.model.cross_validation import PREDICTION, auc_report
 from creditloom.model.folds import FOLD, HELD_OUT, Folds
 from creditloom.model.result_files import SUFFIX
 from creditloom.model.saved_model import DefaultModel
-from creditloom.model.settings import FOLDS, QUICK, SEED, TreeSettings
+from creditloom.model.settings import FOLDS, FULL, SEED, TreeSettings
 from creditloom.model.training_set import TrainingSet
-from creditloom.operators.columns import project
+from creditloom.operators.columns import find_columns, project
 from creditloom.operators.encode import apply_label_codes
-from creditloom.plans import application
+from creditloom.plans import application, pos, previous
 from creditloom.plans.matrix import load_matrix
+from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT, TARGET
+from creditloom.sources.tables import LATER, Export
 from creditloom.storage import child_path, scratch_folder, store, write_table
 
-# Searches fit many models, so they compare them on fewer folds.
-SEARCH_FOLDS = 3
-SEARCH_GRID = {"max_depth": (2, 3), "learning_rate": (0.2, 0.5)}
+SEARCH_GRID = {
+    "max_depth": (6, 10),
+    "learning_rate": (0.005, 0.02),
+    "min_leaf_rows": (20, 100),
+    "feature_fraction": (0.25, 0.5),
+}
+
+_LABELLED_ID = (APPLICANT, TARGET)
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -45,7 +53,7 @@ def oof_predictions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = FULL,
     suffix: str = SUFFIX,
 ) -> DataFrame:
     """Score every labelled applicant with the model that left them out, and write the out-of-fold file."""
@@ -59,7 +67,7 @@ def submission_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = FULL,
     suffix: str = SUFFIX,
 ) -> DataFrame:
     """Score every unlabelled applicant with the mean of the fold models, and write the submission file."""
@@ -73,7 +81,7 @@ def feature_importance(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = FULL,
     suffix: str = SUFFIX,
 ) -> DataFrame:
     """Rank all predictors by their mean gain in the fold models, and write the importance file."""
@@ -83,8 +91,31 @@ def feature_importance(
     return importance
 
 
+def open_schema_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = FULL,
+    prefix: str = LATER,
+) -> DataFrame:
+    """Rank all predictors of the export under ``prefix``, marking those from undeclared columns, to see what they add.
+
+    The ranking and the AUC report are stored as tables; no result files are written.
+    """
+    workspace = Workspace.open(spark, data_dir, output_dir, prefix)
+    result = workspace.cross_validation(settings)
+    predictions = write_table(result.out_of_fold(), workspace.folder, "oof_predictions")
+    result_files.write_auc_report(predictions, workspace.folder)
+    texts, shares = workspace.export.undeclared("pos_cash_balance"), workspace.matrix.encoding.shares[pos.PREFIX]
+    undeclared = workspace.export.undeclared("application_train")
+    undeclared += [share.share_column(pos.PREFIX) for share in shares if share.column in texts]
+    ranked = result.importance()
+    marked = ranked.select("feature", ranked.feature.isin(undeclared).alias("undeclared"), "gain", "split", "gain_rank")
+    return result_files.store_importance(marked, workspace.folder)
+
+
 def cross_validation_auc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """Store the out-of-fold predictions and report their AUC per fold and, as fold 0, pooled."""
     workspace = Workspace.open(spark, data_dir, output_dir)
@@ -93,7 +124,7 @@ def cross_validation_auc(
 
 
 def stratified_cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """Give out-of-fold predictions on folds that keep the class balance, and store and log their AUC."""
     workspace = Workspace.open(spark, data_dir, output_dir)
@@ -104,7 +135,7 @@ def stratified_cross_validation(
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """Trace training and validation AUC tree by tree, without stopping early, to show where overfitting starts."""
     workspace = Workspace.open(spark, data_dir, output_dir)
@@ -112,22 +143,30 @@ def learning_curve(
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """Report each fold's validation AUC up to where it stopped improving, and the number of trees to predict with."""
     return Workspace.open(spark, data_dir, output_dir).cross_validation(settings).stopping_report()
 
 
 def train_default_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = FULL
 ) -> DataFrame:
     """Train one model on nine tenths of the labelled applicants, save it as ``model``, and score everyone with it."""
     workspace = Workspace.open(spark, data_dir, output_dir)
-    data, model_folder = workspace.training_set(settings), child_path(workspace.folder, "model")
-    DefaultModel.train(data, workspace.matrix.encoding, settings, model_folder)
-    scores = data.folds.assign(DefaultModel.load(spark, model_folder).score(data.features, keep=[APPLICANT, TARGET]))
-    role = f"CASE WHEN {TARGET} IS NULL THEN 'score' WHEN {FOLD} = {HELD_OUT} THEN 'valid' ELSE 'train' END AS role"
-    return write_table(scores.selectExpr(APPLICANT, TARGET, role, PREDICTION), workspace.folder, "model_scores")
+    data, model = workspace.train_model(settings)
+    scores = _with_roles(model.score(data.features, keep=_LABELLED_ID), data.folds)
+    return write_table(scores, workspace.folder, "model_scores")
+
+
+def score_reasons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = FULL
+) -> DataFrame:
+    """Train and save one model, and store every applicant's score with its reasons, the strongest for refusal first."""
+    workspace = Workspace.open(spark, data_dir, output_dir)
+    data, model = workspace.train_model(settings)
+    explained = _with_roles(model.explain(data.features, keep=_LABELLED_ID), data.folds)
+    return write_table(explained, workspace.folder, "score_reasons")
 
 
 def score_applicants(spark: SparkSession, matrix_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,7 +175,38 @@ def score_applicants(spark: SparkSession, matrix_dir: str, model_dir: str, outpu
     return store(DefaultModel.load(spark, model_dir).score(matrix.rows, matrix.encoding), output_dir, "scores")
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def explain_applicants(
+    spark: SparkSession, matrix_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score a stored feature matrix with a saved model, and store what each predictor adds to each score."""
+    matrix = load_matrix(spark, matrix_dir)
+    return store(DefaultModel.load(spark, model_dir).explain(matrix.rows, matrix.encoding), output_dir, "score_reasons")
+
+
+def score_later_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = FULL,
+    prefix: str = LATER,
+) -> DataFrame:
+    """Train a model on the first export and score the one under ``prefix``, whose codes and share columns differ.
+
+    ``category_codes`` and ``channel_shares`` show each applicant as the model sees them, matched by exact text.
+    """
+    first = Workspace.open(spark, data_dir, output_dir)
+    later = Workspace(Export(spark, data_dir, prefix, extra_columns=False), child_path(first.folder, "later"))
+    (_, model), matrix = run_side_by_side(spark, lambda: first.train_model(settings), lambda: later.matrix)
+    scores = score_applicants(spark, later.folder, first.model_folder, later.folder)
+    matched = model.encoding.translate(matrix.rows, matrix.encoding).selectExpr(
+        *_LABELLED_ID,
+        f"array({', '.join(map(quote, model.encoding.categorical))}) AS category_codes",
+        f"{model.encoding.share_list(previous.PREFIX, ['channel_type'])} AS channel_shares",
+    )
+    return matched.join(scores, APPLICANT)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = FULL) -> DataFrame:
     """Show which application inputs the model can do without, by the held-out AUC lost when each is shuffled."""
     labelled = read_labelled(spark, data_dir)
     categorical = application.text_columns(labelled)
@@ -149,8 +219,8 @@ def feature_elimination(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TreeSettings = QUICK,
-    folds: int = SEARCH_FOLDS,
+    settings: TreeSettings = FULL,
+    folds: int = FOLDS,
     keep_share: float = selection.KEEP_SHARE,
     tolerance: float = selection.AUC_TOLERANCE,
 ) -> DataFrame:
@@ -171,9 +241,9 @@ def parameter_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = FULL,
     grid: Mapping[str, Sequence] = SEARCH_GRID,
-    folds: int = SEARCH_FOLDS,
+    folds: int = FOLDS,
 ) -> DataFrame:
     """Rank every combination of the grid's tree settings by cross-validated AUC, and store the ranking."""
     workspace = Workspace.open(spark, data_dir, output_dir)
@@ -181,3 +251,8 @@ def parameter_search(
     folder = workspace.models_folder(settings, folds=folds, grid=list(grid.items()))
     ranking = selection.search_settings(data, settings, grid, folder)
     return write_table(ranking.coalesce(1), workspace.folder, "parameter_search")
+
+
+def _with_roles(scores: DataFrame, folds: Folds) -> DataFrame:
+    role = f"CASE WHEN {TARGET} IS NULL THEN 'score' WHEN {FOLD} = {HELD_OUT} THEN 'valid' ELSE 'train' END AS role"
+    return folds.assign(scores).selectExpr(*_LABELLED_ID, role, *find_columns(scores, exclude=_LABELLED_ID))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from creditloom.functions.names import Sql
 from creditloom.jobs.inputs import read_labelled
 from creditloom.model.saved_model import DefaultModel
-from creditloom.model.settings import QUICK, TreeSettings
+from creditloom.model.settings import FULL, TreeSettings
 from creditloom.operators.columns import project
 from creditloom.plans import cards
 from creditloom.plans.installments import INSTALMENT
@@ -89,7 +89,7 @@ def score_new_applications(
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = FULL,
 ) -> DataFrame:
     """Score applications as they arrive. The first run trains the model on ``data_dir``; later ones reuse it."""
     folder = child_path(output_dir, "application_scores")

@@ -2,63 +2,78 @@
 
 import logging
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import __version__
-from creditloom.jobs.inputs import write_extracts
+from creditloom.jobs.inputs import DEBUG_ROWS
 from creditloom.model.cross_validation import CrossValidation, cross_validate
+from creditloom.model.saved_model import DefaultModel
 from creditloom.model.settings import FOLDS, TreeSettings
 from creditloom.model.training_set import TrainingSet
+from creditloom.operators.ordered import first_rows
+from creditloom.plans.blocks import store_blocks
 from creditloom.plans.matrix import FeatureTable, build_matrix, load_matrix, stored_version
+from creditloom.session import run_concurrently
 from creditloom.sources.schemas import INPUT_SCHEMAS
-from creditloom.sources.tables import locate_table, read_inputs
-from creditloom.storage import child_path, content_key, fingerprint, output_folder
+from creditloom.sources.tables import Export
+from creditloom.storage import Stages, child_path, content_key, output_folder
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """The feature matrix of the inputs in ``data_dir`` and the fold models fitted on it, all stored in ``folder``.
+    """The feature matrix of an ``export`` and the fold models fitted on it, all stored in ``folder``.
 
     Each stage is filed under a hash of everything it depends on. A job that is started again after
     a stop, or another job given the same folder, finds the finished stages and goes on from there;
     changed inputs or settings are computed afresh. With ``debug``, only an extract of each input is
-    used. With ``extra_columns``, application columns beyond the declared ones become predictors too.
+    used. Columns that the export brings beyond the declared ones become predictors too.
     """
 
-    spark: SparkSession
-    data_dir: str
+    export: Export
     folder: str
     debug: bool = False
-    extra_columns: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None, **options: bool) -> "Workspace":
-        """Work in ``output_dir`` or, without one, in a new folder."""
-        return cls(spark, data_dir, output_folder(spark, output_dir, "run"), **options)
+    def open(
+        cls, spark: SparkSession, data_dir: str, output_dir: str | None, prefix: str = "", debug: bool = False
+    ) -> "Workspace":
+        """Work on the export in ``data_dir``, in ``output_dir`` or, without one, in a new folder."""
+        return cls(Export(spark, data_dir, prefix), output_folder(spark, output_dir, "run"), debug)
+
+    @property
+    def model_folder(self) -> str:
+        """Where :meth:`train_model` saves its model."""
+        return child_path(self.folder, "model")
 
     @cached_property
     def matrix(self) -> FeatureTable:
         """The stored matrix; it is built first unless this version of it is finished."""
-        if stored_version(self.spark, self.folder) == self._matrix_version:
+        if stored_version(self.export.spark, self.folder) == self._matrix_version:
             _log.info("reusing the feature matrix in %s", self.folder)
-            return load_matrix(self.spark, self.folder)
+            return load_matrix(self.export.spark, self.folder)
         return self.rebuild_matrix()
 
     def rebuild_matrix(self) -> FeatureTable:
-        """Build and store the matrix, replacing an earlier one."""
-        inputs = read_inputs(self.spark, self.data_dir, self.extra_columns)
-        if self.debug:
-            inputs = write_extracts(self.spark, inputs, child_path(self.folder, "debug_extract"))
-        return build_matrix(inputs, self.folder, self._matrix_version)
+        """Assemble and store the matrix, replacing an earlier one. Blocks whose inputs are unchanged are kept."""
+        inputs = dict(zip(INPUT_SCHEMAS, run_concurrently(self.export.spark, self._input, INPUT_SCHEMAS)))
+        return build_matrix(store_blocks(inputs, self._stages), self.folder, self._matrix_version)
 
     def training_set(self, settings: TreeSettings, folds: int = FOLDS, stratify: bool = False) -> TrainingSet:
-        """Split the matrix into folds, which come out the same on every run."""
-        return TrainingSet.of(self.matrix.rows, self.matrix.encoding.categorical, settings, folds, stratify)
+        """Split the matrix into repeatable folds. Undeclared texts may be ids, so their codes count as numbers."""
+        declared = INPUT_SCHEMAS["application_train"].names
+        categorical = [name for name in self.matrix.encoding.categorical if name in declared]
+        return TrainingSet.of(self.matrix.rows, categorical, settings, folds, stratify)
+
+    def train_model(self, settings: TreeSettings) -> tuple[TrainingSet, DefaultModel]:
+        """Fit and save one model on all folds but the held-out one; give the training set and the saved copy."""
+        data = self.training_set(settings)
+        DefaultModel.train(data, self.matrix.encoding, settings, self.model_folder)
+        return data, DefaultModel.load(self.export.spark, self.model_folder)
 
     def cross_validation(
         self, settings: TreeSettings, folds: int = FOLDS, stratify: bool = False, stop_early: bool = True
@@ -71,8 +86,19 @@ class Workspace:
         """Name the folder for the models that are fitted on this matrix with these settings and further choices."""
         return child_path(self.folder, "fold_models", content_key(self._matrix_version, asdict(settings), choices))
 
-    @cached_property
+    @property
     def _matrix_version(self) -> str:
-        paths = [locate_table(self.spark, self.data_dir, name) for name in INPUT_SCHEMAS]
-        inputs = {path: fingerprint(self.spark, path) for path in paths}
-        return content_key(__version__, inputs, self.debug, self.extra_columns)
+        return content_key(self._stages.versions)
+
+    @cached_property
+    def _stages(self) -> Stages:
+        versions = {name: [__version__, self.debug, self.export.version(name)] for name in INPUT_SCHEMAS}
+        return Stages(self.export.spark, child_path(self.folder, "stages"), versions)
+
+    def _input(self, name: str) -> DataFrame:
+        """Read an input; CSV is parsed once, into a typed table."""
+        read = partial(self.export.read, name)
+        rows = self._stages.table(f"typed_{name}", [name], read) if self.export.is_csv(name) else read()
+        if self.debug:
+            return self._stages.table(f"extract_{name}", [name], lambda: first_rows(rows, rows.columns, DEBUG_ROWS))
+        return rows

@@ -1,17 +1,25 @@
-"""Spark ML's gradient-boosted trees, with scores after any number of trees and stopping on AUC."""
+"""Spark ML's gradient-boosted trees, with scores after any number of trees and stopping on AUC.
 
-import re
-from collections.abc import Sequence
+An ensemble's margin is the weighted sum of its trees, and stands for half the log-odds of default.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from creditloom.functions.arrays import number_array, running_totals
+from creditloom.functions.arrays import running_totals
+from creditloom.functions.names import literal, quote
 from creditloom.model.metrics import roc_auc
-from creditloom.model.predictors import FEATURES
+from creditloom.model.predictors import FEATURES, largest_category
 from creditloom.model.settings import TreeSettings
+from creditloom.operators.columns import derive, summarize
 from creditloom.sources.schemas import TARGET
 from creditloom.storage import child_path, read_json, shared_folder, write_json
 
@@ -19,37 +27,42 @@ ROUND = "boost_round"
 
 _TREES = "trees"
 _MANIFEST = "boosting.json"
-_LEAVES = "_leaves"
-_PROBABILITY = "_probability"
-# The fields of Spark's saved tree nodes that importance needs.
-_NODE_SCHEMA = "nodeData struct<rawCount: bigint, gain: double, leftChild: int, split: struct<featureIndex: int>>"
+_RAW = "_raw"
+_MARGIN = "_margin"
+_RESIDUAL = "_residual"
+# Curves are ranked so many rounds at a time, which bounds the width of a row and the size of a shuffle.
+_ROUNDS_PER_PASS = 50
+# The fields of Spark's saved tree nodes that are needed here.
+_NODE_SCHEMA = """treeID int, nodeData struct<id: int, prediction: double, rawCount: bigint, gain: double,
+    leftChild: int, rightChild: int, split: struct<featureIndex: int>>"""
 
 
 @dataclass(frozen=True)
 class Booster:
-    """An ensemble that is saved in ``folder``, and the validation curve, if any, that chose its length."""
+    """An ensemble that is saved in ``folder``, and the validation curve, if any, that chose its length.
+
+    Spark does not start from the default rate, so short ensembles overstate risk. ``offset`` is added to the
+    log-odds to make the training rows' mean score equal their default rate; it changes no ranking.
+    """
 
     trees: GBTClassificationModel
     folder: str
     valid_aucs: tuple[float, ...]
+    offset: float
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, valid: DataFrame | None, settings: TreeSettings, folder: str, expected_rounds: int = 0
-    ) -> "Booster":
-        """Boost trees and save them as a Spark ML model. With ``valid`` rows, their AUC decides how many are kept.
-
-        A good guess at that number in ``expected_rounds`` saves time, and never changes the result.
-        """
+    def fit(cls, train: DataFrame, valid: DataFrame | None, settings: TreeSettings, folder: str) -> "Booster":
+        """Boost trees and save them as a Spark ML model. With ``valid`` rows, their AUC decides how many are kept."""
         spark = train.sparkSession
         if valid is None:
             trees, curve = _boost(train, settings, settings.max_rounds), []
         else:
-            trees, curve = _boost_while_improving(train, valid, settings, first_attempt(settings, expected_rounds))
+            trees, curve = _boost_while_improving(train, valid, settings)
+        offset = _calibrating_offset(_with_margin(train, trees))
         write_json(spark, child_path(folder, _MANIFEST), None)
         trees.write().overwrite().save(child_path(folder, _TREES))
-        write_json(spark, child_path(folder, _MANIFEST), {"valid_aucs": curve})
-        return cls(trees, folder, tuple(curve))
+        write_json(spark, child_path(folder, _MANIFEST), {"valid_aucs": curve, "offset": offset})
+        return cls(trees, folder, tuple(curve), offset)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Booster | None":
@@ -57,7 +70,8 @@ class Booster:
         manifest = read_json(spark, child_path(folder, _MANIFEST))
         if manifest is None:
             return None
-        return cls(GBTClassificationModel.load(child_path(folder, _TREES)), folder, tuple(manifest["valid_aucs"]))
+        trees = GBTClassificationModel.load(child_path(folder, _TREES))
+        return cls(trees, folder, tuple(manifest["valid_aucs"]), manifest["offset"])
 
     @property
     def rounds(self) -> int:
@@ -66,28 +80,29 @@ class Booster:
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of default."""
-        return self.trees.transform(rows).select(*rows.columns, vector_to_array(_PROBABILITY)[1].alias(name))
+        probability = f"1 / (1 + exp(-2 * {_MARGIN} - {literal(self.offset)}))"
+        return derive(_with_margin(rows, self.trees), {name: probability}).drop(_MARGIN)
 
-    def splits(self, spark: SparkSession) -> DataFrame:
-        """Give the ``position`` of the predictor and the loss reduction (``gain``) of every split."""
-        nodes = spark.read.schema(_NODE_SCHEMA).parquet(child_path(self.folder, _TREES, "data")).select("nodeData.*")
-        return nodes.where("leftChild >= 0").selectExpr("split.featureIndex AS position", "gain * rawCount AS gain")
+    def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the array of the leaves that a row reaches; in each tree they are numbered from left to right."""
+        reached = self.trees.copy().setLeafCol(name).transform(rows).drop(_RAW)
+        return reached.withColumn(name, vector_to_array(name).cast("array<int>"))
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """Read the saved nodes. In each ``tree`` their ids run from the root, depth first and left before right."""
+        saved = spark.read.schema(_NODE_SCHEMA).parquet(child_path(self.folder, _TREES, "data"))
+        return saved.selectExpr("treeID AS tree", "nodeData.*", "nodeData.split.featureIndex AS position").drop("split")
 
-def with_margins(rows: DataFrame, trees: GBTClassificationModel, name: str) -> DataFrame:
-    """Add the array of a row's scores after 1, 2, ... trees, from a single pass through the trees."""
-    steps = _leaf_steps(trees)
-    widest = max(map(len, steps))
-    table = number_array(step for leaves in steps for step in leaves + [0.0] * (widest - len(leaves)))
-    added = f"transform({_LEAVES}, (leaf, tree) -> {table}[tree * {widest} + int(leaf)])"
-    reached = trees.transform(rows).withColumn(_LEAVES, vector_to_array(_LEAVES))
-    return reached.selectExpr(*rows.columns, f"{running_totals(added, len(steps))} AS {name}")
+    def splits(self, spark: SparkSession) -> DataFrame:
+        """Give the ``position`` of the predictor and the loss reduction (``gain``) of every split."""
+        return self.nodes(spark).where("leftChild >= 0").selectExpr("position", "gain * rawCount AS gain")
 
 
-def auc_by_round(rows: DataFrame, keys: Sequence[str], margins: str, rounds: int) -> DataFrame:
-    """Give the exact ``auc`` per key and ``ROUND`` from the arrays that :func:`with_margins` added."""
-    staged = rows.selectExpr(*keys, TARGET, margins, f"explode(sequence(1, {rounds})) AS {ROUND}")
-    return roc_auc(staged, [*keys, ROUND], f"try_element_at({margins}, {ROUND})")
+def auc_by_round(rows: DataFrame, keys: Sequence[str], trees: GBTClassificationModel, done: int = 0) -> Iterator[Row]:
+    """Give the exact ``auc`` per key after each ``ROUND`` beyond the first ``done``, in the order of rounds."""
+    for first in range(done, trees.getNumTrees, _ROUNDS_PER_PASS):
+        staged = _staged_margins(rows, keys, trees, range(first, min(first + _ROUNDS_PER_PASS, trees.getNumTrees)))
+        yield from sorted(roc_auc(staged, [ROUND, *keys], _MARGIN).collect(), key=lambda row: row[ROUND])
 
 
 def best_round(curve: Sequence[float], patience: int) -> int:
@@ -101,66 +116,112 @@ def best_round(curve: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def first_attempt(settings: TreeSettings, expected_rounds: int = 0) -> int:
-    """Choose how many trees to fit before the first look at validation AUC, with room for a later peak."""
-    return min(settings.max_rounds, expected_rounds * 5 // 4 + 3 * settings.patience)
-
-
 def _boost_while_improving(
-    train: DataFrame, valid: DataFrame, settings: TreeSettings, budget: int
+    train: DataFrame, valid: DataFrame, settings: TreeSettings
 ) -> tuple[GBTClassificationModel, list[float]]:
     """Boost until validation AUC has not improved for ``settings.patience`` trees, and keep the best ones.
 
-    Spark cannot add trees to a fitted model. So ``budget`` trees are fitted, and then twice as many,
-    until the rule fires. If the validation rows lack a class, all trees are kept.
+    After a first stretch, only the trees that the rule still needs are added; none is fitted or scored twice.
+    If the validation rows lack a class, all trees are kept.
     """
+    trees, curve = _boost(train, settings, min(3 * settings.patience, settings.max_rounds)), []
     while True:
-        budget = min(budget, settings.max_rounds)
-        trees = _boost(train, settings, budget)
-        aucs = auc_by_round(with_margins(valid, trees, "_margins"), [], "_margins", budget).collect()
-        curve = [row.auc for row in sorted(aucs) if row.auc is not None]
+        curve += [row.auc for row in auc_by_round(valid, [], trees, len(curve)) if row.auc is not None]
         best = best_round(curve, settings.patience) if curve else settings.max_rounds
-        if budget == settings.max_rounds or best + settings.patience <= budget:
-            return _first_trees(train.sparkSession, trees, best), curve[: best + settings.patience]
-        budget = 2 * budget if curve else settings.max_rounds
+        needed = min(best + settings.patience, settings.max_rounds)
+        if needed <= trees.getNumTrees:
+            return _first_trees(trees, best), curve[:needed]
+        trees = _continue(train, trees, settings, min(needed, trees.getNumTrees + settings.patience))
 
 
 def _boost(train: DataFrame, settings: TreeSettings, rounds: int) -> GBTClassificationModel:
     # Long ensembles checkpoint their running predictions there.
     shared_folder(train.sparkSession)
-    learner = GBTClassifier(
-        featuresCol=FEATURES,
-        labelCol=TARGET,
-        maxIter=rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        minInfoGain=settings.min_split_gain,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        subsamplingRate=settings.row_fraction,
-        checkpointInterval=25,
-        seed=settings.seed,
-    )
-    return _with_own_columns(learner.fit(train))
-
-
-def _first_trees(spark: SparkSession, trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """Shorten an ensemble. Spark ML has a public constructor for this, which PySpark does not wrap."""
-    construct = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-    shortened = construct(trees.uid, trees._java_obj.trees()[:count], trees._java_obj.treeWeights()[:count])
-    return _with_own_columns(GBTClassificationModel(shortened))
+    learner = GBTClassifier(labelCol=TARGET, maxIter=rounds, checkpointInterval=25, **_tree_options(train, settings))
+    return _with_own_columns(learner.setStepSize(settings.learning_rate).setSeed(settings.seed).fit(train))
+
+
+def _continue(
+    train: DataFrame, trees: GBTClassificationModel, settings: TreeSettings, rounds: int
+) -> GBTClassificationModel:
+    """Lengthen an ensemble, which its learner cannot, by fitting single trees to the same gradient of the log loss."""
+    started = _with_margin(train, trees).selectExpr(FEATURES, f"2 * {TARGET} - 1 AS _sign", f"{_MARGIN} AS _start")
+    gradient = {_RESIDUAL: f"4 * _sign / (1 + exp(2 * _sign * (_start + {_MARGIN})))"}
+    learner = GBTRegressor(labelCol=_RESIDUAL, maxIter=1, **_tree_options(train, settings))
+    added = []
+    try:
+        started.persist()
+        for number in range(trees.getNumTrees, rounds):
+            current = _with_margin(started, _ensemble(added)) if added else derive(started, {_MARGIN: "0D"})
+            (tree,) = learner.setSeed(settings.seed + number).fit(derive(current, gradient))._java_obj.trees()
+            added.append((tree, settings.learning_rate))
+    finally:
+        started.unpersist()
+    return _ensemble([*_members(trees, range(trees.getNumTrees)), *added])
+
+
+def _tree_options(train: DataFrame, settings: TreeSettings) -> dict[str, Any]:
+    return {
+        "featuresCol": FEATURES,
+        "maxDepth": settings.depth,
+        "maxBins": max(settings.max_bins, largest_category(train)),
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "minWeightFractionPerNode": settings.min_leaf_share,
+        "minInfoGain": settings.min_split_gain,
+        "featureSubsetStrategy": str(float(settings.feature_fraction)),
+        "subsamplingRate": settings.row_fraction,
+    }
+
+
+def _calibrating_offset(train: DataFrame) -> float:
+    """Bisect on a histogram of the margins, whose size does not depend on the number of rows."""
+    binned = derive(train, {"_bin": f"round({_MARGIN}, 2)"})
+    histogram = summarize(binned, ["_bin"], {"mean": f"avg({_MARGIN})", "rows": "count(1)", "bad": f"sum({TARGET})"})
+    _, margins, rows, defaults = np.array(sorted(histogram.collect())).T
+    low, high = -10.0, 10.0
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        too_risky = rows @ (1 + np.tanh(margins + middle / 2)) / 2 > defaults.sum()
+        low, high = (low, middle) if too_risky else (middle, high)
+    return low
+
+
+def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
+    return trees.transform(rows).select(*map(quote, rows.columns), vector_to_array(_RAW)[1].alias(_MARGIN))
+
+
+def _staged_margins(rows: DataFrame, keys: Sequence[str], trees: GBTClassificationModel, block: range) -> DataFrame:
+    """Give each row once for every tree in the block, with its margin up to that tree."""
+    rows = _with_margin(rows, _first_trees(trees, block.start)) if block.start else derive(rows, {_MARGIN: "0D"})
+    steps = []
+    for number, (tree, weight) in enumerate(_members(trees, block)):
+        rows = DecisionTreeRegressionModel(tree).setFeaturesCol(FEATURES).setPredictionCol(f"_{number}").transform(rows)
+        steps.append(f"{literal(weight)} * _{number}")
+    added = running_totals(f"array({', '.join(steps)})", len(steps))
+    staged = rows.selectExpr(*keys, TARGET, _MARGIN, f"{added} AS _added")
+    numbered = derive(staged, {ROUND: f"explode(sequence({block.start + 1}, {block.stop}))"})
+    return derive(numbered, {_MARGIN: f"{_MARGIN} + _added[{ROUND} - {block.start + 1}]"})
+
+
+def _members(trees: GBTClassificationModel, numbers: range) -> list[tuple[Any, float]]:
+    members, weights = trees._java_obj.trees(), trees._java_obj.treeWeights()
+    return [(members[number], weights[number]) for number in numbers]
+
+
+def _first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    return _ensemble(_members(trees, range(count)))
+
+
+def _ensemble(members: Sequence[tuple[Any, float]]) -> GBTClassificationModel:
+    """Put weighted trees together. Spark ML has a public constructor for this, which PySpark does not wrap."""
+    gateway = SparkContext.getOrCreate()._gateway
+    tree_type = getattr(gateway.jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+    trees, weights = gateway.new_array(tree_type, len(members)), gateway.new_array(gateway.jvm.double, len(members))
+    for number, (tree, weight) in enumerate(members):
+        trees[number], weights[number] = tree, float(weight)
+    construct = getattr(gateway.jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+    return _with_own_columns(GBTClassificationModel(construct("default_model", trees, weights)))
 
 
 def _with_own_columns(trees: GBTClassificationModel) -> GBTClassificationModel:
-    named = trees.setFeaturesCol(FEATURES).setProbabilityCol(_PROBABILITY).setLeafCol(_LEAVES)
-    return named.setRawPredictionCol("").setPredictionCol("")
-
-
-def _leaf_steps(trees: GBTClassificationModel) -> list[list[float]]:
-    """List what each leaf of each tree adds to the score; Spark prints and numbers leaves from left to right."""
-    listings = re.split(r"^ *Tree \d+ .*$", trees.toDebugString, flags=re.MULTILINE)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)]
-        for weight, listing in zip(trees.treeWeights, listings, strict=True)
-    ]
+    return trees.setFeaturesCol(FEATURES).setRawPredictionCol(_RAW).setProbabilityCol("").setPredictionCol("")

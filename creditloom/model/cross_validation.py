@@ -8,12 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.model.boosting import ROUND, Booster, auc_by_round, first_attempt, with_margins
+from creditloom.model.boosting import ROUND, Booster, auc_by_round
 from creditloom.model.folds import FOLD
 from creditloom.model.metrics import roc_auc
 from creditloom.model.settings import FOLDS, TreeSettings
 from creditloom.model.training_set import TrainingSet
-from creditloom.operators.columns import split_by_label, summarize, union_by_name
+from creditloom.operators.columns import derive, split_by_label, summarize, union_by_name
 from creditloom.session import local_table, run_concurrently
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.storage import child_path
@@ -34,7 +34,7 @@ class CrossValidation:
 
     def out_of_fold(self) -> DataFrame:
         """Score every labelled row with the one model that did not train on it, in a single scan."""
-        scored = self._scored(split_by_label(self.data.vectors, TARGET)[0])
+        scored = self._scored(self.data.labelled_vectors)
         own_score = " ".join(f"WHEN {fold} THEN {name}" for fold, name in zip(self.models, self._columns))
         return scored.selectExpr(APPLICANT, TARGET, FOLD, f"CASE {FOLD} {own_score} END AS {PREDICTION}")
 
@@ -47,19 +47,17 @@ class CrossValidation:
         )
 
     def learning_curve(self) -> DataFrame:
-        """Give ``train_auc`` and ``valid_auc`` per fold after each tree; null beyond a model's last tree."""
-        rows, _ = split_by_label(self.data.vectors, TARGET)
-        for name, model in zip(self._columns, self.models.values()):
-            rows = with_margins(rows, model.trees, name)
-        per_model = rows.selectExpr("*", f"explode(sequence(1, {len(self.models)})) AS _model").selectExpr(
-            TARGET,
-            f"_model = {FOLD} AS _valid",
-            f"_model AS {FOLD}",
-            f"element_at(array({', '.join(self._columns)}), _model) AS _margins",
-        )
-        aucs = auc_by_round(per_model, [FOLD, "_valid"], "_margins", max(m.rounds for m in self.models.values()))
-        sides = {"train_auc": "max(if(_valid, NULL, auc))", "valid_auc": "max(if(_valid, auc, NULL))"}
-        return summarize(aucs, [FOLD, ROUND], sides)
+        """Give ``train_auc`` and ``valid_auc`` after each tree, worked out fold by fold."""
+        with self.data.cached_labelled() as labelled:
+
+            def trace(fold: int) -> list[tuple]:
+                sided, model = derive(labelled, {"_valid": f"{FOLD} = {fold}"}), self.models[fold]
+                aucs = {(row[ROUND], row["_valid"]): row.auc for row in auc_by_round(sided, ["_valid"], model.trees)}
+                return [(fold, n, aucs.get((n, False)), aucs.get((n, True))) for n in range(1, model.rounds + 1)]
+
+            curves = run_concurrently(self._spark, trace, self.models, self.data.concurrent_fits)
+        schema = f"{FOLD} int, {ROUND} int, train_auc double, valid_auc double"
+        return local_table(self._spark, [point for curve in curves for point in curve], schema)
 
     def stopping_report(self) -> DataFrame:
         """Give each fold's validation curve and the number of trees chosen from it."""
@@ -107,22 +105,16 @@ def cross_validate(data: TrainingSet, settings: TreeSettings, folder: str, stop_
     folds = range(1, data.folds.count + 1)
     with data.cached_labelled() as labelled:
 
-        def fit(fold: int, expected_rounds: int = 0) -> Booster:
+        def fit(fold: int) -> Booster:
             fold_folder = child_path(folder, f"fold_{fold}")
             if finished := Booster.load(spark, fold_folder):
                 return finished
             train, valid = labelled.where(f"{FOLD} != {fold}"), labelled.where(f"{FOLD} = {fold}")
-            model = Booster.fit(train, valid if stop_early else None, settings, fold_folder, expected_rounds)
+            model = Booster.fit(train, valid if stop_early else None, settings, fold_folder)
             _log.info("fold %d: kept %d trees", fold, model.rounds)
             return model
 
-        if stop_early and first_attempt(settings) < settings.max_rounds:
-            # Finding the right length may take several fits. One fold does that for the others.
-            pilot = fit(folds[0])
-            others = run_concurrently(spark, lambda fold: fit(fold, pilot.rounds), folds[1:], data.concurrent_fits)
-            models = [pilot, *others]
-        else:
-            models = run_concurrently(spark, fit, folds, data.concurrent_fits)
+        models = run_concurrently(spark, fit, folds, data.concurrent_fits)
     return CrossValidation(data, settings, dict(zip(folds, models)))
 
 

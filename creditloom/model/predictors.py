@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.names import Sql, quote
 from creditloom.operators.columns import find_columns, summarize, to_long
-from creditloom.operators.ordered import ascending, descending, top_per_group
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, LOAN, TARGET
 
 FEATURES = "_features"
 
-# A category with fewer labelled rows than this could only be memorised.
-MIN_CATEGORY_ROWS = 10
-
 # Null becomes 0, which Spark's search for split points skips: about half of the matrix is null.
 # A true zero moves just above it, so that trees can tell them apart. Infinities stay outermost.
 _FINITE = "CASE WHEN x IS NULL OR isnan(x) THEN 0 WHEN x = 0 THEN 1e-300 ELSE least(greatest(x, -1e300), 1e300) END"
@@ -24,23 +20,32 @@ _FINITE = "CASE WHEN x IS NULL OR isnan(x) THEN 0 WHEN x = 0 THEN 1e-300 ELSE le
 
 @dataclass(frozen=True)
 class Predictors:
-    """Column ``names`` in vector order and, for the categorical ones, the codes that have a level of their own.
+    """Column ``names`` in vector order and, for the categorical ones, all codes seen in training.
 
-    Rare codes and those never seen in training share level 0.
+    Each code has a level of its own; level 0 is for those never seen. Spark refuses to split a category as a
+    set if it has more levels than there are training rows, so beyond ``max_unordered`` they are split in order.
     """
 
     names: list[str]
     levels: dict[str, list[int]]
+    max_unordered: int = 0
 
     @classmethod
-    def of(cls, labelled: DataFrame, categorical: Sequence[str], max_levels: int) -> "Predictors":
-        """Take all predictors of a table, and find each categorical one's most common codes."""
-        levels = _common_codes(labelled, categorical, max_levels - 1) if categorical else {}
-        return cls(predictor_names(labelled), levels)
+    def of(cls, labelled: DataFrame, categorical: Sequence[str]) -> "Predictors":
+        """Take all predictors of a table, and find each categorical one's codes."""
+        if not categorical:
+            return cls(predictor_names(labelled), {})
+        codes = to_long(labelled, [], {name: f"int({quote(name)})" for name in categorical}, "name", "code")
+        found = summarize(codes, ["name", "code"], {"rows": "count(1)"}).collect()
+        known = [row for row in found if row.code is not None]
+        levels = {name: sorted(row.code for row in known if row.name == name) for name in categorical}
+        # Every fit sees at least half of the labelled rows.
+        return cls(predictor_names(labelled), levels, sum(row.rows for row in found) // len(categorical) // 2)
 
     def subset(self, names: Sequence[str]) -> "Predictors":
         """Keep only some predictors."""
-        return Predictors(list(names), {name: codes for name, codes in self.levels.items() if name in names})
+        levels = {name: codes for name, codes in self.levels.items() if name in names}
+        return Predictors(list(names), levels, self.max_unordered)
 
     def values(self) -> Sql:
         """Give the array of a row's predictors as finite numbers."""
@@ -51,7 +56,7 @@ class Predictors:
         nominal = [
             {"idx": index, "num_vals": len(self.levels[name]) + 1}
             for index, name in enumerate(self.names)
-            if self.levels.get(name)
+            if 0 < len(self.levels.get(name, ())) < self.max_unordered
         ]
         attributes = {"num_attrs": len(self.names), "attrs": {"nominal": nominal} if nominal else {}}
         return array_to_vector(F.expr(values or self.values())).alias(FEATURES, metadata={"ml_attr": attributes})
@@ -68,8 +73,7 @@ def predictor_names(features: DataFrame) -> list[str]:
     return find_columns(features, exclude=[APPLICANT, BUREAU_LOAN, LOAN, TARGET])
 
 
-def _common_codes(labelled: DataFrame, categorical: Sequence[str], at_most: int) -> dict[str, list[int]]:
-    codes = to_long(labelled, [], {name: f"int({quote(name)})" for name in categorical}, "name", "code")
-    counts = summarize(codes, ["name", "code"], {"rows": "count(code)"}).where(f"rows >= {MIN_CATEGORY_ROWS}")
-    common = top_per_group(counts, ["name"], [*descending("rows"), *ascending("code")], at_most, "rank").collect()
-    return {name: sorted(row.code for row in common if row.name == name) for name in categorical}
+def largest_category(vectors: DataFrame) -> int:
+    """Give the most levels that any unordered predictor in the column ``FEATURES`` has."""
+    nominal = vectors.schema[FEATURES].metadata["ml_attr"]["attrs"].get("nominal", [])
+    return max((attribute["num_vals"] for attribute in nominal), default=0)

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.model.boosting import Booster
 from creditloom.model.cross_validation import PREDICTION
 from creditloom.model.folds import FOLD, HELD_OUT
-from creditloom.model.predictors import Predictors
+from creditloom.model.predictors import FEATURES, Predictors
+from creditloom.model.reasons import count_leaf_rows, with_reasons
 from creditloom.model.settings import TreeSettings
 from creditloom.model.training_set import TrainingSet
 from creditloom.operators.columns import require_columns
 from creditloom.plans.encoding import Encoding
 from creditloom.sources.schemas import APPLICANT
-from creditloom.storage import child_path, read_json, write_json
+from creditloom.storage import child_path, read_json, table_path, write_json, write_table
 
 _PREDICTORS_FILE = "predictors.json"
+_LEAF_ROWS_TABLE = "leaf_rows"
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,7 @@ class DefaultModel:
             if validate:
                 train, valid = labelled.where(f"{FOLD} != {HELD_OUT}"), labelled.where(f"{FOLD} = {HELD_OUT}")
             booster = Booster.fit(train, valid, settings, folder)
+            write_table(count_leaf_rows(booster, train), folder, _LEAF_ROWS_TABLE)
         encoding.save(folder)
         write_json(spark, child_path(folder, _PREDICTORS_FILE), asdict(data.predictors))
         return cls(booster, data.predictors, encoding)
@@ -66,7 +69,17 @@ class DefaultModel:
 
         Categories may be text or the model's own codes. For another build of the matrix, pass its encoding.
         """
+        return self._scored(features, encoded_by, keep).drop(FEATURES)
+
+    def explain(
+        self, features: DataFrame, encoded_by: Encoding | None = None, keep: Sequence[str] = (APPLICANT,)
+    ) -> DataFrame:
+        """Give the same, and each score's reasons; see :mod:`creditloom.model.reasons`."""
+        leaf_rows = features.sparkSession.read.parquet(table_path(self.booster.folder, _LEAF_ROWS_TABLE))
+        scored = self._scored(features, encoded_by, keep)
+        return with_reasons(scored, self.booster, leaf_rows, self.predictors.names).drop(FEATURES)
+
+    def _scored(self, features: DataFrame, encoded_by: Encoding | None, keep: Sequence[str]) -> DataFrame:
         rows = self.encoding.apply(features) if encoded_by is None else self.encoding.translate(features, encoded_by)
         require_columns(rows, self.predictors.names)
-        vectors = rows.select(*keep, self.predictors.vector())
-        return self.booster.with_probability(vectors, PREDICTION).select(*keep, PREDICTION)
+        return self.booster.with_probability(rows.select(*keep, self.predictors.vector()), PREDICTION)

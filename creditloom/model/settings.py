@@ -11,20 +11,22 @@ class TreeSettings:
     """How the trees are boosted; the defaults are the full production budget.
 
     Boosting ends once ``patience`` trees in a row have not raised validation AUC. Spark grows
-    trees level by level, so ``max_leaves`` acts as a second limit on depth. ``feature_fraction`` is
-    the share of predictors tried at each split and ``row_fraction`` the share of rows per tree.
+    trees level by level, so ``max_leaves``, unless it is 0, is a second limit on depth. ``feature_fraction``
+    is the share of predictors tried at each split and ``row_fraction`` the share of rows per tree.
+    A leaf holds at least ``min_leaf_rows`` rows, and at least ``min_leaf_share`` of all rows.
     ``min_split_gain`` is in Spark's units, the fall in variance per row. ``max_bins`` limits the
-    split points of a number and the levels of a category.
+    split points of a number; it is raised as far as the largest category needs.
     """
 
     max_rounds: int = 10_000
     learning_rate: float = 0.005134
     max_depth: int = 10
-    max_leaves: int = 54
+    max_leaves: int = 0
     patience: int = 100
     feature_fraction: float = 0.508716
     row_fraction: float = 1.0
     min_leaf_rows: int = 20
+    min_leaf_share: float = 0.0
     min_split_gain: float = 0.0
     max_bins: int = 255
     seed: int = SEED
@@ -32,21 +34,24 @@ class TreeSettings:
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience, self.max_depth, self.min_leaf_rows) < 1:
             raise ValueError("max_rounds, patience, max_depth and min_leaf_rows must be at least 1")
-        if min(self.max_leaves, self.max_bins) < 2:
-            raise ValueError("max_leaves and max_bins must be at least 2")
+        if min(self.max_leaves or 2, self.max_bins) < 2:
+            raise ValueError("max_bins, and max_leaves if it is set, must be at least 2")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.feature_fraction, self.row_fraction)):
             raise ValueError("learning_rate, feature_fraction and row_fraction must be above 0 and at most 1")
 
     @property
     def depth(self) -> int:
-        """The greatest depth that keeps within both ``max_depth`` and ``max_leaves``."""
-        return min(self.max_depth, self.max_leaves.bit_length() - 1)
+        """The depth to which trees are grown."""
+        return min(self.max_depth, self.max_leaves.bit_length() - 1) if self.max_leaves else self.max_depth
 
 
 FULL = TreeSettings()
 # A few large steps: finds the main signal in seconds, for trial runs and comparisons.
-QUICK = TreeSettings(max_rounds=10, learning_rate=0.4, max_depth=3, patience=4, max_bins=32)
-# Much the same total step as the full budget, in a tenth of the trees.
-STANDARD = TreeSettings(max_rounds=1_000, learning_rate=0.05, patience=30, max_bins=64)
+# Shallow trees with large leaves keep it from memorising categories that have many values.
+QUICK = TreeSettings(
+    max_rounds=12, learning_rate=0.4, max_depth=2, patience=4, feature_fraction=0.3, min_leaf_share=0.02, max_bins=32
+)
+# Much the same total step as the full budget, in a tenth of the trees, and shallower ones.
+STANDARD = TreeSettings(max_rounds=1_000, learning_rate=0.05, max_depth=4, patience=30, max_bins=64)
 
 PRESETS = {"quick": QUICK, "standard": STANDARD, "full": FULL}

@@ -41,7 +41,7 @@ class TrainingSet:
         labelled, _ = split_by_label(features, TARGET)
         predictors, split, size = run_side_by_side(
             features.sparkSession,
-            lambda: Predictors.of(labelled, categorical, settings.max_bins),
+            lambda: Predictors.of(labelled, categorical),
             lambda: Folds.of(labelled, folds, settings.seed, stratify),
             labelled.count,
         )
@@ -54,6 +54,11 @@ class TrainingSet:
         """The applicant, target, fold and feature vector of every row."""
         return self.folds.assign(self.features.select(APPLICANT, TARGET, self.predictors.vector()))
 
+    @property
+    def labelled_vectors(self) -> DataFrame:
+        """The vectors that have a target, from the cache while they are held there."""
+        return self._labelled if self._labelled.is_cached else split_by_label(self.vectors, TARGET)[0]
+
     @property
     def concurrent_fits(self) -> int:
         """How many fits keep the cluster busy. Each caches its own copy of the rows, so large data gets only two."""

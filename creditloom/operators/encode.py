@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import MapType, StringType
 
 from creditloom.functions.conditions import equals, flag
 from creditloom.functions.names import Sql, distinct_names, literal, quote
@@ -19,7 +19,6 @@ Vocabulary = Mapping[str, Sequence[str | None]]
 
 CODES_SCHEMA = "column_name string, code int, category string, rows bigint"
 MISSING_CODE = -1
-MAX_INDICATORS = 10_000
 MAX_INLINED_CODES = 1_000
 
 
@@ -30,16 +29,14 @@ class Indicator(NamedTuple):
     column: str
     value: str | None
 
+    def share_column(self, prefix: str) -> str:
+        """Name the column that holds a group's mean of this indicator."""
+        return f"{prefix}{self.name}_mean"
 
-def find_vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """List each column's non-null values in code point order, in one pass.
 
-    Every value is to become a column, so there is a limit; :func:`category_rates` has none.
-    """
-    found = _categories(df, [], columns).where("category IS NOT NULL").distinct().take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"more than {MAX_INDICATORS} values cannot each have a column; use category_rates")
-    return {column: sorted(value for name, value in found if name == column) for column in columns}
+def find_vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """List each column's non-null values in code point order, in one pass. Each of them is to become a column."""
+    return _listed(_categories(df, [], columns), columns)
 
 
 def name_indicators(
@@ -57,11 +54,37 @@ def name_indicators(
     return [Indicator(names[pair], *pair) for pair in pairs]
 
 
-def found_indicators(df: DataFrame, columns: Sequence[str], expected: Vocabulary) -> list[Indicator]:
-    """Name indicators for the ``expected`` values, present or not, and for all other values found."""
-    found = find_vocabulary(df, columns)
+def share_maps(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Give each key, under each column's name, a map from the values that it has to their share of its rows.
+
+    Nulls count only in the denominator. The work follows the values that occur, however many others there are.
+    """
+    values = {number: f"string({quote(column)})" for number, column in enumerate(columns)}
+    long_form = to_long(df, [key], values, "_column", "_value")
+    counts = summarize(long_form, long_form.columns, {"_rows": "count(1)"})
+    entries = "collect_list(if(_column = {} AND _value IS NOT NULL, struct(_value, _rows), NULL))"
+    maps = {f"_counts_{number}": f"map_from_entries({entries.format(number)})" for number in values}
+    folded = summarize(counts, [key], {"_size": "sum(if(_column = 0, _rows, 0))", **maps})
+    shares = {column: f"transform_values({name}, (value, n) -> n / _size)" for column, name in zip(columns, maps)}
+    return folded.selectExpr(quote(key), *named(shares))
+
+
+def found_indicators(maps: DataFrame, expected: Vocabulary, taken: Iterable[str] = ()) -> list[Indicator]:
+    """Name indicators for the ``expected`` values, present or not, and for all others in these :func:`share_maps`."""
+    columns = find_columns(maps, of_type=MapType)
+    keys = to_long(maps, [], {column: f"map_keys({quote(column)})" for column in columns}, "column_name", "_values")
+    found = _listed(keys.selectExpr("column_name", "explode(_values) AS category"), columns)
     vocabulary = {column: list(dict.fromkeys([*expected.get(column, ()), *found[column]])) for column in columns}
-    return name_indicators(vocabulary, expected, df.columns)
+    return name_indicators(vocabulary, expected, taken)
+
+
+def with_shares(block: DataFrame, maps: DataFrame, key: str, prefix: str, indicators: Iterable[Indicator]) -> DataFrame:
+    """Spread :func:`share_maps` into one column per indicator, beside a table with the same keys."""
+    shares = {
+        indicator.share_column(prefix): f"coalesce({quote(indicator.column)}[{literal(indicator.value)}], 0D)"
+        for indicator in indicators
+    }
+    return block.join(maps, key, "left").selectExpr(*map(quote, block.columns), *named(shares))
 
 
 def indicator_expressions(indicators: Iterable[Indicator]) -> dict[str, Sql]:
@@ -128,5 +151,10 @@ def _inlined_codes(entries: Iterable[tuple[str, str, int]], columns: Sequence[st
     return {column: f"coalesce({maps[column]}[string({quote(column)})], {MISSING_CODE})" for column in columns}
 
 
+def _listed(categories: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    found = categories.where("category IS NOT NULL").distinct().collect()
+    return {column: sorted(value for name, value in found if name == column) for column in columns}
+
+
 def _categories(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return to_long(df, keep, {column: f"string({quote(column)})" for column in columns}, "column_name", "category")

@@ -1,11 +1,11 @@
 """Features of the current loan application."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from creditloom.functions.arithmetic import product, ratio, weighted_sum
 from creditloom.functions.conditions import bucketize, differs, flag
-from creditloom.functions.names import Sql
+from creditloom.functions.names import Sql, quote
 from creditloom.functions.ordering import rank_then_id
 from creditloom.functions.rowwise import row_kurtosis, row_max, row_mean, row_median, row_min, row_sum, row_variance
 from creditloom.operators.columns import derive, find_columns, project, sentinels_to_null, summarize, union_by_name
@@ -40,11 +40,7 @@ UNUSED_INPUTS = (
     *BUILDING_FIGURES,
 )
 
-DOCUMENT_AND_AGE_FEATURES: dict[str, Sql] = {
-    "document_count": row_sum(DOCUMENT_FLAGS),
-    "new_doc_kurt": row_kurtosis(DOCUMENT_FLAGS),
-    "age_range": bucketize("days_birth / -365", AGE_BAND_ENDS),
-}
+AGE_RANGE = bucketize("days_birth / -365", AGE_BAND_ENDS)
 
 EXTERNAL_SCORE_FEATURES: dict[str, Sql] = {
     "ext_sources_prod": product(EXTERNAL_SCORES),
@@ -93,9 +89,15 @@ def applicants(*applications: DataFrame) -> DataFrame:
     return sentinels_to_null(union_by_name(applications).where(valid), PLACEHOLDERS)
 
 
+def document_and_age_features(cleaned: DataFrame) -> dict[str, Sql]:
+    """Spell out the age band, and statistics over every number whose name holds 'flag_doc' in any case."""
+    flags = [quote(name) for name in find_columns(cleaned, of_type=NumericType) if "flag_doc" in name.lower()]
+    return {"document_count": row_sum(flags), "new_doc_kurt": row_kurtosis(flags), "age_range": AGE_RANGE}
+
+
 def with_own_features(cleaned: DataFrame) -> DataFrame:
     """Add the features that need only the application itself, and so can be computed on a stream."""
-    return derive(cleaned, DOCUMENT_AND_AGE_FEATURES | EXTERNAL_SCORE_FEATURES | RATIO_FEATURES)
+    return derive(cleaned, document_and_age_features(cleaned) | EXTERNAL_SCORE_FEATURES | RATIO_FEATURES)
 
 
 def with_peer_features(featured: DataFrame) -> DataFrame:

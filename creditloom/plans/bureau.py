@@ -13,7 +13,9 @@ from creditloom.operators.columns import derive, named
 from creditloom.operators.encode import indicator_expressions, name_indicators
 from creditloom.operators.group_statistics import with_group_statistics
 from creditloom.operators.skew import gather_groups
+from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
+from creditloom.storage import materialize
 
 # Monthly statuses: 0 is up to date, 1 to 5 are ever longer overdue, C is closed and X is unknown.
 MONTH_STATUSES = ("0", "1", "2", "3", "4", "5", "C", "X")
@@ -149,6 +151,9 @@ RECENT = trailing_segments(
     months=(6, 12),
 )
 
+_COMPARED_OVERALL, _OWN_OVERALL = OVERALL[0].split(LOAN_LENGTH_MEANS)
+_HAS_APPLICANT = f"{APPLICANT} IS NOT NULL"
+
 # A loan without an opening day counts as the latest; ties go to the highest loan id.
 _RECENCY = rank_then_id(f"coalesce(days_credit, {AFTER_ANY_INT})", BUREAU_LOAN)
 LAST_OVERDUE = {
@@ -172,11 +177,15 @@ def balance_rollup(balance: DataFrame) -> DataFrame:
 def loans(bureau: DataFrame, balance: DataFrame | None = None) -> DataFrame:
     """Give each bureau loan its derived measures and, with ``balance``, those of its monthly reports."""
     if balance is not None:
-        overdue_share = " + ".join(f"status_{status}" for status in OVERDUE_STATUSES)
-        bureau = bureau.join(derive(balance_rollup(balance), {"status_12345": overdue_share}), BUREAU_LOAN, "left")
+        bureau = bureau.join(_monthly_measures(balance), BUREAU_LOAN, "left")
     return derive(bureau, LOAN_METRICS | _INDICATORS)
 
 
+def reported_loans(bureau: DataFrame, balance: DataFrame) -> DataFrame:
+    """Give :func:`loans`, and a row without an applicant for each loan that so far has only monthly reports."""
+    return loans(bureau.join(_monthly_measures(balance), BUREAU_LOAN, "full"))
+
+
 def with_loan_length_means(measured: DataFrame) -> DataFrame:
     """Add the means of all applicants' loans with as many monthly reports as this one."""
     return with_group_statistics(measured, ["months_balance_size"], LOAN_LENGTH_MEANS)
@@ -189,11 +198,26 @@ def per_applicant(
     return aggregate(measured, [APPLICANT], segments, extra, unique=[BUREAU_LOAN])
 
 
+def own_features(stored_loans: DataFrame) -> DataFrame:
+    """Give the 152 bureau features that depend only on an applicant's own loans."""
+    owned = stored_loans.where(_HAS_APPLICANT)
+    gathered = gather_groups(owned, [APPLICANT], BUREAU_LOAN, owned)
+    segments = [_OWN_OVERALL, *BY_STATUS, *BY_LOAN_TYPE, *RECENT]
+    return derive(per_applicant(gathered, segments, LAST_OVERDUE), _DEBT_OVER_CREDIT)
+
+
+def loan_length_features(stored_loans: DataFrame) -> DataFrame:
+    """Give the three that compare an applicant's loans with everyone's."""
+    return per_applicant(with_loan_length_means(stored_loans.where(_HAS_APPLICANT)), [_COMPARED_OVERALL])
+
+
 def features(bureau: DataFrame, balance: DataFrame) -> DataFrame:
-    """Give all 155 bureau features, one row per applicant with a bureau loan."""
-    measured = gather_groups(with_loan_length_means(loans(bureau, balance)), [APPLICANT], BUREAU_LOAN, bureau)
-    summary = per_applicant(measured, [*OVERALL, *BY_STATUS, *BY_LOAN_TYPE, *RECENT], LAST_OVERDUE)
-    return derive(summary, _DEBT_OVER_CREDIT)
+    """Give all 155 bureau features, one row per applicant with a bureau loan. Each input is read once."""
+    stored = materialize(loans(bureau, balance), "bureau_loans")
+    own, compared = run_side_by_side(
+        bureau.sparkSession, lambda: own_features(stored), lambda: loan_length_features(stored)
+    )
+    return own.join(compared, APPLICANT)
 
 
 def debt_to_income(applicants: DataFrame, bureau: DataFrame) -> DataFrame:
@@ -215,3 +239,8 @@ def debt_to_income(applicants: DataFrame, bureau: DataFrame) -> DataFrame:
         }
     joined = applicants.join(per_applicant(bureau, segments), APPLICANT, "left")
     return joined.selectExpr(APPLICANT, "amt_income_total", *named(report))
+
+
+def _monthly_measures(balance: DataFrame) -> DataFrame:
+    overdue_share = " + ".join(f"status_{status}" for status in OVERDUE_STATUSES)
+    return derive(balance_rollup(balance), {"status_12345": overdue_share})

@@ -1,12 +1,13 @@
 """How a feature table's categories became numbers."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from creditloom.functions.names import Sql, quote
-from creditloom.operators.columns import derive, find_columns
+from creditloom.operators.columns import derive, find_columns, require_columns
 from creditloom.operators.encode import CODES_SCHEMA, Indicator, apply_label_codes
 from creditloom.sources.schemas import LOAN
 from creditloom.storage import child_path, read_json, table_path, write_json, write_table
@@ -48,15 +49,22 @@ class Encoding:
 
     def translate(self, rows: DataFrame, source: "Encoding") -> DataFrame:
         """Restate rows that were encoded by ``source`` as if they had been encoded by this."""
+        require_columns(rows, self.categorical)
         theirs = source.codes.selectExpr("column_name", "category", "string(code) AS _theirs")
         dictionary = derive(self.codes.join(theirs, ["column_name", "category"]), {"category": "_theirs"})
         return derive(apply_label_codes(rows, dictionary, self.categorical), self._shares_from(source))
 
+    def share_list(self, prefix: str, columns: Collection[str]) -> Sql:
+        """Gather a row's shares of these source columns, by column and value; empty if it has no such history."""
+        ordered = sorted(self.shares[prefix], key=lambda found: (found.column, found.value))
+        names = ", ".join(quote(found.share_column(prefix)) for found in ordered if found.column in columns)
+        return f"array_compact(cast(array({names}) AS array<double>))"
+
     def _shares_from(self, source: "Encoding") -> dict[str, Sql]:
         shares = {}
         for prefix, indicators in self.shares.items():
-            theirs = {(column, value): quote(f"{prefix}{name}_mean") for name, column, value in source.shares[prefix]}
+            theirs = {(found.column, found.value): quote(found.share_column(prefix)) for found in source.shares[prefix]}
             never_seen = f"if({prefix}{LOAN}_nunique IS NULL, NULL, 0D)"
-            for name, column, value in indicators:
-                shares[f"{prefix}{name}_mean"] = theirs.get((column, value), never_seen)
+            for own in indicators:
+                shares[own.share_column(prefix)] = theirs.get((own.column, own.value), never_seen)
         return shares

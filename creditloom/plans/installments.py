@@ -12,7 +12,7 @@ from creditloom.operators.aggregate import Segment, aggregate, segment_expressio
 from creditloom.operators.columns import derive, summarize
 from creditloom.operators.group_statistics import GroupStatistics, with_group_statistics, with_small_group_statistics
 from creditloom.operators.ordered import descending, trend_slopes
-from creditloom.operators.rollup import merge_parts, reduce_to_parts
+from creditloom.operators.rollup import ROWS, merge_parts, part_name, reduce_to_parts
 from creditloom.operators.skew import by_group_size
 from creditloom.sources.schemas import APPLICANT, LOAN
 
@@ -151,11 +151,28 @@ def true_lateness(payments: DataFrame) -> DataFrame:
     return summary.withColumnRenamed(f"{LOAN}_size", "payments")
 
 
-def features(payments: DataFrame, late_from: str = DAYS_BEFORE_DUE) -> DataFrame:
-    """Give all 100 repayment features, one row per applicant with a payment row."""
-    segments = [*OVERALL, *RECENT_LOANS]
-    loans = _loan_parts(payments, segments, late_from)
-    summary = merge_parts(loans, [APPLICANT], segments, _OF_LATEST_LOAN, unique=[LOAN])
+def loan_parts(payments: DataFrame, late_from: str = DAYS_BEFORE_DUE) -> DataFrame:
+    """Reduce payments to one row per applicant and loan, with all that the features and loan totals need."""
+    return _loan_parts(payments, [*OVERALL, *RECENT_LOANS], late_from)
+
+
+def loan_totals(payments: DataFrame) -> DataFrame:
+    """Give what was billed and paid on each loan and whether ever late, from payments or their :func:`loan_parts`."""
+    billed, paid, is_late = "amt_instalment", "amt_payment", IS_PAID_LATE
+    if ROWS in payments.columns:
+        billed, paid, is_late = part_name(billed, "sum"), part_name(paid, "sum"), f"{part_name('dpd', 'max')} > 0"
+    totals = {
+        "amt_instalment": f"coalesce(sum({billed}), 0)",
+        "amt_payment": f"coalesce(sum({paid}), 0)",
+        "was_paid_late": f"bool_or({is_late})",
+    }
+    return summarize(payments, [LOAN], totals)
+
+
+def features(payments: DataFrame, late_from: str = DAYS_BEFORE_DUE, parts: DataFrame | None = None) -> DataFrame:
+    """Give all 100 repayment features per applicant with a payment row; pass ``parts`` if they are already stored."""
+    parts = loan_parts(payments, late_from) if parts is None else parts
+    summary = merge_parts(parts, [APPLICANT], [*OVERALL, *RECENT_LOANS], _OF_LATEST_LOAN, unique=[LOAN])
     return summary.join(trends(payments), APPLICANT, "left")
 
 

@@ -1,6 +1,5 @@
 """The feature matrix: one row per applicant, from the application and all five histories."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,10 @@ from creditloom.functions.arithmetic import ratio
 from creditloom.functions.names import Sql
 from creditloom.operators.aggregate import Segment, aggregate
 from creditloom.operators.columns import derive, named, require_distinct, summarize
+from creditloom.operators.encode import with_shares
 from creditloom.operators.joins import join_all, join_wide
-from creditloom.plans import application, bureau, cards, installments, pos, previous
+from creditloom.plans import application, bureau, pos, previous
+from creditloom.plans.blocks import Blocks
 from creditloom.plans.encoding import Encoding
 from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT
@@ -71,32 +72,33 @@ def cross_table_ratios(
     return joined.selectExpr(APPLICANT, *named(CROSS_TABLE_RATIOS))
 
 
-def build_matrix(inputs: Mapping[str, DataFrame], folder: str, version: str | None = None) -> FeatureTable:
-    """Build the matrix from the eight inputs and store it in ``folder`` as ``version``, replacing an earlier one.
+def build_matrix(blocks: Blocks, folder: str, version: str | None = None) -> FeatureTable:
+    """Assemble the matrix from stored blocks and store it in ``folder`` as ``version``, replacing an earlier one.
 
-    Every history is reduced to one row per applicant first. That leaves it partitioned by
-    applicant, so the five joins shuffle nothing but the applications.
+    What depends on all applicants together is worked out here: category codes, share columns, peer
+    statistics and loan-length means. No raw input is read.
     """
-    cleaned = application.applicants(inputs["application_train"], inputs["application_test"])
-    spark, payments = cleaned.sparkSession, inputs["installments_payments"]
-
-    # Planning a block runs small jobs for its vocabulary, group statistics or hot keys.
-    _, encoding, own_block, bureau_block, payment_block, card_block = run_side_by_side(
-        spark,
-        lambda: _require_one_row_per_applicant(cleaned),
-        lambda: _find_encoding(cleaned, inputs),
-        lambda: application.with_peer_features(application.with_own_features(cleaned)),
-        lambda: bureau.features(inputs["bureau"], inputs["bureau_balance"]),
-        lambda: installments.features(payments),
-        lambda: cards.features(inputs["credit_card_balance"]),
-    )
-    coded, previous_block, pos_block = run_side_by_side(
+    applicants, spark = blocks.applicants, blocks.applicants.sparkSession
+    _, compared, codes, previous_shares, pos_shares, loan_lengths = run_side_by_side(
         spark,
-        lambda: application.encode(own_block, encoding.codes),
-        lambda: previous.features(inputs["previous_application"], payments, shares=encoding.shares[previous.PREFIX]),
-        lambda: pos.features(inputs["pos_cash_balance"], encoding.shares[pos.PREFIX]),
+        lambda: require_unique(applicants, APPLICANT, "applicant", "applications"),
+        lambda: application.with_peer_features(applicants),
+        lambda: application.category_codes(applicants),
+        lambda: previous.find_shares(blocks.previous_shares),
+        lambda: pos.find_shares(blocks.pos_shares),
+        lambda: bureau.loan_length_features(blocks.bureau_loans),
     )
-    joined = join_wide(coded, [bureau_block, previous_block, pos_block, payment_block, card_block], APPLICANT)
+    shares = {previous.PREFIX: previous_shares, pos.PREFIX: pos_shares}
+    encoding = Encoding(application.text_columns(applicants), codes, shares)
+    histories = [
+        blocks.bureau,
+        loan_lengths,
+        with_shares(blocks.previous, blocks.previous_shares, APPLICANT, previous.PREFIX, previous_shares),
+        with_shares(blocks.pos, blocks.pos_shares, APPLICANT, pos.PREFIX, pos_shares),
+        blocks.payments,
+        blocks.cards,
+    ]
+    joined = join_wide(application.encode(compared, codes), histories, APPLICANT)
     require_distinct([*joined.columns, *CROSS_TABLE_RATIOS])
 
     manifest = child_path(folder, _MANIFEST)
@@ -123,20 +125,7 @@ def load_matrix(spark: SparkSession, folder: str) -> FeatureTable:
     return FeatureTable(spark.read.parquet(table_path(folder, MATRIX_TABLE)), Encoding.load(spark, folder))
 
 
-def _find_encoding(cleaned: DataFrame, inputs: Mapping[str, DataFrame]) -> Encoding:
-    model_inputs = application.without_unused(cleaned)
-    codes, previous_shares, pos_shares = run_side_by_side(
-        cleaned.sparkSession,
-        lambda: application.category_codes(model_inputs),
-        lambda: previous.find_shares(inputs["previous_application"]),
-        lambda: pos.find_shares(inputs["pos_cash_balance"]),
-    )
-    shares = {previous.PREFIX: previous_shares, pos.PREFIX: pos_shares}
-    return Encoding(application.text_columns(model_inputs), codes, shares)
-
-
-def _require_one_row_per_applicant(applicants: DataFrame) -> None:
-    """The histories are grouped by applicant, so only the applications could repeat one."""
-    repeated = summarize(applicants, [APPLICANT], {"rows": "count(1)"}).where("rows > 1").take(1)
-    if repeated:
-        raise ValueError(f"applicant {repeated[0][APPLICANT]} has {repeated[0]['rows']} applications")
+def require_unique(rows: DataFrame, key: str, owner: str, things: str) -> None:
+    """Raise ``ValueError``, saying that an ``owner`` has several ``things``, if a key occurs twice."""
+    for value, count in summarize(rows, [key], {"rows": "count(1)"}).where("rows > 1").take(1):
+        raise ValueError(f"{owner} {value} has {count} {things}")

@@ -18,7 +18,7 @@ MISSING_CATEGORY = "(missing)"
 def default_rate_by_segment(applicants: DataFrame) -> DataFrame:
     """Count applicants and defaults for every value of every text column, and for every age band."""
     segments = {name: f"coalesce({quote(name)}, '{MISSING_CATEGORY}')" for name in application.text_columns(applicants)}
-    segments["age_range"] = f"string({application.DOCUMENT_AND_AGE_FEATURES['age_range']})"
+    segments["age_range"] = f"string({application.AGE_RANGE})"
     keys = ["column_name", "category"]
     return _default_rates(to_long(applicants, [TARGET], segments, *keys), keys)
 

@@ -1,19 +1,29 @@
 """Features of the monthly balances of point-of-sale and cash loans."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from creditloom.functions.arithmetic import nan_to_null, ratio
 from creditloom.functions.conditions import equals, flag
 from creditloom.functions.names import Sql
 from creditloom.functions.ordering import int_pair, second_of_pair
 from creditloom.operators.aggregate import Segment
-from creditloom.operators.columns import derive, summarize
-from creditloom.operators.encode import Indicator, found_indicators, indicator_expressions, name_indicators
+from creditloom.operators.columns import derive, find_columns, summarize
+from creditloom.operators.encode import (
+    Indicator,
+    found_indicators,
+    indicator_expressions,
+    name_indicators,
+    share_maps,
+    with_shares,
+)
 from creditloom.operators.ordered import descending, top_per_group
-from creditloom.operators.rollup import ROWS, merge_parts, reduce_to_parts
+from creditloom.operators.rollup import merge_parts, reduce_to_parts
+from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT, LOAN
+from creditloom.storage import materialize
 
 PREFIX = "pos_"
 STATUS = "name_contract_status"
@@ -23,6 +33,7 @@ RARE_STATUSES = ("Canceled", "Amortized debt", "XNA")
 RECENT_LOANS = 3
 
 _IS_LATE = "sk_dpd > 0"
+_NAMED_STATUSES = {STATUS: [*MAIN_STATUSES, *RARE_STATUSES]}
 
 # The statistics taken over all of an applicant's months.
 _ARREARS = {
@@ -32,6 +43,7 @@ _ARREARS = {
     "sk_dpd_def": ["max", "mean", "sum"],
     LOAN: ["nunique"],
 }
+_OVERALL = [Segment(PREFIX, _ARREARS)]
 
 # First and last known values go by month; a restated month is settled by the value itself.
 _LOAN_PROGRESS: dict[str, Sql] = {
@@ -52,37 +64,52 @@ _COMPLETION: dict[str, Sql] = {
 
 def overall(months: DataFrame) -> DataFrame:
     """Summarise arrears, and the share of months in each of the five named statuses, per applicant."""
-    return _summary(months, name_indicators({STATUS: [*MAIN_STATUSES, *RARE_STATUSES]})).drop(*_COMPLETION)
+    statuses = indicator_expressions(name_indicators(_NAMED_STATUSES))
+    segments = [*_OVERALL, Segment(PREFIX, dict.fromkeys(statuses, ["mean"]))]
+    return merge_parts(_loan_parts(derive(months, statuses), segments), [APPLICANT], segments, unique=[LOAN])
 
 
 def loan_completion(months: DataFrame) -> DataFrame:
     """Total completion, early payoff and remaining instalments over each applicant's loans."""
-    return summarize(summarize(months, [APPLICANT, LOAN], _LOAN_PROGRESS), [APPLICANT], _COMPLETION)
+    return summarize(_loan_parts(months), [APPLICANT], _COMPLETION)
 
 
 def recent_late(months: DataFrame, loans: int = RECENT_LOANS) -> DataFrame:
     """Average the number of late months over each applicant's highest-numbered loans."""
-    per_loan = summarize(months, [APPLICANT, LOAN], {"late_months": f"count_if({_IS_LATE})"})
-    newest = top_per_group(per_loan, [APPLICANT], descending(LOAN), loans, "_rank")
-    return summarize(newest, [APPLICANT], {"late_payment_sum": "avg(late_months)"})
+    return _recent_late(_loan_parts(months), loans)
+
+
+def statistics(months: DataFrame) -> DataFrame:
+    """Give 17 features per applicant with such a loan, from a single pass over the months."""
+    loans = materialize(_loan_parts(months, _OVERALL), "pos_loans")
+    summary = merge_parts(loans, [APPLICANT], _OVERALL, _COMPLETION, unique=[LOAN])
+    return summary.join(_recent_late(loans, RECENT_LOANS), APPLICANT, "left")
+
 
+def category_shares(months: DataFrame) -> DataFrame:
+    """Give each applicant one map of shares for the status, and one for every further text column."""
+    return share_maps(months, APPLICANT, find_columns(months, of_type=StringType))
 
-def find_shares(months: DataFrame) -> list[Indicator]:
-    """List the statuses that get a share column: the main ones, and all others found but the rare ones."""
-    found = found_indicators(months, [STATUS], {STATUS: [*MAIN_STATUSES, *RARE_STATUSES]})
-    return [indicator for indicator in found if indicator.value not in RARE_STATUSES]
 
+def find_shares(maps: DataFrame) -> list[Indicator]:
+    """List the values that get a share column: the main statuses, and all in the maps but the rare statuses."""
+    found = found_indicators(maps, _NAMED_STATUSES, taken=_ARREARS)
+    return [indicator for indicator in found if indicator.column != STATUS or indicator.value not in RARE_STATUSES]
 
-def features(months: DataFrame, shares: Sequence[Indicator] | None = None) -> DataFrame:
-    """Give 17 features and the ``shares``, by default those found, per applicant with such a loan."""
-    return _summary(months, shares or find_shares(months)).join(recent_late(months), APPLICANT, "left")
 
+def features(months: DataFrame) -> DataFrame:
+    """Give the :func:`statistics` and a column for each share."""
+    block, maps = run_side_by_side(
+        months.sparkSession, lambda: statistics(months), lambda: materialize(category_shares(months), "shares")
+    )
+    return with_shares(block, maps, APPLICANT, PREFIX, find_shares(maps))
 
-def _summary(months: DataFrame, statuses: Iterable[Indicator]) -> DataFrame:
-    indicators = indicator_expressions(statuses)
-    status_months = {name: f"sum({indicator})" for name, indicator in indicators.items()}
-    shares = {f"{PREFIX}{name}_mean": f"sum({name}) / sum({ROWS})" for name in indicators}
-    segments = [Segment(PREFIX, _ARREARS)]
+
+def _loan_parts(months: DataFrame, segments: Sequence[Segment] = ()) -> DataFrame:
     flagged = derive(months, {"late_payment": flag(_IS_LATE)})
-    loans = reduce_to_parts(flagged, [APPLICANT, LOAN], segments, status_months | _LOAN_PROGRESS)
-    return merge_parts(loans, [APPLICANT], segments, shares | _COMPLETION, unique=[LOAN])
+    return reduce_to_parts(flagged, [APPLICANT, LOAN], segments, {"late_months": "sum(late_payment)", **_LOAN_PROGRESS})
+
+
+def _recent_late(parts: DataFrame, loans: int) -> DataFrame:
+    newest = top_per_group(parts, [APPLICANT], descending(LOAN), loans, "_rank")
+    return summarize(newest, [APPLICANT], {"late_payment_sum": "avg(late_months)"})

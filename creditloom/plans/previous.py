@@ -8,11 +8,20 @@ from creditloom.functions.arithmetic import days_between, ratio
 from creditloom.functions.conditions import equals, sentinel_to_null
 from creditloom.functions.names import Sql
 from creditloom.operators.aggregate import Segment, aggregate, trailing_segments
-from creditloom.operators.columns import derive, summarize
-from creditloom.operators.encode import Indicator, found_indicators, indicator_expressions, name_indicators
+from creditloom.operators.columns import derive
+from creditloom.operators.encode import (
+    Indicator,
+    found_indicators,
+    indicator_expressions,
+    name_indicators,
+    share_maps,
+    with_shares,
+)
 from creditloom.operators.skew import gather_groups
-from creditloom.plans.installments import IS_PAID_LATE
+from creditloom.plans.installments import loan_totals
+from creditloom.session import run_side_by_side
 from creditloom.sources.schemas import APPLICANT, LOAN, NO_DATE
+from creditloom.storage import materialize
 
 PREFIX = "prev_"
 CATEGORY_COLUMNS = (
@@ -216,19 +225,15 @@ def loans(previous: DataFrame, clean_approved_days: bool = False) -> DataFrame:
 def with_repayments(previous: DataFrame, payments: DataFrame) -> DataFrame:
     """Add what has been billed and paid on each loan; all null for a loan without payment rows.
 
-    An instalment that was paid in parts is billed once per part.
+    ``payments`` are the rows or their ``installments.loan_parts``. An instalment that was paid in parts
+    is billed once per part.
     """
-    totals = {
-        "amt_instalment": "coalesce(sum(amt_instalment), 0)",
-        "amt_payment": "coalesce(sum(amt_payment), 0)",
-        "was_paid_late": f"bool_or({IS_PAID_LATE})",
-    }
     balances = {
         "instalment_payment_diff": "amt_instalment - amt_payment",
         "remaining_debt": "amt_credit - amt_payment",
         "repayment_ratio": ratio("amt_payment", "amt_credit"),
     }
-    return derive(previous.join(summarize(payments, [LOAN], totals), LOAN, "left"), balances)
+    return derive(previous.join(loan_totals(payments), LOAN, "left"), balances)
 
 
 def per_applicant(measured: DataFrame, segments: Sequence[Segment]) -> DataFrame:
@@ -236,25 +241,36 @@ def per_applicant(measured: DataFrame, segments: Sequence[Segment]) -> DataFrame
     return aggregate(measured, [APPLICANT], segments, unique=[LOAN])
 
 
-def find_shares(previous: DataFrame) -> list[Indicator]:
-    """List the category values that get a share column: the expected ones, and all others found."""
-    return found_indicators(previous, CATEGORY_COLUMNS, EXPECTED_CATEGORIES)
-
-
-def features(
-    previous: DataFrame,
-    payments: DataFrame,
-    include_late: bool = False,
-    clean_approved_days: bool = False,
-    shares: Sequence[Indicator] | None = None,
+def statistics(
+    previous: DataFrame, payments: DataFrame, include_late: bool = False, clean_approved_days: bool = False
 ) -> DataFrame:
-    """Give 172 features and the ``shares``, by default those found, per applicant with an earlier application.
+    """Give 172 features per applicant with an earlier application.
 
     ``include_late`` adds the ten statistics of the loans that were ever paid late.
     """
-    indicators = indicator_expressions(shares or find_shares(previous))
-    categories = Segment(PREFIX, {name: ["mean"] for name in indicators})
     gathered = gather_groups(with_repayments(previous, payments), [APPLICANT], LOAN, previous)
-    measured = derive(loans(gathered, clean_approved_days), indicators)
-    segments = [*OVERALL, categories, *RUNNING, *APPROVED, *REFUSED, *BY_LOAN_TYPE, *RECENT]
+    measured = loans(gathered, clean_approved_days)
+    segments = [*OVERALL, *RUNNING, *APPROVED, *REFUSED, *BY_LOAN_TYPE, *RECENT]
     return derive(per_applicant(measured, segments + PAID_LATE if include_late else segments), TOTAL_REPAYMENT)
+
+
+def category_shares(previous: DataFrame) -> DataFrame:
+    """Give each applicant one map of shares per category column."""
+    return share_maps(previous, APPLICANT, CATEGORY_COLUMNS)
+
+
+def find_shares(maps: DataFrame) -> list[Indicator]:
+    """List the category values that get a share column: the expected ones, and all others in the maps."""
+    return found_indicators(maps, EXPECTED_CATEGORIES)
+
+
+def features(
+    previous: DataFrame, payments: DataFrame, include_late: bool = False, clean_approved_days: bool = False
+) -> DataFrame:
+    """Give the :func:`statistics` and a column for the share of every category value."""
+    block, maps = run_side_by_side(
+        previous.sparkSession,
+        lambda: statistics(previous, payments, include_late, clean_approved_days),
+        lambda: materialize(category_shares(previous), "shares"),
+    )
+    return with_shares(block, maps, APPLICANT, PREFIX, find_shares(maps))

@@ -1,15 +1,25 @@
 """Reading the lender's tables from a folder, as Parquet or as headed CSV, under their declared schemas."""
 
+from dataclasses import dataclass
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
+from creditloom.functions.names import quote
+from creditloom.operators.columns import derive, find_columns, project, split_by_label
 from creditloom.session import run_concurrently
 from creditloom.sources.csv_files import find_csv, read_csv
-from creditloom.sources.schemas import APPLICATION_TABLES, INPUT_SCHEMAS, SCHEMAS
-from creditloom.storage import exists, table_path
+from creditloom.sources.schemas import APPLICATION_TABLES, INPUT_SCHEMAS, SCHEMAS, TARGET
+from creditloom.storage import exists, fingerprint, list_names, table_path
 
 Tables = dict[str, DataFrame]
 
+# What the table names of a second export in the same folder begin with.
+LATER = "later_"
+
+_OPEN_TABLES = (*APPLICATION_TABLES, "pos_cash_balance")
+
 
 def locate_table(spark: SparkSession, folder: str, name: str) -> str:
     """Find ``<folder>/<name>.parquet`` or, failing that, ``<folder>/<name>.csv``."""
@@ -21,14 +31,9 @@ def locate_table(spark: SparkSession, folder: str, name: str) -> str:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv") from None
 
 
-def read_table(spark: SparkSession, folder: str, name: str, keep_extra: bool = False) -> DataFrame:
-    """Read a table. Columns that are not declared are dropped, unless ``keep_extra`` is set."""
-    path, schema = locate_table(spark, folder, name), SCHEMAS[name]
-    if path != table_path(folder, name):
-        return read_csv(spark, path, schema, keep_extra=keep_extra)
-    found = spark.read.parquet(path).schema if keep_extra else []
-    extra = [field for field in found if field.name.lower() not in schema.names]
-    return spark.read.schema(StructType([*schema, *extra])).parquet(path)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the declared columns of a table."""
+    return _read(spark, locate_table(spark, folder, name), SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -36,10 +41,70 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_inputs(spark: SparkSession, folder: str, extra_columns: bool = False) -> Tables:
-    """Read all eight inputs. With ``extra_columns``, the applications also keep their undeclared columns."""
+def read_inputs(spark: SparkSession, folder: str) -> Tables:
+    """Read the declared columns of all eight inputs."""
+    return dict(zip(INPUT_SCHEMAS, run_concurrently(spark, partial(read_table, spark, folder), INPUT_SCHEMAS)))
+
+
+@dataclass(frozen=True)
+class Export:
+    """The eight inputs as one export delivers them: in ``folder``, each name preceded by ``prefix``.
+
+    Both application inputs may come as one table, ``applications``, whose unlabelled rows have a null target.
+    With ``extra_columns``, applications and point-of-sale months keep their undeclared numbers, flags and texts.
+    """
+
+    spark: SparkSession
+    folder: str
+    prefix: str = ""
+    extra_columns: bool = True
+
+    def read(self, name: str) -> DataFrame:
+        """Read one input."""
+        keep_extra = self.extra_columns and name in _OPEN_TABLES
+        if not (name in APPLICATION_TABLES and self._has_one_application_table):
+            return _read(self.spark, self._paths[name], SCHEMAS[name], keep_extra)
+        both = _read(self.spark, self._paths[name], SCHEMAS["application_train"], keep_extra)
+        labelled, unlabelled = split_by_label(both, TARGET)
+        return labelled if TARGET in SCHEMAS[name].names else unlabelled.drop(TARGET)
+
+    def is_csv(self, name: str) -> bool:
+        """Say whether every pass over this input would parse it again."""
+        return _is_csv(self._paths[name])
+
+    def version(self, name: str) -> list:
+        """Give values that change whenever the input does."""
+        return [self._paths[name], *fingerprint(self.spark, self._paths[name]), self.extra_columns]
+
+    def undeclared(self, name: str) -> list[str]:
+        """Name the columns that an input brings beyond its schema."""
+        return find_columns(self.read(name), exclude=SCHEMAS[name].names)
+
+    @cached_property
+    def _has_one_application_table(self) -> bool:
+        found = {name.lower().rpartition(".")[0] for name in list_names(self.spark, self.folder)}
+        return f"{self.prefix}applications".lower() in found
+
+    @cached_property
+    def _paths(self) -> dict[str, str]:
+        tables = {name: name for name in INPUT_SCHEMAS}
+        if self._has_one_application_table:
+            tables |= dict.fromkeys(APPLICATION_TABLES, "applications")
+        return {name: locate_table(self.spark, self.folder, self.prefix + table) for name, table in tables.items()}
+
+
+def _is_csv(path: str) -> bool:
+    return path.lower().endswith(".csv")
 
-    def read(name: str) -> DataFrame:
-        return read_table(spark, folder, name, keep_extra=extra_columns and name in APPLICATION_TABLES)
 
-    return dict(zip(INPUT_SCHEMAS, run_concurrently(spark, read, INPUT_SCHEMAS)))
+def _read(spark: SparkSession, path: str, schema: StructType, keep_extra: bool = False) -> DataFrame:
+    if _is_csv(path):
+        rows = read_csv(spark, path, schema, keep_extra=keep_extra)
+    else:
+        found = spark.read.parquet(path).schema if keep_extra else []
+        extra = [field for field in found if field.name.lower() not in schema.names]
+        rows = spark.read.schema(StructType([*schema, *extra])).parquet(path)
+    if not keep_extra:
+        return rows
+    rows = derive(rows, {name: f"int({quote(name)})" for name in find_columns(rows, of_type=BooleanType)})
+    return project(rows, find_columns(rows, of_type=NumericType | StringType))

@@ -4,6 +4,8 @@ import hashlib
 import json
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession, label), label)
 
 
+@dataclass(frozen=True)
+class Stages:
+    """Intermediate tables in ``folder``, each filed under the ``versions`` of the inputs that it is made from."""
+
+    spark: SparkSession
+    folder: str
+    versions: Mapping[str, Any]
+
+    def table(self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+        """Read the table if it was finished for these inputs; otherwise build and store it."""
+        versioned = f"{name}-{content_key([self.versions[source] for source in inputs])}"
+        if is_committed(self.spark, table_path(self.folder, versioned)):
+            return self.spark.read.parquet(table_path(self.folder, versioned))
+        return write_table(build(), self.folder, versioned)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether a file or folder is present."""
     file_system, resolved = _resolve(spark, path)

@@ -2,6 +2,9 @@
 
 import math
 import os
+import re
+import time
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -113,6 +116,24 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_scans(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Count by file name the Parquet and CSV scans of all queries that run in a block, once it has ended."""
+    scans: Counter[str] = Counter()
+    began = time.time() * 1000
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield scans
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+    for query in map(queries.apply, range(queries.size())):
+        if query.submissionTime() >= began:
+            # Scans are read off the initial plan: the final one omits those that turned out to give nothing.
+            plan = query.physicalPlanDescription()
+            planned = re.findall(r"Scan (?:parquet|csv) +\((\d+)\)", plan.split("== Initial Plan ==")[-1])
+            files = dict(re.findall(r"^\((\d+)\) Scan .*\n(?:.+\n)*?Location: .*/([^/\]]+)\]", plan, re.MULTILINE))
+            scans.update(map(files.get, planned))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
 

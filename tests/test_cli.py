@@ -33,13 +33,12 @@ def test_options_reach_the_job(spark, monkeypatch):
         return session.range(0)
 
     monkeypatch.setitem(cli.JOBS, "default_risk_run", record)
-    options = "--output-dir out --preset full --patience 7 --stratify --no-write-files --folds 5"
+    options = "--output-dir out --patience 7 --stratify --no-write-files --folds 5"
     cli.main(["default_risk_run", "in", *options.split()])
     assert received == {
         "data_dir": "in",
         "output_dir": "out",
         "settings": replace(FULL, patience=7),
-        "extra_columns": False,
         "folds": 5,
         "suffix": "_finalmodel",
         "debug": False,

@@ -1,11 +1,20 @@
 """Categories as indicators, shares and codes."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from creditloom.jobs.pos import pos_features
 from creditloom.operators import encode
-from creditloom.operators.encode import apply_label_codes, category_rates, found_indicators, label_codes, one_hot_encode
+from creditloom.operators.encode import (
+    apply_label_codes,
+    category_rates,
+    found_indicators,
+    label_codes,
+    one_hot_encode,
+    share_maps,
+)
 from creditloom.session import local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, write_inputs
 
 
 def kinds(spark, *values):
@@ -25,15 +34,24 @@ def test_the_null_indicator_is_optional(spark):
 
 
 def test_an_expected_value_keeps_its_name_even_if_it_never_occurs(spark):
-    indicators = found_indicators(kinds(spark, "APPROVED"), ["kind"], {"kind": ["Approved"]})
+    indicators = found_indicators(share_maps(kinds(spark, "APPROVED"), "id", ["kind"]), {"kind": ["Approved"]})
     names = {found.value: found.name for found in indicators}
     assert names == {"Approved": "kind_approved", "APPROVED": "kind_approved_2"}
 
 
-def test_too_many_values_for_columns_is_an_error_and_not_a_cut(spark, monkeypatch):
-    monkeypatch.setattr(encode, "MAX_INDICATORS", 2)
-    with pytest.raises(ValueError, match="category_rates"):
-        one_hot_encode(kinds(spark, "a", "b", "c"))
+def test_shares_are_counted_sparsely_however_many_values_there_are(spark):
+    maps = share_maps(kinds(spark, *(f"v{number}" for number in range(12_000))), "id", ["kind"])
+    assert maps.columns == ["id", "kind"] and maps.where("size(kind) != 1").isEmpty()
+    assert len(found_indicators(maps, {})) == 12_000
+
+
+def test_each_of_thousands_of_values_gets_its_stored_share(spark, tmp_path):
+    month = {"sk_id_prev": 1, "months_balance": -1}
+    months = [{**month, "sk_id_curr": number % 2, "name_contract_status": f"s{number}"} for number in range(2000)]
+    pos_features(spark, write_inputs(tmp_path, pos_cash_balance=months), str(tmp_path))
+    for row in pq.read_table(tmp_path / "pos_features.parquet").to_pylist():
+        shares = [row[f"pos_name_contract_status_s{number}_mean"] for number in range(2000)]
+        assert shares == [0.001 * (number % 2 == row["sk_id_curr"]) for number in range(2000)]
 
 
 def test_nulls_stay_in_the_denominator_of_shares(spark):

@@ -5,10 +5,31 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom.jobs.definitions import definition
-from creditloom.jobs.matrix import feature_matrix
-from creditloom.plans import previous
+from creditloom.jobs.loading import bureau_upsert
+from creditloom.jobs.matrix import (
+    add_bureau_reports,
+    add_export,
+    feature_matrix,
+    feature_matrix_refresh,
+    open_schema_matrix,
+)
+from creditloom.jobs.workspace import Workspace
+from creditloom.plans import application, installments, matrix_store, previous
 from creditloom.plans.matrix import load_matrix
-from tests.support import assert_rows, assert_same_table, run_sql, sample_data, write_inputs
+from creditloom.sources.csv_files import write_csv
+from creditloom.sources.schemas import APPLICATION_TABLES, INPUT_SCHEMAS
+from creditloom.sources.tables import LATER, Export, read_inputs
+from creditloom.storage import write_table
+from tests.support import (
+    Stopped,
+    assert_rows,
+    assert_same_table,
+    counting_scans,
+    run_sql,
+    sample_data,
+    stop,
+    write_inputs,
+)
 
 
 def two_applicants(folder, labelled=1, unlabelled=2, **histories):
@@ -37,16 +58,67 @@ def test_every_stored_column_matches_its_definition(spark, odd_data, tmp_path, d
     assert "pos_name_contract_status_canceled_mean" not in stored.column_names
 
 
-def test_undeclared_application_columns_can_be_kept_and_histories_may_be_empty(spark, tmp_path):
-    data_dir = two_applicants(tmp_path / "in")
-    for name, branch in {"application_train": "north", "application_test": "south"}.items():
-        path = f"{data_dir}/{name}.parquet"
-        pq.write_table(pq.read_table(path).append_column("branch", pa.array([branch])), path)
+def test_undeclared_columns_are_found_by_name_and_type_and_histories_may_be_empty(spark, tmp_path):
+    month = {"sk_id_curr": 1, "sk_id_prev": 1, "months_balance": -1}
+    data_dir = two_applicants(tmp_path / "in", pos_cash_balance=[month] * 4)
+    added = {
+        "application_train": {"branch": ["north"], "Old_FLAG_DOC": [True], "moved": [365243], "notes": [[1]]},
+        "application_test": {"branch": ["south"], "Old_FLAG_DOC": [False], "moved": [-5]},
+        "pos_cash_balance": {"paid_by": ["XNA", "card", "card", None], "reminders": [1, 2, 3, 4]},
+    }
+    for name, columns in added.items():
+        stored = pq.read_table(f"{data_dir}/{name}.parquet")
+        pq.write_table(pa.table(dict(zip(stored.column_names, stored.columns)) | columns), f"{data_dir}/{name}.parquet")
 
-    feature_matrix(spark, data_dir, str(tmp_path / "out"), extra_columns=True)
-    matrix = load_matrix(spark, str(tmp_path / "out"))
-    assert "branch" in matrix.encoding.categorical
-    assert_rows(matrix.rows.select("target", "branch", "ins_sk_id_prev_size"), [(1, 0, None), (None, 1, None)])
+    shown = open_schema_matrix(spark, data_dir, prefix="")
+    names = ["branch", "Old_FLAG_DOC", "moved", "document_count", "extra_pos_shares", "ins_dpd_mean"]
+    assert_rows(shown.select(names), [(0, 1, 365243, 1, [0.25, 0.5], None), (1, 0, -5, 0, [], None)])
+
+
+def test_csv_inputs_give_the_same_matrix_and_are_parsed_once(spark, odd_data, tmp_path):
+    for name, table in read_inputs(spark, odd_data).items():
+        write_csv(table, str(tmp_path / "csv"), name)
+        # CSV cannot tell an empty text from a missing one.
+        write_table(table.replace("", None), str(tmp_path / "parquet"), name)
+    with counting_scans(spark) as scans:
+        matrices = [Workspace.open(spark, str(tmp_path / form), None).matrix.rows for form in ("csv", "parquet")]
+    assert_same_table(*matrices)
+    assert [scans[f"{name}.csv"] for name in INPUT_SCHEMAS] == [1] * 8
+
+
+def test_a_build_shares_its_stages_and_a_restart_keeps_the_finished_ones(spark, tmp_path, monkeypatch):
+    data_dir = sample_data("sf0.001")
+    with counting_scans(spark) as scans:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(installments, "features", stop)
+            feature_matrix(spark, data_dir, str(tmp_path))
+        feature_matrix(spark, data_dir, str(tmp_path))
+    # Further passes read a few columns only: the ids to find oversized groups, the categories, the latest payments.
+    further = {"previous_application": 2, "installments_payments": 2, "pos_cash_balance": 1}
+    assert {name: scans[f"{name}.parquet"] - 1 for name in INPUT_SCHEMAS} == dict.fromkeys(INPUT_SCHEMAS, 0) | further
+
+
+def test_a_refreshed_matrix_equals_a_fresh_one_in_any_order_of_deliveries(spark, tmp_path, monkeypatch):
+    data_dir, merged = sample_data("sf0.01"), str(tmp_path / "merged")
+    later = Export(spark, data_dir, LATER, extra_columns=False)
+    first = read_inputs(spark, data_dir) | {"bureau": bureau_upsert(spark, data_dir).drop("origin")}
+    for name, table in first.items():
+        write_table(table.unionByName(later.read(name)), merged, name)
+    expected = Workspace.open(spark, merged, None).matrix.rows.toArrow()
+
+    folder = str(tmp_path / "store")
+    add_export(spark, data_dir, folder, "first")
+    with counting_scans(spark) as scans:
+        add_bureau_reports(spark, data_dir, folder, "bureau")
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(matrix_store, "build_matrix", stop)
+            add_export(spark, data_dir, folder, "later", LATER)
+        origins = feature_matrix_refresh(spark, data_dir, folder).where("origin = 'later'").select("sk_id_curr")
+    assert_same_table(load_matrix(spark, folder).rows, expected)
+    assert_same_table(origins, application.applicants(*map(later.read, APPLICATION_TABLES)).select("sk_id_curr"))
+    assert not any(scans[f"{name}.parquet"] for name in INPUT_SCHEMAS)
+    with pytest.raises(ValueError, match="has 2 exports"):
+        add_export(spark, data_dir, folder, "the same again", LATER)
 
 
 def test_an_applicant_with_two_applications_stops_the_build(spark, tmp_path):

@@ -1,11 +1,13 @@
 """Fitting, stopping, scoring and selection on a small table with a planted signal."""
 
+from collections import Counter
 from dataclasses import replace
 from math import inf
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.wrapper import JavaEstimator
 
 from creditloom.model import boosting, selection
 from creditloom.model.boosting import Booster, best_round
@@ -63,8 +65,8 @@ def test_patience_rule(curve, patience, best):
     assert best_round(curve, patience) == best
 
 
-def test_settings_are_checked_and_leaves_limit_depth():
-    assert FULL.depth == 5
+def test_settings_are_checked_and_leaves_limit_depth_only_on_request():
+    assert (FULL.depth, replace(FULL, max_leaves=54).depth) == (10, 5)
     for wrong in ({"patience": 0}, {"learning_rate": 1.5}, {"max_leaves": 1}):
         with pytest.raises(ValueError, match=next(iter(wrong))):
             TreeSettings(**wrong)
@@ -76,10 +78,24 @@ def test_predictor_values_are_finite_keep_their_order_and_tell_null_from_zero(sp
     assert values == sorted(set(values)) and np.isfinite(values).all()
 
 
-def test_only_the_most_common_categories_get_a_level(spark):
-    rows = local_table(spark, [(code, 1) for code in [4] * 30 + [-1] * 20 + [2] * 10 + [3] * 9], "kind int, rare int")
-    assert Predictors.of(rows, ["kind"], max_levels=9).levels == {"kind": [-1, 2, 4]}
-    assert Predictors.of(rows, ["kind"], max_levels=3).levels == {"kind": [-1, 4]}
+def test_a_signal_in_a_rare_category_is_learnt(spark, tmp_path):
+    kinds = [kind for kind in range(60) for _ in range(60 - kind)]
+    rows = [(key, int(kind == 39), kind) for key, kind in enumerate(kinds)]
+    settings = replace(SETTINGS, max_rounds=1, max_depth=1, min_leaf_rows=5)
+    data = TrainingSet.of(local_table(spark, rows, "sk_id_curr bigint, target int, kind int"), ["kind"], settings)
+    assert data.predictors.levels == {"kind": list(range(60))}
+    assert auc_of(Booster.fit(data.vectors, None, settings, str(tmp_path)), data.vectors) == 1
+
+
+def test_a_category_with_a_level_for_every_row_can_be_fitted(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id AS sk_id_curr", "int(id % 2) AS target", "int(id) AS kind")
+    data = TrainingSet.of(rows, ["kind"], SETTINGS, folds=2)
+    assert cross_validate(data, replace(SETTINGS, max_rounds=1), str(tmp_path)).out_of_fold().count() == 40
+
+
+def test_trees_grow_as_deep_as_asked(data, tmp_path):
+    deep = replace(SETTINGS, max_rounds=1, max_depth=8, min_leaf_rows=2)
+    assert Booster.fit(data.labelled_vectors, None, deep, str(tmp_path)).trees.trees[0].depth == 8
 
 
 def test_each_labelled_row_is_scored_by_the_model_that_left_it_out(data, result):
@@ -127,21 +143,22 @@ def test_boosting_stops_long_before_its_budget_and_saves_only_the_best_trees(dat
     assert GBTClassificationModel.load(f"{tmp_path}/trees").getNumTrees == model.rounds
 
 
-def test_later_folds_start_from_the_length_that_the_first_one_found(data, tmp_path, monkeypatch):
-    attempts, boost, long_run = [], boosting._boost, replace(SETTINGS, max_rounds=10_000)
+def test_no_tree_is_fitted_twice_and_a_continued_ensemble_equals_an_unbroken_one(data, tmp_path, monkeypatch):
+    fitted, fit, slow = [], JavaEstimator._fit, replace(SETTINGS, learning_rate=0.15, patience=3)
 
-    def recording(train, settings, rounds):
-        attempts.append(rounds)
-        return boost(train, settings, rounds)
+    def counting(learner, rows):
+        fitted.append(learner.getMaxIter())
+        return fit(learner, rows)
 
-    monkeypatch.setattr(boosting, "_boost", recording)
-    models = cross_validate(data, long_run, str(tmp_path / "all")).models
-    assert attempts[:2] == [6, 12] and attempts.count(6) == 1
-    longest = replace(SETTINGS, max_rounds=max(attempts))
-    unstopped = cross_validate(data, longest, str(tmp_path / "whole"), stop_early=False)
-    curves = unstopped.learning_curve().orderBy("boost_round").collect()
-    for fold, model in models.items():
-        assert model.rounds == best_round([row.valid_auc for row in curves if row.fold == fold], long_run.patience)
+    monkeypatch.setattr(JavaEstimator, "_fit", counting)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_PASS", 7)
+    with data.cached_labelled() as labelled:
+        train, valid = labelled.where("fold != 1"), labelled.where("fold = 1")
+        model = Booster.fit(train, valid, replace(slow, max_rounds=10_000), str(tmp_path / "continued"))
+        assert sum(fitted) == model.rounds + slow.patience > 4 * slow.patience
+        unbroken = Booster.fit(train, None, replace(slow, max_rounds=sum(fitted)), str(tmp_path / "unbroken"))
+        assert model.valid_aucs == pytest.approx([row.auc for row in boosting.auc_by_round(valid, [], unbroken.trees)])
+        assert auc_of(model, valid) == pytest.approx(max(model.valid_aucs))
 
 
 def test_validation_rows_of_one_class_keep_all_trees(data, tmp_path):
@@ -172,6 +189,19 @@ def test_a_saved_model_scores_alike_from_text_own_codes_and_foreign_codes(spark,
     assert 0 < loaded.score(stranger).first().prediction < 1
 
 
+def test_reasons_add_up_to_the_score_and_average_zero_on_the_training_rows(spark, applicants, codes, data, tmp_path):
+    DefaultModel.train(data, Encoding(["kind"], codes), replace(SETTINGS, row_fraction=0.7), str(tmp_path))
+    explained = DefaultModel.load(spark, str(tmp_path)).explain(applicants, keep=["sk_id_curr", "target", "signal"])
+    totals = Counter()
+    for row in data.folds.assign(explained).collect():
+        assert row.prediction == pytest.approx(1 / (1 + np.exp(-row.base_log_odds - sum(row.contributions))), abs=1e-12)
+        assert row.contributions == sorted(row.contributions, reverse=True) and 0 not in row.contributions
+        assert row.signal < 1.5 or row.features[0] == "signal"
+        if row.fold not in (None, 1):
+            totals.update(dict(zip(row.features, row.contributions, strict=True)))
+    assert "constant" not in totals and list(totals.values()) == pytest.approx([0] * len(totals), abs=1e-9)
+
+
 def test_shuffling_the_signal_costs_the_most_auc(data, tmp_path):
     report = {row.feature: row for row in selection.permutation_importance(data, SETTINGS, str(tmp_path)).collect()}
     assert report["signal"].importance > 0.15 > report["gap"].importance > abs(report["noise"].importance)
@@ -186,6 +216,12 @@ def test_elimination_stops_before_it_drops_a_useful_predictor(data, tmp_path):
     assert [set(step.features) for step in steps if step.selected] == [{"signal", "gap", "kind"}]
 
 
+def test_elimination_narrows_the_gap_after_a_miss(data, tmp_path):
+    steps = selection.eliminate_predictors(data, SETTINGS, str(tmp_path), keep_share=0.2, min_predictors=1).collect()
+    assert [(step.predictors, step.auc_holds) for step in steps] == [(5, True), (1, False), (3, True), (2, False)]
+    assert [step.predictors for step in steps if step.selected] == [3]
+
+
 def test_the_search_ranks_settings_by_auc(data, tmp_path):
     ranking = selection.search_settings(data, SETTINGS, {"max_rounds": [1, 6]}, str(tmp_path)).collect()
     assert [(row.auc_rank, row.max_rounds) for row in ranking] == [(1, 6), (2, 1)]

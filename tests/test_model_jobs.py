@@ -1,16 +1,19 @@
 """The model jobs from raw tables to result files. They share one folder, and so one matrix and one set of models."""
 
 import csv
+from collections import defaultdict
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from creditloom.jobs import modelling, review, workspace
+from creditloom.jobs import modelling, review, trial, workspace
 from creditloom.jobs.definitions import definition
 from creditloom.jobs.full_run import default_risk_run
-from creditloom.jobs.matrix import feature_matrix, narrow_feature_matrix
+from creditloom.jobs.matrix import feature_matrix, narrow_feature_matrix, open_schema_matrix
 from creditloom.model.boosting import Booster
 from creditloom.model.settings import QUICK
 from creditloom.plans.matrix import load_matrix
@@ -29,7 +32,7 @@ def data_dir():
 @pytest.fixture(scope="module")
 def folder(spark, data_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("run"))
-    default_risk_run(spark, data_dir, path)
+    trial.default_risk_run(spark, data_dir, path)
     return path
 
 
@@ -74,21 +77,28 @@ def test_the_run_scores_everyone_once_and_beats_the_best_known_outside_score(pre
     assert np.mean([row.prediction for row in rows if row.target is None]) == pytest.approx(default_rate, abs=0.03)
 
 
+def test_every_fold_scores_about_the_default_rate(predictions):
+    labelled = predictions.where("target IS NOT NULL")
+    default_rate = labelled.selectExpr("avg(target)").first()[0]
+    means = [mean for _, mean in labelled.groupBy("fold").avg("prediction").collect()]
+    assert means == pytest.approx([default_rate] * 10, abs=0.01)
+
+
 def test_reported_aucs_agree_with_the_predictions(spark, data_dir, folder, predictions, nothing_is_rebuilt):
     rows = predictions.where("target IS NOT NULL").collect()
-    report = modelling.cross_validation_auc(spark, data_dir, folder)
+    report = trial.cross_validation_auc(spark, data_dir, folder)
     assert_same_table(report, spark.read.parquet(f"{folder}/auc_report.parquet"))
     assert report.count() == 11
     for fold, applicants, defaults, auc in report.collect():
         own = [(row.target, row.prediction) for row in rows if fold in (0, row.fold)]
         assert (applicants, defaults) == (len(own), sum(target for target, _ in own))
         assert auc == pytest.approx(pair_auc(own), abs=1e-9)
-    best = modelling.early_stopping(spark, data_dir, folder).selectExpr("fold", "best_auc AS auc")
+    best = trial.early_stopping(spark, data_dir, folder).selectExpr("fold", "best_auc AS auc")
     assert_same_table(best, report.where("fold > 0").select("fold", "auc"))
 
 
 def test_the_submission_file_holds_the_returned_scores(spark, data_dir, folder, nothing_is_rebuilt):
-    scores = modelling.submission_scores(spark, data_dir, folder, suffix="_again")
+    scores = trial.submission_scores(spark, data_dir, folder, suffix="_again")
     assert scores.where("size(fold_predictions) != 10").isEmpty()
     for suffix in ("_finalmodel", "_again"):
         written = read_csv(spark, f"{folder}/submission{suffix}.csv", scores.schema[:2])
@@ -96,7 +106,7 @@ def test_the_submission_file_holds_the_returned_scores(spark, data_dir, folder,
 
 
 def test_the_importance_file_ranks_every_predictor(spark, data_dir, folder, nothing_is_rebuilt):
-    ranked = modelling.feature_importance(spark, data_dir, folder).orderBy("gain_rank").collect()
+    ranked = trial.feature_importance(spark, data_dir, folder).orderBy("gain_rank").collect()
     header, *lines = csv_lines(folder, "feature_importance_finalmodel")
     assert header == ["feature", "gain", "split"]
     assert [(name, float(gain), float(split)) for name, gain, split in lines] == [row[:3] for row in ranked]
@@ -106,7 +116,7 @@ def test_the_importance_file_ranks_every_predictor(spark, data_dir, folder, noth
 
 
 def test_a_single_model_is_validated_on_a_tenth_and_scores_from_its_saved_copy(spark, data_dir, folder, people):
-    scores = modelling.train_default_model(spark, data_dir, folder)
+    scores = trial.train_default_model(spark, data_dir, folder)
     roles = dict(scores.groupBy("role").count().collect())
     assert roles["valid"] == np.ceil((roles["valid"] + roles["train"]) / 10)
     assert roles["score"] == sum(person["target"] is None for person in people.values())
@@ -124,8 +134,35 @@ def test_a_saved_model_scores_a_matrix_with_other_categories(spark, odd_data, od
     assert_same_table(scores.where("prediction BETWEEN 0 AND 1").select("sk_id_curr"), applicants)
 
 
+def test_a_later_export_is_scored_under_the_first_ones_codes(spark, data_dir, folder):
+    rows = trial.score_later_export(spark, data_dir, folder).collect()
+    later = {row["sk_id_curr"]: row for row in pq.read_table(f"{data_dir}/later_applications.parquet").to_pylist()}
+    encoding = load_matrix(spark, folder).encoding
+    codes = {(entry.column_name, entry.category): entry.code for entry in encoding.codes.collect()}
+    known = sorted(share.value for share in encoding.shares["prev_"] if share.column == "channel_type")
+    channels = defaultdict(list)
+    for earlier in pq.read_table(f"{data_dir}/later_previous_application.parquet").to_pylist():
+        channels[earlier["sk_id_curr"]].append(earlier["channel_type"])
+    for row in rows:
+        person, used = later[row.sk_id_curr], channels[row.sk_id_curr]
+        assert row.category_codes == [codes.get((name, person[name]), -1) for name in encoding.categorical]
+        assert row.channel_shares == pytest.approx([used.count(value) / len(used) for value in known if used])
+    assert pair_auc((row.target, row.prediction) for row in rows) > outside_score_auc(later.values()) - 0.05
+
+
+def test_undeclared_columns_are_ranked_and_their_matrix_is_left_alone(spark, data_dir, tmp_path, monkeypatch):
+    open_schema_matrix(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(workspace, "build_matrix", stop)
+    ranked = trial.open_schema_importance(spark, data_dir, str(tmp_path)).collect()
+    undeclared = {row.feature: row.split for row in ranked if row.undeclared}
+    assert len(ranked) == len(load_matrix(spark, str(tmp_path)).rows.columns) - 2
+    assert undeclared["partner_score"] > 0 and not list(tmp_path.glob("*.csv"))
+    shares = [name for name in undeclared if name.startswith(("pos_paid_by_", "pos_reminder_kind_"))]
+    assert shares and len(undeclared) == len(shares) + 8
+
+
 def test_the_riskiest_band_defaults_most(spark, data_dir, folder, predictions, nothing_is_rebuilt):
-    bands = review.score_bands(spark, data_dir, folder).orderBy("band").collect()
+    bands = trial.score_bands(spark, data_dir, folder).orderBy("band").collect()
     assert sum(band.applicants for band in bands) == predictions.where("target IS NOT NULL").count()
     assert bands[0].default_rate == max(band.default_rate for band in bands) > 3 * bands[-1].default_rate
     assert (bands[-1].defaults_caught, bands[-1].others_refused) == (1, 1)
@@ -153,14 +190,14 @@ def test_the_narrow_matrix_loses_only_digits_of_fractions(spark, odd_data, odd_f
 def test_a_stopped_run_goes_on_from_its_matrix_and_finished_folds(spark, odd_data, tmp_path, monkeypatch):
     inputs, folder = str(tmp_path / "csv"), str(tmp_path / "run")
     for name, table in read_inputs(spark, odd_data).items():
-        write_csv(table.replace("a\nb", "ab"), inputs, name)
+        write_csv(table, inputs, name)
     fitted, broken, fit = [], {"fold_3"}, Booster.fit
 
-    def fit_unless_broken(train, valid, settings, path, expected_rounds):
+    def fit_unless_broken(train, valid, settings, path):
         if Path(path).name in broken:
             raise Stopped
         fitted.append(Path(path).name)
-        return fit(train, valid, settings, path, expected_rounds)
+        return fit(train, valid, settings, path)
 
     def run(settings=CHEAP):
         return default_risk_run(spark, inputs, folder, settings, folds=3, debug=True, stratify=True, write_files=False)
@@ -173,6 +210,7 @@ def test_a_stopped_run_goes_on_from_its_matrix_and_finished_folds(spark, odd_dat
     assert_same_table(run().select("sk_id_curr"), load_matrix(spark, folder).rows.select("sk_id_curr"))
     assert sorted(fitted) == ["fold_1", "fold_2", "fold_3"]
     assert not list(Path(folder).glob("*.csv"))
+    assert spark.read.parquet(f"{folder}/feature_importance.parquet").count() > 580
 
     run(replace(CHEAP, max_depth=1))
     assert len(fitted) == 6, "other settings need other models"
@@ -209,17 +247,18 @@ def test_elimination_stores_the_selected_predictors(spark, odd_data, odd_folder)
 
 def test_the_search_tries_every_combination_and_none_twice(spark, odd_data, odd_folder, monkeypatch):
     def search():
-        return modelling.parameter_search(spark, odd_data, odd_folder, CHEAP, folds=2).orderBy("auc_rank").collect()
+        return sorted(trial.parameter_search(spark, odd_data, odd_folder, settings=CHEAP, folds=2).collect())
 
     ranking = search()
     monkeypatch.setattr(Booster, "fit", stop)
     assert search() == ranking
-    assert {(row.max_depth, row.learning_rate) for row in ranking} == {(2, 0.2), (2, 0.5), (3, 0.2), (3, 0.5)}
+    tried = [(row.depth, row.learning_rate, row.min_leaf_rows, row.feature_fraction) for row in ranking]
+    assert sorted(tried) == list(product((1, 2), (0.2, 0.5), (20, 100), (0.25, 0.5)))
     assert [row.auc for row in ranking] == sorted((row.auc for row in ranking), reverse=True)
 
 
 def test_permutation_importance_covers_all_inputs_and_finds_the_outside_scores(spark, data_dir):
-    report = modelling.permutation_importance(spark, data_dir).orderBy("importance", ascending=False).collect()
+    report = trial.permutation_importance(spark, data_dir).orderBy("importance", ascending=False).collect()
     assert len(report) == 96
     assert report[0].feature.startswith("ext_source") and report[0].base_auc > 0.62
     assert all(row.importance == 0 for row in report if row.splits == 0)

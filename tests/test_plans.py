@@ -72,17 +72,19 @@ def test_scans_read_only_the_needed_columns_and_filters_reach_them(spark):
 @pytest.mark.parametrize(
     ("block", "tables", "expected"),
     [
-        (bureau, ["bureau", "bureau_balance"], 3),
-        (previous, ["previous_application", "installments_payments"], 3),
-        (pos, ["pos_cash_balance"], 4),
-        (installments, ["installments_payments"], 3),
-        (cards, ["credit_card_balance"], 2),
+        (bureau.reported_loans, ["bureau", "bureau_balance"], 2),
+        (bureau.features, ["bureau", "bureau_balance"], 2),
+        (previous.statistics, ["previous_application", "installments_payments"], 3),
+        (previous.category_shares, ["previous_application"], 2),
+        (pos.features, ["pos_cash_balance"], 3),
+        (installments.features, ["installments_payments"], 3),
+        (cards.features, ["credit_card_balance"], 2),
     ],
 )
 def test_a_feature_block_has_few_shuffles_and_no_python(inputs, block, tables, expected):
-    features = block.features(*(inputs[name] for name in tables))
+    features = block(*(inputs[name] for name in tables))
     assert len(shuffles(features)) <= expected
-    assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", final_plan(features))
+    assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop|SortAggregate", final_plan(features))
 
 
 def test_application_features_and_folds_do_not_shuffle_the_rows(inputs):

@@ -1,7 +1,8 @@
-"""Predictor screening and score bands against plain Python."""
+"""Predictor screening, redundant pairs and score bands against plain Python."""
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from creditloom.model.metrics import risk_bands
+from creditloom.model.redundancy import correlated_pairs
 from creditloom.model.screening import screen_predictors
 from creditloom.session import local_table
 from tests.support import assert_rows, assert_values
@@ -77,3 +79,30 @@ def test_bands_match_a_sorted_list(spark, either_plan, rows):
         shares = [refused[target] / totals[target] if totals[target] else None for target in (1, 0)]
         expected.append((band, len(targets), sum(targets), min(scores), np.mean(scores), np.mean(targets), *shares))
     assert_rows(risk_bands(local_table(spark, rows, "target int, score double"), "score", bands=4), expected)
+
+
+def test_correlated_pairs_skip_gaps_pair_by_pair(spark):
+    draw = np.random.default_rng(0)
+    base, early = draw.normal(size=200), np.arange(200) < 40
+    columns = {
+        "base": base,
+        "close": np.where(early, np.inf, base + 0.3 * draw.normal(size=200)),
+        "constant": np.full(200, 0.1),
+        "early only": np.where(early, base, np.nan),
+        "far from zero": 1e8 + base,
+        "flat where early": np.where(early, 1e12 + base, base),
+        "loose": base + 0.5 * draw.normal(size=200),
+        "opposite": -3 * base,
+        "too few": np.where(np.arange(200) < 29, base, np.nan),
+        "zero": 0 * base,
+    }
+    expected = []
+    for a, b in combinations(columns, 2):
+        pair = np.array([columns[a], columns[b]])[:, np.isfinite(columns[a] + columns[b])]
+        if pair.shape[1] >= 30 and (np.ptp(pair, axis=1) > 1e-9 * np.maximum(1, np.abs(pair).max(axis=1))).all():
+            expected.append((a, b, pair.shape[1], np.corrcoef(pair)[0, 1]))
+    rows = [[None if np.isnan(value) else value for value in row] for row in zip(*columns.values())]
+    table = local_table(spark, rows, ", ".join(f"`{name}` double" for name in columns)).repartition(3)
+    labels = {name: name for name in columns}
+    assert_rows(correlated_pairs(table, labels), [pair for pair in expected if abs(pair[3]) >= 0.95])
+    assert_rows(correlated_pairs(table.limit(0), labels), [])

@@ -11,6 +11,7 @@ import pytest
 from creditloom.jobs import streams
 from creditloom.jobs.definitions import definition, expand
 from creditloom.model.saved_model import DefaultModel
+from creditloom.model.settings import QUICK
 from creditloom.sources.tables import read_table
 from creditloom.streaming import features
 from creditloom.streaming.scoring import score_applications
@@ -73,7 +74,7 @@ def test_enriched_applications(spark, odd_data, tmp_path):
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, odd_data, tmp_path, data):
     data_dir = odd_data if data == "odd" else sample_data("sf0.1")
-    job = partial(streams.score_new_applications, spark, data_dir)
+    job = partial(streams.score_new_applications, spark, data_dir, settings=QUICK)
     stored = run_with_a_restart(job, data_dir, "application_test", tmp_path)
     applications = read_table(spark, data_dir, "application_test")
     model = DefaultModel.load(spark, f"{tmp_path}/out/application_scores/model")
