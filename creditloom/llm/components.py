@@ -20,7 +20,7 @@ MAX_TASK_EDGES = 500_000
 
 
 def with_component_ids(nodes: DataFrame, edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Add ``component_id`` to ``nodes`` (``node``, ``smallest_id``...): the smallest id that ``edges`` (a, b) lead to."""
+    """Add ``component_id`` to ``nodes`` (``node``, ``smallest_id``...): the least id that ``edges`` (a, b) reach."""
     roots = _roots(edges, max_task_edges)
     linked = materialize(roots.join(nodes.select("node", "smallest_id"), "node"), "linked")
     smallest = summarize(linked, ["root"], {"component_id": "min(smallest_id)"})

@@ -28,7 +28,7 @@ _KEYS_PER_BUCKET = 16
 
 @dataclass(frozen=True)
 class Layout:
-    """Records of ``keys`` columns followed by ``sums`` columns, dealt to ``2 ** shard_bits`` shards by ``hash_keys``."""
+    """Records of ``keys`` columns and then ``sums`` columns, dealt to ``2 ** shard_bits`` shards by ``hash_keys``."""
 
     keys: int
     sums: int
@@ -109,7 +109,8 @@ class HashArrays:
             "codes": _narrow(codes),
             "counts": _narrow(counts[:, order[starts]].T.ravel()),
         }
-        row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+        lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
+        row = pa.record_batch(lists, names=list(arrays))
         storage, path = fs.FileSystem.from_uri(self._file(shard))
         storage.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -155,7 +156,8 @@ class HashArrays:
 
     def _open(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._mapped:
-            row = pa.ipc.open_file(pa.memory_map(mappable_path(*fs.FileSystem.from_uri(self._file(shard))))).get_batch(0)
+            path = mappable_path(*fs.FileSystem.from_uri(self._file(shard)))
+            row = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
             arrays = {name: row.column(name).values.to_numpy() for name in row.schema.names}
             self._mapped[shard] = {**arrays, "counts": arrays["counts"].reshape(-1, self._width)}
         return self._mapped[shard]

@@ -39,7 +39,8 @@ _BOILERPLATE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr login
     masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # First words of class names that describe an element's state or topic, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -59,7 +60,7 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block of text, or an empty line. ``weight`` is its characters outside links, times the emphasis of its place."""
+    """A block of text, or an empty line. ``weight`` is its characters outside links, times its emphasis."""
 
     text: str = ""
     weight: int = 0

@@ -113,7 +113,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's personal data of the base kinds, digest where it stands, and list the spans of all kinds."""
+    """Count each document's personal data of the base kinds, digest where it stands, and list all spans."""
     kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
     base = f"filter(spans, span -> span.kind IN ({', '.join(map(literal, kinds))}))"
     return find_personal_data(read_corpus_table(spark, data_dir).select("doc_id", "text")).selectExpr(

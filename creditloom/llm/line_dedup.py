@@ -81,7 +81,7 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _cut(window: int, horizon: int) -> Sql:
-    """Cut ``lines`` into chunks. The rolling hash is a cyclic polynomial: each older line is rotated one bit further."""
+    """Cut ``lines`` into chunks. The rolling hash is a cyclic polynomial: a line's hash is rotated by its age."""
     aged = [f"coalesce(get(hashes, place - {age}), 0)" for age in range(window)]
     rotated = [f"(shiftleft({line}, {age}) | shiftrightunsigned({line}, {-age % 64}))" for age, line in enumerate(aged)]
     lowest = " AND ".join(

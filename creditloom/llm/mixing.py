@@ -93,7 +93,7 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float, m
     level = 0.0
     while True:
         full = f"{cap} <= {literal(level)} * weight"
-        left_over = f"{literal(float(budget_share))} * sum(source_size) - {max_repeats} * sum(if({full}, source_size, 0))"
+        left_over = f"{literal(float(budget_share))} * sum(source_size) - sum(if({full}, {cap}, 0))"
         raised = sources.selectExpr(f"try_divide({left_over}, sum(if({full}, 0, weight)))").first()[0]
         if raised is None or raised <= level:
             return derive(sources, {"target": f"least({cap}, {literal(level)} * weight)"}).drop("weight")

@@ -19,15 +19,17 @@ CLOSING = f"<p>{BLOCKS[3]}</p><ul><li>{BLOCKS[4]}</ul>"
 LINKS = "".join(f'<li><a href="/{index}">Section {index}</a>' for index in range(8))
 ADVERT = f'<div class="inlineAd slot"><div>{prose(3, 40)}</div></div>'
 COMMENTS = "".join(f"<article><p>{prose(seed, 120)}</p></article>" for seed in range(4, 9))
+FRAGMENTS = '< > </ <p> </p> <div <nav> </div> <li> <main> <!-- = " & &#55296; <script x'.split()
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{OPENING}{ADVERT * 4}
         <ul>{LINKS}</ul><div><div><div>{CLOSING}</div></div></div><footer>Tags</footer></article>
         <section id="comments">{COMMENTS}</section></main><aside>{prose(9, 200)}</aside><footer>Legal</footer>""",
-    "named boxes": f"""<div id="header">Site</div><div class="page has-sidebar"><div class="cookie-notice">{prose(9, 60)}
-        </div><div>{OPENING}{ADVERT}{CLOSING}</div><div class="comment-list">{COMMENTS}</div></div>
+    "named boxes": f"""<div id="header">Site</div><div class="page has-sidebar"><div class="cookie-notice">
+        {prose(9, 60)}</div><div>{OPENING}{ADVERT}{CLOSING}</div><div class="comment-list">{COMMENTS}</div></div>
         <form><label>Your name</label><textarea><p>{prose(10, 60)}</textarea></form>""",
-    "nameless boxes": f"""<div><div>Site</div><ul>{LINKS}</ul></div><div>{prose(9, 20)}</div><div>{OPENING}{CLOSING}</div>
-        <div><div>{prose(10, 70)}</div><div>{prose(11, 70)}</div></div><div>{prose(12, 30)}</div>""",
+    "nameless boxes": f"""<div><div>Site</div><ul>{LINKS}</ul></div><div>{prose(9, 20)}</div>
+        <div>{OPENING}{CLOSING}</div><div><div>{prose(10, 70)}</div><div>{prose(11, 70)}</div></div>
+        <div>{prose(12, 30)}</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{OPENING}{CLOSING}<tr><td class=footer>Legal</table>",
     "wrapped in a form": f"<form><ul>{LINKS}</ul><main>{OPENING}<p hidden>Secret<p style='display: none'>No{CLOSING}",
 }
@@ -46,12 +48,13 @@ def test_stretches_run_from_a_surge_to_the_next_dive():
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<P title="a > b"> Caf&eacute;&nbsp;&amp;\n\t<b>bo</b>ld <a href=x>link</a> &lt;p&gt; 1 < 2<br>&#x1F600;<br> <br>next'
+    page = '<P title="a > b"> Caf&eacute;&nbsp;&amp;\n\t<b>bo</b>ld <a href=x>link</a> &lt;p&gt; 1 < 2'
+    page += "<br>&#x1F600;<br> <br>next"
     assert main_text(page) == "Café & bold link <p> 1 < 2 😀\n\nnext"
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div <nav> </div> <li> <main> <!-- = \" & &#55296; <script x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_text(parts):
     text = main_text(" ".join(parts))
     assert text.encode().decode() == text.strip()

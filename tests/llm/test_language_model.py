@@ -48,7 +48,8 @@ def textbook_model(texts, order):
         count, context = counts[len(ngram)][ngram], ngram[:-1]
         if not totals[context]:
             return probability(ngram[1:])
-        return (count - discounts[len(ngram)][min(count, 3)] + freed[context] * probability(ngram[1:])) / totals[context]
+        kept = count - discounts[len(ngram)][min(count, 3)]
+        return (kept + freed[context] * probability(ngram[1:])) / totals[context]
 
     for context in list(counts[order])[:20]:
         assert sum(probability(context[:-1] + word) for word in [*counts[1], ("unknown word",)]) == pytest.approx(1)
@@ -69,13 +70,14 @@ def test_scores_match_the_textbook(spark, tmp_path, order):
         seen = [frequency[token] for token in ngrams_of(text, 1)]
         assert (row["n_tokens"], row["n_known"]) == (len(seen), np.count_nonzero(seen))
         assert row["unigram_score"] == pytest.approx(sum(log10((count + 0.1) / scale) for count in seen), rel=1e-10)
-        assert row["score"] == pytest.approx(sum(log10(probability(gram)) for gram in ngrams_of(text, order)), rel=1e-10)
+        assert row["score"] == pytest.approx(sum(map(log10, map(probability, ngrams_of(text, order)))), rel=1e-10)
 
 
 def test_word_order_matters_on_unseen_text(spark):
-    sentences = [f"the {animal} sat on the {seat}" for animal in ("cat", "dog", "hen") for seat in ("mat", "box", "rug")]
+    sentences = [f"the {pet} sat on the {seat}" for pet in ("cat", "dog", "hen") for seat in ("mat", "box", "rug")]
     model = fit_language_model(documents(spark, sentences[1:]))
-    fluent, jumbled = records(score_documents(documents(spark, [sentences[0], "mat the the on cat sat"]), model), "doc_id")
+    unseen = documents(spark, [sentences[0], "mat the the on cat sat"])
+    fluent, jumbled = records(score_documents(unseen, model), "doc_id")
     assert 3 * fluent["perplexity"] < jumbled["perplexity"]
 
 
@@ -89,7 +91,7 @@ def test_empty_tables_repeated_rows_and_other_columns(spark):
 def test_records_survive_dealing_and_lookup(tmp_path, monkeypatch):
     monkeypatch.setattr(hash_arrays, "_PENDING_RECORDS", 1000)
     generator, layout = np.random.default_rng(0), Layout(1, 1, 0, mix_columns)
-    parts = [np.stack([generator.integers(limit, size=5000, dtype=np.uint64) for limit in (9000, 2**40)]) for _ in range(4)]
+    parts = generator.integers([[9000], [2**40]], size=(4, 2, 5000), dtype=np.uint64)
     hashes, summed = layout.gather(block for part in parts for block in layout.deal(part))
     table, expected = HashArrays(str(tmp_path), 1, 0), np.zeros(20_000, np.uint64)
     table.write(0, hashes, summed[1:])

@@ -54,9 +54,8 @@ def cleaned(docs, *options):
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 2, 0, None)])
 def test_matches_the_sequential_version(spark, chunking):
     draw, pool = random.Random(0), [*lines(0, 40), "", " ", prose(50, 50), prose(51, 51), *lines(60, 20)]
-    texts = [
-        "\n".join(line for _ in range(3) for line in pool[draw.randrange(64) :][: draw.randrange(20)]) for _ in range(80)
-    ]
+    passages = [pool[draw.randrange(64) :][: draw.randrange(20)] for _ in range(240)]
+    texts = ["\n".join(sum(passages[start : start + 3], [])) for start in range(0, 240, 3)]
     texts += [*ODD_TEXTS * 2, *texts[:5], "\n".join(lines(0, 20) * 100)]
     assert cleaned(documents(spark, texts).repartition(4), chunking) == list(deduplicate(texts, chunking))
 
@@ -71,7 +70,10 @@ def test_a_passage_is_found_however_it_is_shifted(spark):
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "line_chunks", lambda *given: line_chunks(*given).withColumn("chunk_hash", F.lit(0)))
+    def colliding(*given):
+        return line_chunks(*given).withColumn("chunk_hash", F.lit(0))
+
+    monkeypatch.setattr(line_dedup, "line_chunks", colliding)
     texts = ["\n".join(lines(seed, 10)) for seed in (0, 10, 0)]
     assert cleaned(documents(spark, texts)) == [(texts[0], 0), (texts[1], 0), ("", 10)]
 

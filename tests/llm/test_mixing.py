@@ -55,7 +55,8 @@ def test_unweighted_sources_are_left_out_and_caps_hold(spark):
 
 
 def test_the_mix_repeats_rows_unchanged(spark):
-    rows = [(None, 2, "a"), (1, 3, "a"), (1, 3, "a"), (2, 0, "a"), (3, None, None), *((9 + n, 1, None) for n in range(92))]
+    rows = [(None, 2, "a"), (1, 3, "a"), (1, 3, "a"), (2, 0, "a"), (3, None, None)]
+    rows += [(9 + number, 1, None) for number in range(92)]
     docs = with_clashing_columns(sourced(spark, rows), "copies", "size", "copy")
     mixed = apply_mix(docs, standard_mix(docs))
     counts = Counter(row.doc_id for row in mixed.collect())

@@ -22,8 +22,8 @@ from tests.support import sample_data
 
 
 def plain_ids(texts, name=TOKENIZER):
-    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])

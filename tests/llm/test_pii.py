@@ -76,7 +76,8 @@ def test_checksums_and_cues_decide_on_the_further_kinds(spark):
 
 def test_context_moves_the_score(spark):
     texts = [f"{before} 4111111111111111" for before in ("order", "and", "Visa")]
-    lowered, plain, raised = (row["spans"][0]["score"] for row in records(find_personal_data(documents(spark, texts)), "doc_id"))
+    rows = records(find_personal_data(documents(spark, texts)), "doc_id")
+    lowered, plain, raised = (row["spans"][0]["score"] for row in rows)
     assert lowered < plain < raised
 
 

@@ -83,5 +83,5 @@ def test_without_trusted_text_only_the_rules_decide(spark):
 def test_other_columns_and_repeated_rows_pass_through(spark):
     docs = with_clashing_columns(documents(spark, rows=[(None, prose(0, 60))] * 2), "kept", "words", "N_WORDS")
     assert keep_quality(docs, NEUTRAL).collect() == docs.collect()
-    assert [(row.kept, row.n_words, row.words) for row in assess_quality(docs, NEUTRAL).collect()] == [(True, 60, "mine")] * 2
+    assert assess_quality(docs, NEUTRAL).select("kept", "n_words", "words").collect() == [(True, 60, "mine")] * 2
     assert_native(keep_quality(docs, NEUTRAL))

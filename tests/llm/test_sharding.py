@@ -27,7 +27,7 @@ def test_only_oversized_buckets_split(spark, limit):
     rows = records(assign_shards(documents(spark, texts).repartition(3), limit), "doc_id")
     assert len(rows) == len(texts)
     assert {row["doc_id"]: row["shard"] for row in rows} == split_one_by_one(sizes, limit)
-    assert all((row["depth"], row["n_bytes"]) == (len(row["shard"].split("-")[0]) - 1, sizes[row["doc_id"]]) for row in rows)
+    assert all((row["depth"], row["n_bytes"]) == (len(row["shard"]) - 1, sizes[row["doc_id"]]) for row in rows)
 
 
 def test_rows_of_one_id_overflow_into_shards_that_fit(spark):
