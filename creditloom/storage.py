@@ -98,6 +98,12 @@ class Stages:
         return write_table(build(), self.folder, versioned)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Spell a path with the scheme and host that Spark assumes for it, so that other libraries find the same place."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether a file or folder is present."""
     file_system, resolved = _resolve(spark, path)
