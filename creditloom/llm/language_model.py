@@ -12,6 +12,7 @@ large as its training text, fits the page cache of a machine.
 Tokens are words with A-Z in lower case, followed by one end token.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from creditloom.llm.hash_arrays import BLOCKS, HashArrays, Layout, mix, mix_columns
 from creditloom.llm.rows import freeing_shuffles, shuffle_partitions
 from creditloom.llm.words import hash_strings, offsets_of, ranges, split_words, text_batches
-from creditloom.storage import child_path, exists, read_json, scratch_folder, write_json
+from creditloom.storage import child_path, exists, full_uri, read_json, scratch_folder, write_json
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -64,7 +65,7 @@ class LanguageModel:
         manifest = read_json(spark, child_path(folder, _MANIFEST))
         if manifest is None:
             raise FileNotFoundError(f"{folder} holds no finished language model")
-        return cls(**{**manifest, "folder": folder})
+        return cls(**{**manifest, "folder": _arrow_uri(spark, folder)})
 
     def words(self) -> HashArrays:
         """Give the table from a word's hash to its number and its count."""
@@ -100,12 +101,13 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
     spark, texts = docs.sparkSession, docs.select("text")
     if folder is not None and exists(spark, folder):
         raise FileExistsError(folder)
-    model = LanguageModel(folder or scratch_folder(spark, "ngrams"), order, _bits_for(shuffle_partitions(spark)))
+    folder = folder or scratch_folder(spark, "ngrams")
+    model = LanguageModel(_arrow_uri(spark, folder), order, _bits_for(shuffle_partitions(spark)))
     with freeing_shuffles(spark):
         model = _count_words(texts, model)
         _count_ngrams(texts, model)
     model = replace(model, tallies=_tally(spark, model))
-    write_json(spark, child_path(model.folder, _MANIFEST), asdict(model))
+    write_json(spark, child_path(folder, _MANIFEST), asdict(model))
     return model
 
 
@@ -123,6 +125,10 @@ def score_documents(docs: DataFrame, model: LanguageModel, unigram_smoothing: fl
     return scored.selectExpr("*", "power(10, -score / n_tokens) AS perplexity")
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3a:", "s3:", full_uri(spark, folder))
+
+
 def _bits_for(shards: int) -> int:
     return (shards - 1).bit_length()
 
@@ -169,7 +175,7 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel) -> None:
     blocks = texts.mapInArrow(count, BLOCKS)
     for length in range(model.order, 0, -1):
         blocks = blocks.repartitionById(2**model.ngram_shard_bits, "shard").mapInArrow(partial(store, length), BLOCKS)
-    blocks.collect()
+    blocks.write.format("noop").mode("append").save()
 
 
 def _pass_down(ngrams: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:

@@ -60,8 +60,8 @@ def textbook_model(texts, order):
 def test_scores_match_the_textbook(spark, tmp_path, order):
     training = [*ODD_TEXTS, *(prose(seed % 45, 30 + seed, 300) for seed in range(60)), prose(99, 20_000, 10**4)]
     texts = [*training, "Unseen WORDS É é", *(prose(seed, 80) for seed in range(100, 110))]
-    fit_language_model(documents(spark, training).repartition(3), order, str(tmp_path / "model"))
-    model = LanguageModel.load(spark, str(tmp_path / "model"))
+    fit_language_model(documents(spark, training).repartition(3), order, str(tmp_path / "my modèle"))
+    model = LanguageModel.load(spark, str(tmp_path / "my modèle"))
     probability = textbook_model(training, order)
     frequency = Counter(ngram for text in training for ngram in ngrams_of(text, 1))
     scale = frequency.total() + 0.1 * (len(frequency) + 1)
