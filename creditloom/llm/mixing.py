@@ -27,6 +27,8 @@ from creditloom.operators.running import with_position
 from creditloom.storage import materialize
 
 _UNIT = {**IDENTITY, "source": "source"}
+# A document is a giant if its squared mass exceeds this share of that of all smaller ones in its group.
+_GIANT_SHARE = 0.05
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -114,14 +116,28 @@ def _round_in_tree(entrants: DataFrame, width: int, fan_in: int) -> DataFrame:
 
 
 def _duel(node: pa.Table) -> pa.Table:
-    # Large documents go first, so that the survivor, whose rounding is the only error, tends to be small.
     node = node.sort_by([("mass", "descending"), ("lot", "ascending")])
     lots = node["lot"].to_numpy().view(np.uint64)
-    draws = np.random.default_rng(int(np.bitwise_xor.reduce(lots))).random(len(lots))
-    fractions = pivotal_round(node["fraction"].to_pylist(), node["mass"].to_pylist(), draws)
+    generator = np.random.default_rng(int(np.bitwise_xor.reduce(lots)))
+    fractions = round_group(node["fraction"].to_numpy(), node["mass"].to_numpy().astype(float), generator)
     return node.set_column(node.schema.get_field_index("fraction"), "fraction", pa.array(fractions, pa.float64()))
 
 
+def round_group(fractions: np.ndarray, masses: np.ndarray, generator: np.random.Generator) -> list[float]:
+    """Apply :func:`pivotal_round` to documents in order of falling mass, so that a small one survives.
+
+    A giant would outlast any number of duels with small documents. As long as those share one fraction,
+    it therefore duels with all of them at once, as with a single document of their total mass.
+    """
+    fractions = fractions.copy()
+    rest, rest_squares = (np.cumsum(values[::-1])[::-1][1:] for values in (masses, masses**2))
+    for place in range(len(rest) if np.ptp(fractions) == 0 else 0):
+        if _GIANT_SHARE * rest_squares[place] < masses[place] ** 2:
+            pair = pivotal_round(fractions[place : place + 2], [masses[place], rest[place]], generator.random(2))
+            fractions[place], fractions[place + 1 :] = pair
+    return pivotal_round(fractions.tolist(), masses.tolist(), generator.random(len(masses)))
+
+
 def pivotal_round(fractions: Sequence[float], masses: Sequence[float], draws: Sequence[float]) -> list[float]:
     """Turn all fractions but one into 0 or 1, keeping each one's expectation and their sum weighted by mass.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from creditloom.llm.jobs import standard_mix
-from creditloom.llm.mixing import apply_mix, cycled_weights, measure_documents, pivotal_round, plan_mix
+from creditloom.llm.mixing import apply_mix, cycled_weights, measure_documents, pivotal_round, plan_mix, round_group
 from creditloom.session import local_table
 from tests.llm.corpus import records, with_clashing_columns
 
@@ -25,6 +25,13 @@ def test_rounding_keeps_the_total_and_every_expectation():
     assert np.allclose(outcomes.mean(axis=0), fractions, atol=0.02)
 
 
+def test_a_giant_is_settled_fairly_and_is_not_left_for_the_last_toss():
+    masses, generator = np.array([2000.0, *[50.0] * 200]), np.random.default_rng(0)
+    outcomes = np.array([round_group(np.full(201, 0.4), masses, generator) for _ in range(2000)])
+    assert set(outcomes[:, 0]) == {0, 1} and np.allclose(outcomes @ masses, 0.4 * masses.sum())
+    assert np.allclose(outcomes.mean(axis=0), 0.4, atol=0.05)
+
+
 def test_capped_sources_pass_their_excess_on(spark):
     # In code point order the weights are 5, 2, 1, 5 and, for null, 2. "a" reaches its cap only with the excess.
     docs = sourced(spark, [(0, 10, "Z"), (1, 60, "a"), (2, 600, "b"), (3, None, "é"), (4, 330, None)])
