@@ -42,8 +42,8 @@ _BOILERPLATE_WORDS = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
-# First words of class names that describe an element's state or topic, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+# Words in class names that describe an element's state or topic, as in "has-sidebar" or "comments-open".
+_QUALIFIERS = frozenset("category closed enabled free has layout no open tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -192,6 +192,6 @@ def _is_boilerplate(name: str, attributes: dict[str, str], in_article: bool) ->
     for label in labels.split():
         words = [word.lower() for word in _NAME_WORD.findall(label)]
         declared = not _BOILERPLATE_WORDS.isdisjoint(words) or "header" in words and not in_article
-        if declared and words[0] not in _QUALIFIERS:
+        if declared and _QUALIFIERS.isdisjoint(words):
             return True
     return False

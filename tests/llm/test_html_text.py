@@ -21,8 +21,8 @@ ADVERT = f'<div class="inlineAd slot"><div>{prose(3, 40)}</div></div>'
 COMMENTS = "".join(f"<article><p>{prose(seed, 120)}</p></article>" for seed in range(4, 9))
 FRAGMENTS = '< > </ <p> </p> <div <nav> </div> <li> <main> <!-- = " & &#55296; <script x'.split()
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{OPENING}{ADVERT * 4}
-        <ul>{LINKS}</ul><div><div><div>{CLOSING}</div></div></div><footer>Tags</footer></article>
+    "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article class="comments-open">
+        {OPENING}{ADVERT * 4}<ul>{LINKS}</ul><div><div><div>{CLOSING}</div></div></div><footer>Tags</footer></article>
         <section id="comments">{COMMENTS}</section></main><aside>{prose(9, 200)}</aside><footer>Legal</footer>""",
     "named boxes": f"""<div id="header">Site</div><div class="page has-sidebar"><div class="cookie-notice">
         {prose(9, 60)}</div><div>{OPENING}{ADVERT}{CLOSING}</div><div class="comment-list">{COMMENTS}</div></div>
