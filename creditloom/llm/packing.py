@@ -5,14 +5,12 @@ numbered places for each length, and each piece takes the place that matches its
 equals. Histogram and plan are bounded by the sequence length, however many pieces there are.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.packing_plan import Pattern, plan_sequences
+from creditloom.functions.arrays import number_array
+from creditloom.llm.packing_plan import plan_places
 from creditloom.llm.rows import let, restore, set_aside, shuffle_partitions
 from creditloom.llm.tokens import TOKEN_ID
 from creditloom.operators.columns import derive, summarize
@@ -21,12 +19,14 @@ from creditloom.storage import materialize
 
 MAX_TOKENS = 4096
 
+_LANES_PER_TASK = 8
+
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS, sizes: int = 256, depth: int = 4) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``max_tokens``.
 
-    Sequences are numbered from 0, and the pieces in each follow one another without gaps. For planning,
-    lengths are rounded up to one of ``sizes`` even steps, and least squares combines up to ``depth`` pieces.
+    Sequences are numbered from 0, and the pieces in each follow one another without gaps. Least squares
+    combines up to ``depth`` pieces, whose lengths it rounds up to one of ``sizes`` even steps.
     Repeated rows are packed one by one, and an empty table has no sequences. Other lengths raise ``ValueError``.
     Columns such as the token ids are shuffled at most once.
     """
@@ -34,13 +34,14 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS, sizes: int = 25
     numbered = {"piece": "monotonically_increasing_id()", "length": "bigint(length)"}
     stored = materialize(set_aside(pieces, numbered), "pieces")
     sized = stored.selectExpr("piece", "length", f"(length * {sizes} + {max_tokens - 1}) div {max_tokens} AS size")
+    counts = _count_lengths(stored, max_tokens)
     places = local_table(
         pieces.sparkSession,
-        list(_places(plan_sequences(_histogram(sized, sizes), depth))),
+        list(plan_places(counts, sizes, depth)),
         "size long, first_rank long, end_rank long, first_sequence long, per_sequence long",
     )
     placed = (
-        _ranked(sized)
+        _ranked(sized, counts)
         .join(F.broadcast(places), "size")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr("piece", "length", "first_sequence + (rank - first_rank) div per_sequence AS sequence_id")
@@ -59,28 +60,20 @@ def build_sequences(packed: DataFrame, max_tokens: int = MAX_TOKENS, pad_id: int
     return parts.selectExpr("sequence_id", f"{padded} AS ids", "parts.length AS lengths")
 
 
-def _histogram(sized: DataFrame, sizes: int) -> np.ndarray:
-    histogram = np.zeros(sizes + 1, np.int64)
-    for size, count in sized.groupBy(F.expr(f"if(size BETWEEN 1 AND {sizes}, size, 0)")).count().collect():
-        histogram[size] = count
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces are empty or longer than a sequence")
-    return histogram
-
-
-def _places(plan: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
-    taken, sequences = Counter(), 0
-    for pattern in plan:
-        for size, count in pattern.sizes.items():
-            yield size, taken[size], taken[size] + count * pattern.repeats, sequences, count
-            taken[size] += count * pattern.repeats
-        sequences += pattern.repeats
+def _count_lengths(pieces: DataFrame, max_tokens: int) -> np.ndarray:
+    counts = np.zeros(max_tokens + 1, np.int64)
+    for length, count in pieces.groupBy(F.expr(f"if(length BETWEEN 1 AND {max_tokens}, length, 0)")).count().collect():
+        counts[length] = count
+    if counts[0]:
+        raise ValueError(f"{counts[0]} pieces are empty or longer than a sequence")
+    return counts
 
 
-def _ranked(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0. Each size is dealt into lanes, so that a common one crowds no task."""
-    dealt = derive(sized, {"lane": f"pmod(xxhash64(piece), {shuffle_partitions(sized.sparkSession)})"})
-    earlier = "sum(count) OVER (PARTITION BY size ORDER BY lane) - count AS earlier"
-    lanes = dealt.groupBy("size", "lane").count().selectExpr("size", "lane", earlier)
-    rank = "earlier + row_number() OVER (PARTITION BY size, lane ORDER BY xxhash64(piece), piece) - 1"
-    return derive(dealt.join(lanes, ["size", "lane"]), {"rank": rank})
+def _ranked(sized: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Number each size's pieces from 0, longest first. A common length is dealt into lanes, so it crowds no task."""
+    lanes = counts * _LANES_PER_TASK * shuffle_partitions(sized.sparkSession) // max(1, counts.sum()) + 1
+    dealt = derive(sized, {"lane": f"pmod(xxhash64(piece), int({number_array(lanes.tolist())}[int(length)]))"})
+    keys = ["size", "length", "lane"]
+    earlier = "sum(count) OVER (PARTITION BY size ORDER BY length DESC, lane) - count AS earlier"
+    rank = "earlier + row_number() OVER (PARTITION BY size, length, lane ORDER BY xxhash64(piece), piece) - 1"
+    return derive(dealt.join(dealt.groupBy(*keys).count().selectExpr(*keys, earlier), keys), {"rank": rank})

@@ -2,11 +2,12 @@
 
 All combinations of a few sizes that fill a sequence exactly are listed. Non-negative least squares
 finds how often to repeat each so that together they reproduce the histogram. The repeats are
-rounded, and what is then left is packed greedily. The work depends on the number of sizes alone.
+rounded, and what is then left is packed greedily. The work depends on the sequence length alone.
 """
 
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +23,45 @@ class Pattern(NamedTuple):
     repeats: int
 
 
-def plan_sequences(histogram: np.ndarray, depth: int) -> list[Pattern]:
-    """Place every piece exactly once. ``histogram[size]`` counts pieces, and its last size is a whole sequence."""
-    left = histogram.astype(np.int64)
+class Places(NamedTuple):
+    """The pieces of a size from ``first_rank`` up to ``end_rank`` fill consecutive sequences, so many to each."""
+
+    size: int
+    first_rank: int
+    end_rank: int
+    first_sequence: int
+    per_sequence: int
+
+
+def plan_places(counts: np.ndarray, sizes: int, depth: int) -> Iterator[Places]:
+    """Place every piece exactly once. ``counts[length]`` counts pieces, and its last length is a whole sequence.
+
+    For least squares, lengths are rounded up to one of ``sizes`` even steps, and the pieces of a size are
+    ranked longest first. The shortest, which rounding wastes most on, are left over and packed by exact length.
+    """
+    size_of = -(-np.arange(len(counts)) * sizes // (len(counts) - 1))
+    histogram = np.bincount(size_of, counts).astype(np.int64)
+    sequences = 0
+
+    def number(patterns: Iterable[Pattern], size_of_kind: Sequence[int], ranks: np.ndarray) -> Iterator[Places]:
+        nonlocal sequences
+        for pattern in patterns:
+            for kind, count in pattern.sizes.items():
+                first = int(ranks[kind])
+                ranks[kind] += count * pattern.repeats
+                yield Places(int(size_of_kind[kind]), first, int(ranks[kind]), sequences, count)
+            sequences += pattern.repeats
+
+    fitted = np.zeros_like(histogram)
+    yield from number(fit_patterns(histogram, depth), range(sizes + 1), fitted)
+    end_ranks = np.cumsum(histogram)[size_of] - np.cumsum(counts) + counts
+    left = np.clip(end_ranks - fitted[size_of], 0, counts)
+    yield from number(pack_greedily(left), size_of, end_ranks - left)
+
+
+def fit_patterns(histogram: np.ndarray, depth: int) -> list[Pattern]:
+    """Give the exact fills that least squares chooses, with their repeats rounded and cut to the pieces at hand."""
+    left = histogram.copy()
     combinations = exact_fills(len(histogram) - 1, depth)
     combinations = combinations[((combinations == 0) | (left[combinations] > 0)).all(axis=1)]
     repeats = np.rint(solve_repeats(combinations, histogram)).astype(np.int64)
@@ -32,7 +69,23 @@ def plan_sequences(histogram: np.ndarray, depth: int) -> list[Pattern]:
         _take(left, Counter(filter(None, combinations[chosen].tolist())), int(repeats[chosen]))
         for chosen in np.flatnonzero(repeats)
     ]
-    return [pattern for pattern in fitted if pattern.repeats] + list(_pack_greedily(left))
+    return [pattern for pattern in fitted if pattern.repeats]
+
+
+def pack_greedily(histogram: np.ndarray) -> Iterator[Pattern]:
+    """Fill a sequence with the largest pieces that fit, and repeat it for as long as they last."""
+    left, present = histogram.copy(), np.flatnonzero(histogram).tolist()
+    while present:
+        sizes, room, fitting = Counter(), len(left) - 1, len(present)
+        while fitting := bisect_right(present, room, hi=fitting):
+            fitting -= 1
+            size = present[fitting]
+            sizes[size] = min(int(left[size]), room // size)
+            room -= sizes[size] * size
+        yield _take(left, sizes, int(left.max()))
+        for size in sizes:
+            if not left[size]:
+                present.remove(size)
 
 
 def exact_fills(capacity: int, depth: int) -> np.ndarray:
@@ -79,13 +132,3 @@ def _take(left: np.ndarray, sizes: Counter[int], at_most: int) -> Pattern:
     for size, count in sizes.items():
         left[size] -= count * repeats
     return Pattern(sizes, repeats)
-
-
-def _pack_greedily(left: np.ndarray) -> Iterator[Pattern]:
-    """Fill a sequence with the largest pieces that fit, and repeat it for as long as they last."""
-    while left.any():
-        sizes, room = Counter(), len(left) - 1
-        for size in np.flatnonzero(left)[::-1].tolist():
-            if count := min(int(left[size]), room // size):
-                sizes[size], room = count, room - count * size
-        yield _take(left, sizes, int(left.max()))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from creditloom.llm.jobs import TOKENIZER, read_corpus_table, sequence_layout
 from creditloom.llm.packing import build_sequences, pack_pieces
-from creditloom.llm.packing_plan import exact_fills, plan_sequences, solve_repeats
+from creditloom.llm.packing_plan import exact_fills, fit_patterns, pack_greedily, plan_places, solve_repeats
 from creditloom.llm.tokens import TOKEN_ID, Encoder, tokenize_pieces, tokenizer_path
 from creditloom.session import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns
@@ -43,7 +43,7 @@ def test_all_exact_fills_are_listed(depth):
 
 @settings(max_examples=150)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=24))
-def test_the_fit_is_optimal_and_the_plan_places_every_piece(counts):
+def test_no_change_of_the_repeats_would_improve_the_fit(counts):
     histogram, fills = np.array([0, *counts]), exact_fills(len(counts), 3)
     weights = np.arange(len(histogram))
     matrix = weights * np.array([np.bincount(fill, minlength=len(histogram)) for fill in fills])
@@ -51,17 +51,31 @@ def test_the_fit_is_optimal_and_the_plan_places_every_piece(counts):
     slopes = matrix @ (weights * histogram - repeats @ matrix) / (1 + histogram.max())
     assert repeats.min() >= 0 and slopes.max() < 1e-5 and np.abs(slopes[repeats > 0]).max(initial=0) < 1e-5
 
-    placed = Counter()
-    for pattern in plan_sequences(histogram, 3):
-        assert sum(pattern.sizes.elements()) <= len(counts)
-        placed.update({size: count * pattern.repeats for size, count in pattern.sizes.items()})
-    assert [placed[size] for size in weights] == histogram.tolist()
+
+@settings(max_examples=150)
+@given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 50]), min_size=8, max_size=30))
+def test_the_plan_places_every_piece_once_and_overfills_no_sequence(counts):
+    waiting, filled = defaultdict(list), Counter()
+    for length in range(len(counts), 0, -1):
+        waiting[-(-length * 8 // len(counts))] += [length] * counts[length - 1]
+    unplaced = {(size, rank): length for size, lengths in waiting.items() for rank, length in enumerate(lengths)}
+    for size, first, end, sequence, per_sequence in plan_places(np.array([0, *counts]), 8, 3):
+        for rank in range(first, end):
+            filled[sequence + (rank - first) // per_sequence] += unplaced.pop((size, rank))
+    assert not unplaced and all(0 < filled[sequence] <= len(counts) for sequence in range(len(filled)))
 
 
 def test_least_squares_finds_a_perfect_packing_that_greedy_misses():
     histogram = np.bincount([5, 4, 4, 3, 2, 2] * 100, minlength=11)
-    assert sum(pattern.repeats for pattern in plan_sequences(histogram, 3)) == 200
-    assert sum(pattern.repeats for pattern in plan_sequences(histogram, 1)) > 200
+    assert sum(pattern.repeats for pattern in fit_patterns(histogram, 3)) == 200
+    assert sum(pattern.repeats for pattern in pack_greedily(histogram)) > 200
+
+
+def test_a_corpus_of_very_short_texts_needs_little_padding():
+    lengths = np.minimum(np.random.default_rng(0).lognormal(4, 1.1, 10**6).astype(int) + 1, 4096)
+    *_, last = plan_places(np.bincount(lengths, minlength=4097), 256, 4)
+    sequences = last.first_sequence + (last.end_rank - last.first_rank) // last.per_sequence
+    assert lengths.sum() > 0.995 * 4096 * sequences
 
 
 def test_documents_can_be_rebuilt_from_the_sequences(spark):
