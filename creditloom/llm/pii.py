@@ -51,14 +51,15 @@ class Recognizer:
     """One kind of personal data.
 
     ``pattern`` is a Java regular expression that never matches an empty string, and ``valid`` a SQL
-    condition on the matched text ``found`` and its ``digits``. ``cues`` are alternatives of whole words
-    in any case. Every match must hold ``trigger``, a cheap pattern that spares most texts the search.
+    condition on the matched text ``found`` and its ``digits``; the starting ``score`` may use them too.
+    ``cues`` are alternatives of whole words in any case. Every match must hold ``trigger``, a cheap
+    pattern that spares most texts the search.
     """
 
     kind: str
     pattern: str
     valid: Sql
-    score: float
+    score: float | Sql
     cues: str
     trigger: str = "[0-9]"
 
@@ -125,20 +126,27 @@ BASE_RECOGNIZERS = (
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer("iban", _iban_pattern(), mod_97("replace(found, ' ')"), 0.8, "account|bank|compte|cuenta|iban|konto"),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])\p{XDigit}{1,4}+(?:::?+\p{XDigit}{1,4}+){2,7}+(?!\w|:\w)",
+        "if(regexp_count(found, '[^:]+') = 8, 0, 1) = regexp_count(found, '::') AND digits != ''",
+        0.6,
+        "address|client|host|ip|ipv6|login",
+    ),
     Recognizer(
         "national_phone",
         _standing_alone(
             r"(?:\([0-9]{3}\)\x20?|[0-9]{3}[-.\x20])[0-9]{3}[-.\x20][0-9]{4}|0[1-9](?:[-./\x20]?[0-9]){7,10}+"
         ),
         "true",
-        0.3,
+        "if(found LIKE '(%' OR found LIKE '___-___-____', 0.55, 0.3)",
         _PHONE_CUES,
     ),
     Recognizer(
         "us_ssn",
         _standing_alone(r"[0-9]{3}([-\x20]?)[0-9]{2}\1[0-9]{4}"),
         "digits NOT RLIKE '^(000|666|9|...00|.....0000)'",
-        0.3,
+        "if(found LIKE '___-__-____', 0.55, 0.3)",
         "social security|ssn",
     ),
     Recognizer(

@@ -62,12 +62,17 @@ def test_checksums_and_cues_decide_on_the_further_kinds(spark):
         "DE89370400440532013000.": [("iban", 0, 22)],
         "iban DE89370400440532013001": [],
         "SSN: 123-45-6789": [("us_ssn", 5, 16)],
-        "part 123-45-6789": [],
+        "hers 123-45-6789": [("us_ssn", 5, 16)],
+        "order 123-45-6789": [],
+        "SSN: 123456789": [("us_ssn", 5, 14)],
+        "part 123456789": [],
         "ssn 666-45-6789": [],
-        "ssn or invoice 123-45-6789": [],
+        "ssn or invoice 123456789": [],
         "Téléphone 01 23 45 67 89": [("national_phone", 10, 24)],
         "(212) 555-0100 (mobile)": [("national_phone", 0, 14)],
-        "hotel 212-555-0100": [],
+        "hotel 212 555 0100": [],
+        "from 2001:db8::8a2e:370:7334.": [("ipv6", 5, 28)],
+        "at 12:30:45 in a::b::c1": [],
         "social insurance 130 692 544": [("ca_sin", 17, 28)],
         "social insurance 130 692 545": [],
     }
