@@ -25,6 +25,7 @@ MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.35
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+_TOKENS = f"regexp_extract_all(text, {literal(_TOKEN)}, 0)"
 _SYMBOL = r"[#*$%&|<>]"
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -45,11 +46,17 @@ def fit_quality_model(
     the trusted total before ``smoothing`` is added to both, so a rarely seen bucket counts for little.
     Without trusted text every ratio is 1, and the model rejects nothing.
     """
+    if buckets.bit_count() != 1:
+        raise ValueError("buckets must be a power of two")
+    single, pair = _token_bucket("hash(own)", buckets), _pair_bucket("hash(own)", "hash(following)", buckets)
     trusted = broadcast_if_small(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1)))
     counts = (
         docs.select("doc_id", "text")
         .join(trusted, "doc_id", "left")
-        .selectExpr("trusted", f"explode({_ngram_buckets(buckets)}) AS bucket")
+        .selectExpr("trusted", f"{_TOKENS} AS own")
+        .selectExpr("trusted", "inline(arrays_zip(own, slice(own, 2, size(own)))) AS (own, following)")
+        .selectExpr("trusted", f"stack(2, {single}, if(following IS NULL, NULL, {pair})) AS bucket")
+        .where("bucket IS NOT NULL")
         .groupBy("bucket")
         .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
@@ -102,28 +109,43 @@ def _judged(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame
     )
 
 
-def _ngram_buckets(buckets: int) -> Sql:
-    pair = f"{buckets} + pmod(hash(hashes[place], second), {buckets})"
-    return let(
-        f"""concat(
-            transform(hashes, single -> pmod(single, {buckets})),
-            transform(slice(hashes, 2, size(hashes)), (second, place) -> {pair}))""",
-        hashes=f"transform(regexp_extract_all(text, {literal(_TOKEN)}, 0), token -> hash(token))",
-    )
+def _token_bucket(own: Sql, buckets: int) -> Sql:
+    return f"{own} & {buckets - 1}"
+
+
+def _pair_bucket(first: Sql, second: Sql, buckets: int) -> Sql:
+    return f"((shiftright({first}, {32 - buckets.bit_length()}) ^ {second}) & {buckets - 1}) | {buckets}"
 
 
 def _mean_log_ratio(model: QualityModel) -> Sql:
-    total = f"aggregate(ngrams, 0D, (total, bucket) -> total + {number_array(model.log_ratios)}[bucket])"
-    return let(f"{total} / greatest(size(ngrams), 1)", ngrams=_ngram_buckets(len(model.log_ratios) // 2))
+    buckets = len(model.log_ratios) // 2
+    step = f"ratios[{_token_bucket('own', buckets)}] + ratios[{_pair_bucket('hashes[before]', 'own', buckets)}]"
+    steps = f"transform(slice(hashes, 2, size(hashes)), (own, before) -> {step})"
+    total = f"aggregate({steps}, ratios[{_token_bucket('hashes[0]', buckets)}], (total, step) -> total + step)"
+    return let(
+        f"if(size(hashes) = 0, 0D, {total} / (2 * size(hashes) - 1))",
+        ratios=number_array(model.log_ratios),
+        hashes=f"transform({_TOKENS}, token -> hash(token))",
+    )
 
 
 def _repeated_words() -> Sql:
-    """Sorting puts equal windows side by side. Each repeated one then adds the words that the one before it left."""
-    window = "concat_ws(' ', words[start], words[start + 1], words[start + 2])"
+    """Sorting puts equal windows side by side. Each repeated one then adds the words that the one before it left.
+
+    Numbers sort much faster than text, so windows are first sorted by checksum, with their start in the low bits.
+    Only those that share a checksum are then compared word for word.
+    """
+    phrase = "concat_ws(' ', slice(words, start + 1, 3))"
+    twins = "shiftright(key ^ keys[before], 32) = 0L"
+    pairs = f"transform(slice(keys, 2, size(keys)), (key, before) -> if({twins}, array(keys[before], key), NULL))"
     has_twin = "own.phrase = get(windows, place - 1).phrase OR own.phrase = get(windows, place + 1).phrase"
+    checksum = "shiftleft(sums[start], 2) ^ shiftleft(sums[start + 1], 1) ^ third"
     return let(
         "aggregate(gains, 0L, (total, gain) -> total + gain)",
-        windows=f"sort_array(transform(sequence(0, size(words) - 3), start -> struct({window} AS phrase, start)))",
+        sums="transform(words, word -> crc32(word))",
+        keys=f"sort_array(transform(slice(sums, 3, size(sums)), (third, start) -> shiftleft({checksum}, 32) | start))",
+        suspects=f"transform(array_distinct(flatten(array_compact({pairs}))), key -> int(key & 4294967295L))",
+        windows=f"sort_array(transform(suspects, start -> struct({phrase} AS phrase, start)))",
         starts=f"sort_array(filter(windows, (own, place) -> {has_twin}).start)",
         gains="transform(starts, (start, place) -> least(3, start - get(starts, place - 1)))",
     )
