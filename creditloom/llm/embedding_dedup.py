@@ -6,17 +6,22 @@ hyperplanes, with enough bands that a pair at the threshold almost surely shares
 confidence bound of its estimate reaches the threshold, and it has not met in an earlier band. Full
 vectors are then fetched just for the rows with an open pair. Tasks return counts and a spanning forest,
 never the pairs.
+
+A large group of near copies is not compared with itself at all. Vectors within half the linking angle of
+one centre form a clique: by the triangle inequality they all link, so their links are simply counted.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.llm.binary_codes import Codes, encode, random_rotation
@@ -25,11 +30,14 @@ from creditloom.llm.hash_arrays import mix
 from creditloom.llm.rows import attach
 from creditloom.llm.tiles import ALONE, LEFT, MAX_SLICE_ROWS, TILE, into_tiles, map_tiles
 from creditloom.operators.columns import derive, summarize
+from creditloom.operators.ordered import first_rows
 from creditloom.storage import materialize
 
 MIN_COSINE = 0.95
 
-_BUCKET_ROWS = 64
+_BUCKET_ROWS = 512
+_MIN_SAMPLED_MEMBERS = 3
+_ROUNDING_MARGIN = 1e-9
 _MAX_BAND_BITS = 31
 _ENCODED_ROWS = 2048
 _PLACE = "band int, bucket long, tile long, side tinyint, node long"
@@ -45,6 +53,7 @@ def find_near_duplicate_vectors(
     miss_rate: float = 1e-4,
     deviations: float = 5.0,
     seed: int = 0,
+    sample_size: int = 2048,
     max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine is ``min_cosine`` or more, and never any below it.
@@ -52,7 +61,8 @@ def find_near_duplicate_vectors(
     Gives each row's ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links lead to) and ``kept`` (its own id is that one). A pair right at the threshold shares no bucket
     with probability ``miss_rate``, and its estimate would have to be ``deviations`` standard deviations too
-    low to be ruled out. Closer pairs are missed far more rarely, and equal vectors never.
+    low to be ruled out. Closer pairs are missed far more rarely, and equal vectors never. The centres of cliques
+    are sought among ``sample_size`` distinct vectors; that only saves work, and every row is indexed.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Nor do
     vectors of different lengths link. Repeated rows link with each other.
@@ -61,16 +71,12 @@ def find_near_duplicate_vectors(
         raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
     rows = derive(embeddings.select("vec_id", "embedding"), _DIGEST)
     search = _Search.for_size(rows.count(), min_cosine, miss_rate, deviations, seed)
-    index = materialize(_build_index(rows.where(_USABLE), search), "index")
-
-    bucketed = index.selectExpr("node", "dimension", "code", "keys", "posexplode(keys) AS (band, bucket)")
-    earlier = {"keys": "slice(keys, 1, band)"}
-    tiled = into_tiles(derive(bucketed, {"bucket": "shiftleft(bigint(dimension), 32) + bucket", **earlier}), max_slice_rows)
-    undecided = map_tiles(tiled, search.screen, _PLACE).join(index, "node")
-    links = materialize(map_tiles(derive(undecided, earlier), search.confirm, "a long, b long, partners long"), "links")
+    index = materialize(_build_index(rows.where(_USABLE), search, sample_size), "index")
+    links = materialize(_searched_links(index, search, max_slice_rows).unionByName(_clique_links(index)), "links")
 
     degrees = summarize(links, ["a"], {"partners": "sum(partners)"}).withColumnRenamed("a", "node")
-    classes = with_component_ids(index.select("node", "smallest_id", "copies", *_DIGEST), links).join(degrees, "node", "left")
+    nodes = index.select("node", "smallest_id", "copies", *_DIGEST)
+    classes = with_component_ids(nodes, links).join(degrees, "node", "left")
     component_id = "if(node IS NULL, vec_id, component_id)"
     return attach(rows.drop("embedding"), classes, list(_DIGEST)).selectExpr(
         "vec_id",
@@ -95,15 +101,33 @@ class _Search:
         same_bucket = (1 - math.acos(min_cosine) / math.pi) ** band_bits
         return cls(min_cosine, deviations, seed, math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)), band_bits)
 
-    def index(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's ``code`` and its bucket ``keys``, one per band."""
+    def find_centres(self, sample: pa.RecordBatch) -> np.ndarray:
+        """Give the mean direction of each group of near copies in a sample, the largest first."""
+        vectors, centres = _unit_vectors(sample), []
+        linked, free = vectors @ vectors.T >= self.min_cosine, np.ones(len(vectors), bool)
+        for leader in np.argsort(-linked.sum(axis=1), kind="stable"):
+            members = linked[leader] & free
+            if members.sum() >= _MIN_SAMPLED_MEMBERS:
+                total = vectors[members].sum(axis=0)
+                centres.append(total / np.linalg.norm(total))
+                free &= ~members
+        return np.reshape(centres, (-1, vectors.shape[1]))
+
+    def index(self, centres: dict[int, np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each vector's ``clique``, if it has one, its ``code`` and its bucket ``keys``, one per band."""
+        half_angle = math.cos(math.acos(self.min_cosine) / 2) + _ROUNDING_MARGIN
         projections = {}
-        for dimension, rows in _by_dimension(batches):
+        for dimension, rows in _by_dimension(batches, _ENCODED_ROWS):
             if dimension not in projections:
                 generator = np.random.default_rng([self.seed, dimension])
                 rotation = random_rotation(dimension, generator)
                 projections[dimension] = rotation, generator.standard_normal((dimension, self.bands * self.band_bits))
-            rotated, heights = (_unit_vectors(rows) @ projection for projection in projections[dimension])
+            vectors, cliques = _unit_vectors(rows), pa.nulls(len(rows), pa.int32())
+            if len(centres.get(dimension, ())):
+                within = vectors @ centres[dimension].T >= half_angle
+                cliques = pa.array(within.argmax(axis=1), pa.int32(), mask=~within.any(axis=1))
+            rows = rows.append_column("clique", cliques)
+            rotated, heights = (vectors @ projection for projection in projections[dimension])
             digests = rows.column("digest_high").to_numpy().view(np.uint64)
             codes = encode(rotated, mix(digests[:, None], np.arange(rotated.shape[1], dtype=np.uint64)) / 2.0**64)
             keys = (heights.reshape(len(rows), self.bands, -1) > 0) @ (1 << np.arange(self.band_bits, dtype=np.int32))
@@ -119,7 +143,7 @@ class _Search:
         return rows.select([*TILE, "side", "node"]).filter(needed)
 
     def confirm(self, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-        """Decide open pairs exactly. Give each linked node ``a``, its ``partners`` in rows, and its tile's root ``b``."""
+        """Decide open pairs exactly. Give each linked node ``a``, its ``partners``, and its tile's root ``b``."""
         nodes, copies = rows.column("node").to_numpy(), rows.column("copies").to_numpy()
         partners, roots = np.zeros(len(rows), np.int64), nodes.copy()
         for tile, left, right, open_pairs in self._open_pairs(rows, bounds):
@@ -135,6 +159,7 @@ class _Search:
         """Give each tile that has open pairs, its left and right rows, and which pairs of them are open."""
         sides, dimensions = rows.column("side").to_numpy(), rows.column("dimension").to_numpy()
         records, keys = (rows.column(name).to_numpy(zero_copy_only=False) for name in ("code", "keys"))
+        cliques = rows.column("clique").fill_null(-1).to_numpy()
         for start, end in pairwise(bounds.tolist()):
             tile, alone = slice(start, end), sides[start] == ALONE
             split = int(np.count_nonzero(sides[tile] == LEFT))
@@ -143,26 +168,47 @@ class _Search:
             upper = codes.estimates(left, right) + self.deviations * codes.deviations(left, right, self.min_cosine)
             open_pairs = np.triu(upper >= self.min_cosine, 1) if alone else upper >= self.min_cosine
             if open_pairs.any():
+                open_pairs &= (cliques[tile][left, None] != cliques[tile][right]) | (cliques[tile][right] < 0)
+                lefts, rights = np.nonzero(open_pairs)
                 for earlier in np.stack(keys[tile]).T:
-                    open_pairs &= earlier[left, None] != earlier[right]
+                    met = earlier[left][lefts] == earlier[right][rights]
+                    open_pairs[lefts[met], rights[met]] = False
+                    lefts, rights = lefts[~met], rights[~met]
             if open_pairs.any():
                 yield tile, left, right, open_pairs
 
 
-def _build_index(usable: DataFrame, search: _Search) -> DataFrame:
+def _build_index(usable: DataFrame, search: _Search, sample_size: int) -> DataFrame:
     summary = {"embedding": "first(embedding)", "smallest_id": "min(vec_id)", "copies": "count(*)"}
     numbered = {"node": "monotonically_increasing_id()", "dimension": "size(embedding)"}
-    distinct = derive(summarize(usable, _DIGEST, summary), numbered)
-    added = StructType.fromDDL("code binary, keys array<int>")
-    return distinct.mapInArrow(search.index, StructType([*distinct.schema, *added]))
+    distinct = materialize(derive(summarize(usable, _DIGEST, summary), numbered), "vectors")
+    sample = first_rows(distinct, list(_DIGEST), sample_size).toArrow().combine_chunks().to_batches()
+    centres = {dimension: search.find_centres(rows) for dimension, rows in _by_dimension(sample, sample_size)}
+    added = StructType.fromDDL("clique int, code binary, keys array<int>")
+    return distinct.mapInArrow(partial(search.index, centres), StructType([*distinct.schema, *added]))
+
+
+def _searched_links(index: DataFrame, search: _Search, max_slice_rows: int) -> DataFrame:
+    earlier_keys = {"keys": "slice(keys, 1, band)"}
+    banded = index.selectExpr("node", "dimension", "clique", "code", "keys", "posexplode(keys) AS (band, bucket)")
+    bucketed = derive(banded, {"bucket": "shiftleft(bigint(dimension), 32) + bucket", **earlier_keys})
+    undecided = map_tiles(into_tiles(bucketed, max_slice_rows, "clique"), search.screen, _PLACE).join(index, "node")
+    return map_tiles(derive(undecided, earlier_keys), search.confirm, "a long, b long, partners long")
+
+
+def _clique_links(index: DataFrame) -> DataFrame:
+    keys, members = ["dimension", "clique"], index.where("clique IS NOT NULL")
+    # There are fewer cliques than sampled vectors.
+    cliques = F.broadcast(summarize(members, keys, {"b": "min(node)", "rows": "sum(copies)"}))
+    return members.join(cliques, keys).selectExpr("node AS a", "b", "rows - copies AS partners")
 
 
-def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _by_dimension(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for dimension in pc.unique(batch.column("dimension")).to_pylist():
             rows = batch.filter(pc.equal(batch.column("dimension"), dimension))
-            for start in range(0, len(rows), _ENCODED_ROWS):
-                yield dimension, rows.slice(start, _ENCODED_ROWS)
+            for start in range(0, len(rows), max_rows):
+                yield dimension, rows.slice(start, max_rows)
 
 
 def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:

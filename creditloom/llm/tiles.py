@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.operators.columns import derive
+from creditloom.functions.names import Sql
+from creditloom.operators.columns import derive, summarize
 from creditloom.operators.joins import broadcast_if_small, left_enrich
 
 BUCKET = ["band", "bucket"]
@@ -20,22 +21,37 @@ MAX_SLICE_ROWS = 2048
 # In a tile of one slice all rows meet. In a tile of two, the left rows meet the right ones.
 ALONE, LEFT, RIGHT = range(3)
 
-# Buckets of middling size are cut too, up to this many slices, so that no task lags far behind.
-_BALANCING_SLICES = 16
+_LOT = "xxhash64(node)"
 
 
-def into_tiles(rows: DataFrame, max_slice_rows: int = MAX_SLICE_ROWS) -> DataFrame:
-    """Give each of the rows (``node``, ``band``, ``bucket``...) once per ``tile`` that it is in, with its ``side``."""
-    few_rows = max(1, max_slice_rows // _BALANCING_SLICES)
-    slices = f"greatest(least(ceil(count / {few_rows}), {_BALANCING_SLICES}), ceil(count / {max_slice_rows}))"
-    crowded = rows.groupBy(*BUCKET).count().where(f"count > {few_rows}").selectExpr(*BUCKET, f"{slices} AS slices")
-    counted = left_enrich(rows, broadcast_if_small(crowded), BUCKET).fillna({"slices": 1})
-    paired = derive(counted, {"own": "pmod(xxhash64(node), slices)", "other": "explode(sequence(0, slices - 1))"})
+def into_tiles(rows: DataFrame, max_slice_rows: int = MAX_SLICE_ROWS, clique: Sql = "int(NULL)") -> DataFrame:
+    """Give each of the rows (``node``, ``band``, ``bucket``...) once per ``tile`` that it is in, with its ``side``.
+
+    Rows with the same non-null ``clique`` need not meet. In a crowded bucket the largest clique gets slices
+    of its own, which meet only those of the other rows, so its cost grows with its size and not its square.
+    """
+    groups = summarize(derive(rows, {"group": clique}), [*BUCKET, "group"], {"size": "count(1)"})
+    members = "if(group IS NULL, 0, size)"
+    census = {
+        "size": "sum(size)",
+        "largest": f"max_by(group, {members})",
+        "loose_slices": f"ceil((sum(size) - max({members})) / {max_slice_rows})",
+        "clique_slices": f"ceil(max({members}) / {max_slice_rows})",
+    }
+    crowded = summarize(groups, BUCKET, census).where(f"size > {max_slice_rows}")
+    counted = left_enrich(rows, broadcast_if_small(crowded), BUCKET).fillna({"loose_slices": 1, "clique_slices": 0})
+    is_member = f"{clique} = largest"
+    sliced = {
+        "slices": "loose_slices + clique_slices",
+        "own": f"if({is_member}, loose_slices + pmod({_LOT}, clique_slices), pmod({_LOT}, loose_slices))",
+        "met": f"if({is_member}, loose_slices, loose_slices + clique_slices)",
+    }
+    paired = derive(derive(counted, sliced), {"other": "explode(if(met > 0, sequence(0, met - 1), NULL))"})
     placed = {
         "tile": "least(own, other) * slices + greatest(own, other)",
         "side": f"tinyint(CASE WHEN own = other THEN {ALONE} WHEN own < other THEN {LEFT} ELSE {RIGHT} END)",
     }
-    return derive(paired, placed).drop("slices", "own", "other")
+    return derive(paired, placed).select(*rows.columns, *placed)
 
 
 def map_tiles(

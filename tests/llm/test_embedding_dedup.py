@@ -43,8 +43,8 @@ def test_bounds_rule_out_nearly_all_unrelated_pairs():
     assert np.triu(upper >= 0.95, 1).mean() < 1e-4
 
 
-@pytest.mark.parametrize(("dimension", "max_slice_rows"), [(3, 2048), (64, 256), (100, 2048)])
-def test_links_match_the_full_matrix(spark, dimension, max_slice_rows):
+@pytest.mark.parametrize(("dimension", "sample_size", "max_slice_rows"), [(3, 500, 60), (64, 1, 60), (100, 2048, 2048)])
+def test_links_match_the_full_matrix(spark, dimension, sample_size, max_slice_rows):
     generator = np.random.default_rng(dimension)
     base = unit(generator.standard_normal((400, dimension)))
     borderline = turned(base, generator.uniform(0.945, 0.955, 400), generator)
@@ -54,8 +54,9 @@ def test_links_match_the_full_matrix(spark, dimension, max_slice_rows):
     smallest = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked, 1)).tolist())
 
     table = local_table(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
-    found = find_near_duplicate_vectors(table, miss_rate=1e-7, max_slice_rows=max_slice_rows)
-    assert sorted(found.collect()) == [(own, linked[own].sum() - 1, root, own == root) for own, root in smallest.items()]
+    found = find_near_duplicate_vectors(table, miss_rate=1e-7, sample_size=sample_size, max_slice_rows=max_slice_rows)
+    expected = [(own, linked[own].sum() - 1, root, own == root) for own, root in smallest.items()]
+    assert sorted(found.collect()) == expected
 
 
 def test_recall_right_at_the_threshold_with_default_settings(spark):
@@ -66,6 +67,13 @@ def test_recall_right_at_the_threshold_with_default_settings(spark):
     assert find_near_duplicate_vectors(table).where("n_links = 1").count() >= 0.999 * 6000
 
 
+def test_groups_of_different_lengths_stay_apart(spark):
+    vectors = [[1.0 + step, *[0.0] * zeros] for zeros in (1, 2) for step in range(5)]
+    table = local_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = find_near_duplicate_vectors(table)
+    assert [(row.n_links, row.component_id) for row in sorted(found.collect())] == [(4, 0)] * 5 + [(4, 5)] * 5
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0]), (23, [0.0, 2.0]), (23, [0.0, 2.0])]

@@ -57,8 +57,15 @@ def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
     assert into_tiles(rows, 50).groupBy("bucket", "tile").count().groupBy().max("count").first()[0] < 150
 
 
+def test_a_clique_that_fills_a_bucket_is_not_copied_to_meet_itself(spark):
+    rows = spark.range(30_000).selectExpr("id AS node", "0 AS band", "id % 2 AS bucket")
+    tiled = into_tiles(rows, 100, clique="if(node IN (1, 3), NULL, 7)")
+    assert tiled.count() == 14_998 + 2 * (1 + 150)
+
+
 def test_components_of_a_graph_too_large_for_one_task(spark):
-    edges = [(node, node + 1) for node in range(150)] + [(400, node) for node in range(200, 300)] + [(301, 302), (303, 303)]
+    edges = [(node, node + 1) for node in range(150)] + [(400, node) for node in range(200, 300)]
+    edges += [(301, 302), (303, 303)]
     nodes = spark.range(401).selectExpr("id AS node", "id AS smallest_id")
     found = with_component_ids(nodes, local_table(spark, edges, "a long, b long"), max_task_edges=20)
     assert dict(found.select("node", "component_id").collect()) == smallest_reachable(range(401), edges)
