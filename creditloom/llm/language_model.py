@@ -5,7 +5,7 @@ longest n-grams, and each order then passes down what the next lower one needs:
 words precede an n-gram, and how its followers are distributed. Nothing is pruned. Every step is a
 shuffle by the hash of a whole n-gram, so a common word or context crowds no task.
 
-The model lies in shared storage as sorted hash arrays and never passes through the driver. Scoring
+The model lies in shared storage as sorted hash arrays and is never gathered in one place. Scoring
 maps those files into the workers' memory and shuffles nothing. It is fast while the model, about as
 large as its training text, fits the page cache of a machine.
 
