@@ -3,7 +3,7 @@
 Line breaks in the source mean nothing, since many pages have none. Instead, every layout box leaves
 empty lines where it opens and closes. A line of links becomes an empty line too, as does an element
 that the page itself declares to be no content, such as a menu or a comment section. Inside a marked
-article these leave no gap, since there they are pictures or adverts between its paragraphs.
+article, or between two paragraphs of one box, these leave no gap: there they are pictures or adverts.
 """
 
 import re
@@ -18,6 +18,8 @@ _MARKED_MARGIN = 5
 # The share of a line, or of a paragraph, that may be link text.
 _MAX_LINKS = 0.5
 _MAX_PARAGRAPH_LINKS = 0.8
+# Up to so many lines between two paragraphs of a box are a caption or the like, and do not interrupt it.
+_MAX_INSERT_LINES = 1
 
 # Elements by the part they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -70,6 +72,7 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     name: str = ""
     first_line: int = 0
+    box: object = None
     hidden: bool = False
     in_link: bool = False
     emphasis: int = 1
@@ -95,6 +98,8 @@ class _Page:
     def __init__(self) -> None:
         self._lines: list[Line] = []
         self._gaps: Counter[int] = Counter()
+        self._last_line_in: dict[object, int] = {}
+        self._last_boxed = range(0)
         self._stack = [_Element()]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -143,16 +148,26 @@ class _Page:
             return
         if closed.hidden:
             self._gaps[end] += closed.name in _BLOCKS
-        elif closed.name in _BOXES:
-            groups_blocks = end - closed.first_line > 1 and closed.name != "section"
-            margin = _MARKED_MARGIN if closed.emphasis > outer.emphasis else 1 + groups_blocks
-            self._gaps[closed.first_line] += margin
-            self._gaps[end] += margin
+        elif closed.name in _BOXES and (boxed := range(closed.first_line, end)):
+            # A box around several blocks sets them further apart; one around nothing but another box adds nothing.
+            margin = 0 if boxed == self._last_boxed else 1 + (len(boxed) > 1 and closed.name != "section")
+            for edge in (boxed.start, boxed.stop):
+                self._gaps[edge] += _MARKED_MARGIN if closed.emphasis > outer.emphasis else margin
+            self._last_boxed = boxed
+
+    def _bridge_insert(self) -> None:
+        box, place = self._stack[-1].box, len(self._lines)
+        between = range(self._last_line_in.get(box, place) + 1, place + 1)
+        if box is not None and len(between) <= _MAX_INSERT_LINES + 1:
+            for gap in between:
+                self._gaps[gap] = 0
+        self._last_line_in[box] = place
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             emphasis = self._stack[-1].emphasis
             if self._linked <= len(text) * (_MAX_PARAGRAPH_LINKS if self._open["p"] else _MAX_LINKS):
+                self._bridge_insert()
                 self._lines.append(Line(text, (len(text) - self._linked) * emphasis, self._open["h1"] > 0))
             elif emphasis < _ARTICLE_EMPHASIS:
                 self._gaps[len(self._lines)] += 1
@@ -176,7 +191,8 @@ def _child(parent: _Element, name: str, source: str, first_line: int) -> _Elemen
     # Some sites wrap their main part in a form, or in a box named after its sidebar.
     hidden = not is_main and (parent.hidden or _is_boilerplate(name, attributes, in_article))
     is_link = name == "a" and "href" in attributes and not (in_article and parent.name in _HEADINGS)
-    return _Element(name, first_line, hidden, parent.in_link or is_link, emphasis)
+    box = object() if name in ("article", "div", "main", "section", "td") else parent.box
+    return _Element(name, first_line, box, hidden, parent.in_link or is_link, emphasis)
 
 
 def _is_boilerplate(name: str, attributes: dict[str, str], in_article: bool) -> bool:

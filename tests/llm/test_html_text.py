@@ -30,6 +30,8 @@ LAYOUTS = {
     "nameless boxes": f"""<div><div>Site</div><ul>{LINKS}</ul></div><div>{prose(9, 20)}</div>
         <div>{OPENING}{CLOSING}</div><div><div>{prose(10, 70)}</div><div>{prose(11, 70)}</div></div>
         <div>{prose(12, 30)}</div>""",
+    "interrupted by links": f"<ul>{LINKS}</ul><div>{OPENING}<div><ul>{LINKS}</ul></div>{CLOSING}</div><div>Legal</div>",
+    "a box per block": "".join(f"<div><div><div>{block}</div></div></div><div></div>" for block in BLOCKS) + LINKS,
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{OPENING}{CLOSING}<tr><td class=footer>Legal</table>",
     "wrapped in a form": f"<form><ul>{LINKS}</ul><main>{OPENING}<p hidden>Secret<p style='display: none'>No{CLOSING}",
 }
