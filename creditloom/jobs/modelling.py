@@ -1,4 +1,4 @@
-"""Jobs that train and judge default models. Unless told otherwise they use the ``FULL`` settings.
+"""Jobs that train and evaluate default models. Unless told otherwise they use the ``FULL`` settings.
 
 Jobs that are given the same ``output_dir`` share its feature matrix and fold models, and one that
 was stopped goes on from the models that it had finished.
