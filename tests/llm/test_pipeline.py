@@ -1,11 +1,12 @@
-"""The stages of the corpus pipeline, each on what the one before it kept."""
+"""The stages of the corpus pipeline, each on what the one before it kept, and the jobs on a corpus folder."""
 
+import zlib
 from collections import Counter
 
 import pytest
 
 from corpus_pipeline import STAGES, run
-from creditloom.llm.jobs import read_corpus_table
+from creditloom.llm.jobs import document_shards, language_model_scores, quality_verdicts, read_corpus_table, source_mix
 from creditloom.session import local_table
 from creditloom.storage import materialize, write_table
 from tests.llm.corpus import ODD_TEXTS, prose, records, with_clashing_columns
@@ -51,3 +52,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_corpus(spark, str(tmp_path), [])
     assert run(spark, str(tmp_path)).select("doc_id", "sequence_id", "ids").count() == 0
+
+
+@pytest.mark.parametrize("job", [document_shards, language_model_scores, quality_verdicts, source_mix])
+def test_a_job_gives_one_row_for_each_odd_row(spark, tmp_path, job):
+    rows = [(doc_id, text, None) for doc_id, text in enumerate(ODD_TEXTS)] + [(None, "a b", "s"), (9, "c", "s")] * 2
+    write_corpus(spark, str(tmp_path), rows)
+    assert Counter(row.doc_id for row in job(spark, str(tmp_path)).collect()) == Counter(row[0] for row in rows)
+
+
+def test_a_tenth_of_the_documents_is_held_out_of_the_language_model(spark, tmp_path):
+    write_corpus(spark, str(tmp_path), [(doc_id, f"word{doc_id}", "s") for doc_id in range(-20, 40)])
+    held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in range(-20, 40)]
+    scores = sorted(language_model_scores(spark, str(tmp_path)).collect())
+    assert [row[1:5] for row in scores] == [(held, 2, 2 - held, 2 * held_out.count(False)) for held in held_out]
