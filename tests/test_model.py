@@ -108,6 +108,13 @@ def test_each_labelled_row_is_scored_by_the_model_that_left_it_out(data, result)
         assert nodes.selectExpr("max(nodeData.rawCount)").first()[0] == data.size - own.count()
 
 
+def test_each_model_scores_the_default_rate_on_its_training_rows(data, result):
+    for fold, model in result.models.items():
+        scored = model.with_probability(data.vectors.where(f"fold != {fold}"), "risk")
+        mean_score, default_rate = scored.selectExpr("avg(risk)", "avg(target)").first()
+        assert mean_score == pytest.approx(default_rate, abs=1e-5)
+
+
 def test_the_models_do_not_depend_on_the_layout_of_the_table(data, result, tmp_path):
     scattered = replace(data, features=data.features.repartition(7).sortWithinPartitions("noise"))
     assert_same_table(cross_validate(scattered, SETTINGS, str(tmp_path)).out_of_fold(), result.out_of_fold())

@@ -81,7 +81,9 @@ def test_every_fold_scores_about_the_default_rate(predictions):
     labelled = predictions.where("target IS NOT NULL")
     default_rate = labelled.selectExpr("avg(target)").first()[0]
     means = [mean for _, mean in labelled.groupBy("fold").avg("prediction").collect()]
-    assert means == pytest.approx([default_rate] * 10, abs=0.01)
+    # Folds of a thousand applicants differ in risk by chance.
+    assert means == pytest.approx([default_rate] * 10, abs=0.015)
+    assert np.mean(means) == pytest.approx(default_rate, abs=0.002)
 
 
 def test_reported_aucs_agree_with_the_predictions(spark, data_dir, folder, predictions, nothing_is_rebuilt):
