@@ -8,7 +8,7 @@ from functools import partial
 from creditloom.jobs import full_run, modelling, review
 from creditloom.model.settings import QUICK
 
-SEARCH_GRID = {**modelling.SEARCH_GRID, "max_depth": (1, 2), "learning_rate": (0.2, 0.5)}
+SEARCH_GRID = {"max_depth": (1, 2), "min_leaf_share": (0.02, 0.1), "feature_fraction": (0.25, 0.5)}
 
 default_risk_run = partial(full_run.default_risk_run, settings=QUICK)
 oof_predictions = partial(modelling.oof_predictions, settings=QUICK)

@@ -254,8 +254,8 @@ def test_the_search_tries_every_combination_and_none_twice(spark, odd_data, odd_
     ranking = search()
     monkeypatch.setattr(Booster, "fit", stop)
     assert search() == ranking
-    tried = [(row.depth, row.learning_rate, row.min_leaf_rows, row.feature_fraction) for row in ranking]
-    assert sorted(tried) == list(product((1, 2), (0.2, 0.5), (20, 100), (0.25, 0.5)))
+    tried = [(row.depth, row.min_leaf_share, row.feature_fraction) for row in ranking]
+    assert sorted(tried) == list(product((1, 2), (0.02, 0.1), (0.25, 0.5)))
     assert [row.auc for row in ranking] == sorted((row.auc for row in ranking), reverse=True)
 
 
