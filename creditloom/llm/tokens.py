@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from creditloom.llm.words import offsets_of, ranges, split_words, text_batches
+from creditloom.llm.words import hash_strings, offsets_of, ranges, split_words, text_batches
 
 TOKEN_ID = np.dtype("<u4")
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
-_BATCH_BYTES = 8 * 2**20
-_MAX_KNOWN_WORDS = 2_000_000
+_BATCH_BYTES = 2 * 2**20
+_MAX_KNOWN_IDS = 8_000_000
 _WORDS_PER_CALL = 2_000
 
 
@@ -51,15 +51,15 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_token
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids. If it drops white space, each distinct word is tokenized only once."""
+    """Gives a tokenizer's ids. If it drops white space, words are tokenized once and remembered by a 64-bit hash."""
 
-    def __init__(self, definition: str, max_known_words: int = _MAX_KNOWN_WORDS) -> None:
+    def __init__(self, definition: str, max_known_ids: int = _MAX_KNOWN_IDS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " It's one,\t2  three.\n\nFour \r\n"
         self._by_word = self._ids(probe) == [*chain.from_iterable(map(self._ids, probe.split()))]
-        self._max_known_words = max_known_words
+        self._max_known_ids = max_known_ids
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,34 +68,45 @@ class Encoder:
             encoded = [np.array(self._ids(text.as_py() or ""), TOKEN_ID) for text in texts]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         words, word_counts = split_words(texts)
-        entries = self._learn(words)
-        starts = self._offsets[entries]
-        lengths = self._offsets[entries + 1] - starts
+        coded = words.dictionary_encode()
+        entries, uses = self._learn(coded.dictionary), coded.indices.to_numpy()
+        starts = self._offsets[entries][uses]
+        lengths = self._offsets[entries + 1][uses] - starts
         return self._known_ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(word_counts)])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = np.empty(0, TOKEN_ID)
-        self._offsets = np.zeros(1, np.int64)
+        """Known words are numbered as they come. ``_hashes`` is sorted, and ``_entries`` has the number for each."""
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._known_ids, self._offsets = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
-        """Give each word's place among the known words, after adding the new ones at their end."""
-        if len(self._known_words) > self._max_known_words or self._known_words.nbytes > 32 * self._max_known_words:
+        """Give the numbers of some distinct words, after tokenizing those that are new."""
+        if len(self._known_ids) > self._max_known_ids:
             self._forget()
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        ids, lengths = [self._known_ids], [np.diff(self._offsets)]
-        for start in range(known, len(coded.dictionary), _WORDS_PER_CALL):
-            new_words = coded.dictionary.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        hashes, known = hashes[order], len(self._hashes)
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = self._hashes.take(places, mode="clip") != hashes if known else np.ones(len(words), bool)
+        self._append(words.take(order[is_new]))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+        self._entries = np.insert(self._entries, places[is_new], np.arange(known, len(self._hashes)))
+        entries = np.empty(len(words), np.int64)
+        entries[order] = self._entries[places + np.cumsum(is_new) - is_new]
+        return entries
+
+    def _append(self, words: pa.Array) -> None:
+        ids, offsets = [self._known_ids], [self._offsets]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             ids.append(np.array(encoding.ids, TOKEN_ID))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new_words)))
-        self._known_words, self._known_ids = coded.dictionary, np.concatenate(ids)
-        self._offsets = offsets_of(np.concatenate(lengths))
-        return coded.indices.to_numpy()[known:]
+            offsets.append(offsets[-1][-1] + np.cumsum(lengths))
+        self._known_ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_tokens: int) -> pa.RecordBatch:

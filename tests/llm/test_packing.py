@@ -28,9 +28,9 @@ def plain_ids(texts, name=TOKENIZER):
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
-    encoder = Encoder(Path(tokenizer_path(name)).read_text("utf-8"), max_known_words=100)
+    encoder = Encoder(Path(tokenizer_path(name)).read_text("utf-8"), max_known_ids=1000)
     tricky = ["it 's IT'S a<|endoftext|>b ΟΔΟΣ ́x    y\x85z\x1f 12,5"]
-    for texts in ([None], [*ODD_TEXTS, *tricky], [prose(0, 300), "one"], [prose(1, 30_000, 10**5), *tricky]):
+    for texts in ([None], [*ODD_TEXTS, *tricky], [prose(0, 300), "one"], [prose(1, 30_000, 10**5)], tricky, [""]):
         ids, counts = encoder.encode(pa.array(texts, pa.string()))
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(texts, name)
 
