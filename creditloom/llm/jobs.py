@@ -19,18 +19,24 @@ from creditloom.llm.quality import assess_quality, fit_quality_model
 from creditloom.llm.sharding import write_shards
 from creditloom.llm.simhash import find_near_duplicates
 from creditloom.llm.tokens import tokenize_pieces, tokenizer_path
-from creditloom.storage import output_folder, table_path
+from creditloom.storage import fingerprint, output_folder, table_path
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
+# From what is worth a shuffle up to the usual size of a Parquet row group.
+_LONE_FILE_BYTES = range(8 * 2**20, 128 * 2**20)
 _HELD_OUT = "crc32(string(doc_id)) % 10 <=> 0"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one table of a corpus folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table of a corpus folder. A lone file that one task would read whole is dealt out to all cores."""
+    path = table_path(data_dir, name)
+    table, (n_bytes, n_files, _) = spark.read.parquet(path), fingerprint(spark, path)
+    if n_files == 1 and n_bytes in _LONE_FILE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
