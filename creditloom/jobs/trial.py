@@ -23,6 +23,6 @@ train_default_model = partial(modelling.train_default_model, settings=QUICK)
 score_reasons = partial(modelling.score_reasons, settings=QUICK)
 score_later_export = partial(modelling.score_later_export, settings=QUICK)
 permutation_importance = partial(modelling.permutation_importance, settings=QUICK)
-feature_elimination = partial(modelling.feature_elimination, settings=QUICK)
+feature_elimination = partial(modelling.feature_elimination, settings=QUICK, keep_share=0.25)
 parameter_search = partial(modelling.parameter_search, settings=QUICK, grid=SEARCH_GRID)
 score_bands = partial(review.score_bands, settings=QUICK)
