@@ -2,18 +2,23 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local
 minimum (Teodosiu et al., 2006). Whether a chunk ends after a line depends only on the few lines
-around it, so a passage is cut in the same places wherever it stands. The lines at its two edges may
-share a chunk with their surroundings; those stay.
+around it, so a passage is cut in the same places wherever it stands.
 
-Chunks are first counted by hash. Only those whose hash recurs are then compared byte for byte.
+The lines at a passage's two edges may share a chunk with their surroundings, and a run of equal lines
+has no minimum to be cut at. Bridges take those in: short chunks that overlap and ignore the cuts.
+
+Chunks are first counted by hash. Only those whose hash recurs are then compared byte for byte, and a
+bridge only if it reaches a line that the others leave.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from creditloom.functions.names import Sql, literal
 from creditloom.llm.rows import IDENTITY, ROW, attach, freeing_shuffles, let, restore, set_aside, unfold_once
+from creditloom.llm.words import WORD
 from creditloom.operators.columns import named, summarize
 from creditloom.operators.joins import broadcast_if_small
 from creditloom.storage import materialize
@@ -22,6 +27,8 @@ _DOCUMENT = list(IDENTITY)
 _LINES = "split(text, chr(10))"
 _FILLED = literal(r"\S")
 _CHUNK_TEXT = "concat_ws(chr(10), slice(lines, chunk.first + 1, chunk.size))"
+_CHUNK_LINES = "sequence(chunk.first, chunk.first + chunk.size - 1)"
+_PLACE = "struct(doc_id, text_hash, chunk)"
 
 
 @dataclass(frozen=True)
@@ -30,26 +37,30 @@ class Chunking:
 
     The rolling hash covers ``window`` lines, and a chunk ends where it is lower than at the ``horizon``
     lines on either side. Chunks thus have more than ``horizon`` lines, and ``2 * horizon + 1`` on average.
-    One counts if it has ``min_bytes`` and two lines that are not blank. A line of more than
-    ``paragraph_words`` words is a passage that was merely not wrapped, and also counts by itself.
+    One counts if it has ``min_bytes`` and two lines that are not blank.
+
+    Whole lines make a passage if they have more than ``passage_words`` words, or if ``passage_lines`` of
+    them are not blank. The shortest passages are the bridges, so a repeated passage loses all its words
+    wherever the cuts fall. Without ``passage_words`` there are no bridges.
     """
 
     window: int = 2
     horizon: int = 1
     min_bytes: int = 40
-    paragraph_words: int | None = 50
+    passage_words: int | None = 50
+    passage_lines: int = 8
 
     def __post_init__(self) -> None:
-        if not (1 <= self.window <= 64 and self.horizon >= 1):
-            raise ValueError("window must be from 1 to 64, and horizon at least 1")
+        if not (1 <= self.window <= 64 and self.horizon >= 1 and self.passage_lines >= 2):
+            raise ValueError("window must be from 1 to 64, horizon at least 1, and passage_lines at least 2")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Remove every chunk from ``text`` that also stands at an earlier place, and add ``n_removed_lines``.
 
     The earliest place is in the smallest ``doc_id``, null first, and there in the first lines. All rows
-    stay: a copy of an earlier text becomes empty, and a null text stays null. Repeated rows are one
-    document, and so do not erase each other.
+    stay: a copy of an earlier passage becomes blank, and a null text stays null. Repeated rows are one
+    document, and so do not erase each other. Every distinct line stays where it first stands.
     """
     return restore(_cleaned(docs, chunking), {"text": "remaining", "n_removed_lines": "bigint(removed)"})
 
@@ -60,20 +71,24 @@ def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """List the chunks that may be removed: ``doc_id``, ``text_hash``, ``chunk`` (first, size) and ``chunk_hash``."""
+    """List what may be removed: ``doc_id``, ``text_hash``, ``chunk`` (first, size), ``chunk_hash``, ``is_bridge``."""
     filled = f"size(filter(slice(lines, chunk.first + 1, chunk.size), line -> line RLIKE {_FILLED}))"
-    multi_line = f"filter({_cut(chunking.window, chunking.horizon)}, chunk -> {filled} > 1)"
-    hashed = let("struct(chunk, xxhash64(body) AS chunk_hash, octet_length(body) AS n_bytes)", body=_CHUNK_TEXT)
-    chunks = f"transform(concat({multi_line}, {_paragraphs(chunking.paragraph_words)}), chunk -> {hashed})"
-    listed = docs.selectExpr(*named(IDENTITY), "text").selectExpr(*_DOCUMENT, f"inline({let(chunks, lines=_LINES)})")
-    return listed.where(f"n_bytes >= {chunking.min_bytes}").drop("n_bytes")
+    counts = f"{filled} > 1 AND octet_length({_CHUNK_TEXT}) >= {chunking.min_bytes}"
+    hashed = "xxhash64(slice(hashes, chunk.first + 1, chunk.size)) AS chunk_hash"
+    chunks = let(
+        f"transform(concat(cut, bridges), (chunk, nth) -> struct(chunk, {hashed}, nth >= size(cut) AS is_bridge))",
+        lines=_LINES,
+        hashes="transform(lines, line -> xxhash64(line))",
+        cut=f"filter({_cut(chunking.window, chunking.horizon)}, chunk -> {counts})",
+        bridges=_bridges(chunking.passage_words, chunking.passage_lines),
+    )
+    return docs.selectExpr(*named(IDENTITY), "text").selectExpr(*_DOCUMENT, f"inline({chunks})")
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     with freeing_shuffles(docs.sparkSession):
         chunks = materialize(line_chunks(docs, chunking), "chunks")
-        recurring = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-        suspects = materialize(_with_texts(docs, attach(chunks, recurring, ["chunk_hash"], "left_semi")), "suspects")
+        suspects = materialize(_with_texts(docs, _suspects(chunks)), "suspects")
         removals = _by_document(_later_copies(suspects))
     marked = attach(set_aside(docs, IDENTITY), removals, _DOCUMENT)
     untouched = "struct(text AS remaining, 0 AS removed)"
@@ -81,7 +96,7 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _cut(window: int, horizon: int) -> Sql:
-    """Cut ``lines`` into chunks. The rolling hash is a cyclic polynomial: a line's hash is rotated by its age."""
+    """Cut ``lines`` into chunks. The rolling hash is a cyclic polynomial: their ``hashes`` are rotated by age."""
     aged = [f"coalesce(get(hashes, place - {age}), 0)" for age in range(window)]
     rotated = [f"(shiftleft({line}, {age}) | shiftrightunsigned({line}, {-age % 64}))" for age, line in enumerate(aged)]
     lowest = " AND ".join(
@@ -92,18 +107,58 @@ def _cut(window: int, horizon: int) -> Sql:
     chunk = let("struct(first, last + 1 - first AS size)", first="coalesce(get(lasts, nth - 1) + 1, 0)")
     return let(
         f"transform(lasts, (last, nth) -> {chunk})",
-        hashes="transform(lines, line -> xxhash64(line))",
         rolling=f"transform(hashes, (own, place) -> {' ^ '.join(rotated)})",
         lasts=f"filter(sequence(0, size(lines) - 1), place -> {ends_chunk})",
     )
 
 
-def _paragraphs(words: int | None) -> Sql:
+def _bridges(words: int | None, max_lines: int) -> Sql:
+    """From each of the ``lines`` that is not blank, take the shortest passage forwards and the shortest backwards."""
     if words is None:
         return "array()"
-    long_line = literal(rf"^\s*+(?:\S++\s++){{{words}}}+\S")
-    places = f"filter(sequence(0, size(lines) - 1), place -> lines[place] RLIKE {long_line})"
-    return f"transform({places}, first -> struct(first, 1 AS size))"
+
+    def far_end(direction: str) -> Sql:
+        totals = accumulate((f"get(counts, nth {direction} {step})" for step in range(max_lines - 1)), "{} + {}".format)
+        enough = " ".join(f"WHEN {total} > {words} THEN {step}" for step, total in enumerate(totals))
+        return f"get(filled, nth {direction} CASE {enough} ELSE {max_lines - 1} END)"
+
+    chunk = f"struct({_high('ends')} AS first, {_low('ends')} + 1 - {_high('ends')} AS size)"
+    return let(
+        f"transform(array_compact(array_union(forwards, backwards)), ends -> {chunk})",
+        line_words=f"transform(lines, line -> regexp_count(line, {literal(WORD)}))",
+        filled="filter(sequence(0, size(lines) - 1), place -> line_words[place] > 0)",
+        counts="array_remove(line_words, 0)",
+        forwards=f"transform(filled, (place, nth) -> {_pair('place', far_end('+'))})",
+        backwards=f"transform(filled, (place, nth) -> {_pair(far_end('-'), 'place')})",
+    )
+
+
+def _pair(high: Sql, low: Sql) -> Sql:
+    """Put two positions into one number: Spark sorts numbers much faster than structs, and unites them by hash."""
+    return f"shiftleft(bigint({high}), 31) | {low}"
+
+
+def _high(pair: Sql) -> Sql:
+    return f"int(shiftright({pair}, 31))"
+
+
+def _low(pair: Sql) -> Sql:
+    return f"int({pair} & {2**31 - 1})"
+
+
+def _suspects(chunks: DataFrame) -> DataFrame:
+    """For each line, pick one chunk around it whose hash stands earlier, a bridge last; and add that earliest place."""
+    hashes = summarize(chunks, ["chunk_hash"], {"earliest": f"min({_PLACE})", "copies": "count(1)"})
+    later = attach(chunks, hashes.where("copies > 1"), ["chunk_hash"], "inner").where(f"{_PLACE} != earliest")
+    listed = summarize(later, _DOCUMENT, {"later": "collect_set(struct(is_bridge, chunk, earliest))"})
+    claimed = f"transform({_CHUNK_LINES}, line -> {_pair('line', 'nth')})"
+    needed = let(
+        f"transform(array_distinct(transform(upheld, claim -> {_low('claim')})), nth -> ranked[nth])",
+        ranked="sort_array(later)",
+        claims=f"sort_array(flatten(transform(ranked.chunk, (chunk, nth) -> {claimed})))",
+        upheld=f"filter(claims, (claim, place) -> NOT {_high('claim')} <=> {_high('get(claims, place - 1)')})",
+    )
+    return listed.selectExpr(*_DOCUMENT, f"inline({needed})").selectExpr(f"inline(array({_PLACE}, earliest))")
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
@@ -118,8 +173,7 @@ def _with_texts(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def _later_copies(suspects: DataFrame) -> DataFrame:
     """Group by the bytes themselves. Tasks combine their copies first, so a very common chunk crowds no task."""
-    place = "struct(doc_id, text_hash, chunk)"
-    earliest = summarize(suspects, ["body"], {"place": f"min({place})"}).select("place.*")
+    earliest = summarize(suspects, ["body"], {"place": f"min({_PLACE})"}).select("place.*")
     return attach(suspects.drop("body"), earliest, earliest.columns, "left_anti")
 
 
@@ -129,6 +183,6 @@ def _without_chunks() -> Sql:
             concat_ws(chr(10), transform(kept, place -> lines[place])) AS remaining,
             size(lines) - size(kept) AS removed)""",
         lines=_LINES,
-        dropped="flatten(transform(chunks, chunk -> sequence(chunk.first, chunk.first + chunk.size - 1)))",
+        dropped=f"flatten(transform(chunks, chunk -> {_CHUNK_LINES}))",
         kept="array_except(sequence(0, size(lines) - 1), dropped)",
     )

@@ -29,20 +29,32 @@ def chunks_of(text_lines, chunking):
         for place in range(reach, len(hashes) - reach - 1)
         if min(rolling[place - reach : place]) > rolling[place] <= min(rolling[place : place + reach + 1])
     ]
-    chunks = map(range, [0, *cuts], [*cuts, len(hashes)])
-    yield from (chunk for chunk in chunks if sum(bool(words_of(text_lines[place])) for place in chunk) > 1)
-    if chunking.paragraph_words:
-        yield from ([place] for place, line in enumerate(text_lines) if len(words_of(line)) > chunking.paragraph_words)
+    for first, end in zip([0, *cuts], [*cuts, len(hashes)]):
+        chunk = text_lines[first:end]
+        if sum(bool(words_of(line)) for line in chunk) > 1 and len("\n".join(chunk).encode()) >= chunking.min_bytes:
+            yield first, end
+
+
+def bridges_of(text_lines, chunking):
+    filled = [place for place, line in enumerate(text_lines) if words_of(line) and chunking.passage_words]
+    for places in (filled, filled[::-1]):
+        for nth, start in enumerate(places):
+            words = 0
+            for count, place in enumerate(places[nth : nth + chunking.passage_lines], 1):
+                words += len(words_of(text_lines[place]))
+                if words > chunking.passage_words or count == chunking.passage_lines:
+                    yield min(start, place), max(start, place) + 1
+                    break
 
 
 def deduplicate(texts, chunking):
     seen = set()
     for text in texts:
         text_lines, dropped = (text or "").split("\n"), set()
-        for chunk in chunks_of(text_lines, chunking):
-            body = "\n".join(text_lines[place] for place in chunk).encode()
-            if len(body) >= chunking.min_bytes and body in seen:
-                dropped.update(chunk)
+        for first, end in sorted({*chunks_of(text_lines, chunking), *bridges_of(text_lines, chunking)}):
+            body = "\n".join(text_lines[first:end])
+            if body in seen:
+                dropped.update(range(first, end))
             seen.add(body)
         yield text and "\n".join(line for place, line in enumerate(text_lines) if place not in dropped), len(dropped)
 
@@ -51,7 +63,7 @@ def cleaned(docs, *options):
     return [(row["text"], row["n_removed_lines"]) for row in records(remove_repeated_chunks(docs, *options), "doc_id")]
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 2, 0, None)])
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 2, 0, None), Chunking(1, 4, 200, 20, 2)])
 def test_matches_the_sequential_version(spark, chunking):
     draw, pool = random.Random(0), [*lines(0, 40), "", " ", prose(50, 50), prose(51, 51), *lines(60, 20)]
     passages = [pool[draw.randrange(64) :][: draw.randrange(20)] for _ in range(240)]
@@ -60,13 +72,41 @@ def test_matches_the_sequential_version(spark, chunking):
     assert cleaned(documents(spark, texts).repartition(4), chunking) == list(deduplicate(texts, chunking))
 
 
-def test_a_passage_is_found_however_it_is_shifted(spark):
+@pytest.mark.parametrize(("chunking", "at_least"), [(Chunking(), 40), (Chunking(passage_words=None), 30)])
+def test_a_passage_is_found_however_it_is_shifted(spark, chunking, at_least):
     passage = lines(0, 40)
     texts = ["\n".join(lines(100 * shift + 100, shift) + passage + lines(100 * shift + 150, 3)) for shift in range(8)]
-    first, *later = cleaned(documents(spark, texts))
+    first, *later = cleaned(documents(spark, texts), chunking)
     assert first == (texts[0], 0)
     for (text, removed), before in zip(later, texts[1:]):
-        assert removed >= 30 and set(before.split("\n")) - set(text.split("\n")) <= set(passage)
+        assert removed >= at_least and set(before.split("\n")) - set(text.split("\n")) <= set(passage)
+
+
+def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark):
+    draw, texts, expected = random.Random(1), [], []
+    for seed in range(0, 6000, 100):
+        words = [f"p{seed}w{index}" for index in range(draw.randint(51, 90))]
+        breaks = sorted(draw.sample(range(1, len(words)), draw.choice([0, 1, 2, 3, 6, 50])))
+        passage = [" ".join(words[start:end]) for start, end in zip([0, *breaks], [*breaks, None])]
+        original = "\n".join(lines(seed, 2) + passage + lines(seed + 10, 1))
+        before, after = lines(seed + 20, draw.randrange(4)), lines(seed + 30, draw.randrange(4))
+        texts += [original, "\n".join(before + passage + after)]
+        expected += [(original, 0), ("\n".join(before + after), len(passage))]
+    assert cleaned(documents(spark, texts)) == expected
+
+
+def test_a_short_line_that_many_texts_share_stays(spark):
+    texts = ["\n".join([*lines(seed, 3), prose(0, 50), *lines(seed + 5, 3)]) for seed in range(10, 200, 10)]
+    assert cleaned(documents(spark, texts)) == [(text, 0) for text in texts]
+
+
+def test_a_run_of_equal_lines_shrinks_to_one(spark):
+    assert cleaned(documents(spark, ["start\n" + "same\n" * 20_000 + "end"])) == [("start\nsame\nend", 19_999)]
+
+
+def test_the_lines_of_a_copy_are_compared_only_once(spark):
+    chunks = line_chunks(documents(spark, ["\n".join(lines(0, 300))] * 2))
+    assert line_dedup._suspects(chunks).selectExpr("sum(chunk.size)").first()[0] == 2 * 300
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
