@@ -4,10 +4,14 @@ Line breaks in the source mean nothing, since many pages have none. Instead, eve
 empty lines where it opens and closes. A line of links becomes an empty line too, as does an element
 that the page itself declares to be no content, such as a menu or a comment section. Inside a marked
 article, or between two paragraphs of one box, these leave no gap: there they are pictures or adverts.
+
+Some sites put everything in a form, or in a box named after its sidebar. If that hides the only headline
+together with most of the page's text, the page is read again with those wrappers taken as plain boxes.
 """
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
@@ -20,6 +24,10 @@ _MAX_LINKS = 0.5
 _MAX_PARAGRAPH_LINKS = 0.8
 # Up to so many lines between two paragraphs of a box are a caption or the like, and do not interrupt it.
 _MAX_INSERT_LINES = 1
+# Beside a headline, a wrapper holds at least so many paragraphs and characters, and this share of the page's text.
+_WRAPPER_PARAGRAPHS = 2
+_WRAPPER_CHARACTERS = 200
+_WRAPPER_SHARE = 0.5
 
 # Elements by the part they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -69,6 +77,15 @@ class Line(NamedTuple):
     is_headline: bool = False
 
 
+class _Tally(NamedTuple):
+    """How much of a page has been read, hidden or not."""
+
+    elements: int = 0
+    headlines: int = 0
+    paragraphs: int = 0
+    characters: int = 0
+
+
 class _Element(NamedTuple):
     name: str = ""
     first_line: int = 0
@@ -76,26 +93,25 @@ class _Element(NamedTuple):
     hidden: bool = False
     in_link: bool = False
     emphasis: int = 1
+    before: _Tally = _Tally()
 
 
 def strip_markup(html: str) -> list[Line]:
     """Give the page's lines in order, with character references decoded and white space collapsed."""
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        page.add_text(html[position : markup.start()])
-        position = markup.end()
-        if markup["end"]:
-            page.close(markup["name"].lower())
-        elif markup["name"]:
-            page.open(markup["name"].lower(), markup["attributes"])
-    page.add_text(html[position:])
-    return page.finish()
+    page = _Page()
+    lines = page.read(html)
+    if not any(line.is_headline for line in lines) and (wrappers := page.hidden_wrappers()):
+        return _Page(wrappers).read(html)
+    return lines
 
 
 class _Page:
     """The lines read so far, the empty lines before each, the line being read, and the elements open around it."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int] = ()) -> None:
+        self._wrappers = wrappers
+        self._elements = self._headlines = self._paragraphs = self._characters = 0
+        self._hidden_stories: dict[int, int] = {}
         self._lines: list[Line] = []
         self._gaps: Counter[int] = Counter()
         self._last_line_in: dict[object, int] = {}
@@ -106,8 +122,26 @@ class _Page:
         self._linked = 0
         self._after_break = False
 
+    def read(self, html: str) -> list[Line]:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self.add_text(html[position : markup.start()])
+            position = markup.end()
+            if markup["end"]:
+                self.close(markup["name"].lower())
+            elif markup["name"]:
+                self.open(markup["name"].lower(), markup["attributes"])
+        self.add_text(html[position:])
+        return self.finish()
+
+    def hidden_wrappers(self) -> set[int]:
+        """Give the numbers of the elements that were left out although they hold the page's story."""
+        enough = max(_WRAPPER_CHARACTERS, _WRAPPER_SHARE * self._characters)
+        return {number for number, characters in self._hidden_stories.items() if characters >= enough}
+
     def add_text(self, source: str) -> None:
         inner = self._stack[-1]
+        self._characters += len(source.strip())
         if source and not inner.hidden:
             # Eight digits are beyond every code point already, and Python refuses to parse thousands.
             text = unescape(_LONG_NUMBER.sub(r"&#\1", source))
@@ -124,8 +158,13 @@ class _Page:
         while self._stack[-1].name in _SIBLINGS.get(name, ()):
             self.close(self._stack[-1].name)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], name, attributes, len(self._lines)))
+            before = _Tally(self._elements, self._headlines, self._paragraphs, self._characters)
+            is_wrapper = self._elements in self._wrappers
+            self._stack.append(_child(self._stack[-1], name, attributes, len(self._lines), before, is_wrapper))
             self._open[name] += 1
+            self._elements += 1
+            self._headlines += name == "h1"
+            self._paragraphs += name == "p"
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:
@@ -135,6 +174,8 @@ class _Page:
             closed = self._stack.pop()
             self._open[closed.name] -= 1
             self._leave_gaps(closed)
+            if closed.hidden and self._holds_story(closed):
+                self._hidden_stories[closed.before.elements] = self._characters - closed.before.characters
 
     def finish(self) -> list[Line]:
         self._end_line()
@@ -142,6 +183,13 @@ class _Page:
             self.close(self._stack[-1].name)
         return [line for place, filled in enumerate(self._lines) for line in [*[Line()] * self._gaps[place], filled]]
 
+    def _holds_story(self, closed: _Element) -> bool:
+        return (
+            (closed.name in _BOXES or closed.name == "form")
+            and self._headlines > closed.before.headlines
+            and self._paragraphs >= closed.before.paragraphs + _WRAPPER_PARAGRAPHS
+        )
+
     def _leave_gaps(self, closed: _Element) -> None:
         outer, end = self._stack[-1], len(self._lines)
         if outer.hidden or outer.emphasis == _ARTICLE_EMPHASIS:
@@ -182,17 +230,16 @@ class _Page:
             self._after_break = True
 
 
-def _child(parent: _Element, name: str, source: str, first_line: int) -> _Element:
+def _child(parent: _Element, name: str, source: str, first_line: int, before: _Tally, is_wrapper: bool) -> _Element:
     attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(source)}
     in_article = parent.emphasis == _ARTICLE_EMPHASIS
     is_main = name == "main" or attributes.get("role") == "main"
     is_article = name == "article" or attributes.get("itemprop") == "articleBody"
     emphasis = max(parent.emphasis, is_main * _MAIN_EMPHASIS, is_article * _ARTICLE_EMPHASIS)
-    # Some sites wrap their main part in a form, or in a box named after its sidebar.
-    hidden = not is_main and (parent.hidden or _is_boilerplate(name, attributes, in_article))
+    hidden = not is_main and (parent.hidden or not is_wrapper and _is_boilerplate(name, attributes, in_article))
     is_link = name == "a" and "href" in attributes and not (in_article and parent.name in _HEADINGS)
     box = object() if name in ("article", "div", "main", "section", "td") else parent.box
-    return _Element(name, first_line, box, hidden, parent.in_link or is_link, emphasis)
+    return _Element(name, first_line, box, hidden, parent.in_link or is_link, emphasis, before)
 
 
 def _is_boilerplate(name: str, attributes: dict[str, str], in_article: bool) -> bool:

@@ -34,6 +34,13 @@ LAYOUTS = {
     "a box per block": "".join(f"<div><div><div>{block}</div></div></div><div></div>" for block in BLOCKS) + LINKS,
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{OPENING}{CLOSING}<tr><td class=footer>Legal</table>",
     "wrapped in a form": f"<form><ul>{LINKS}</ul><main>{OPENING}<p hidden>Secret<p style='display: none'>No{CLOSING}",
+    "a form around everything": f"""<form id="page"><nav>{LINKS}</nav><div>{OPENING}{ADVERT}{CLOSING}</div>
+        <div class="cookie-notice">{prose(9, 60)}</div></form>""",
+    "wrappers named after their neighbours": f"""<div class="menu-push"><div class="sidebar-left"><article>{OPENING}
+        {CLOSING}</article><div class="comments">{COMMENTS}</div><div class="sidebar">{prose(9, 200)}</div>""",
+    "an article with a misleading name": f"<nav>{LINKS}</nav><article class='social-news'>{OPENING}{CLOSING}</article>",
+    "teasers with headlines": f"""<article>{OPENING}{CLOSING}</article>
+        <div class="related"><article><h1>Other</h1><p>{prose(9, 300)}<p>{prose(10, 300)}</article></div>""",
 }
 
 
@@ -43,6 +50,18 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}<body><!-- <p>old</p> -->{LAYOUTS[layout]}") == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div id="header"><h1>Site</h1><p>{prose(1, 40)}</div><div class="comments">{COMMENTS}</div>',
+        f"<header><h1>Site</h1><p>{prose(1, 40)}<p>{prose(2, 40)}</header>",
+        "<form><h1>Sign in</h1><p>Name<p>Password</form>",
+    ],
+)
+def test_a_page_without_an_article_stays_empty(page):
+    assert main_text(page) == ""
+
+
 def test_stretches_run_from_a_surge_to_the_next_dive():
     weights = [9, 0, 0, 0, 5, 80, 0, 0, 70, 4, 0, 0, 0, 20, 0, 0, 0, 60]
     assert [sum(weights[stretch]) for stretch in dense_stretches(weights, 3, 50)] == [159, 60]
