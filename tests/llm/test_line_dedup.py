@@ -1,6 +1,7 @@
 """Line chunks against a sequential version that keeps a set of everything it has seen."""
 
 import random
+from functools import partial
 
 import pytest
 import xxhash
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.llm import line_dedup
 from creditloom.llm.line_dedup import Chunking, drop_repeated_chunks, line_chunks, remove_repeated_chunks
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns, words_of
+from tests.support import configured
 
 
 def lines(first_seed, count):
@@ -118,6 +120,13 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     assert cleaned(documents(spark, texts)) == [(texts[0], 0), (texts[1], 0), ("", 10)]
 
 
+def test_lookups_too_large_to_broadcast_give_the_same_texts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "broadcast_if_small", partial(line_dedup.broadcast_if_small, max_bytes=0))
+    texts = [*ODD_TEXTS, *("\n".join(lines(seed, seed % 3) + lines(0, 9)) for seed in range(100, 400, 10))] * 2
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert cleaned(documents(spark, texts)) == list(deduplicate(texts, Chunking()))
+
+
 def test_a_very_long_copy_vanishes(spark):
     text = "\n".join(f"line number {index} of a very long text" for index in range(50_000))
     assert cleaned(documents(spark, [text, text])) == [(text, 0), ("", 50_000)]
