@@ -233,3 +233,25 @@ def test_the_search_ranks_settings_by_auc(data, tmp_path):
     ranking = selection.search_settings(data, SETTINGS, {"max_rounds": [1, 6]}, str(tmp_path)).collect()
     assert [(row.auc_rank, row.max_rounds) for row in ranking] == [(1, 6), (2, 1)]
     assert ranking[0].auc > ranking[1].auc
+
+
+def test_fewer_predictors_let_more_fits_run_at_once(data):
+    wide = replace(data, size=10**5 * data.features.sparkSession.sparkContext.defaultParallelism)
+    wide = replace(wide, predictors=Predictors([f"x{number}" for number in range(600)], {}))
+    assert wide.concurrent_fits == 2
+    assert wide.subset(wide.predictors.names[:10]).concurrent_fits == min(10, data.concurrent_fits)
+
+
+def test_a_curve_reads_each_row_once(spark, data, result):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counted = replace(data, features=data.features.mapInArrow(counting, data.features.schema))
+    model = result.models[1]
+    curve = [row.auc for row in boosting.auc_by_round(counted.vectors.where("fold = 1"), [], model.trees)]
+    assert curve == pytest.approx(model.valid_aucs[: model.rounds])
+    assert seen.value == data.features.count()
