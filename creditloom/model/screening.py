@@ -1,9 +1,12 @@
 """Judging every predictor on its own, without a model, in one pass over the feature table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from creditloom.functions.batches import known_by_column, packed
 from creditloom.functions.names import Sql, quote
 from creditloom.operators.columns import named, summarize
 from creditloom.session import local_table
@@ -13,8 +16,9 @@ BINS = 10
 
 # Numbers are first counted in cells about 0.5% wide. That needs no earlier pass to find their range,
 # and however many rows there are, doubles can fill only some 500,000 cells.
-_CELL = "if(_value = 0, 0D, signum(_value) * pow(2, rint(log2(abs(_value)) * 128) / 128))"
-_GROUPS = {"defaults": f"{TARGET} = 1", "others": f"{TARGET} = 0", "unlabelled": f"{TARGET} IS NULL"}
+_CELLS_PER_DOUBLING = 128
+_GROUPS = {"defaults": f"{TARGET} <=> 1", "others": f"{TARGET} <=> 0", "unlabelled": f"{TARGET} IS NULL"}
+_COUNTS = ("rows", *_GROUPS)
 
 
 def screen_predictors(
@@ -29,15 +33,14 @@ def screen_predictors(
     """
     numbers = [name for name in names if name not in categorical]
     ordered = [*numbers, *(name for name in names if name in categorical)]
-    values = features.selectExpr(
-        TARGET, f"posexplode(cast(array({', '.join(map(quote, ordered))}) AS array<double>)) AS (_position, _value)"
-    )
-    is_number = f"_position < {len(numbers)}"
+    values = features.selectExpr(f"{packed(map(quote, ordered))} AS _values", *named(_GROUPS))
+    schema = ", ".join(["_position int, _cell double", *(f"{count} bigint" for count in _COUNTS)])
     cells = summarize(
-        values.selectExpr(TARGET, "_position", f"if({is_number}, {_CELL}, _value) AS _cell"),
+        values.mapInArrow(lambda batches: _count_cells(batches, len(ordered), len(numbers)), schema),
         ["_position", "_cell"],
-        {"rows": "count(1)", **{group: f"count_if({member})" for group, member in _GROUPS.items()}},
+        {count: f"sum({count})" for count in _COUNTS},
     )
+    is_number = f"_position < {len(numbers)}"
     known = "sum(if(_cell IS NULL, 0, rows))"
     middle_rank = f"{known} OVER (PARTITION BY _position ORDER BY _cell) - rows / 2"
     quantile_bin = f"floor(({middle_rank}) * {bins} / {known} OVER (PARTITION BY _position))"
@@ -46,7 +49,7 @@ def screen_predictors(
         ["_position", "_bin"],
         {
             "infinite": "sum(if(abs(_cell) = double('inf'), rows, 0))",
-            **{count: f"sum({count})" for count in ("rows", *_GROUPS)},
+            **{count: f"sum({count})" for count in _COUNTS},
         },
     )
     terms = {
@@ -63,6 +66,31 @@ def screen_predictors(
     return labels.join(measured, "_position", "left").drop("_position")
 
 
+def _count_cells(batches: Iterable[pa.RecordBatch], width: int, numbers: int) -> Iterator[pa.RecordBatch]:
+    """Give each batch's ``_COUNTS`` per predictor and filled cell. After the first ``numbers``, a cell is a code."""
+    for batch in batches:
+        members = np.array([np.ones(len(batch), bool), *(batch[group].to_numpy(False) for group in _GROUPS)])
+        totals = members.sum(axis=1)
+        for position, (known, values) in enumerate(known_by_column(batch["_values"], width)):
+            cells = _cell_of(values) if position < numbers else values
+            filled, rows = np.unique(cells, return_counts=True)
+            # The last place is for null.
+            counts = np.zeros((len(_COUNTS), len(filled) + 1), np.int64)
+            counts[0, :-1] = rows
+            for line, member in zip(counts[1:], members[1:]):
+                own, rows = np.unique(cells[member[known]], return_counts=True)
+                line[np.searchsorted(filled, own)] = rows
+            counts[:, -1] = totals - counts.sum(axis=1)
+            keys = pa.concat_arrays([pa.array(filled), pa.nulls(1, pa.float64())])
+            found = [np.full(len(keys), position, np.int32), keys, *counts]
+            yield pa.record_batch(found, names=["_position", "_cell", *_COUNTS])[: np.count_nonzero(counts[0])]
+
+
+def _cell_of(values: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore", over="ignore"):
+        return np.sign(values) * np.exp2(np.rint(np.log2(np.abs(values)) * _CELLS_PER_DOUBLING) / _CELLS_PER_DOUBLING)
+
+
 def _divergence_term(first: Sql, second: Sql) -> Sql:
     """Give a bin's part of the symmetric divergence of two counts. An empty bin counts as half a row."""
     p, q = (

@@ -5,15 +5,17 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from creditloom.model import screening
 from creditloom.model.metrics import risk_bands
 from creditloom.model.redundancy import correlated_pairs
 from creditloom.model.screening import screen_predictors
 from creditloom.session import local_table
-from tests.support import assert_rows, assert_values
+from tests.support import assert_rows, assert_same_table, assert_values, configured
 
 
 def divergence(first, second, bins):
@@ -106,3 +108,20 @@ def test_correlated_pairs_skip_gaps_pair_by_pair(spark):
     labels = {name: name for name in columns}
     assert_rows(correlated_pairs(table, labels), [pair for pair in expected if abs(pair[3]) >= 0.95])
     assert_rows(correlated_pairs(table.limit(0), labels), [])
+
+
+def test_a_task_sends_counts_per_cell_rather_than_a_row_per_value():
+    rows = {"_values": [[1.0, 7.0], [1.001, None], [None, 7.0], [-math.inf, 7.001]] * 50}
+    groups = {"defaults": [1, 0, 0, 0], "others": [0, 1, 1, 0], "unlabelled": [0, 0, 0, 1]}
+    batch = pa.record_batch(rows | {name: np.array(marks * 50, bool) for name, marks in groups.items()})
+    number = [(0, 1, 100, 50, 50, 0), (0, None, 50, 0, 50, 0), (0, -math.inf, 50, 0, 0, 50)]
+    code = [(1, 7, 100, 50, 50, 0), (1, None, 50, 0, 50, 0), (1, 7.001, 50, 0, 0, 50)]
+    assert_rows(pa.Table.from_batches(screening._count_cells([batch], 2, 1)), number + code)
+
+
+def test_screening_does_not_depend_on_batches_and_tells_nan_from_null(spark):
+    rows = list(zip([0, 1, None, 0, 2] * 14, [math.nan, None, 0.0, -0.0, 5e-324, -2.5, 1e300] * 10))
+    whole = screened(spark, rows).toArrow()
+    assert whole["null_share"].to_pylist() == [pytest.approx(1 / 7)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same_table(screened(spark, rows), whole)
