@@ -4,6 +4,7 @@ from math import inf
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
@@ -192,3 +193,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)
+
+
+def test_many_measures_are_written_without_dictionaries_and_can_be_filtered(spark, tmp_path):
+    columns = (f"double(nullif(id % 7, {number % 9})) AS x{number}" for number in range(120))
+    rows = spark.range(6000, numPartitions=1).selectExpr("id", "string(id % 3) AS Kind", *columns)
+    stored = storage.write_table(rows, str(tmp_path), "wide")
+    (part,) = (tmp_path / "wide.parquet").glob("*.parquet")
+    text, measure = map(pq.read_metadata(part).row_group(0).column, (1, 2))
+    assert text.has_dictionary_page and not measure.has_dictionary_page
+    for condition in ("x1 IS NULL", "x1 IS NOT NULL", "x8 = 3", "id > 5000", "Kind = '1'"):
+        assert_same_table(*(table.where(condition).select("id", "x1", "x119") for table in (stored, rows)))
