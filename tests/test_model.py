@@ -16,6 +16,7 @@ from creditloom.model.predictors import Predictors
 from creditloom.model.saved_model import DefaultModel
 from creditloom.model.settings import FULL, TreeSettings
 from creditloom.model.training_set import TrainingSet
+from creditloom.operators.columns import derive
 from creditloom.operators.encode import apply_label_codes, label_codes
 from creditloom.plans.encoding import Encoding
 from creditloom.session import local_table
@@ -265,3 +266,20 @@ def test_vectors_hold_the_finite_values_and_store_no_nulls(spark):
     for values, vector in both.collect():
         assert vector.toArray().tolist() == values
         assert vector.values.tolist() == [value for value in values if value]
+
+
+def with_unreadable_constant(data):
+    return replace(data, features=derive(data.features, {"constant": "int(raise_error(string(sk_id_curr)))"}))
+
+
+def test_out_of_fold_scores_read_only_the_predictors_with_splits(data, result):
+    assert_same_table(replace(result, data=with_unreadable_constant(data)).out_of_fold(), result.out_of_fold())
+    for model in result.models.values():
+        spark = data.features.sparkSession
+        saved = {row.position for row in model.splits(spark).collect()}
+        assert model.positions == Booster.load(spark, model.folder).positions == saved
+
+
+def test_models_without_a_split_score_every_row(data, tmp_path):
+    flat = cross_validate(data.subset(["constant"]), replace(SETTINGS, max_rounds=1), str(tmp_path), stop_early=False)
+    assert flat.out_of_fold().where("prediction BETWEEN 0 AND 1").count() == data.size
