@@ -1,13 +1,15 @@
 """Measuring a table's columns, and narrowing their types to what they hold."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
+from creditloom.functions.batches import known_by_column, packed
 from creditloom.functions.names import quote
 from creditloom.operators.columns import derive, summarize, to_long, union_by_name
 from creditloom.session import local_table
@@ -30,7 +32,14 @@ def column_ranges(df: DataFrame) -> list[ColumnRange]:
     fields = [field for field in df.schema if isinstance(field.dataType, IntegralType | DoubleType | FloatType)]
     if not fields:
         return []
-    (extremes,) = df.selectExpr(*(f"array(min({quote(f.name)}), max({quote(f.name)}))" for f in fields)).collect()
+    whole = [field.name for field in fields if isinstance(field.dataType, IntegralType)]
+    names = {"bigint": whole, "double": [field.name for field in fields if field.name not in whole]}
+    rows = df.selectExpr(*(f"{packed(map(quote, own), kind)} AS {kind}" for kind, own in names.items()))
+    ends = rows.mapInArrow(lambda batches: _batch_extremes(batches, names), "name string, bigint bigint, double double")
+    bounds = {f"{end}_{kind}": f"{end}({quote(kind)})" for kind in names for end in ("min", "max")}
+    measured = summarize(ends, ["name"], bounds).collect()
+    found = {name: values[:2] if name in whole else values[2:] for name, *values in measured}
+    extremes = (found.get(field.name, (None, None)) for field in fields)
     return [
         ColumnRange(field.name, low, high, field.dataType.simpleString() if low is None else _narrowest(low, high))
         for field, (low, high) in zip(fields, extremes)
@@ -68,6 +77,20 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return local_table(counts.sparkSession, listed, schema).join(counts, "_id", "left").drop("_id").fillna(0)
 
 
+def _batch_extremes(batches: Iterable[pa.RecordBatch], names: Mapping[str, list[str]]) -> Iterator[pa.RecordBatch]:
+    """Give each column's least and greatest value in every batch. As in Spark, NaN is above all numbers."""
+    schema = pa.schema({"name": pa.string(), "bigint": pa.int64(), "double": pa.float64()})
+    for batch in batches:
+        found = [
+            {"name": name, kind: pick.reduce(values).item()}
+            for kind, own in names.items()
+            for name, (_, values) in zip(own, known_by_column(batch[kind], len(own)))
+            if len(values)
+            for pick in (np.fmin, np.maximum)
+        ]
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+
 def _value_counts(cells: DataFrame) -> DataFrame:
     counts = {
         "row_count": "sum(_rows)",

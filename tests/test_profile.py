@@ -1,12 +1,15 @@
 """Column profiles and narrowed types."""
 
-from math import inf
+from math import inf, isnan, nan
 
+import pyarrow as pa
 import pytest
 
+from creditloom.operators import profile
+from creditloom.operators.columns import summarize
 from creditloom.operators.profile import column_counts, narrow_types
 from creditloom.session import local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, configured
 
 
 @pytest.mark.parametrize(
@@ -42,3 +45,23 @@ def test_counts_are_exact_for_large_ids_and_cover_empty_tables(spark):
         ("empty", "x", "double", 0, 0, 0),
     ]
     assert_rows(column_counts(tables), expected)
+
+
+def test_ranges_are_exact_across_batches_and_take_four_aggregates_at_any_width(spark, monkeypatch):
+    columns = {"big": [2**62 + 1, None, -(2**62) - 1], "gaps": [None, 2.5, nan], "empty": pa.nulls(3, pa.int32())}
+    columns |= {f"x{number}": [number, -0.5, None] for number in range(40)}
+    table, aggregates = spark.createDataFrame(pa.table(columns)).coalesce(1), []
+
+    def recording(rows, keys, wanted):
+        aggregates.extend(wanted)
+        return summarize(rows, keys, wanted)
+
+    monkeypatch.setattr(profile, "summarize", recording)
+    for batch_rows in ("1", "3"):
+        aggregates.clear()
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            big, gaps, empty, *others = profile.column_ranges(table)
+        assert (big[1:], empty[1:]) == ((-(2**62) - 1, 2**62 + 1, "bigint"), (None, None, "int"))
+        assert (gaps.low, isnan(gaps.high), gaps.narrow_type) == (2.5, True, "double")
+        assert [found[1:] for found in others] == [(-0.5, number, "float") for number in range(40)]
+        assert len(aggregates) == 4
