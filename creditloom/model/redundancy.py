@@ -3,14 +3,17 @@
 Each pair is compared over the rows where both are finite. A first pass gets the sums for all pairs from a few
 matrix products per batch. It is fast, but loses digits where a column barely varies, so it only rules pairs out.
 A second pass measures the rest about their own means. Tasks send one row of sums per pair.
+In both, the columns of a batch that have their gaps in the same rows share the work that depends only on the gaps.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from creditloom.functions.batches import packed, unpacked
 from creditloom.functions.names import quote
 from creditloom.operators.columns import derive, summarize
 from creditloom.session import local_table
@@ -26,7 +29,8 @@ _LOST_DIGITS = 1e-8
 _MARGIN = 1e-3
 # A column whose range is within this share of its size, or of 1, counts as constant.
 _CONSTANT_RANGE = 1e-9
-_PAIRS_AT_ONCE = 64
+# So few that their values stay in the processor's cache.
+_PAIRS_AT_ONCE = 4
 
 
 def correlated_pairs(
@@ -38,7 +42,7 @@ def correlated_pairs(
     A pair is left out if either column is constant on the rows that they share.
     """
     columns = sorted(labels, key=labels.get)
-    values = rows.selectExpr(*(f"double({quote(name)}) AS _{number}" for number, name in enumerate(columns)))
+    values = rows.selectExpr(f"{packed(map(quote, columns))} AS _values")
     totals = {name: f"sum({name})" for name in _SUMS}
 
     rough = summarize(values.mapInArrow(_sum_all_pairs, _schema(_SUMS)), ["a", "b"], totals)
@@ -63,17 +67,28 @@ def _schema(names: Iterable[str]) -> str:
     return ", ".join(["a bigint, b bigint", *(f"{name} double" for name in names)])
 
 
-def _by_column(batch: pa.RecordBatch) -> np.ndarray:
-    """Give a matrix with one line per column, and NaN for all that is not finite."""
-    matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-    return np.where(np.isfinite(matrix), matrix, np.nan)
+def _by_column(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Give each batch as a matrix with one line per column."""
+    for batch in filter(len, batches):
+        yield unpacked(batch["_values"], len(batch["_values"][0])).T.copy()
+
+
+def _patterns(known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the distinct lines of a matrix of flags, and which of them each line is."""
+    first_alike: dict[bytes, int] = {}
+    firsts = [first_alike.setdefault(line.tobytes(), number) for number, line in enumerate(np.packbits(known, axis=1))]
+    distinct, pattern_of = np.unique(np.array(firsts, int), return_inverse=True)
+    return known[distinct], pattern_of
 
 
 def _sum_all_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     products = 0
-    for matrix in map(_by_column, batches):
-        known, filled = np.isfinite(matrix).astype(float), np.nan_to_num(matrix)
-        products = products + np.stack([known @ known.T, filled @ known.T, filled**2 @ known.T, filled @ filled.T])
+    for matrix in _by_column(batches):
+        finite = np.isfinite(matrix)
+        patterns, pattern_of = _patterns(finite)
+        known, filled = patterns.astype(float), np.where(finite, matrix, 0)
+        per_pattern = [(known @ known.T)[pattern_of], filled @ known.T, filled**2 @ known.T]
+        products = products + np.stack([*(sums[:, pattern_of] for sums in per_pattern), filled @ filled.T])
     if np.ndim(products):
         counts, sums, squares, mixed = products
         a, b = np.nonzero(np.triu(counts, 1))
@@ -82,13 +97,24 @@ def _sum_all_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sum_about_means(batches: Iterable[pa.RecordBatch], pairs: pa.Table) -> Iterator[pa.RecordBatch]:
-    for matrix in map(_by_column, batches):
-        for some in pairs.to_batches(_PAIRS_AT_ONCE):
-            a, b, mean_x, mean_y = (column.to_numpy() for column in some.columns)
-            # Adding zero times the other column carries its gaps over.
-            first, second = matrix[a] + 0 * matrix[b], matrix[b] + 0 * matrix[a]
-            shared = np.isfinite(first)
-            x, y = np.where(shared, first - mean_x[:, None], 0), np.where(shared, second - mean_y[:, None], 0)
-            sums = [terms.sum(axis=1, dtype=float) for terms in (shared, x, y, x * x, y * y, x * y)]
-            bounds = [pick.reduce(side, axis=1) for pick in (np.fmin, np.fmax) for side in (first, second)]
-            yield pa.record_batch([a, b, *sums, *bounds], names=["a", "b", *_SUMS, *_BOUNDS]).filter(sums[0] > 0)
+    a, b, mean_x, mean_y = (column.to_numpy() for column in pairs.columns)
+    for matrix in _by_column(batches):
+        found = np.zeros((len(_SUMS) + len(_BOUNDS), len(pairs)))
+        for some, shared in _on_the_same_rows(matrix, a, b):
+            first, second = (matrix[side[some]].take(shared, axis=1) for side in (a, b))
+            x, y = first - mean_x[some, None], second - mean_y[some, None]
+            sums = [np.full(len(some), len(shared)), *(terms.sum(axis=1) for terms in (x, y, x * x, y * y, x * y))]
+            found[:, some] = [*sums, *(pick(side, axis=1) for pick in (np.min, np.max) for side in (first, second))]
+        yield pa.record_batch([a, b, *found], names=["a", "b", *_SUMS, *_BOUNDS]).filter(found[0] > 0)
+
+
+def _on_the_same_rows(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Give the numbers of a few pairs at a time, and the rows on which each of them has two finite values, if any."""
+    patterns, pattern_of = _patterns(np.isfinite(matrix))
+    alike = defaultdict(list)
+    for number, both in enumerate(zip(pattern_of[a], pattern_of[b])):
+        alike[both].append(number)
+    for (first, second), numbers in alike.items():
+        if len(shared := np.flatnonzero(patterns[first] & patterns[second])):
+            for start in range(0, len(numbers), _PAIRS_AT_ONCE):
+                yield numbers[start : start + _PAIRS_AT_ONCE], shared

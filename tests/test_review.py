@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from creditloom.model import screening
+from creditloom.model import redundancy, screening
 from creditloom.model.metrics import risk_bands
 from creditloom.model.redundancy import correlated_pairs
 from creditloom.model.screening import screen_predictors
@@ -125,3 +125,9 @@ def test_screening_does_not_depend_on_batches_and_tells_nan_from_null(spark):
     assert whole["null_share"].to_pylist() == [pytest.approx(1 / 7)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         assert_same_table(screened(spark, rows), whole)
+
+
+def test_pairs_with_the_same_gaps_are_measured_together_and_only_on_their_shared_rows():
+    matrix = np.array([[1, np.nan, 3], [4, np.inf, 6], [7, 8, 9], [np.nan, 1, np.nan]])
+    found = redundancy._on_the_same_rows(matrix, np.array([0, 1, 0, 2]), np.array([2, 2, 3, 3]))
+    assert [(pairs, rows.tolist()) for pairs, rows in found] == [([0, 1], [0, 2]), ([3], [1])]
