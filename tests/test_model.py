@@ -283,3 +283,10 @@ def test_out_of_fold_scores_read_only_the_predictors_with_splits(data, result):
 def test_models_without_a_split_score_every_row(data, tmp_path):
     flat = cross_validate(data.subset(["constant"]), replace(SETTINGS, max_rounds=1), str(tmp_path), stop_early=False)
     assert flat.out_of_fold().where("prediction BETWEEN 0 AND 1").count() == data.size
+
+
+def test_the_learning_curve_reads_only_the_predictors_with_splits(data, result):
+    curve = replace(result, data=with_unreadable_constant(data)).learning_curve().collect()
+    assert len(curve) == sum(model.rounds for model in result.models.values())
+    for fold, trees, _, valid_auc in curve:
+        assert valid_auc == pytest.approx(result.models[fold].valid_aucs[trees - 1])
