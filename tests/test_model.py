@@ -290,3 +290,10 @@ def test_the_learning_curve_reads_only_the_predictors_with_splits(data, result):
     assert len(curve) == sum(model.rounds for model in result.models.values())
     for fold, trees, _, valid_auc in curve:
         assert valid_auc == pytest.approx(result.models[fold].valid_aucs[trees - 1])
+
+
+def test_a_saved_model_reads_only_the_predictors_with_splits(codes, data, tmp_path):
+    model = DefaultModel.train(data, Encoding(["kind"], codes), SETTINGS, str(tmp_path), validate=False)
+    expected = model.booster.with_probability(data.vectors, "prediction").select("sk_id_curr", "prediction")
+    for apply in (model.score, model.explain):
+        assert_same_table(apply(with_unreadable_constant(data).features).select(expected.columns), expected)
