@@ -297,3 +297,10 @@ def test_a_saved_model_reads_only_the_predictors_with_splits(codes, data, tmp_pa
     expected = model.booster.with_probability(data.vectors, "prediction").select("sk_id_curr", "prediction")
     for apply in (model.score, model.explain):
         assert_same_table(apply(with_unreadable_constant(data).features).select(expected.columns), expected)
+
+
+def test_the_mean_of_all_models_reads_only_the_predictors_with_splits(data, result):
+    found = replace(result, data=with_unreadable_constant(data)).fold_average()
+    for fold, model in result.models.items():
+        expected = model.with_probability(data.vectors.where("target IS NULL"), "risk").select("sk_id_curr", "risk")
+        assert_same_table(found.selectExpr("sk_id_curr", f"fold_predictions[{fold - 1}] AS risk"), expected)
