@@ -14,7 +14,7 @@ from creditloom.operators.encode import (
     share_maps,
 )
 from creditloom.session import local_table
-from tests.support import assert_rows, write_inputs
+from tests.support import assert_rows, final_plan, write_inputs
 
 
 def kinds(spark, *values):
@@ -71,3 +71,10 @@ def test_unseen_values_get_the_missing_code(spark, monkeypatch, inlined):
     codes = label_codes(kinds(spark, "it's", None, "a"), ["kind"], "id")
     coded = apply_label_codes(kinds(spark, "a", "A", None, "it's"), codes, ["kind"])
     assert_rows(coded, [(0, 1), (1, -1), (2, -1), (3, 0)])
+
+
+def test_shares_are_folded_into_maps_only_after_the_last_shuffle(spark):
+    rows = spark.range(12, numPartitions=3).selectExpr("id % 2 AS key", "string(id % 4) AS kind")
+    maps = share_maps(rows, "key", ["kind"])
+    assert "collect_list" not in final_plan(maps).split("Exchange", 1)[1]
+    assert dict(maps.collect()) == {0: {"0": 0.5, "2": 0.5}, 1: {"1": 0.5, "3": 0.5}}
