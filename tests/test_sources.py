@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from creditloom import storage
 from creditloom.jobs.loading import bureau_csv_load, debug_extract, import_csv_inputs
 from creditloom.session import local_table
+from creditloom.sources import csv_files
 from creditloom.sources.csv_files import find_csv, read_csv, write_csv
 from creditloom.sources.deliveries import infer_field_types, judge_lines
 from creditloom.sources.keyed_table import KeyedTable
@@ -204,3 +205,19 @@ def test_many_measures_are_written_without_dictionaries_and_can_be_filtered(spar
     assert text.has_dictionary_page and not measure.has_dictionary_page
     for condition in ("x1 IS NULL", "x1 IS NOT NULL", "x8 = 3", "id > 5000", "Kind = '1'"):
         assert_same_table(*(table.where(condition).select("id", "x1", "x119") for table in (stored, rows)))
+
+
+def test_plain_numbers_need_no_pattern(spark, tmp_path, monkeypatch):
+    for pattern in ("_WHOLE", "_FINITE"):
+        monkeypatch.setattr(csv_files, pattern, "(never)")
+    path = csv_file(tmp_path, "n,x\n12,0.25\n-7,-3\n,\n")
+    assert_rows(read_csv(spark, path, StructType.fromDDL("n int, x double")), [(12, 0.25), (-7, -3), (None, None)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [("int", "\t1"), ("int", "\x7f1"), ("int", "1-2"), ("double", "\t1"), ("double", "1\t"), ("float", "9" * 39)],
+)
+def test_a_plain_number_is_held_to_the_same_rules(spark, tmp_path, kind, value):
+    with pytest.raises(SparkRuntimeException, match=f"x is not a valid {kind}"):
+        read_csv(spark, csv_file(tmp_path, f"x,y\n{value},1\n"), StructType.fromDDL(f"x {kind}")).collect()
