@@ -262,7 +262,7 @@ def test_vectors_hold_the_finite_values_and_store_no_nulls(spark):
     numbers = (-inf, -1.0, None, np.nan, 0.0, -0.0, 1e-9, 1e305, inf)
     rows = local_table(spark, [(x, code) for x in numbers for code in (None, 3, 4, 8)], "x double, kind int")
     predictors = Predictors(["x", "kind"], {"kind": [3, 8]}, 10)
-    both = rows.selectExpr("*", f"{predictors.values()} AS finite").select("finite", predictors.vector())
+    both = predictors.vectors(rows.selectExpr("*", f"{predictors.values()} AS finite"), ["finite"], [0, 1])
     for values, vector in both.collect():
         assert vector.toArray().tolist() == values
         assert vector.values.tolist() == [value for value in values if value]
