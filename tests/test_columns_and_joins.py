@@ -13,7 +13,7 @@ from creditloom.operators.joins import (
     semi_join,
 )
 from creditloom.session import local_table
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_rows, assert_same_table, final_plan
 
 
 @pytest.fixture
@@ -63,3 +63,16 @@ def test_packing_tables_does_not_change_their_join(spark):
     ]
     assert_same_table(join_wide(base, others, "id"), join_all(base, others, "id"))
     assert_rows(join_wide(base, others, "id"), [(1, "a", 0.5, None), (2, None, None, 7), (3, "c", None, None)])
+
+
+def test_a_wide_join_unpacks_and_derives_its_columns_in_one_projection(spark):
+    base = local_table(spark, [(1, 2.0, "a"), (2, 4.0, None), (None, 5.0, "c")], "id int, x double, `a.b` string")
+    other = local_table(spark, [(1, 3), (1, None), (None, 9)], "id int, y int")
+    joined = join_wide(base, [other], "id", {"share": "y / x"})
+    assert joined.columns == ["id", "x", "a.b", "y", "share"]
+    unmatched = [(2, 4, None, None, None), (None, 5, "c", None, None)]
+    assert_rows(joined, [(1, 2, "a", 3, 1.5), (1, 2, "a", None, None), *unmatched])
+    after_the_join = final_plan(joined).split("Join")[0]
+    assert after_the_join.count("Project") == 1 and after_the_join.count("coalesce(_table_1") == 1
+    with pytest.raises(ValueError, match="repeated column names: x"):
+        join_wide(base, [other], "id", {"X": "y"})
