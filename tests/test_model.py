@@ -304,3 +304,9 @@ def test_the_mean_of_all_models_reads_only_the_predictors_with_splits(data, resu
     for fold, model in result.models.items():
         expected = model.with_probability(data.vectors.where("target IS NULL"), "risk").select("sk_id_curr", "risk")
         assert_same_table(found.selectExpr("sk_id_curr", f"fold_predictions[{fold - 1}] AS risk"), expected)
+
+
+def test_fits_run_one_at_a_time_where_two_would_overflow_the_cache(data):
+    long = replace(data, size=5 * 10**5 * data.features.sparkSession.sparkContext.defaultParallelism)
+    wide = replace(long, predictors=Predictors([f"x{number}" for number in range(600)], {}))
+    assert (long.concurrent_fits, wide.concurrent_fits) == (2, 1)
