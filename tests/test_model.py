@@ -21,7 +21,7 @@ from creditloom.operators.encode import apply_label_codes, label_codes
 from creditloom.plans.encoding import Encoding
 from creditloom.session import local_table
 from creditloom.storage import materialize
-from tests.support import assert_same_table, pair_auc
+from tests.support import assert_same_table, final_plan, pair_auc
 
 SETTINGS = TreeSettings(max_rounds=6, learning_rate=0.3, max_depth=2, patience=2, feature_fraction=1.0, max_bins=16)
 SCHEMA = "sk_id_curr bigint, target int, signal double, gap double, kind string, noise double, constant int"
@@ -306,6 +306,14 @@ def test_the_mean_of_all_models_reads_only_the_predictors_with_splits(data, resu
         assert_same_table(found.selectExpr("sk_id_curr", f"fold_predictions[{fold - 1}] AS risk"), expected)
 
 
+def test_whole_rows_get_their_out_of_fold_score_without_a_join_or_shuffle(data, result):
+    features = derive(data.features, {"fold": "-1", "prediction": "noise"})
+    rows = replace(result, data=replace(data, features=features)).out_of_fold_rows("risk")
+    scores = result.out_of_fold().selectExpr("sk_id_curr", "prediction AS risk")
+    assert_same_table(rows, features.join(scores, "sk_id_curr"))
+    assert "Exchange" not in final_plan(rows)
+
+
 def test_fits_run_one_at_a_time_where_two_would_overflow_the_cache(data):
     long = replace(data, size=5 * 10**5 * data.features.sparkSession.sparkContext.defaultParallelism)
     wide = replace(long, predictors=Predictors([f"x{number}" for number in range(600)], {}))
