@@ -136,3 +136,8 @@ def test_spark_can_split_a_skewed_join_with_a_freshly_grouped_lookup(spark, skew
     totals = summarize(skewed, ["sk_id_prev"], {"total": "sum(amt_payment)"})
     with configured(spark, small_partitions):
         assert "skew=true" in final_plan(left_enrich(rows, totals, ["sk_id_prev"]).selectExpr("sum(total * weight)"))
+
+
+def test_the_loans_of_an_applicant_are_gathered_before_their_payments_are_merged(inputs):
+    plan = final_plan(installments.features(inputs["installments_payments"]))
+    assert not re.search(r"Exchange hashpartitioning\(sk_id_curr.*\n.*HashAggregate.*partial_", plan)
