@@ -10,6 +10,7 @@ from creditloom.operators.columns import derive, find_columns, project
 from creditloom.operators.profile import narrow_types
 from creditloom.plans import matrix, pos
 from creditloom.plans.matrix_store import MatrixStore
+from creditloom.session import WIDE_ROWS, tuned
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.tables import LATER, Export, read_table, read_tables
 from creditloom.storage import output_folder, write_table
@@ -74,6 +75,8 @@ def feature_matrix_refresh(
 def narrow_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the matrix with the narrowest types that hold it, and report each column's range and type."""
     workspace = Workspace.open(spark, data_dir, output_dir)
-    narrowed, ranges = narrow_types(workspace.matrix.rows)
-    write_table(narrowed, workspace.folder, "narrow_feature_matrix")
+    rows = workspace.matrix.rows
+    with tuned(spark, WIDE_ROWS):
+        narrowed, ranges = narrow_types(rows)
+        write_table(narrowed, workspace.folder, "narrow_feature_matrix")
     return ranges

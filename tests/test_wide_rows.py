@@ -2,8 +2,10 @@
 
 import pytest
 
+from creditloom.jobs import matrix, workspace
 from creditloom.model.settings import QUICK
 from creditloom.model.training_set import TrainingSet
+from creditloom.plans.matrix import FeatureTable
 from creditloom.session import WIDE_ROWS, tuned
 from tests.support import configured
 
@@ -35,3 +37,11 @@ def test_training_vectors_are_built_in_small_batches(spark):
     with data.cached_labelled() as labelled:
         assert labelled.count() == 3000
     assert oversized.value == 0
+
+
+def test_the_narrow_copy_is_written_in_short_tasks_and_small_batches(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(workspace.Workspace, "matrix", FeatureTable(spark.range(5), None))
+    monkeypatch.setattr(matrix, "write_table", lambda *_: seen.extend(map(spark.conf.get, (SPLIT_BYTES, BATCH_ROWS))))
+    ranges = matrix.narrow_feature_matrix(spark, str(tmp_path), str(tmp_path))
+    assert (seen, ranges.collect()) == (["32m", "128"], [("id", 0, 4, "tinyint")])
