@@ -7,7 +7,7 @@ from math import inf
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.wrapper import JavaEstimator
+from pyspark.ml.wrapper import JavaEstimator, JavaTransformer
 
 from creditloom.model import boosting, selection
 from creditloom.model.boosting import Booster, best_round
@@ -318,3 +318,19 @@ def test_fits_run_one_at_a_time_where_two_would_overflow_the_cache(data):
     long = replace(data, size=5 * 10**5 * data.features.sparkSession.sparkContext.defaultParallelism)
     wide = replace(long, predictors=Predictors([f"x{number}" for number in range(600)], {}))
     assert (long.concurrent_fits, wide.concurrent_fits) == (2, 1)
+
+
+@pytest.mark.parametrize("names", [["signal", "gap", "kind", "noise"], ["constant"]])
+def test_a_curve_applies_one_model_for_all_its_trees(data, tmp_path, monkeypatch, names):
+    rows, deep = data.subset(names).labelled_vectors, replace(SETTINGS, max_rounds=3, max_depth=5)
+    model = Booster.fit(rows, None, deep, str(tmp_path))
+    expected = [auc_of(replace(model, trees=boosting._first_trees(model.trees, count)), rows) for count in (1, 2, 3)]
+    applied, transform = [], JavaTransformer._transform
+
+    def counting(trees, vectors):
+        applied.append(trees)
+        return transform(trees, vectors)
+
+    monkeypatch.setattr(JavaTransformer, "_transform", counting)
+    assert [row.auc for row in boosting.auc_by_round(rows, [], model.trees)] == pytest.approx(expected, abs=1e-12)
+    assert len(applied) == 1
