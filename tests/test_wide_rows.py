@@ -1,13 +1,17 @@
 """Steps on hundreds of columns get short tasks and small batches, and leave the session as they found it."""
 
+import re
+
 import pytest
 
 from creditloom.jobs import matrix, workspace
+from creditloom.model.predictors import Predictors
 from creditloom.model.settings import QUICK
 from creditloom.model.training_set import TrainingSet
 from creditloom.plans.matrix import FeatureTable
 from creditloom.session import WIDE_ROWS, tuned
-from tests.support import configured
+from creditloom.storage import materialize
+from tests.support import configured, final_plan
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
@@ -45,3 +49,13 @@ def test_the_narrow_copy_is_written_in_short_tasks_and_small_batches(spark, tmp_
     monkeypatch.setattr(matrix, "write_table", lambda *_: seen.extend(map(spark.conf.get, (SPLIT_BYTES, BATCH_ROWS))))
     ranges = matrix.narrow_feature_matrix(spark, str(tmp_path), str(tmp_path))
     assert (seen, ranges.collect()) == (["32m", "128"], [("id", 0, 4, "tinyint")])
+
+
+def test_hundreds_of_predictors_are_gathered_into_a_vector_by_compiled_code(spark):
+    names = [f"x{number}" for number in range(150)]
+    values = (f"nullif(id + {number}, 7) AS {name}" for number, name in enumerate(names))
+    rows = materialize(spark.range(1, 4).selectExpr("id", *values), "wide")
+    vectors = Predictors(names, {}).vectors(rows, ["id"], range(150))
+    assert re.search(r"\*\(\d+\) Generate", final_plan(vectors))
+    expected = {key: [0 if value == 7 else value for value in range(key, key + 150)] for key in (1, 2, 3)}
+    assert {key: vector.toArray().tolist() for key, vector in vectors.collect()} == expected
