@@ -21,7 +21,7 @@ from creditloom.operators.encode import apply_label_codes, label_codes
 from creditloom.plans.encoding import Encoding
 from creditloom.session import local_table
 from creditloom.storage import materialize
-from tests.support import assert_same_table, final_plan, pair_auc
+from tests.support import assert_rows, assert_same_table, final_plan, pair_auc, stop
 
 SETTINGS = TreeSettings(max_rounds=6, learning_rate=0.3, max_depth=2, patience=2, feature_fraction=1.0, max_bins=16)
 SCHEMA = "sk_id_curr bigint, target int, signal double, gap double, kind string, noise double, constant int"
@@ -334,3 +334,17 @@ def test_a_curve_applies_one_model_for_all_its_trees(data, tmp_path, monkeypatch
     monkeypatch.setattr(JavaTransformer, "_transform", counting)
     assert [row.auc for row in boosting.auc_by_round(rows, [], model.trees)] == pytest.approx(expected, abs=1e-12)
     assert len(applied) == 1
+
+
+@pytest.mark.parametrize("row_fraction", [1.0, 0.7])
+def test_leaf_counts_cover_all_training_rows_and_reread_them_only_after_sampling(
+    spark, codes, data, tmp_path, monkeypatch, row_fraction
+):
+    settings = replace(SETTINGS, max_rounds=5, max_depth=4, patience=1, row_fraction=row_fraction)
+    with monkeypatch.context() as patch:
+        if row_fraction == 1:
+            patch.setattr(Booster, "with_leaves", stop)
+        model = DefaultModel.train(data, Encoding(["kind"], codes), settings, str(tmp_path))
+    reached = model.booster.with_leaves(data.vectors.where("fold != 1"), "leaves").select("leaves").collect()
+    counts = Counter(place for row in reached for place in enumerate(row.leaves))
+    assert_rows(spark.read.parquet(f"{tmp_path}/leaf_rows.parquet"), [(*place, n) for place, n in counts.items()])
